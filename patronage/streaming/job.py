@@ -1,8 +1,6 @@
 """What the streaming jobs share: watching a folder, saving progress and starting a query."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,13 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from patronage.models.marketplace import Marketplace
 from patronage.sources.schemas import EXTRACT_SCHEMAS
 
-# State without a watermark grows with the keys, so it belongs on disk and not on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def watch_folder(spark: SparkSession, folder: str, source: str, files_per_batch: int = 1000) -> DataFrame:
@@ -65,22 +57,10 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.store)
         )
-        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with _overridden(self.spark, STATE_SETTINGS | partitions):
+        # A query copies the session's settings as it starts, so this one can be put back right after.
+        session_partitions = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or session_partitions)
+        try:
             return writer.start()
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back right after."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, session_partitions)
