@@ -1,7 +1,8 @@
-"""Strict parsing of text. A value that does not fit becomes null and never stops a job."""
+"""Strict parsing of text. A value that does not fit becomes null and never stops a job.
+
+These take and return SQL, so that the same rules serve DataFrames and the views kept in the catalog.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -10,39 +11,39 @@ NUMBER_PATTERN = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 REVIEW_SCORE_PATTERN = r"\A\s*+\+?0*+([1-5])\s*+\z"
 
 
-def time_sql(column: str) -> str:
-    """SQL for the time in a text column, if it is a real one written `yyyy-MM-dd HH:mm:ss`."""
-    return f"CASE WHEN {column} RLIKE r'{TIME_PATTERN}' THEN try_cast({column} AS TIMESTAMP_NTZ) END"
-
-
-def review_score_sql(column: str) -> str:
-    """SQL for the score in a text column, if it is a whole number from 1 to 5."""
-    return f"try_cast(regexp_extract({column}, r'{REVIEW_SCORE_PATTERN}', 1) AS INT)"
+def time_sql(text: str) -> str:
+    """The time in a text, if it is a real one written `yyyy-MM-dd HH:mm:ss`."""
+    return f"CASE WHEN {text} RLIKE r'{TIME_PATTERN}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
-def parse_time(text: Column) -> Column:
-    """The Column form of `time_sql`."""
-    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
+def review_score_sql(text: str) -> str:
+    """The score in a text, if it is a whole number from 1 to 5."""
+    return f"try_cast(regexp_extract({text}, r'{REVIEW_SCORE_PATTERN}', 1) AS INT)"
 
 
-def parse_decimal(text: Column, data_type: DecimalType) -> Column:
+def decimal_sql(text: str, data_type: DecimalType) -> str:
     """A decimal number with optional sign, point and exponent; halves go away from zero."""
     # Sizing the number as a double first keeps exponents like 1e-999999999 from exact arithmetic.
-    size = F.when(text.rlike(NUMBER_PATTERN), F.abs(text.try_cast("double")))
-    return F.when(size < 0.1 ** (data_type.scale + 1), F.lit(0).cast(data_type)).when(
-        size < 10.0**data_type.precision, text.try_cast(data_type)
-    )
-
-
-def parse_as(text: Column, data_type: DataType) -> Column:
-    """Parse a field into its declared type. Text stays as it is; other fields lose outer spaces."""
-    if isinstance(data_type, StringType):
-        return text
-    text = F.trim(text)
-    if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(WHOLE_NUMBER_PATTERN), text.try_cast(data_type))
-    if isinstance(data_type, DecimalType):
-        return parse_decimal(text, data_type)
-    if isinstance(data_type, TimestampNTZType):
-        return parse_time(text)
-    return text.try_cast(data_type)
+    size = f"abs(try_cast({text} AS DOUBLE))"
+    return f"""CASE
+        WHEN NOT {text} RLIKE r'{NUMBER_PATTERN}' THEN NULL
+        WHEN {size} < 1e-{data_type.scale + 1} THEN CAST(0 AS {data_type.simpleString()})
+        WHEN {size} < 1e{data_type.precision} THEN try_cast({text} AS {data_type.simpleString()})
+    END"""
+
+
+def field_sql(text: str, data_type: DataType) -> str:
+    """A field in its declared type. Text stays as it is; other fields lose their outer spaces."""
+    trimmed = f"trim({text})"
+    cast = f"try_cast({trimmed} AS {data_type.simpleString()})"
+    match data_type:
+        case StringType():
+            return text
+        case IntegralType():
+            return f"CASE WHEN {trimmed} RLIKE r'{WHOLE_NUMBER_PATTERN}' THEN {cast} END"
+        case DecimalType():
+            return decimal_sql(trimmed, data_type)
+        case TimestampNTZType():
+            return time_sql(trimmed)
+        case _:
+            return cast

@@ -1,15 +1,14 @@
 """Keeping the customer dimension current without rebuilding it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronage.columns import ADDRESS, PAID, PERSON, PURCHASED_AT
 from patronage.models import marts, orders, staging
 from patronage.models.features import person_features
 from patronage.models.marketplace import Marketplace
 from patronage.operators.joins import join_on_keys
-from patronage.operators.merge import change_set, latest_edits, merge_upsert
-from patronage.scratch import materialize
+from patronage.operators.merge import latest_edits, merge_upsert, update_matching
+from patronage.scratch import materialize_as_parquet
 from patronage.sources.tables import KeyedTable
 
 LEDGER_COLUMNS = ("order_id", "customer_id", PURCHASED_AT, PAID, PERSON, *ADDRESS)
@@ -32,36 +31,27 @@ class CustomerDimension:
 
     def apply(self, arrivals: Marketplace, customer_edits: DataFrame | None = None) -> None:
         """Add the orders of `arrivals`, and correct old and new orders by the edits. Safe to repeat."""
-        new_orders = arrivals.orders.join(arrivals.customers, "customer_id")
-        payments = arrivals.payments.join(arrivals.orders, "order_id", "left_semi")
-        entries = orders.with_payment(new_orders, orders.payments_summary(payments)).select(*LEDGER_COLUMNS)
-        ledger = self.ledger.read() if self.ledger.exists() else entries.limit(0)
-        if customer_edits is not None:
-            entries = _with_corrections(entries, ledger, customer_edits)
-        entries = materialize(entries)
-
-        former_owners = ledger.join(entries, "order_id", "left_semi").select(PERSON)
-        touched = materialize(former_owners.union(entries.select(PERSON)).distinct())
-        their_orders = merge_upsert(join_on_keys(ledger, touched, [PERSON], "left_semi"), entries, ["order_id"])
-        self._store(marts.dim_customers(person_features(their_orders, marts.DIMENSION_FEATURES)), touched)
+        entries = materialize_as_parquet(self._entries(arrivals, customer_edits))
+        touched, their_orders = entries.select(PERSON).distinct(), entries
+        if self.ledger.exists():
+            ledger = self.ledger.read()
+            former_owners = self.ledger.read_matching(entries.select("order_id")).select(PERSON)
+            touched = materialize_as_parquet(former_owners.union(entries.select(PERSON)).distinct())
+            their_orders = merge_upsert(join_on_keys(ledger, touched, [PERSON], "left_semi"), entries, ["order_id"])
+        rebuilt = marts.dim_customers(person_features(their_orders, marts.DIMENSION_FEATURES))
+        self.people.replace_matching(touched, rebuilt)
         # The ledger goes last: until it has changed, a restarted run finds the same former owners.
         self.ledger.upsert(entries)
 
-    def _store(self, rebuilt: DataFrame, touched: DataFrame) -> None:
-        """Write only the persons whose row differs, and remove those left without an order."""
-        if not self.people.exists():
-            self.people.upsert(rebuilt)
-            return
-        changes = materialize(change_set(self.people.read_matching(touched), rebuilt, [PERSON]))
-        is_gone = F.col("change_type") == "delete"
-        self.people.upsert(changes.where(~is_gone).select(PERSON, "new.*"), remove=changes.where(is_gone))
-
-
-def _with_corrections(entries: DataFrame, ledger: DataFrame, edits: DataFrame) -> DataFrame:
-    """The new entries and the stored ones of edited checkouts, with the edited person and address."""
-    checkouts = staging.customers(latest_edits(edits, ["customer_id"]))
-    fixes = checkouts.select("customer_id", F.struct(PERSON, *ADDRESS).alias("fix"))
-    affected = merge_upsert(join_on_keys(ledger, fixes, ["customer_id"], "left_semi"), entries, ["order_id"])
-    buyer = F.coalesce("fix", F.struct(PERSON, *ADDRESS))
-    corrected = join_on_keys(affected, fixes, ["customer_id"], "left")
-    return corrected.withColumns({column: buyer[column] for column in (PERSON, *ADDRESS)}).drop("fix")
+    def _entries(self, arrivals: Marketplace, edits: DataFrame | None) -> DataFrame:
+        """The ledger rows of the new orders and of the stored orders of edited checkouts, corrected."""
+        new_orders = arrivals.orders.join(arrivals.customers, "customer_id")
+        payments = arrivals.with_payments_narrowed().payments_summary
+        entries = orders.with_payment(new_orders, payments).select(*LEDGER_COLUMNS)
+        if edits is None:
+            return entries
+        corrections = materialize_as_parquet(staging.customers(latest_edits(edits, ["customer_id"])))
+        if self.ledger.exists():
+            edited = join_on_keys(self.ledger.read(), corrections, ["customer_id"], "left_semi")
+            entries = edited.join(arrivals.orders, "order_id", "left_anti").unionByName(entries)
+        return update_matching(entries, corrections, ["customer_id"])

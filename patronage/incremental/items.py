@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from patronage.operators.joins import join_on_keys
 from patronage.operators.merge import high_watermark_filter, latest_edits
 from patronage.quality import checks
 from patronage.scratch import materialize, materialize_as_parquet
+from patronage.session import run_together
 from patronage.sources.tables import PartitionedTable, Partitioning, Table
 
 log = logging.getLogger(__name__)
@@ -34,10 +36,11 @@ def load_new_items(market: Marketplace, table: PartitionedTable, lookback: timed
         newest_month = [label for label in table.labels() if label != NO_MONTH][-1:]
         new_orders = high_watermark_filter(market.orders, table.read_partitions(newest_month), PURCHASED_AT, lookback)
         batch = materialize_as_parquet(market.replacing(orders=new_orders).enriched_items)
-        table.merge(batch, [ITEM_KEY])
+        repeats = checks.unique(batch, ITEM_KEY)
+        _, repeated_keys = run_together(table.spark, partial(table.merge, batch, [ITEM_KEY]), repeats.count)
     else:
-        batch = table.overwrite(market.enriched_items)
-    if repeated_keys := checks.unique(batch, ITEM_KEY).count():
+        repeated_keys = checks.unique(table.overwrite(market.enriched_items), ITEM_KEY).count()
+    if repeated_keys:
         log.warning("%d item keys repeat in the batch loaded into %s", repeated_keys, table.path)
     return repeated_keys
 
@@ -84,8 +87,12 @@ def start_order_lines(raw_items: DataFrame, table: PartitionedTable, rejects: Ta
     )
     conflicting = join_on_keys(raw_items, lines.where("conflicts").select(*ORDER_LINE), ORDER_LINE, "left_semi")
     rejected = raw_items.where(~has_key).unionByName(conflicting)
-    rejects.overwrite(rejected.withColumn("reason", F.when(has_key, "conflicting_key").otherwise("null_key")))
-    table.overwrite(lines.where("NOT conflicts").select(*ORDER_LINE, "values.*"))
+    reason = F.when(has_key, "conflicting_key").otherwise("null_key")
+    run_together(
+        table.spark,
+        partial(rejects.overwrite, rejected.withColumn("reason", reason)),
+        partial(table.overwrite, lines.where("NOT conflicts").select(*ORDER_LINE, "values.*")),
+    )
 
 
 def merge_item_edits(edits: DataFrame, table: PartitionedTable) -> None:

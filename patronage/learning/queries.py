@@ -15,14 +15,14 @@ from patronage.learning.recommendations import recommend_products
 from patronage.learning.review_text import predict_bad_reviews
 from patronage.models import marts
 from patronage.models.marketplace import Marketplace
-from patronage.scratch import materialize, new_folder
+from patronage.scratch import new_folder
 
 CUTOFF = datetime(2024, 7, 1)
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Six customer groups learned from recency, frequency and monetary value."""
-    people = materialize(Marketplace.from_extract(spark, data_dir).people(marts.RFM_FEATURES))
+    people = Marketplace.from_extract(spark, data_dir).stored_people(marts.RFM_FEATURES)
     return cluster_customers(marts.rfm_metrics(people), folder or new_folder(spark, "clusters"))
 
 

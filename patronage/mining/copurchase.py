@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from patronage.functions.numbers import or_zero
 from patronage.operators.joins import join_on_keys
 from patronage.operators.running import with_row_number
+from patronage.operators.skew import MIN_HOT_ROWS
 from patronage.scratch import materialize, materialize_as_parquet
+from patronage.session import shuffle_partitions
 
 # Within one query the memberships are shuffled only once, but the plan grows with each iteration.
-ITERATIONS_PER_QUERY = 4
+ITERATIONS_PER_QUERY = 5
 
 
 def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -49,17 +51,27 @@ def _pagerank(members: DataFrame, products: DataFrame, iterations: int, damping:
     That hands a product its own share back once per basket. A private basket, which it collects with the
     opposite factor, cancels this.
     """
-    product_count = max(products.count(), 1)
+    product_count, memberships, largest = products.agg(
+        F.count("*"), or_zero(F.sum("baskets")), or_zero(F.max(F.greatest("baskets", "home_size")))
+    ).first()
+    even_share = 1 / max(product_count, 1)
+    has_hot_key = largest >= max(memberships / shuffle_partitions(members.sparkSession), MIN_HOT_ROWS)
     flows = members.select("basket", "product", "weight", F.lit(1).alias("factor")).union(
         products.select(-F.col("product"), "product", "weight", -F.col("baskets"))
     )
     given = F.sum(F.col("centrality") / F.col("weight")).alias("total")
-    collected = (1 - damping) / product_count + damping * F.sum(F.col("total") * F.col("factor"))
+    collected = (1 - damping) * even_share + damping * F.sum(F.col("total") * F.col("factor"))
 
-    ranks = products.select("product", F.lit(1 / product_count).alias("centrality"))
+    def spread(values: DataFrame, key: str) -> DataFrame:
+        """Each sum is joined in the partition where it was made, unless a hot key has to be split."""
+        if has_hot_key:
+            return join_on_keys(flows, values, [key])
+        return flows.join(values.hint("shuffle_hash"), key)
+
+    ranks = products.select("product", F.lit(even_share).alias("centrality"))
     for iteration in range(1, iterations + 1):
-        totals = join_on_keys(flows, ranks, ["product"]).groupBy("basket").agg(given)
-        ranks = join_on_keys(flows, totals, ["basket"]).groupBy("product").agg(collected.alias("centrality"))
+        totals = spread(ranks, "product").groupBy("basket").agg(given)
+        ranks = spread(totals, "basket").groupBy("product").agg(collected.alias("centrality"))
         if iteration % ITERATIONS_PER_QUERY == 0:
             ranks = materialize_as_parquet(ranks)
     return ranks

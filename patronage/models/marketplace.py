@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from patronage.columns import ORDER_LINE, PERSON, PURCHASED_AT
 from patronage.functions.times import moment
 from patronage.models import features, items, marts, orders, staging
-from patronage.operators.merge import apply_edits
-from patronage.scratch import materialize
+from patronage.operators.joins import join_on_keys
+from patronage.operators.merge import apply_edits, latest_edits, update_matching
+from patronage.scratch import materialize_as_parquet
 from patronage.sources.extract import read_extract
 
 
@@ -42,11 +43,14 @@ class Marketplace:
         """With only the orders placed before that time."""
         return self.replacing(orders=self.source("orders").where(F.col(PURCHASED_AT) < moment(time)))
 
+    def with_payments_narrowed(self) -> "Marketplace":
+        """Without the payments of other orders, which spares a small batch of orders from summing them all."""
+        return self.replacing(order_payments=join_on_keys(self.payments, self.orders, ["order_id"], "left_semi"))
+
     def with_customer_edits(self) -> "Marketplace":
         """With each checkout replaced by its latest correction. Edits of unknown checkouts are ignored."""
-        checkouts = self.source("customers")
-        edits = self.source("customer_edits").join(checkouts, "customer_id", "left_semi")
-        return self.replacing(customers=apply_edits(staging.customers(checkouts), edits, ["customer_id"]))
+        corrections = staging.customers(latest_edits(self.source("customer_edits"), ["customer_id"]))
+        return self.replacing(customers=update_matching(self.customers, corrections, ["customer_id"]))
 
     def with_item_edits(self, arrived_before: datetime | None = None) -> "Marketplace":
         """With each order line replaced, or added, by its latest correction."""
@@ -135,22 +139,26 @@ class Marketplace:
             rows = orders.with_review(rows, self.reviews)
         return features.person_features(rows, names)
 
+    def stored_people(self, names: Sequence[str]) -> DataFrame:
+        """`people`, computed once, for the marts that compare each person with everyone."""
+        return materialize_as_parquet(self.people(names))
+
     def rfm(self) -> DataFrame:
         """The RFM mart."""
-        return marts.customer_rfm(materialize(self.people(marts.RFM_FEATURES)))
+        return marts.customer_rfm(self.stored_people(marts.RFM_FEATURES))
 
     def churn_tiers(self) -> DataFrame:
         """The churn tier of each known person."""
-        tiers = marts.with_churn_tier(materialize(self.people(marts.TIER_FEATURES)))
+        tiers = marts.with_churn_tier(self.stored_people(marts.TIER_FEATURES))
         return tiers.where(F.isnotnull(PERSON)).select(PERSON, "churn_risk_tier")
 
     def lifetime_values(self) -> DataFrame:
         """The lifetime-value mart."""
-        return marts.customer_ltv(materialize(self.people(marts.LTV_FEATURES)))
+        return marts.customer_ltv(self.stored_people(marts.LTV_FEATURES))
 
     def profiles(self) -> DataFrame:
         """State, segment, churn tier and lifetime values of each known person."""
-        return marts.customer_profiles(materialize(self.people(marts.PROFILE_FEATURES)))
+        return marts.customer_profiles(self.stored_people(marts.PROFILE_FEATURES))
 
 
 def arrived_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

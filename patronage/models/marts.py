@@ -47,7 +47,7 @@ def customer_rfm(people: DataFrame) -> DataFrame:
     Most people buy once, and equal values are split between scores by person id. So the lower
     frequency scores are repeatable but say little; the approximate scores keep equal values together.
     """
-    return _with_rfm_scores(rfm_metrics(people), "recency_days")
+    return _with_rfm_scores(rfm_metrics(people), "last_order_date")
 
 
 def rfm_measures(recency: str = "recency_days") -> dict[str, Measure]:
@@ -56,9 +56,11 @@ def rfm_measures(recency: str = "recency_days") -> dict[str, Measure]:
     return dict(zip(RFM_SCORES, measures))
 
 
-def _with_rfm_scores(rows: DataFrame, recency: str) -> DataFrame:
+def _with_rfm_scores(rows: DataFrame, last_purchase: str) -> DataFrame:
+    # Days to any fixed date rank people as recency does, without looking up the snapshot date in each pass.
+    dated = rows.withColumn("_recency", -F.unix_date(F.to_date(last_purchase)))
     has_bought = F.col("frequency") > 0
-    scored = with_quantile_scores(rows, rfm_measures(recency), PERSON, where=has_bought)
+    scored = with_quantile_scores(dated, rfm_measures("_recency"), PERSON, where=has_bought).drop("_recency")
     return scored.withColumn("rfm_segment", F.when(has_bought, rfm_segment(*map(F.col, RFM_SCORES))))
 
 
@@ -109,10 +111,8 @@ def customer_profiles(people: DataFrame, rule: ChurnRule = CHURN_RULE) -> DataFr
 
     The null person counts towards quintiles and lifespan, as in the marts, but is not returned.
     """
-    rated = with_churn_tier(with_lifetime_values(people), rule).withColumn(
-        "purchase_recency_days", recency_days(people, "last_valid_order_date")
-    )
-    return _with_rfm_scores(rated, "purchase_recency_days").where(F.isnotnull(PERSON))
+    rated = with_churn_tier(with_lifetime_values(people), rule)
+    return _with_rfm_scores(rated, "last_valid_order_date").where(F.isnotnull(PERSON))
 
 
 def customer_360(people: DataFrame) -> DataFrame:

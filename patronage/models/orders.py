@@ -9,6 +9,7 @@ from patronage.columns import ADDRESS, DELIVERED_AT, PAID, PERSON, PROMISED_AT,
 from patronage.functions.rules import VOID_STATUSES, is_valid_order
 from patronage.models.view import View
 from patronage.operators.running import with_preceding
+from patronage.scratch import materialize
 
 
 def latest_order_sql(columns: Sequence[str]) -> dict[str, str]:
@@ -65,7 +66,7 @@ def with_review(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def order_gaps(orders: DataFrame) -> DataFrame:
     """The calendar days from each order back to the same person's previous one; null for a first."""
-    timeline = orders.select("order_id", PERSON, PURCHASED_AT)
+    timeline = materialize(orders.select("order_id", PERSON, PURCHASED_AT))
     linked = with_preceding(timeline, [PERSON], [PURCHASED_AT, "order_id"], lasts={"previous": F.col(PURCHASED_AT)})
     return linked.select(*timeline.columns, F.datediff(PURCHASED_AT, "previous").alias("days_since_previous_order"))
 

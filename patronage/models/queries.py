@@ -8,7 +8,7 @@ from patronage.models import features, items, marts, orders, staging
 from patronage.models.marketplace import Marketplace
 from patronage.operators.quantiles import Measure, with_quantile_scores
 from patronage.plans.build import rebuild_mart
-from patronage.scratch import materialize
+from patronage.scratch import materialize_as_parquet
 from patronage.sources.namespace import Namespace
 
 
@@ -123,7 +123,7 @@ def order_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's payment total in exact quintiles, once with high and once with low totals as best."""
     totals = order_payments_summary(spark, data_dir).select("order_id", PAID).where(F.isnotnull("order_id"))
     scores = {"higher_is_better_score": Measure(PAID), "lower_is_better_score": Measure(PAID, higher_is_better=False)}
-    return with_quantile_scores(materialize(totals), scores, "order_id")
+    return with_quantile_scores(materialize_as_parquet(totals), scores, "order_id")
 
 
 def customer_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def repeat_lifespan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days from each person's latest order to the snapshot date."""
-    people = materialize(Marketplace.from_extract(spark, data_dir).people(["last_order_date"]))
+    people = Marketplace.from_extract(spark, data_dir).stored_people(["last_order_date"])
     return people.withColumn("recency_days", features.recency_days(people))
 
 
@@ -181,7 +181,7 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven signs of churn for each person."""
-    return marts.churn_features(materialize(Marketplace.from_extract(spark, data_dir).people(marts.CHURN_FEATURES)))
+    return marts.churn_features(Marketplace.from_extract(spark, data_dir).stored_people(marts.CHURN_FEATURES))
 
 
 def dim_customers(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
@@ -206,9 +206,9 @@ def customer_ltv(spark: SparkSession, data_dir: str, target: Namespace | None =
 
 def customer_360(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
     """Store and return one wide profile per person, with what all four marts say about them."""
-    people = Marketplace.from_extract(spark, data_dir).people([*marts.PROFILE_FEATURES, "avg_review_score"])
+    people = Marketplace.from_extract(spark, data_dir).stored_people([*marts.PROFILE_FEATURES, "avg_review_score"])
     target = target or Namespace.scratch(spark, "marts")
-    return target.table("customer_360").overwrite(marts.customer_360(materialize(people)))
+    return target.table("customer_360").overwrite(marts.customer_360(people))
 
 
 def _stored_mart(spark: SparkSession, data_dir: str, name: str, target: Namespace | None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
     """All rows of the frames, matched by column name."""
     frames = list(frames)
     if not frames:
@@ -18,7 +18,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
         return frames[0]
     # Halving keeps the plan shallow, so that analysis stays fast for many frames.
     middle = len(frames) // 2
-    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
+    first, second = (union_all(half, allow_missing_columns) for half in (frames[:middle], frames[middle:]))
+    return first.unionByName(second, allow_missing_columns)
 
 
 def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:

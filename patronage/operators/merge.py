@@ -24,10 +24,19 @@ def latest_edits(edits: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def apply_edits(rows: DataFrame, edits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Correct `rows` from a feed in which each edit carries the whole new row."""
+    """Correct and extend `rows` from a feed in which each edit carries the whole new row."""
     return merge_upsert(rows, latest_edits(edits, keys).select(*rows.columns), keys)
 
 
+def update_matching(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Overwrite the columns of `updates`, which has one row per key, even with null. No row is added."""
+    columns = [column for column in updates.columns if column not in keys]
+    paired = join_on_keys(rows, updates.select(*keys, F.struct(*columns).alias("_update")), keys, "left")
+    update = F.col("_update")
+    updated = {column: F.when(update.isNull(), F.col(column)).otherwise(update[column]) for column in columns}
+    return paired.withColumns(updated).drop("_update")
+
+
 def high_watermark_filter(
     source: DataFrame, target: DataFrame | None, column: str, lookback: timedelta | None = None
 ) -> DataFrame:

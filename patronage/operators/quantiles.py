@@ -1,18 +1,16 @@
 """Exact equal-count scores, the same as a global `ntile` but without its single partition.
 
-All measures are sorted together in one distributed sort. That finds the row at which each bucket
-opens, and every row is then scored where it lies, by comparing it with those few rows.
+Only the rows at which the buckets open are looked up. Every row is then scored where it lies, by comparing
+it with those few, so the table is neither sorted nor shuffled.
 """
 
-from bisect import bisect_right
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.running import POSITION, POSITIONS_PER_SLICE, SLICE, sorted_slices
+from patronage.operators.selection import MAX_SORTED_ROWS, Order, keys_at_ranks
 
 
 @dataclass(frozen=True)
@@ -30,62 +28,28 @@ def with_quantile_scores(
     *,
     buckets: int = 5,
     where: Column | None = None,
+    max_sorted_rows: int = MAX_SORTED_ROWS,
 ) -> DataFrame:
     """Add one column per entry of `scores`, from 1 (worst) to `buckets` (best).
 
     Buckets are as equal as possible, the larger ones first. Equal values are ordered by the unique
     column `tie_break`, so they can get different scores; that makes the result repeatable, not more
-    meaningful. Rows outside `where` take no part and get null. `rows` is read more than once.
+    meaningful. Rows outside `where` take no part and get null. `rows` is scanned several times, so store
+    it first, best as Parquet.
     """
     if buckets < 1:
         raise ValueError("There must be at least one bucket.")
     where = F.lit(True) if where is None else where
-    ranked = _rank_measures(rows.where(where), scores, tie_break)
-    positions = _opening_positions(ranked, len(scores), buckets)
-    per_measure = len(positions) // len(scores)
-    openers = ranked.where(F.col(POSITION).isin(positions)).agg(
-        F.sort_array(F.collect_list(F.struct(POSITION, tie_break, *scores)))
+    ranked = rows.where(where)
+    row_count = ranked.count()
+    size, larger_buckets = divmod(row_count, buckets)
+    opening_ranks = [bucket * size + min(bucket, larger_buckets) for bucket in range(1, min(buckets, row_count))]
+
+    orders = [Order(measure.column, tie_break, descending=not measure.higher_is_better) for measure in scores.values()]
+    openers = keys_at_ranks(ranked, row_count, orders, opening_ranks, max_sorted_rows)
+    return rows.withColumns(
+        {
+            name: F.when(where, 1 + order.keys_reached(rows, keys))
+            for name, order, keys in zip(scores, orders, openers, strict=True)
+        }
     )
-
-    def score(number: int, name: str, measure: Measure) -> Column:
-        total = F.lit(1)
-        for index in range(number * per_measure, (number + 1) * per_measure):
-            opener = F.col("_openers")[index]
-            values = (F.col(measure.column), opener[name])
-            greater, lesser = values if measure.higher_is_better else reversed(values)
-            has_reached = _pair(greater, F.col(tie_break)) >= _pair(lesser, opener[tie_break])
-            total += has_reached.cast("int")
-        return F.when(where, total).alias(name)
-
-    scored = [score(number, name, measure) for number, (name, measure) in enumerate(scores.items())]
-    return rows.withColumn("_openers", openers.scalar()).select(*rows.columns, *scored)
-
-
-def _pair(value: Column, tie_break: Column) -> Column:
-    return F.struct(value.alias("value"), tie_break.alias("tie_break"))
-
-
-def _rank_measures(rows: DataFrame, scores: Mapping[str, Measure], tie_break: str) -> DataFrame:
-    """One copy of the rows per measure, laid end to end, each copy from worst to best."""
-    copies = rows.withColumn("_measure", F.explode(F.lit(list(range(len(scores))))))
-    values = [
-        F.when(F.col("_measure") == number, F.col(measure.column)).alias(name)
-        for number, (name, measure) in enumerate(scores.items())
-    ]
-    worst_first = [F.asc(name) if measure.higher_is_better else F.desc(name) for name, measure in scores.items()]
-    return sorted_slices(copies.select("_measure", *values, tie_break), ["_measure", *worst_first, tie_break])
-
-
-def _opening_positions(ranked: DataFrame, measures: int, buckets: int) -> list[int]:
-    """Where the second and later buckets of each measure open, worked out from the slice sizes."""
-    slices = sorted(ranked.groupBy(SLICE).count().collect())
-    slice_starts = [0, *accumulate(size for _, size in slices)]
-    row_count = slice_starts[-1] // measures
-    bucket_size, larger_buckets = divmod(row_count, buckets)
-    positions = []
-    for measure in range(measures):
-        for bucket in range(1, min(buckets, row_count)):
-            rank = measure * row_count + bucket * bucket_size + min(bucket, larger_buckets)
-            index = bisect_right(slice_starts, rank) - 1
-            positions.append(slices[index][SLICE] * POSITIONS_PER_SLICE + rank - slice_starts[index])
-    return positions

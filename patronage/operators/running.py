@@ -1,17 +1,18 @@
-"""Running totals and previous values that never put a whole key, or a whole table, in one task.
+"""Running totals and previous values that never put a hot key, or a whole table, in one task.
 
-A plain window does exactly that. Here the rows are range-partitioned by key *and* order into slices
-of even size, so a hot key spreads over many. Each slice is windowed on its own, and what it inherits
-from earlier slices is added from a table of at most two rows per slice.
+A plain window does exactly that, so here it serves only the ordinary keys. The other rows are
+range-partitioned by key *and* order into slices of even size. Each slice is windowed on its own, and what
+it inherits from earlier slices is added from a table of at most two rows per slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import or_zero
 from patronage.operators.joins import join_on_keys
+from patronage.operators.skew import hot_keys, is_hot
 from patronage.scratch import materialize
 
 SLICE = "_slice"
@@ -20,17 +21,6 @@ POSITION = "_position"
 POSITIONS_PER_SLICE = 2**33
 
 
-def sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Sort across the cluster, adding `SLICE` and a `POSITION` that is consecutive within a slice.
-
-    The result is stored, because the slice borders come from a sample and would differ on a rerun.
-    """
-    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return materialize(
-        ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
-    )
-
-
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -38,45 +28,81 @@ def with_preceding(
     *,
     sums: Mapping[str, Column] | None = None,
     lasts: Mapping[str, Column] | None = None,
+    hot: Collection[int] | None = None,
 ) -> DataFrame:
     """Add what the rows before each row, within its key, amount to.
 
     `sums` adds totals, which are 0 for a first row. `lasts` adds the last non-null value, if any.
     Null is a key like any other, and without keys the whole table is one sequence.
+
+    `hot` is the result of `hot_keys`, if it is already known. `rows` is read more than once.
     """
     sums, lasts = sums or {}, lasts or {}
-    sliced = sorted_slices(rows.withColumns({**sums, **lasts}), [*keys, *order_by])
-
-    def preceding(partition: Sequence[str], order: str) -> dict[str, Column]:
-        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return {
-            **{name: or_zero(F.sum(name).over(earlier)) for name in sums},
-            **{name: F.last(name, ignorenulls=True).over(earlier) for name in lasts},
-        }
-
-    # Only a key that opens a slice can have rows in an earlier one.
-    opening_keys = sliced.where(F.col(POSITION) % POSITIONS_PER_SLICE == 0).select(*keys)
-    crossing = join_on_keys(sliced, F.broadcast(opening_keys), keys, "left_semi") if keys else sliced
-    slice_totals = crossing.groupBy(SLICE, *keys).agg(
-        *(F.sum(name).alias(name) for name in sums),
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col(POSITION))).alias(name) for name in lasts),
-    )
-    carried = F.struct(*(value.alias(name) for name, value in preceding(keys, SLICE).items()))
-    inherited = slice_totals.select(SLICE, *keys, carried.alias("_inherited"))
-
-    within_slice = sliced.withColumns(preceding([SLICE, *keys], POSITION))
-    return join_on_keys(within_slice, F.broadcast(inherited), [SLICE, *keys], "left").select(
-        *rows.columns,
-        *((F.col(name) + or_zero(f"_inherited.{name}")).alias(name) for name in sums),
-        *(F.coalesce(name, f"_inherited.{name}").alias(name) for name in lasts),
-    )
+    terms = rows.withColumns({**sums, **lasts})
+    windowed = terms.withColumns(_preceding(keys, order_by, sums, lasts))
+    if keys:
+        hot = hot_keys(rows, keys) if hot is None else hot
+        if not hot:
+            return windowed
+        terms = terms.where(is_hot(keys, hot))
+    sliced = _across_slices(terms, keys, order_by, sums, lasts)
+    sliced = sliced.withColumns({name: F.col(name).cast(windowed.schema[name].dataType) for name in sums})
+    # A filter on the keys is applied before the window, so the hot rows never reach it.
+    return windowed.where(~is_hot(keys, hot)).unionByName(sliced) if keys else sliced
 
 
 def with_row_number(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, with a single shuffle of the rows."""
-    sliced = sorted_slices(rows, order_by)
+    sliced = _sorted_slices(rows, order_by)
     earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     sizes = sliced.groupBy(SLICE).count()
+    # One row per slice, so the number of partitions bounds both the window and the broadcast.
     offsets = sizes.select(SLICE, or_zero(F.sum("count").over(earlier)).alias("_offset"))
     number = F.col("_offset") + F.col(POSITION) % POSITIONS_PER_SLICE + 1
     return sliced.join(F.broadcast(offsets), SLICE).select(*rows.columns, number.alias(name))
+
+
+def _preceding(
+    keys: Sequence[str], order_by: Sequence[Column | str], sums: Collection[str], lasts: Collection[str]
+) -> dict[str, Column]:
+    earlier = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        **{name: or_zero(F.sum(name).over(earlier)) for name in sums},
+        **{name: F.last(name, ignorenulls=True).over(earlier) for name in lasts},
+    }
+
+
+def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Sort across the cluster, adding `SLICE` and a `POSITION` that is consecutive within a slice.
+
+    The result is stored, because the slice borders come from a sample and would differ on a rerun.
+    """
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
+
+
+def _across_slices(
+    terms: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    sums: Collection[str],
+    lasts: Collection[str],
+) -> DataFrame:
+    sliced = _sorted_slices(terms, [*keys, *order_by])
+    # Only a key that opens a slice can have rows in an earlier one, which bounds both broadcasts.
+    opening_keys = sliced.where(F.col(POSITION) % POSITIONS_PER_SLICE == 0).select(*keys)
+    crossing = join_on_keys(sliced, F.broadcast(opening_keys), keys, "left_semi") if keys else sliced
+    slice_totals = crossing.groupBy(SLICE, *keys).agg(
+        *(F.sum(name).alias(name) for name in sums),
+        *(F.max_by(name, F.when(F.isnotnull(name), F.col(POSITION))).alias(name) for name in lasts),
+    )
+    carried = F.struct(*(value.alias(name) for name, value in _preceding(keys, [SLICE], sums, lasts).items()))
+    inherited = slice_totals.select(SLICE, *keys, carried.alias("_inherited"))
+
+    within_slice = sliced.withColumns(_preceding([SLICE, *keys], [POSITION], sums, lasts))
+    completed = {
+        **{name: F.col(name) + or_zero(f"_inherited.{name}") for name in sums},
+        **{name: F.coalesce(name, f"_inherited.{name}") for name in lasts},
+    }
+    joined = join_on_keys(within_slice, F.broadcast(inherited), [SLICE, *keys], "left")
+    return joined.withColumns(completed).select(*terms.columns)

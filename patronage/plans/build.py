@@ -4,18 +4,19 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from enum import StrEnum
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from patronage.columns import ADDRESS, PERSON
 from patronage.incremental.history import BY_CLOSING_DAY, advance_location_history
 from patronage.incremental.items import BY_PURCHASE_MONTH, load_new_items
 from patronage.models.marketplace import Marketplace
 from patronage.plans import lineage
 from patronage.quality.model_checks import checks_on
-from patronage.quality.suite import CheckResult, report_frame, run_checks
-from patronage.scratch import materialize, materialize_as_parquet
-from patronage.session import run_concurrently
+from patronage.quality.suite import Check, CheckResult, report_frame, run_checks
+from patronage.session import run_together
 from patronage.sources.namespace import Namespace, source_table_name
 
 REPORT_TABLE = "quality_report"
@@ -72,12 +73,9 @@ def build_models(
         for model in filter(wanted.__contains__, stage):
             result.statuses[model] = "skipped" if unsound.intersection(lineage.PARENTS.get(model, ())) else "built"
         ready = [model for model in result.having("built") if model in stage]
-        builder.build(ready)
-        if checks != Checks.SKIP:
-            due = checks_on(ready, available=result.having("built", "failed"))
-            inputs = {model for check in due for model in check.inputs}
-            result.checks += run_checks(due, {model: target.read(model) for model in inputs})
-            result.statuses |= {check.model: "failed" for check in result.checks if check.status == "error"}
+        due = [] if checks == Checks.SKIP else checks_on(ready, available=result.having("built", "failed"))
+        result.checks += builder.build(ready, due)
+        result.statuses |= {check.model: "failed" for check in result.checks if check.status == "error"}
 
     if checks != Checks.SKIP:
         target.table(REPORT_TABLE).overwrite(report_frame(target.spark, result.checks))
@@ -89,8 +87,8 @@ def build_models(
 def rebuild_mart(market: Marketplace, name: str, target: Namespace) -> DataFrame:
     """Replace one mart, store the results of its own checks in `<name>_checks`, and return it."""
     derive, features = lineage.MARTS[name]
-    people = market.people(features)
-    mart = target.table(name).overwrite(derive(people if name == "dim_customers" else materialize(people)))
+    people = market.people(features) if name == "dim_customers" else market.stored_people(features)
+    mart = target.table(name).overwrite(derive(people))
     check_alone(name, mart, target)
     return mart
 
@@ -103,7 +101,7 @@ def check_alone(model: str, rows: DataFrame, target: Namespace) -> list[CheckRes
 
 
 class _Builder:
-    """Writes the models of one build. All of its marts share one pass over the orders."""
+    """Writes the models of one build. Its marts and the location history share one pass over the orders."""
 
     def __init__(
         self,
@@ -116,15 +114,29 @@ class _Builder:
         self.source, self.target, self.run_time, self.lookback = source, target, run_time, lookback
         self.market = Marketplace(source.source)
         self.features = [name for mart in wanted if mart in lineage.MARTS for name in lineage.MARTS[mart][1]]
+        if lineage.HISTORY in wanted:
+            self.features += ADDRESS
         self._people: DataFrame | None = None
         self._people_lock = Lock()
 
-    def build(self, models: Sequence[str]) -> None:
-        """Publish the views among `models` in order, then write the tables side by side."""
+    def build(self, models: Sequence[str], checks: Sequence[Check]) -> list[CheckResult]:
+        """Publish the views among `models` in order, write the tables side by side, and run the checks.
+
+        Checks that read none of the new tables do not wait for them.
+        """
+        tables = [model for model in models if model in lineage.TABLES]
         for model in models:
-            if model in lineage.VIEWS:
+            if model not in tables:
                 self._publish_view(model)
-        run_concurrently(self.target.spark, self._write_table, [model for model in models if model in lineage.TABLES])
+        waiting = [check for check in checks if set(check.inputs) & set(tables)]
+        early_checks = partial(self._check, [check for check in checks if check not in waiting])
+        writes = (partial(self._write_table, table) for table in tables)
+        early_results, *_ = run_together(self.target.spark, early_checks, *writes)
+        return early_results + self._check(waiting)
+
+    def _check(self, checks: Sequence[Check]) -> list[CheckResult]:
+        inputs = {model for check in checks for model in check.inputs}
+        return run_checks(checks, {model: self.target.read(model) for model in inputs})
 
     def _publish_view(self, model: str) -> None:
         if model in lineage.STAGING_VIEWS:
@@ -140,7 +152,7 @@ class _Builder:
             load_new_items(self.market, self.target.partitioned_table(model, BY_PURCHASE_MONTH), self.lookback)
         elif model == lineage.HISTORY:
             history = self.target.partitioned_table(model, BY_CLOSING_DAY)
-            advance_location_history(self.market.current_locations, history, self.run_time)
+            advance_location_history(self._shared_people().select(PERSON, *ADDRESS), history, self.run_time)
         else:
             derive, _ = lineage.MARTS[model]
             self.target.table(model).overwrite(derive(self._shared_people()))
@@ -148,5 +160,5 @@ class _Builder:
     def _shared_people(self) -> DataFrame:
         with self._people_lock:
             if self._people is None:
-                self._people = materialize_as_parquet(self.market.people(self.features))
+                self._people = self.market.stored_people(self.features)
             return self._people

@@ -7,9 +7,10 @@ from patronage.plans.build import BuildResult, Checks, build_models, check_alone
 from patronage.quality.quarantine import quarantine_sources
 from patronage.quality.suite import CheckResult
 from patronage.sources.bronze import store_sources
-from patronage.sources.csv_files import SOURCE_BY_TOP_NAME, find_sources, open_source
+from patronage.sources.csv_files import SOURCE_BY_TOP_NAME, CsvFiles
+from patronage.sources.csv_typing import read_csv
 from patronage.sources.namespace import Namespace, source_table_name
-from patronage.sources.schemas import LOOKUP, MODEL_SOURCES
+from patronage.sources.schemas import LOOKUP, LOOKUP_SCHEMA, MODEL_SOURCES
 
 
 def daily_refresh(
@@ -26,17 +27,17 @@ def daily_refresh(
 
     A missing source stops the run before anything is written. See `typed_records` for `lossless`.
     """
-    sources = find_sources(namespace.spark, raw_folder, source_pattern, names=MODEL_SOURCES)
-    if missing := [name for name in MODEL_SOURCES if name not in sources]:
-        raise FileNotFoundError(f"{raw_folder} holds no files for {missing}.")
-    store_sources(sources, namespace, lossless=lossless)
+    files = CsvFiles(namespace.spark, raw_folder, source_pattern)
+    if missing := set(MODEL_SOURCES) - set(files.file_counts()):
+        raise FileNotFoundError(f"{raw_folder} holds no files for {sorted(missing)}.")
+    store_sources(files, MODEL_SOURCES, namespace, lossless=lossless)
     return build_models(namespace, namespace, run_time, checks=checks, lookback=lookback)
 
 
 def refresh_lookup(path: str, namespace: Namespace) -> list[CheckResult]:
     """Replace the category lookup from its CSV file, and check that each category is filled and unique."""
-    store_sources({LOOKUP: open_source(namespace.spark, path)}, namespace)
-    return check_alone("stg_category_translation", namespace.source(LOOKUP), namespace)
+    lookup = namespace.table(LOOKUP).overwrite(read_csv(namespace.spark, path, LOOKUP_SCHEMA))
+    return check_alone("stg_category_translation", lookup, namespace)
 
 
 def prepare_clean_sources(source: Namespace, clean: Namespace) -> None:

@@ -11,6 +11,9 @@ from patronage.operators.joins import join_on_keys
 from patronage.scratch import materialize_as_parquet
 from patronage.session import run_concurrently
 from patronage.sources.namespace import Namespace, source_table_name
+from patronage.sources.tables import Partitioning
+
+BY_VERDICT = Partitioning("verdict", "if(reason IS NULL, 'kept', 'set_aside')", rebalance=False)
 
 # The sources that can break a staging check, parents before their children.
 SPLIT_STAGES = (("customers", "geolocation"), ("orders",), ("order_items", "order_payments"))
@@ -41,7 +44,7 @@ def _reasons() -> dict[str, Column]:
 def quarantine_sources(market: Marketplace, target: Namespace) -> dict[str, DataFrame]:
     """Split the sources into the rows that pass the staging checks and the rest.
 
-    Kept rows become the sources of `target`. The others go to `quarantine_<source>` with the first
+    Kept rows become the sources of `target`. The others are found in `quarantine_<source>` with the first
     `reason` that applies, and are returned by source. A child of a row set aside is set aside too.
     """
     reasons = _reasons()
@@ -54,11 +57,7 @@ def quarantine_sources(market: Marketplace, target: Namespace) -> dict[str, Data
             known = parent_rows.select(key).dropna().distinct().withColumn(f"_in_{parent}", F.lit(True))
             linked = join_on_keys(linked, known, [key], "left")
         judged = linked.select(rows["*"], reasons[source].alias("reason"))
-        if source in PARENTS:
-            judged = materialize_as_parquet(judged)
-        passes = F.isnull("reason")
-        kept[source] = target.table(source_table_name(source)).overwrite(judged.where(passes).drop("reason"))
-        set_aside[source] = target.table(f"quarantine_{source}").overwrite(judged.where(~passes))
+        kept[source], set_aside[source] = _store_apart(judged, source, source_table_name(source), target)
 
     for stage in SPLIT_STAGES:
         run_concurrently(target.spark, split, stage)
@@ -66,7 +65,7 @@ def quarantine_sources(market: Marketplace, target: Namespace) -> dict[str, Data
 
 
 def quarantine_reviews(raw_reviews: DataFrame, target: Namespace) -> DataFrame:
-    """Store the reviews that staging keeps in `kept_reviews`, and all others in `quarantine_reviews`.
+    """Store the raw reviews that staging keeps as `kept_reviews`, and all others as `quarantine_reviews`.
 
     Returns the latter, with their raw columns and a `reason`.
     """
@@ -80,7 +79,18 @@ def quarantine_reviews(raw_reviews: DataFrame, target: Namespace) -> DataFrame:
         .when(F.col("_row") != F.col("_picked_row"), "superseded")
         .when(F.expr(staging.PARSED_REVIEW["review_score"]).isNull(), "bad_score")
     )
-    judged = join_on_keys(numbered, picks, ["order_id"]).withColumn("reason", reason)
-    target.table("kept_reviews").overwrite(staging.order_reviews(numbered))
-    dropped = judged.where(F.isnotnull("reason")).drop("_row", "_picked_row")
-    return target.table("quarantine_reviews").overwrite(dropped)
+    judged = join_on_keys(numbered, picks, ["order_id"]).withColumn("reason", reason).drop("_row", "_picked_row")
+    _, dropped = _store_apart(judged, "reviews", "kept_reviews", target)
+    return dropped
+
+
+def _store_apart(judged: DataFrame, source: str, kept_name: str, target: Namespace) -> tuple[DataFrame, DataFrame]:
+    """Store and return the rows without and with a `reason`.
+
+    They are two partitions of one table, so a single write stores both and they always add up.
+    """
+    table = target.partitioned_table(f"screened_{source}", BY_VERDICT)
+    table.overwrite(judged)
+    target.publish_view(kept_name, f"SELECT * EXCEPT (reason, verdict) FROM {table.name} WHERE verdict = 'kept'")
+    target.publish_view(f"quarantine_{source}", f"SELECT * EXCEPT (verdict) FROM {table.name} WHERE verdict != 'kept'")
+    return table.read_partitions(["kept"]).drop("reason"), table.read_partitions(["set_aside"])

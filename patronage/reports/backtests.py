@@ -12,6 +12,8 @@ from patronage.functions.times import moment
 from patronage.models.marts import with_lifetime_values
 from patronage.models.orders import dated_orders
 from patronage.operators.running import with_preceding
+from patronage.operators.skew import hot_keys
+from patronage.scratch import materialize
 
 OUTCOME_PERIOD = timedelta(days=180)
 
@@ -84,15 +86,13 @@ def point_in_time_features(paid_orders: DataFrame, recent_days: int = 90) -> Dat
         aged: purchased + F.lit(timedelta(days=recent_days)),
         came_late: F.when(F.col("is_delivered_late"), F.greatest(purchased, DELIVERED_AT)),
     }
-    events = (
-        dated_orders(paid_orders)
-        .select("order_id", PERSON, PAID, F.posexplode(F.array(*times.values())).alias("kind", "time"))
-        .where(F.isnotnull("time"))
-    )
+    orders = materialize(dated_orders(paid_orders).select("order_id", PERSON, PAID, F.array(*times.values()).alias("times")))
+    events = orders.select("order_id", PERSON, PAID, F.posexplode("times").alias("kind", "time")).dropna(subset="time")
     timeline = with_preceding(
         events,
         [PERSON],
         ["time", "kind", "order_id"],
+        hot=hot_keys(orders, [PERSON]),
         sums={
             "prior_orders": F.when(kind == placed, 1),
             "recent_orders": F.when(kind == placed, 1).when(kind == aged, -1),

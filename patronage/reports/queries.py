@@ -8,7 +8,7 @@ from patronage.models.marketplace import Marketplace
 from patronage.models.marts import LTV_FEATURES
 from patronage.models.places import standard_city_names
 from patronage.reports import backtests, logistics, retention, sales, segments
-from patronage.scratch import materialize, new_folder
+from patronage.scratch import new_folder
 from patronage.session import run_concurrently
 from patronage.sources.extract import export
 
@@ -83,7 +83,7 @@ def churn_rule_backtest(spark: SparkSession, data_dir: str, cutoff: datetime = d
 def ltv_backtest(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 1, 1)) -> DataFrame:
     """The lifetime-value estimate of a past date against what persons have spent by now."""
     market = Marketplace.from_extract(spark, data_dir)
-    early = materialize(market.purchased_before(cutoff).people(LTV_FEATURES))
+    early = market.purchased_before(cutoff).stored_people(LTV_FEATURES)
     return backtests.ltv_backtest(early, market.people(["lifetime_spend"]))
 
 

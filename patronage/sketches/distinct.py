@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED_AT, STATE
+from patronage.functions.sql import quote_name
 from patronage.functions.times import month_start
 from patronage.models.orders import dated_orders
-from patronage.sources.catalog import quote_name
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
 REGISTER_BITS = 14

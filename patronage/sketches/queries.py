@@ -7,9 +7,8 @@ from patronage.columns import PERSON
 from patronage.models import marts
 from patronage.models.marketplace import Marketplace
 from patronage.operators.frames import union_labelled
-from patronage.scratch import materialize
+from patronage.operators.skew import heavy_hitters
 from patronage.sketches import distinct, percentiles
-from patronage.sketches.frequent import heavy_hitters
 from patronage.sources.extract import extract_table_name, read_extract
 from patronage.sources.namespace import Namespace
 from patronage.sources.schemas import RAW_SCHEMAS
@@ -17,7 +16,7 @@ from patronage.sources.schemas import RAW_SCHEMAS
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores by sketched quintile borders; equal values score the same."""
-    people = materialize(Marketplace.from_extract(spark, data_dir).people(marts.RFM_FEATURES))
+    people = Marketplace.from_extract(spark, data_dir).stored_people(marts.RFM_FEATURES)
     metrics = marts.rfm_metrics(people).where(F.isnotnull(PERSON)).drop("last_order_date")
     return percentiles.with_approximate_scores(metrics, marts.rfm_measures())
 

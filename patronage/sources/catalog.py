@@ -7,50 +7,55 @@ from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-
-def quote_name(name: str) -> str:
-    """One part of an identifier, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def quote_text(text: str) -> str:
-    """A SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from patronage.functions.sql import quote_name, quote_text
 
 
 def publish_folder(spark: SparkSession, name: str, schema: StructType, folder: str) -> None:
-    """Point the table `name` at a folder, replacing its earlier rows and columns."""
-    _swap_in(spark, _create_draft(spark, name, schema, folder), name)
+    """Point the table `name` at a folder. Unless its columns change, readers switch over in one step."""
+    if not _exists(spark, name):
+        _create(spark, name, schema, folder)
+    elif spark.table(name).schema == schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quote_text(folder)}")
+    else:
+        _swap_in(spark, _create(spark, _draft_name(name), schema, folder), name)
 
 
 def publish_partitions(
     spark: SparkSession, name: str, schema: StructType, root: str, column: str, folders: Mapping[str, str]
 ) -> None:
     """Point the table `name` at one folder per value of the text partition `column`."""
-    schema = StructType(list(schema.fields)).add(column, "string")
-    draft = _create_draft(spark, name, schema, root, f"PARTITIONED BY ({column})")
+    schema = StructType([*schema, StructField(column, StringType())])
+    draft = _create(spark, _draft_name(name), schema, root, f"PARTITIONED BY ({column})")
     partitions = " ".join(
-        f"PARTITION ({column} = {quote_text(value)}) LOCATION {quote_text(folder)}"
-        for value, folder in folders.items()
+        f"PARTITION ({column} = {quote_text(value)}) LOCATION {quote_text(folder)}" for value, folder in folders.items()
     )
     if partitions:
         spark.sql(f"ALTER TABLE {draft} ADD {partitions}")
     _swap_in(spark, draft, name)
 
 
-def _create_draft(spark: SparkSession, name: str, schema: StructType, folder: str, layout: str = "") -> str:
-    draft = f"{name}_draft_{uuid4().hex[:8]}"
+def _exists(spark: SparkSession, name: str) -> bool:
+    if not spark.catalog.tableExists(name):
+        return False
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table, so replacing it could delete its data.")
+    return True
+
+
+def _draft_name(name: str) -> str:
+    return f"{name}_draft_{uuid4().hex[:8]}"
+
+
+def _create(spark: SparkSession, name: str, schema: StructType, folder: str, layout: str = "") -> str:
     columns = ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in schema)
-    spark.sql(f"CREATE TABLE {draft} ({columns}) USING parquet {layout} LOCATION {quote_text(folder)}")
-    return draft
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {quote_text(folder)}")
+    return name
 
 
 def _swap_in(spark: SparkSession, draft: str, name: str) -> None:
     """The name is missing for an instant, but never shows a mix of old and new folders."""
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table, so replacing it could delete its data.")
+    if _exists(spark, name):
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")

@@ -1,0 +1,42 @@
+"""The marketplace's CSV dialect, as SQL expressions over text.
+
+Commas separate fields. Double-quoted fields may hold commas, line breaks and doubled quotes, and an
+unclosed quote runs to the end. Backslashes, and quotes within unquoted fields, are plain. Records end in
+LF or CRLF. A leading BOM and empty lines between records are skipped.
+"""
+
+# Possessive quantifiers never backtrack, so matching is linear and needs no stack, however long a field is.
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_UNQUOTED = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
+_RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+
+
+def first_record_sql(text: str) -> str:
+    """The raw text of a file's first record; empty if it has none."""
+    return f"regexp_extract({text}, r'{_RECORD}', 1)"
+
+
+def records_sql(text: str) -> str:
+    """An array with the raw text of each of a file's records."""
+    return f"array_remove(regexp_extract_all({text}, r'{_RECORD}', 1), '')"
+
+
+def fields_sql(record: str) -> str:
+    """An array of a record's fields. One with nothing in it is null, and `""` is empty text."""
+    quoted_fields = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
+    fields = f"""if(contains({record}, '"'), {quoted_fields}, split({record}, ','))"""
+    unquoted = rf"""replace(regexp_replace(field, r'\A"({_INSIDE_QUOTES})"?+', '$1'), '""', '"')"""
+    value = f"""CASE WHEN startswith(field, '"') THEN {unquoted} WHEN field != '' THEN field END"""
+    return f"transform({fields}, field -> {value})"
+
+
+def header_sql(record: str) -> str:
+    """An array of the column names in a header record."""
+    return f"transform({fields_sql(record)}, name -> coalesce(name, ''))"
+
+
+def is_whole_record_sql(line: str) -> str:
+    """Whether a line that starts a record also ends it."""
+    return rf"""(NOT contains({line}, '"') OR {line} RLIKE r'\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z')"""

@@ -1,0 +1,86 @@
+"""Reading large or compressed CSV files with Spark's CSV reader.
+
+That reader applies one schema, by position, to all the files it is given, and it cannot split a file that
+may hold quoted line breaks. So a scan of the lines first sorts the files into layouts.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from patronage.functions.sql import quote_text
+from patronage.sources.csv_dialect import header_sql, is_whole_record_sql
+from patronage.sources.files import uri_to_glob
+
+# A noncharacter stands for null, so that the reader keeps `""` apart from a field with nothing in it.
+_DIALECT = {"escape": '"', "nullValue": "\uffff", "columnPruning": False, "columnNameOfCorruptRecord": "ragged_record"}
+# Read as a whole, a file can have only one line end. With LF, an empty CRLF line is a lone CR.
+_WHOLE_FILE = {**_DIALECT, "multiLine": True, "lineSep": "\n", "comment": "\r"}
+
+
+@dataclass(frozen=True)
+class Layout:
+    """What files must share to go through one reader."""
+
+    header: tuple[str, ...]
+    is_splittable: bool
+    leaves_carriage_returns: bool
+
+
+def find_layouts(spark: SparkSession, uris: Sequence[str]) -> dict[Layout, list[str]]:
+    """The files by layout. This brings back one short row per file, as listing them does."""
+    if not uris:
+        return {}
+    lines = spark.read.text(list(map(uri_to_glob, uris)), lineSep="\n").selectExpr(
+        "_metadata.file_path AS uri",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position",
+        r"endswith(value, '\r') AS has_crlf",
+        "if(has_crlf, left(value, length(value) - 1), value) AS line",
+    )
+    # Read line by line, a lone CR would end a record and a line of spaces would be dropped.
+    is_plain = rf"{is_whole_record_sql('line')} AND NOT contains(line, '\r') AND line RLIKE r'[^\x00- ]'"
+    files = (
+        lines.where("line != ''")
+        .groupBy("uri")
+        .agg(
+            F.min_by("line", "position").alias("line"),
+            F.bool_and(F.expr(is_plain)).alias("is_splittable"),
+            F.bool_or("has_crlf").alias("has_crlf"),
+        )
+        .selectExpr("uri", f"if({is_whole_record_sql('line')}, {header_sql('line')}, NULL)", "is_splittable", "has_crlf")
+    )
+    layouts = defaultdict(list)
+    for uri, header, is_splittable, has_crlf in files.collect():
+        header = header or _header_with_line_breaks(spark, uri)
+        layouts[Layout(tuple(header), is_splittable, has_crlf and not is_splittable)].append(uri)
+    return layouts
+
+
+def read_layout(spark: SparkSession, layout: Layout, uris: Sequence[str]) -> DataFrame:
+    """The `uri`, `header` and `fields` of each record, and its raw text as `ragged_record` if it is ragged."""
+    columns = [f"field_{index}" for index in range(len(layout.header))]
+    reader = spark.read.schema(", ".join(f"{column} string" for column in (*columns, "ragged_record")))
+    reader.options(header=True, **(_DIALECT if layout.is_splittable else _WHOLE_FILE))
+    fields = columns
+    if layout.leaves_carriage_returns:
+        # The CR stays on the record's last field, which in a short record can be any.
+        fields = [f"if(ragged_record IS NULL, {column}, {_without_cr(column)})" for column in columns[:-1]]
+        fields.append(_without_cr(columns[-1]))
+    return reader.csv(list(map(uri_to_glob, uris))).selectExpr(
+        "_metadata.file_path AS uri",
+        f"array({', '.join(map(quote_text, layout.header))}) AS header",
+        f"array({', '.join(fields)}) AS fields",
+        "ragged_record",
+    )
+
+
+def _without_cr(text: str) -> str:
+    return rf"regexp_replace({text}, r'\r\z', '')"
+
+
+def _header_with_line_breaks(spark: SparkSession, uri: str) -> list[str]:
+    *names, last = (name or "" for name in spark.read.options(**_WHOLE_FILE).csv(uri_to_glob(uri)).first())
+    return [*names, last.removesuffix("\r")]

@@ -1,6 +1,7 @@
 """Listing folders and keeping small text files, on any file system that Spark is set up for."""
 
 import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def uri_to_glob(uri: str) -> str:
+    """What makes a reader open the file that a scan has reported by this URI."""
+    return escape_glob(unquote(uri))
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path with its scheme, from the root of its file system."""
     file_system, location = _locate(spark, path)

@@ -13,14 +13,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from patronage.operators.frames import small_frame
 from patronage.operators.joins import join_on_keys
-from patronage.operators.merge import merge_upsert
+from patronage.operators.latest import latest_per_key
+from patronage.operators.merge import change_set, merge_upsert
 from patronage.sources import catalog, files
 
 WHOLE_TABLE = "all"
+# What a keyed table stores with a changed row. Both read as null in its oldest folder, which lacks them.
+CHANGE_COLUMNS = (StructField("_change", LongType()), StructField("_removed", BooleanType()))
 
 
 @dataclass(frozen=True)
@@ -104,10 +107,15 @@ class Table:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Folders named `<column>=<label>`, where `label` is SQL for plain, non-null text such as a month."""
+    """Folders named `<column>=<label>`, where `label` is SQL for plain, non-null text such as a month.
+
+    Rebalancing merges small partitions into few files and spreads a large one over many tasks. It costs a
+    shuffle, which a write with only one or two labels can do without.
+    """
 
     column: str
     label: str
+    rebalance: bool = True
 
 
 class PartitionedTable(Table):
@@ -161,14 +169,12 @@ class PartitionedTable(Table):
         names = files.list_names(self.spark, f"{self.path}/{write}", f"{self.partitioning.column}=*")
         return {name.partition("=")[2]: f"{write}/{name}" for name in names}
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing merges small partitions into few files and spreads a large one over many tasks."""
-        column = self.partitioning.column
-        return rows.withColumn(column, F.expr(self.partitioning.label)).hint("rebalance", column)
-
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = f"rows-{uuid4().hex}"
-        self._arrange(rows).write.partitionBy(self.partitioning.column).parquet(f"{self.path}/{write}")
+        write, column = f"rows-{uuid4().hex}", self.partitioning.column
+        rows = rows.withColumn(column, F.expr(self.partitioning.label))
+        if self.partitioning.rebalance:
+            rows = rows.hint("rebalance", column)
+        rows.write.partitionBy(column).parquet(f"{self.path}/{write}")
         return self._partition_folders(write)
 
     def _publish(self, version: Version) -> None:
@@ -181,23 +187,19 @@ class BatchTable(PartitionedTable):
     """A table that grows by numbered batches. A batch that is appended again replaces itself."""
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
-        super().__init__(spark, path, Partitioning("batch_folder", "CAST(batch_id AS STRING)"), name)
+        super().__init__(spark, path, Partitioning("batch_folder", "CAST(batch_id AS STRING)", rebalance=False), name)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows with their `batch_id` and return them as stored. New columns are welcome."""
         self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), [str(batch_id)])
         return self.read_partitions([str(batch_id)])
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """A batch is a single partition, so it is written without a shuffle."""
-        return rows.withColumn(self.partitioning.column, F.expr(self.partitioning.label))
-
 
 class KeyedTable(Table):
-    """A table for frequent changes to scattered keys, which would touch every partition.
+    """One row per key, for frequent changes to scattered keys, which would touch every partition.
 
-    An upsert writes only the changed rows, and readers lay them over the older ones. After
-    `max_changes` upserts the table is folded into a single folder again.
+    A change writes only the changed rows, and readers lay them over the older ones. After `max_changes`
+    of them the table is folded into a single folder again.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 24):
@@ -212,34 +214,49 @@ class KeyedTable(Table):
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
         version = self._current()
+        schema = self._schema(version)
         base_folder, *change_folders = version.folders.values()
-        base = self._scan(self._schema(version), [base_folder])
+        base = self._scan(schema, [base_folder])
         if not change_folders:
             return base
-        schema = self._schema(version).add("_change", "long").add("_removed", "boolean")
-        changes = self._scan(schema, change_folders)
-        newest = changes.groupBy(*self.keys).agg(F.max("_change").alias("_change"))
-        changed = join_on_keys(changes.where(~F.col("_removed")), newest, newest.columns, "left_semi")
-        return join_on_keys(base, newest, self.keys, "left_anti").unionByName(changed.select(*base.columns))
+        changes = self._scan(StructType([*schema, *CHANGE_COLUMNS]), change_folders)
+        return join_on_keys(base, changes, self.keys, "left_anti").unionByName(self._standing(changes))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with some row of `wanted` in all of its columns."""
-        return join_on_keys(self.read(), wanted, wanted.columns, "left_semi")
+        """The rows that agree with a row of `wanted`, whose columns are some or all of the keys."""
+        if not set(wanted.columns) <= set(self.keys):
+            raise ValueError(f"Rows can only be looked up by {self.keys}.")
+        version = self._current()
+        written = self._scan(StructType([*self._schema(version), *CHANGE_COLUMNS]), version.folders.values())
+        return self._standing(join_on_keys(written, wanted, wanted.columns, "left_semi"))
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert the rows, or put them in the place of the stored ones with the same keys."""
+        self._change(rows.withColumn("_removed", F.lit(False)), batch_id)
+
+    def replace_matching(self, wanted: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` all that `read_matching(wanted)` returns, writing only what differs."""
+        if not self.exists():
+            self.upsert(rows)
+            return
+        changes = change_set(self.read_matching(wanted), rows, self.keys)
+        self._change(changes.select(*self.keys, "new.*", F.isnull("new").alias("_removed")))
+
+    def _standing(self, written: DataFrame) -> DataFrame:
+        newest = latest_per_key(written, self.keys, ["_change"])
+        return newest.where("_removed IS NOT TRUE").drop("_change", "_removed")
 
-    def upsert(self, rows: DataFrame, remove: DataFrame | None = None, batch_id: int | None = None) -> None:
-        """Drop the keys in `remove`, then replace all stored rows of each key in `rows`."""
+    def _change(self, changes: DataFrame, batch_id: int | None = None) -> None:
         version = self._current()
         if batch_id is not None:
             version = replace(version, batch_id=batch_id)
         if not version.number:
+            rows = changes.drop("_removed")
             self._commit(replace(version, schema=rows.schema.jsonValue(), folders=self._write(rows)))
             return
-        stored_types = [F.col(column.name).cast(column.dataType) for column in self._schema(version)]
-        changes = rows.select(*stored_types, F.lit(False).alias("_removed"))
-        if remove is not None:
-            removals = remove.select(*self.keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        folder = self._write(changes.withColumn("_change", F.lit(version.number).cast("long")))[WHOLE_TABLE]
+        stored_types = (F.col(column.name).cast(column.dataType) for column in self._schema(version))
+        numbered = changes.select(*stored_types, F.lit(version.number).cast("long").alias("_change"), "_removed")
+        folder = self._write(numbered)[WHOLE_TABLE]
         self._commit(replace(version, folders={**version.folders, str(version.number): folder}))
         if len(version.folders) >= self.max_changes:
             self.overwrite(self.read().hint("rebalance"))

@@ -5,10 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from patronage.models.marketplace import Marketplace
+from patronage.operators.joins import join_on_keys
+from patronage.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from patronage.sources.schemas import EXTRACT_SCHEMAS
-
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from patronage.sources.tables import BatchTable
 
 
 def watch_folder(spark: SparkSession, folder: str, source: str, files_per_batch: int = 1000) -> DataFrame:
@@ -17,9 +17,13 @@ def watch_folder(spark: SparkSession, folder: str, source: str, files_per_batch:
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def narrowed_to(market: Marketplace, orders: DataFrame) -> Marketplace:
-    """The marketplace for a batch of orders, so that no other order's payments are summed."""
-    return market.replacing(orders=orders, order_payments=market.payments.join(orders, "order_id", "left_semi"))
+def append_and_recall(facts: BatchTable, rows: DataFrame, batch_id: int, key: str) -> tuple[DataFrame, DataFrame]:
+    """Append a batch, and return its distinct keys and all facts of those keys from any batch.
+
+    A result that is worked out anew from these depends neither on arrival order nor on batch boundaries.
+    """
+    touched = facts.append(rows, batch_id).select(key).distinct()
+    return touched, join_on_keys(facts.read(), touched, [key], "left_semi")
 
 
 class StreamJob(ABC):
@@ -58,7 +62,7 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
         )
         # A query copies the session's settings as it starts, so this one can be put back right after.
-        session_partitions = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        session_partitions = shuffle_partitions(self.spark)
         self.spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or session_partitions)
         try:
             return writer.start()

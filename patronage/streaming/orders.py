@@ -18,9 +18,10 @@ from patronage.models.orders import dated_orders, purchase_days, valid_orders, w
 from patronage.operators.joins import join_on_keys
 from patronage.operators.latest import latest_per_key
 from patronage.operators.running import with_preceding
+from patronage.operators.skew import hot_keys
 from patronage.scratch import materialize
 from patronage.sources.tables import BatchTable, KeyedTable
-from patronage.streaming.job import StreamJob, narrowed_to
+from patronage.streaming.job import StreamJob, append_and_recall
 
 
 class RfmMetrics(StreamJob):
@@ -32,8 +33,12 @@ class RfmMetrics(StreamJob):
         self.metrics = KeyedTable(spark, f"{folder}/metrics", [PERSON])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        purchases = valid_orders(narrowed_to(self.market, batch).paid_orders).where(F.isnotnull(PERSON))
-        additions = purchases.select(PERSON, PURCHASED_AT, F.lit(1), PAID).toDF(PERSON, "last_order_date", "frequency", "monetary")
+        arrivals = self.market.replacing(orders=batch).with_payments_narrowed()
+        additions = (
+            valid_orders(arrivals.paid_orders)
+            .where(F.isnotnull(PERSON))
+            .withColumns({"last_order_date": F.col(PURCHASED_AT), "frequency": F.lit(1), "monetary": F.col(PAID)})
+        )
         totals = {
             "last_order_date": F.max("last_order_date"),
             "frequency": F.sum("frequency"),
@@ -62,11 +67,11 @@ class DailyOrders(StreamJob):
         judged = batch.withColumn("reason", reason)
         self.set_apart.append(judged.where(F.isnotnull("reason")), batch_id)
 
-        located = judged.where(F.isnotnull(PURCHASED_AT)).join(
-            self.market.customers.join(batch, "customer_id", "left_semi"), "customer_id", "left"
-        )
+        checkouts = self.market.customers.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
+        payments = self.market.replacing(orders=batch).with_payments_narrowed().payments_summary
+        located = judged.where(F.isnotnull(PURCHASED_AT)).join(checkouts, "customer_id", "left")
         is_timely = F.isnull("reason")
-        additions = with_payment(located, narrowed_to(self.market, batch).payments_summary).select(
+        additions = with_payment(located, payments).select(
             F.to_date(PURCHASED_AT).alias("purchase_date"),
             STATE,
             is_timely.cast("int").alias("order_count"),
@@ -92,13 +97,13 @@ class LocationHistory(StreamJob):
         super().__init__(spark, folder)
         self.market = market
         self.addresses = BatchTable(spark, f"{folder}/addresses")
-        self.history = KeyedTable(spark, f"{folder}/history", [PERSON])
+        self.history = KeyedTable(spark, f"{folder}/history", [PERSON, "valid_from"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         orders = dated_orders(self.market.replacing(orders=batch).customer_orders)
-        added = self.addresses.append(orders.select(PERSON, PURCHASED_AT, "order_id", *ADDRESS), batch_id)
-        theirs = join_on_keys(self.addresses.read(), added.select(PERSON).distinct(), [PERSON], "left_semi")
-        self.history.upsert(location_versions(theirs))
+        addresses = orders.select(PERSON, PURCHASED_AT, "order_id", *ADDRESS)
+        buyers, their_orders = append_and_recall(self.addresses, addresses, batch_id, PERSON)
+        self.history.replace_matching(buyers, location_versions(their_orders.drop("batch_id")))
 
 
 def location_versions(orders: DataFrame) -> DataFrame:
@@ -106,12 +111,12 @@ def location_versions(orders: DataFrame) -> DataFrame:
 
     Of orders placed at the same time, only the one with the greatest id counts.
     """
-    place = F.struct(CITY, STATE)
+    place, hot = F.struct(CITY, STATE), hot_keys(orders, [PERSON])
     timeline = latest_per_key(orders, [PERSON, PURCHASED_AT], ["order_id"])
-    compared = with_preceding(timeline, [PERSON], [PURCHASED_AT], lasts={"previous_place": place})
+    compared = with_preceding(timeline, [PERSON], [PURCHASED_AT], lasts={"previous_place": place}, hot=hot)
     moves = compared.where(~place.eqNullSafe(F.col("previous_place")))
     starts = moves.select(PERSON, *ADDRESS, F.col(PURCHASED_AT).alias("valid_from"))
-    return with_preceding(starts, [PERSON], [F.desc("valid_from")], lasts={"valid_to": F.col("valid_from")})
+    return with_preceding(starts, [PERSON], [F.desc("valid_from")], lasts={"valid_to": F.col("valid_from")}, hot=hot)
 
 
 class ChurnAlerts(StreamJob):
@@ -126,7 +131,7 @@ class ChurnAlerts(StreamJob):
         self.market = market
         self.rule = rule
         self.days = BatchTable(spark, f"{folder}/purchase_days")
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", [PERSON])
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", [PERSON, "alert_date"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.days.append(purchase_days(self.market.replacing(orders=batch).customer_orders), batch_id)
@@ -141,7 +146,7 @@ class ChurnAlerts(StreamJob):
         is_due = is_new | just_passed(self.rule.quiet_days) | just_passed(self.rule.silent_days)
         revisited = days.where(is_due).select(PERSON).distinct()
         alerts = churn_alerts(join_on_keys(days, revisited, [PERSON], "left_semi"), self.rule)
-        self.alerts.upsert(alerts.where(F.col("alert_date") <= F.lit(horizon)), remove=revisited)
+        self.alerts.replace_matching(revisited, alerts.where(F.col("alert_date") <= F.lit(horizon)))
 
 
 def churn_alerts(days: DataFrame, rule: ChurnRule = CHURN_RULE) -> DataFrame:

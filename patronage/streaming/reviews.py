@@ -9,64 +9,76 @@ from patronage.columns import DELIVERED_AT, PERSON
 from patronage.functions.rules import is_bad_review
 from patronage.models import staging
 from patronage.models.marketplace import Marketplace
-from patronage.scratch import materialize
 from patronage.sources.tables import BatchTable, KeyedTable
-from patronage.streaming.job import StreamJob
+from patronage.streaming.job import StreamJob, append_and_recall
+
+REVIEW_COLUMNS = ("order_id", "review_id", "review_score", "review_creation_date")
 
 
 class ReviewScores(StreamJob):
     """Keeps each known person's number of scored orders and mean score in `scores`.
 
-    A newer review replaces an order's score and a newer invalid one withdraws it, so `picks` remembers
-    the latest review of every order, valid or not.
+    A newer review replaces an order's score and a newer invalid one withdraws it. So `picks` remembers each
+    batch's latest review of every order, valid or not, and the reviewers in a batch are scored anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str, market: Marketplace):
         super().__init__(spark, folder)
         self.market = market
-        self.picks = KeyedTable(spark, f"{folder}/picks", ["order_id"])
+        self.picks = BatchTable(spark, f"{folder}/picks")
         self.scores = KeyedTable(spark, f"{folder}/scores", [PERSON])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        reviewed = self.market.replacing(orders=self.market.orders.join(batch, "order_id", "left_semi"))
-        buyers = reviewed.customer_orders.select("order_id", PERSON).dropna()
-        latest = staging.latest_reviews(batch.select("order_id", "review_id", *staging.PARSED_REVIEW)).join(buyers, "order_id")
-        if self.picks.exists():
-            earlier = self.picks.read_matching(batch.select("order_id").distinct())
-            latest = staging.latest_reviews(latest.unionByName(earlier))
-        latest = materialize(latest)
-        self.picks.upsert(latest)
-
-        touched = latest.select(PERSON).distinct()
+        latest = staging.latest_reviews(batch.select(*REVIEW_COLUMNS, "review_answer_timestamp"))
+        signed = (
+            latest.join(self.market.orders, "order_id")
+            .join(self.market.customers.where(F.isnotnull(PERSON)), "customer_id")
+            .select(PERSON, *latest.columns)
+        )
+        reviewers, their_reviews = append_and_recall(self.picks, signed, batch_id, PERSON)
         scores = (
-            staging.parsed_reviews(self.picks.read_matching(touched))
+            staging.parsed_reviews(staging.latest_reviews(their_reviews))
             .where(F.isnotnull("review_score"))
             .groupBy(PERSON)
             .agg(F.count("*").alias("reviewed_orders"), F.avg("review_score").alias("avg_review_score"))
         )
-        self.scores.upsert(scores, remove=touched)
+        self.scores.replace_matching(reviewers, scores)
 
 
 class BadReviewAlerts(StreamJob):
-    """Appends to `alerts`, once each, the bad reviews that follow a late delivery `within` a period."""
+    """Appends to `alerts`, once each, the bad reviews that follow a late delivery `within` a period.
+
+    Either side may come at any time, so a stream-stream join could never let go of its state. The late
+    orders and bad reviews are kept in the table `signs` instead, and a batch matches those of its orders.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(days=14)):
         super().__init__(spark, folder)
         self.within = within
+        self.signs = BatchTable(spark, f"{folder}/signs")
         self.alerts = BatchTable(spark, f"{folder}/alerts")
 
     def transform(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
-        """Both sides are filtered before the join, so its state holds only late orders and bad reviews."""
+        """One stream of late orders and bad reviews, each with nulls in the other's columns."""
         late_orders = staging.orders(orders).where("is_delivered_late").select("order_id", DELIVERED_AT)
         bad_reviews = (
             staging.parsed_reviews(reviews)
-            .where(is_bad_review(F.col("review_score")) & F.isnotnull("order_id") & F.isnotnull("review_creation_date"))
-            .select("order_id", "review_id", "review_score", "review_creation_date")
-            .dropDuplicates()
+            .where(is_bad_review(F.col("review_score")))
+            .dropna(subset=["order_id", "review_creation_date"])
+            .select(*REVIEW_COLUMNS)
         )
-        delivered = F.col(DELIVERED_AT)
-        follows_delivery = F.col("review_creation_date").between(delivered, delivered + F.lit(self.within))
-        return bad_reviews.join(late_orders, "order_id").where(follows_delivery)
+        return bad_reviews.unionByName(late_orders, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.append(batch, batch_id)
+        _, signs = append_and_recall(self.signs, batch.distinct(), batch_id, "order_id")
+        delivered = F.col(DELIVERED_AT)
+        late_orders = signs.where(delivered.isNotNull()).select("order_id", delivered, F.col("batch_id").alias("order_batch"))
+        # An alert belongs to the first batch in which both of its sides were known.
+        alerts = (
+            signs.select(*REVIEW_COLUMNS, "batch_id")
+            .join(late_orders, "order_id")
+            .where(F.col("review_creation_date").between(delivered, delivered + F.lit(self.within)))
+            .groupBy(*REVIEW_COLUMNS, DELIVERED_AT)
+            .agg(F.min(F.greatest("batch_id", "order_batch")).alias("batch_id"))
+        )
+        self.alerts.append(alerts.where(F.col("batch_id") == batch_id), batch_id)
