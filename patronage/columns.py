@@ -3,6 +3,7 @@
 # `customer_id` is issued anew at each checkout. The person behind it is `customer_unique_id`.
 PERSON = "customer_unique_id"
 PURCHASED_AT = "order_purchase_timestamp"
+HANDED_OVER_AT = "order_delivered_carrier_date"
 DELIVERED_AT = "order_delivered_customer_date"
 PROMISED_AT = "order_estimated_delivery_date"
 PAID = "total_payment_value"
@@ -13,3 +14,11 @@ ZIP_PREFIX = "customer_zip_code_prefix"
 ADDRESS = (CITY, STATE, ZIP_PREFIX)
 
 ORDER_LINE = ("order_id", "order_item_id")
+
+# The stages that an order goes through, in order, with the column that dates each.
+ORDER_STAGES = {
+    "purchased": PURCHASED_AT,
+    "approved": "order_approved_at",
+    "handed_over": HANDED_OVER_AT,
+    "delivered": DELIVERED_AT,
+}

@@ -13,6 +13,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def seconds_between(start: str, end: str) -> Column:
+    """The whole seconds between two time columns. `timestamp_diff` would count daylight-saving shifts."""
+    return (F.col(end) - F.col(start)).cast("long")
+
+
 def month_start(time: Column | str) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(F.to_date(time), "month")

@@ -144,3 +144,14 @@ FULL JOIN ({over(CHURN_TIERS, raw_customers=EDITED_CUSTOMERS)}) later(customer_u
     USING (customer_unique_id)
 WHERE old_tier IS DISTINCT FROM new_tier
 """
+
+LOOKBACK_COVERAGE = """
+WITH needs AS (
+    SELECT (1 + greatest(epoch_us(arrived_at) - epoch_us(order_purchase_timestamp), 0) // 86400000000)::INT AS days
+    FROM raw_orders WHERE order_purchase_timestamp IS NOT NULL
+)
+SELECT days AS lookback_days, count(*) AS orders,
+    (SELECT count(*) FROM needs later WHERE later.days > needs.days) AS orders_at_risk,
+    (SELECT avg((other.days <= needs.days)::INT) FROM needs other) AS coverage
+FROM needs GROUP BY days
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.columns import ORDER_LINE, PURCHASED_AT
-from patronage.functions.times import NO_MONTH, moment, month_label_sql
+from patronage.functions.times import NO_MONTH, moment, month_label_sql, seconds_between
 from patronage.models.items import ITEM_KEY
 from patronage.models.marketplace import Marketplace
 from patronage.operators.joins import join_on_keys
@@ -26,13 +26,16 @@ BY_PURCHASE_MONTH = Partitioning("purchase_month", month_label_sql(PURCHASED_AT)
 BY_SHIPPING_MONTH = Partitioning("shipping_month", month_label_sql("shipping_limit_date"))
 
 
-def load_new_items(market: Marketplace, table: PartitionedTable, lookback: timedelta | None = None) -> int:
+def load_new_items(
+    market: Marketplace, table: PartitionedTable, lookback: timedelta | None = None, full_refresh: bool = False
+) -> int:
     """Merge the enriched items purchased after the table's latest purchase, less the lookback.
 
-    Without a lookback, orders that arrive late and edits to loaded items are never picked up; see
-    `skipped_orders`. Keys that repeat within the batch all load. Their number is logged and returned.
+    Without a lookback, orders that arrive late and edits to loaded items are picked up only by a
+    `full_refresh`; see `skipped_orders`. Keys that repeat within the batch all load. Their number is logged
+    and returned.
     """
-    if table.exists():
+    if table.exists() and not full_refresh:
         newest_month = [label for label in table.labels() if label != NO_MONTH][-1:]
         new_orders = high_watermark_filter(market.orders, table.read_partitions(newest_month), PURCHASED_AT, lookback)
         batch = materialize_as_parquet(market.replacing(orders=new_orders).enriched_items)
@@ -73,6 +76,21 @@ def skipped_orders(raw_orders: DataFrame, items: DataFrame, earlier_loads: Seque
     )
 
 
+def lookback_coverage(raw_orders: DataFrame) -> DataFrame:
+    """For each lookback in whole days that some order needs: how many orders it is sure to catch.
+
+    An order is safe if it reached the warehouse less than the lookback after its purchase.
+    """
+    delay = F.greatest(seconds_between(PURCHASED_AT, "arrived_at"), F.lit(0)) / timedelta(days=1).total_seconds()
+    needs = (
+        raw_orders.where(F.isnotnull(PURCHASED_AT))
+        .groupBy((delay + 1).cast("int").alias("lookback_days"))
+        .agg(F.count("*").alias("orders"))
+    )
+    caught, total = (F.sum("orders").over(window) for window in (Window.orderBy("lookback_days"), Window.partitionBy()))
+    return needs.withColumns({"orders_at_risk": total - caught, "coverage": caught / total})
+
+
 def start_order_lines(raw_items: DataFrame, table: PartitionedTable, rejects: Table) -> None:
     """Start a table with one row per order line, in which identical rows count once.
 

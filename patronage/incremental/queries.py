@@ -66,6 +66,11 @@ def high_watermark_audit(
     return items.skipped_orders(market.source("orders"), market.items, earlier_runs)
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of orders that each length of lookback is sure to catch, for choosing one."""
+    return items.lookback_coverage(Marketplace.from_extract(spark, data_dir).source("orders"))
+
+
 def order_items_month_backfill(
     spark: SparkSession, data_dir: str, first: date = date(2024, 3, 1), last: date = date(2024, 8, 1)
 ) -> DataFrame:

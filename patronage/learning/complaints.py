@@ -18,8 +18,10 @@ from patronage.operators.joins import join_on_keys
 from patronage.scratch import materialize, materialize_as_parquet
 
 MAX_WORDS = 5
-# A phrase is only a fragment if a longer one accounts for this share of its reviews.
+# A phrase is only a fragment if a longer one accounts for this share of its mentions.
 FRAGMENT_SHARE = 0.8
+# So many phrases are tried that a lift counts only if it holds up by this many standard errors.
+STANDARD_ERRORS = 3
 
 
 def commented_reviews(raw_reviews: DataFrame) -> DataFrame:
@@ -29,22 +31,27 @@ def commented_reviews(raw_reviews: DataFrame) -> DataFrame:
     return commented.select("order_id", MESSAGE, is_bad_review(F.col("review_score")).alias("is_bad")).dropna()
 
 
-def find_complaints(
-    reviews: DataFrame, min_share: float = 0.01, min_reviews: int = 5, min_lift: float = 2.0
-) -> DataFrame:
-    """Each `complaint` with its `lift`: how many times more common it is in bad than in good reviews.
+def find_complaints(reviews: DataFrame, min_share: float = 0.01, min_lift: float = 2.0) -> DataFrame:
+    """Each `complaint` with its `lift`: how many times more often bad reviews say it than good ones.
 
     Of overlapping phrases, "was cracked" is kept: "cracked" is a fragment of it, and "the lid was cracked"
     a special case.
     """
-    bad_total, good_total = reviews.agg(F.count_if("is_bad"), F.count_if(~F.col("is_bad"))).first()
-    lift = ratio(F.col("bad") * (good_total + 1), (F.col("good") + 1) * bad_total)
+    tallies = (F.count_if("is_bad").alias("bad"), F.count_if(~F.col("is_bad")).alias("good"))
+    bad_total, good_total = reviews.agg(*tallies).first()
+    bad, good = F.col("bad"), F.col("good") + 1
+    lift = ratio(bad, good) * (good_total + 1) / max(bad_total, 1)
+    least_lift = lift / F.exp(STANDARD_ERRORS * F.sqrt(ratio(F.lit(1), bad) + 1 / good))
+    # Short clauses recur a lot, so each distinct one is cut into phrases only once.
+    said = reviews.withColumn("clause", F.explode(F.array_distinct(clauses(F.lower(MESSAGE))))).groupBy("clause")
     telling = materialize(
-        _mentions(reviews)
+        said.agg(*tallies)
+        .withColumn("words", tokens(F.col("clause")))
+        .withColumn("phrase", F.explode(F.array_distinct(phrases(F.col("words"), MAX_WORDS))))
         .groupBy("phrase")
-        .agg(F.count_if("is_bad").alias("bad"), F.count_if(~F.col("is_bad")).alias("good"))
+        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+        .where((bad >= min_share * bad_total) & (least_lift >= min_lift))
         .select("phrase", "bad", lift.alias("lift"))
-        .where((F.col("bad") >= max(min_reviews, min_share * bad_total)) & (F.col("lift") >= min_lift))
     )
     parts = telling.select(
         F.col("phrase").alias("whole"),

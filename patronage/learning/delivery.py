@@ -1,7 +1,9 @@
 """Predicting at purchase time whether an order will be delivered late."""
 
 from datetime import datetime
+from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from patronage.columns import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, STATE, ZI
 from patronage.functions.geo import great_circle_km
 from patronage.functions.numbers import or_zero
 from patronage.functions.times import moment
-from patronage.learning.fitting import classifier_quality, fit_regression, record_metrics
+from patronage.learning.fitting import classifier_quality, fit_regression, store_model
 from patronage.models.marketplace import Marketplace
 from patronage.models.places import with_position
-from patronage.operators.joins import join_on_keys
+from patronage.operators.joins import join_on_keys, left_join_many
 from patronage.scratch import materialize
 
 # An order's risk is judged by the record of earlier orders that share each of these with it.
@@ -39,17 +41,14 @@ def predict_late_delivery(market: Marketplace, cutoff: datetime, folder: str) ->
         "log_parcels": F.log(F.count("*")),
         **{f"{key}_risk": F.max(f"{key}_risk") for key in RECORD_KEYS},
     }
-    orders = materialize(
-        judged.groupBy("order_id", "is_delivered_late", "lesson").agg(*(value.alias(name) for name, value in features.items()))
-    )
-    model = fit_regression(orders.where(F.isnotnull("lesson")), list(features), "lesson", "binomial")
-    model.save(f"{folder}/model")
+    per_order = judged.groupBy("order_id", "is_delivered_late", "lesson")
+    orders = materialize(per_order.agg(*(value.alias(name) for name, value in features.items())))
+    lesson = F.col("lesson")
+    model = PipelineModel(fit_regression(orders.where(lesson.isNotNull()), features, lesson, "late_probability"))
 
-    scored = model.transform(orders.where(F.isnull("lesson"))).select(
-        "order_id", "is_delivered_late", F.col("prediction").alias("late_probability")
-    )
-    quality = classifier_quality(scored, "is_delivered_late", "late_probability")
-    record_metrics(scored.sparkSession, f"{folder}/quality", quality)
+    scored = model.transform(orders.where(lesson.isNull())).select("order_id", "is_delivered_late", "late_probability")
+    quality = partial(classifier_quality, scored, "is_delivered_late", "late_probability")
+    store_model(scored.sparkSession, model, folder, quality)
     return scored
 
 
@@ -58,22 +57,22 @@ def _parcels(market: Marketplace, cutoff: datetime) -> DataFrame:
     is_new = F.col(PURCHASED_AT) >= moment(cutoff)
     is_settled = ~is_new & (F.col(DELIVERED_AT) < moment(cutoff))
     origins = with_position(market.sellers, "seller_zip_code_prefix", market.centroids, "origin")
-    senders = market.items.select("order_id", "seller_id").dropna().distinct().join(origins, "seller_id", "left")
-    return (
+    orders = materialize(
         market.orders.where(F.isnotnull(PROMISED_AT) & (is_new | is_settled))
         .join(with_position(market.customers, ZIP_PREFIX, market.centroids, "destination"), "customer_id", "left")
-        .join(senders, "order_id", "left")
         .select(
             "order_id",
-            "seller_id",
             STATE,
+            "destination",
             "is_delivered_late",
             F.when(is_settled, F.col("is_delivered_late").cast("int")).alias("lesson"),
             F.month(PURCHASED_AT).alias("month_of_year"),
             F.datediff(PROMISED_AT, PURCHASED_AT).alias("promised_days"),
-            great_circle_km(F.col("origin"), F.col("destination")).alias("km"),
         )
     )
+    senders = market.items.select("order_id", "seller_id").dropna().distinct().join(origins, "seller_id", "left")
+    parcels = left_join_many(orders, senders, ["order_id"])
+    return parcels.withColumn("km", great_circle_km(F.col("origin"), F.col("destination"))).drop("origin", "destination")
 
 
 def _risk(overall_rate: float) -> Column:

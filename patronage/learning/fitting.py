@@ -1,35 +1,56 @@
-"""What the learning jobs share: fitting a regression, and recording how well a model does."""
+"""What the learning jobs share: fitting a regression, and storing a model with how well it does."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.frames import small_frame
 from patronage.scratch import materialize
+from patronage.session import run_together
 
 log = logging.getLogger(__name__)
 
+Metrics = Mapping[str, float | None]
 
-def fit_regression(training: DataFrame, features: Sequence[str], label: str, family: str) -> PipelineModel:
-    """A `binomial` or `poisson` model whose `prediction` is the expected label. It needs few passes.
+
+def fit_regression(
+    training: DataFrame,
+    features: Collection[str],
+    label: Column,
+    prediction: str,
+    family: str = "binomial",
+    weight: Column | float = 1.0,
+) -> list[Transformer]:
+    """The stages of a logistic (`binomial`) or linear (`gaussian`) model that adds the column `prediction`.
 
     Two neutral rows, labelled 0 and 1, act as a prior. They vanish among real data, and keep the fit
     defined where there is no history or only one outcome.
     """
-    examples = training.select(*(F.col(column).cast("double") for column in (label, *features)))
-    prior = small_frame(training.sparkSession, [[outcome] + [0.0] * len(features) for outcome in (0.0, 1.0)], examples.schema)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    regression = GeneralizedLinearRegression(family=family, labelCol=label, regParam=1e-3, tol=1e-3)
-    return Pipeline(stages=[assembler, regression]).fit(materialize(examples.union(prior.coalesce(1))))
+    examples = training.withColumns({"label": label, "weight": F.lit(weight)}).select(
+        [F.col(column).cast("double") for column in ("label", "weight", *features)]
+    )
+    neutral = [[outcome, 1.0] + [0.0] * len(features) for outcome in (0.0, 1.0)]
+    examples = materialize(examples.union(small_frame(training.sparkSession, neutral, examples.schema).coalesce(1)))
+    assembler = VectorAssembler(inputCols=list(features), outputCol=f"{prediction}_features")
+    regression = GeneralizedLinearRegression(
+        family=family,
+        featuresCol=assembler.getOutputCol(),
+        weightCol="weight",
+        predictionCol=prediction,
+        regParam=1e-3,
+        tol=1e-3,
+    )
+    return [assembler, regression.fit(assembler.transform(examples))]
 
 
-def classifier_quality(scored: DataFrame, label: str, probability: str) -> dict[str, float | None]:
+def classifier_quality(scored: DataFrame, label: str, probability: str) -> Metrics:
     """Ranking and calibration over the rows with a known outcome."""
     known = scored.select(F.col(label).cast("double"), probability).dropna()
     rows, actual, predicted = known.agg(F.count("*"), F.avg(label), F.avg(probability)).first()
@@ -38,7 +59,13 @@ def classifier_quality(scored: DataFrame, label: str, probability: str) -> dict[
     return {"rows": rows, "actual_rate": actual, "predicted_rate": predicted, "area_under_roc": area}
 
 
-def record_metrics(spark: SparkSession, folder: str, metrics: Mapping[str, float | None]) -> None:
+def store_model(spark: SparkSession, model: PipelineModel, folder: str, measure: Callable[[], Metrics]) -> None:
+    """Save the model in `<folder>/model` and, meanwhile, what `measure` finds in `<folder>/quality`."""
+    _, quality = run_together(spark, partial(model.save, f"{folder}/model"), measure)
+    record_metrics(spark, f"{folder}/quality", quality)
+
+
+def record_metrics(spark: SparkSession, folder: str, metrics: Metrics) -> None:
     """Log named numbers and store them in a new folder as `metric` and `value`."""
     log.info("%s: %s", folder, dict(metrics))
     rows = [(name, None if value is None else float(value)) for name, value in metrics.items()]

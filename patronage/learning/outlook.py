@@ -5,7 +5,10 @@ period. It then sees them as they stand at the cutoff, so nothing from the cutof
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +16,11 @@ from patronage.columns import DELIVERED_AT, PAID, PERSON, PURCHASED_AT
 from patronage.functions.numbers import or_zero, ratio
 from patronage.functions.rules import CHURN_RULE, CHURN_TIERS
 from patronage.functions.times import moment
-from patronage.learning.fitting import classifier_quality, fit_regression, record_metrics
+from patronage.learning.fitting import Metrics, classifier_quality, fit_regression, store_model
 from patronage.models.orders import dated_orders
 from patronage.reports.backtests import OUTCOME_PERIOD
 from patronage.scratch import materialize
+from patronage.session import run_together
 
 # Logarithms and shares keep a person with a longer history than any in training within a sensible range.
 FEATURES = {
@@ -28,12 +32,82 @@ FEATURES = {
     "log_missed_orders": "log1p((orders - 1) * recency_days / (tenure_days - recency_days + 30))",
     "late_share": "late_orders / orders",
 }
+PACE_FEATURES = {"yearly_orders": "orders * 365 / greatest(tenure_days, 365)", "root_recent": "sqrt(recent_orders)"}
 
 # A person's mean order value is pulled towards everyone's, as if they had this many more typical orders.
 TYPICAL_ORDERS = 3
+# An order this many standard deviations above the rest, on a log scale, is a one-off. It counts in full as
+# spend, but only up to that size as a sign of what later orders will be worth.
+ONE_OFF_DEVIATIONS = 4
 
 
-def people_as_of(orders: DataFrame, cutoff: datetime, period: timedelta) -> DataFrame:
+def predict_churn(orders: DataFrame, cutoff: datetime, folder: str, period: timedelta = OUTCOME_PERIOD) -> DataFrame:
+    """Each earlier buyer's chance of not ordering in the period, beside their rule-based tier and the truth."""
+    unpriced = orders.withColumn(PAID, F.lit(None).cast("decimal(20,2)"))
+    history = _history(unpriced).withColumn("ordinary_value", F.lit(0.0))
+    training = _people_as_of(history, cutoff - period, period)
+    model = PipelineModel(fit_regression(training, FEATURES, F.col("churned"), "churn_probability"))
+    tier = CHURN_RULE.tier(F.col("recency_days"), F.col("orders")).alias("churn_risk_tier")
+    predicted = model.transform(_people_as_of(history, cutoff, period))
+    scored = materialize(predicted.select(PERSON, tier, "churned", "churn_probability"))
+
+    def quality() -> Metrics:
+        by_tier = scored.withColumn("risk", 1 / F.array_position(F.lit(list(CHURN_TIERS)), F.col("churn_risk_tier")))
+        return {
+            **classifier_quality(scored, "churned", "churn_probability"),
+            "area_under_roc_of_tiers": classifier_quality(by_tier, "churned", "risk")["area_under_roc"],
+        }
+
+    store_model(orders.sparkSession, model, folder, quality)
+    return scored
+
+
+def predict_spend(
+    paid_orders: DataFrame, cutoff: datetime, folder: str, period: timedelta = OUTCOME_PERIOD
+) -> DataFrame:
+    """Each earlier buyer's expected spend in the period, beside their past and their actual spend."""
+    history = _with_ordinary_value(_history(paid_orders), cutoff)
+    people = materialize(_people_as_of(history, cutoff, period))
+    model = _fit_spend(_people_as_of(history, cutoff - period, period), people)
+    scored = model.transform(people).select(PERSON, "past_spend", "actual_spend", "predicted_spend")
+    quality = scored.agg(
+        F.count("*").alias("rows"),
+        F.sum("actual_spend").alias("actual_total"),
+        F.sum("predicted_spend").alias("predicted_total"),
+        F.avg(F.abs(F.col("predicted_spend") - F.col("actual_spend"))).alias("mean_absolute_error"),
+    )
+    store_model(paid_orders.sparkSession, model, folder, lambda: quality.first().asDict())
+    return scored
+
+
+def _fit_spend(training: DataFrame, people: DataFrame) -> PipelineModel:
+    """Spend is the chance of coming back, times the orders of someone who does, times their order value.
+
+    The number of orders is linear in a person's pace, and its variance is taken to grow with that pace.
+    A log-linear count model would let a single account with thousands of orders blow up the fit.
+    """
+    came_back = ~F.col("churned")
+    returning, ordering, (typical_value,) = run_together(
+        training.sparkSession,
+        partial(fit_regression, training, FEATURES, came_back, "return_probability"),
+        partial(
+            fit_regression,
+            training.where(came_back),
+            PACE_FEATURES,
+            label=F.col("later_orders") - 1,
+            prediction="further_orders",
+            family="gaussian",
+            weight=1 / (F.col("yearly_orders") + 1),
+        ),
+        people.agg(or_zero(ratio(F.sum("ordinary_spend"), F.sum("orders")))).first,
+    )
+    order_value = f"(ordinary_spend + {TYPICAL_ORDERS * typical_value}D) / (orders + {TYPICAL_ORDERS})"
+    spend = f"return_probability * (1 + greatest(further_orders, 0)) * {order_value}"
+    combining = SQLTransformer(statement=f"SELECT *, {spend} AS predicted_spend FROM __THIS__")
+    return PipelineModel([*returning, *ordering, combining])
+
+
+def _people_as_of(orders: DataFrame, cutoff: datetime, period: timedelta) -> DataFrame:
     """Each earlier buyer's history and features at the cutoff, and their orders and spend in the period after."""
     purchased, now = F.col(PURCHASED_AT), moment(cutoff)
     is_past = purchased < now
@@ -47,60 +121,23 @@ def people_as_of(orders: DataFrame, cutoff: datetime, period: timedelta) -> Data
             F.datediff(now, F.max(F.when(is_past, purchased))).alias("recency_days"),
             F.datediff(now, F.min(purchased)).alias("tenure_days"),
             or_zero(F.sum(F.when(is_past, F.col(PAID)))).alias("past_spend"),
+            or_zero(F.sum(F.when(is_past, F.col("ordinary_value")))).alias("ordinary_spend"),
             F.count_if(~is_past).alias("later_orders"),
             or_zero(F.sum(F.when(~is_past, F.col(PAID)))).alias("actual_spend"),
         )
         .where(F.col("orders") > 0)
     )
-    features = {name: F.expr(sql) for name, sql in FEATURES.items()}
+    features = {name: F.expr(sql) for name, sql in (FEATURES | PACE_FEATURES).items()}
     return people.withColumns({**features, "churned": F.col("later_orders") == 0})
 
 
-def predict_churn(orders: DataFrame, cutoff: datetime, folder: str, period: timedelta = OUTCOME_PERIOD) -> DataFrame:
-    """Each earlier buyer's chance of not ordering in the period, beside their rule-based tier and the truth."""
-    history = _history(orders.withColumn(PAID, F.lit(None).cast("decimal(20,2)")))
-    model = fit_regression(people_as_of(history, cutoff - period, period), FEATURES, "churned", "binomial")
-    model.save(f"{folder}/model")
-
-    scored = materialize(
-        model.transform(people_as_of(history, cutoff, period)).select(
-            PERSON,
-            CHURN_RULE.tier(F.col("recency_days"), F.col("orders")).alias("churn_risk_tier"),
-            "churned",
-            F.col("prediction").alias("churn_probability"),
-        )
-    )
-    by_tier = scored.withColumn("risk", 1 / F.array_position(F.lit(list(CHURN_TIERS)), F.col("churn_risk_tier")))
-    quality = classifier_quality(scored, "churned", "churn_probability")
-    quality["area_under_roc_of_tiers"] = classifier_quality(by_tier, "churned", "risk")["area_under_roc"]
-    record_metrics(orders.sparkSession, f"{folder}/quality", quality)
-    return scored
-
-
-def predict_spend(paid_orders: DataFrame, cutoff: datetime, folder: str, period: timedelta = OUTCOME_PERIOD) -> DataFrame:
-    """Each earlier buyer's expected spend in the period: expected orders times their likely order value."""
-    spark = paid_orders.sparkSession
-    history = _history(paid_orders)
-    model = fit_regression(people_as_of(history, cutoff - period, period), FEATURES, "later_orders", "poisson")
-    people = materialize(people_as_of(history, cutoff, period))
-    spend = F.greatest(F.col("past_spend").cast("double"), F.lit(0.0))
-    typical_value = people.agg(ratio(F.sum(spend), F.sum("orders"))).first()[0] or 0.0
-    model.save(f"{folder}/model")
-    record_metrics(spark, f"{folder}/parameters", {"typical_value": typical_value, "typical_orders": TYPICAL_ORDERS})
-
-    order_value = (spend + TYPICAL_ORDERS * typical_value) / (F.col("orders") + TYPICAL_ORDERS)
-    scored = model.transform(people).select(
-        PERSON, "past_spend", "actual_spend", (F.col("prediction") * order_value).alias("predicted_spend")
-    )
-    quality = scored.agg(
-        F.count("*").alias("rows"),
-        F.sum("actual_spend").alias("actual_total"),
-        F.sum("predicted_spend").alias("predicted_total"),
-        F.avg(F.abs(F.col("predicted_spend") - F.col("actual_spend"))).alias("mean_absolute_error"),
-    )
-    record_metrics(spark, f"{folder}/quality", quality.first().asDict())
-    return scored
-
-
 def _history(paid_orders: DataFrame) -> DataFrame:
     return materialize(dated_orders(paid_orders).select(PERSON, PURCHASED_AT, DELIVERED_AT, "is_delivered_late", PAID))
+
+
+def _with_ordinary_value(history: DataFrame, cutoff: datetime) -> DataFrame:
+    """Add each order's value, kept from 0 up to the size at which orders before the cutoff are one-offs."""
+    log_value = F.log(PAID)
+    limit = F.exp(F.avg(log_value) + ONE_OFF_DEVIATIONS * F.stddev_pop(log_value))
+    (one_off,) = history.where(F.col(PURCHASED_AT) < moment(cutoff)).agg(or_zero(limit)).first()
+    return history.withColumn("ordinary_value", F.least(F.greatest(F.col(PAID).cast("double"), F.lit(0)), F.lit(one_off)))

@@ -1,8 +1,12 @@
 """Recommending products from each person's taste in categories.
 
 A person picks a category by their own past purchases, smoothed with everyone's, and then a product by
-its popularity within that category. So only the head of a few popularity rankings can hold their best
-picks, and the exact top picks are found without scoring every product for every person.
+its popularity within that category. Each product stands on two *shelves*, its category's and a common
+one, ordered by popularity. A person's best picks lie at the front of the shelves that they have bought
+from, so the exact top picks are found without scoring every product for every person.
+
+Shelves are handled in blocks of a fixed size, so no row grows with the catalogue or with one person's
+history, and someone who owns a shelf's whole front just looks at more blocks.
 """
 
 from datetime import datetime
@@ -11,23 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED_AT
-from patronage.functions.numbers import or_zero
 from patronage.functions.times import moment
-from patronage.learning.fitting import record_metrics
+from patronage.learning.fitting import Metrics, record_metrics
 from patronage.models.marketplace import Marketplace
 from patronage.models.orders import dated_orders, valid_orders
 from patronage.operators.joins import join_on_keys, key_presence
 from patronage.operators.latest import top_per_key
 from patronage.operators.running import with_preceding
-from patronage.scratch import materialize, materialize_as_parquet
+from patronage.scratch import materialize_as_parquet
 from patronage.sources.extract import export
 
 # Everyone's taste counts as much as this many of a person's own purchases.
 TYPICAL_PURCHASES = 6
-# Each product stands on its category's shelf, and on this one.
-ALL_PRODUCTS = "all"
-# A long stretch of a shelf is listed in chunks, so that no single row grows with a person's history.
-PLACES_PER_CHUNK = 10_000
+COMMON_SHELF = "all"
+# The slots that a person has taken from a block are the bits of one long.
+BLOCK_SIZE = 64
 
 
 def recommend_products(market: Marketplace, cutoff: datetime, folder: str, picks: int = 10) -> DataFrame:
@@ -37,61 +39,97 @@ def recommend_products(market: Marketplace, cutoff: datetime, folder: str, picks
     """
     purchases = materialize_as_parquet(_first_purchases(market, cutoff))
     history = purchases.where("is_history")
-    candidates = materialize(_candidates(history, picks))
-
-    def best(rows: DataFrame, merit: str) -> DataFrame:
-        ranked = top_per_key(rows, [PERSON], [F.desc(merit), "product_id"], picks, "pick_rank")
-        return ranked.select(PERSON, "pick_rank", "product_id")
-
-    recommended = export(best(candidates, "score"), f"{folder}/recommendations")
-
-    later = purchases.where("NOT is_history").join(history, PERSON, "left_semi")
-    best_sellers = best(candidates.join(later, PERSON, "left_semi"), "buyers")
-    outcomes = {
-        "returning_persons": later,
-        "hits": later.join(recommended, [PERSON, "product_id"]),
-        "best_seller_hits": later.join(best_sellers, [PERSON, "product_id"]),
-    }
-    quality = key_presence([PERSON], **outcomes).agg(*(F.count_if(name).alias(name) for name in outcomes))
-    record_metrics(purchases.sparkSession, f"{folder}/quality", quality.first().asDict())
+    shelves = _stock_shelves(history)
+    recommended = export(_best_unbought(history, shelves, picks), f"{folder}/recommendations")
+    record_metrics(purchases.sparkSession, f"{folder}/quality", _count_hits(purchases, recommended, shelves, picks))
     return recommended
 
 
 def _first_purchases(market: Marketplace, cutoff: datetime) -> DataFrame:
     """One row per person and known product, with its shelf and whether they had it before the cutoff."""
-    shelves = market.products.select("product_id", F.concat_ws(":", F.lit("category"), "product_category_name").alias("shelf"))
+    shelf = F.concat_ws(":", F.lit("category"), "product_category_name")
     return (
         market.items.join(valid_orders(dated_orders(market.customer_orders)), "order_id")
-        .join(shelves, "product_id")
-        .groupBy(PERSON, "product_id", "shelf")
+        .join(market.products, "product_id")
+        .groupBy(PERSON, "product_id", shelf.alias("shelf"))
         .agg((F.min(PURCHASED_AT) < moment(cutoff)).alias("is_history"))
     )
 
 
-def _candidates(history: DataFrame, picks: int) -> DataFrame:
-    """The unbought products that can be among a person's picks, with `score` and number of `buyers`.
+def _stock_shelves(history: DataFrame) -> DataFrame:
+    """Each product's `block` and `slot` on both of its shelves, and its share of the shelf's and of all sales."""
+    sold = history.groupBy("product_id", "shelf").agg(F.count("*").alias("buyers"))
+    stock = materialize_as_parquet(sold.withColumn("shelf", F.explode(F.array("shelf", F.lit(COMMON_SHELF)))))
+    placed = with_preceding(stock, ["shelf"], [F.desc("buyers"), "product_id"], sums={"place": F.lit(1)})
+    sales = stock.groupBy("shelf").agg(F.sum("buyers").alias("sales"))
+    all_sales = stock.where(F.col("shelf") == COMMON_SHELF).agg(F.sum("buyers")).scalar()
+    return materialize_as_parquet(
+        join_on_keys(placed, sales, ["shelf"]).select(
+            "product_id",
+            "shelf",
+            F.floor(F.col("place") / BLOCK_SIZE).alias("block"),
+            (F.col("place") % BLOCK_SIZE).cast("int").alias("slot"),
+            (F.col("buyers") / F.col("sales")).alias("shelf_share"),
+            (F.col("buyers") / all_sales).alias("overall_share"),
+        )
+    )
+
+
+def _best_unbought(history: DataFrame, shelves: DataFrame, picks: int) -> DataFrame:
+    """Each person's `picks` best products that they do not own yet, by `pick_rank`."""
+    offers = _offers_per_block(history, shelves, picks)
+    # A product is offered at most twice, so no block beyond these can add to a person's picks.
+    best_blocks = top_per_key(offers, [PERSON], [F.get("offers", 0).asc_nulls_last()], 2 * picks, "block_rank")
+    in_order = F.sort_array(F.flatten(F.collect_list("offers")))["product_id"]
+    return (
+        best_blocks.groupBy(PERSON)
+        .agg(F.slice(F.array_distinct(in_order), 1, picks).alias("picks"))
+        .select(PERSON, F.posexplode("picks").alias("position", "product_id"))
+        .select(PERSON, (F.col("position") + 1).alias("pick_rank"), "product_id")
+    )
+
+
+def _offers_per_block(history: DataFrame, shelves: DataFrame, picks: int) -> DataFrame:
+    """For each person and block that matters to them, its first unbought products as `offers`, best first.
 
     Someone who owns n products of a shelf finds its best unbought ones within the first n + `picks` places.
     """
-    both_shelves = F.explode(F.array("shelf", F.lit(ALL_PRODUCTS)))
-    popularity = history.groupBy("product_id", "shelf").agg(F.count("*").alias("buyers")).withColumn("shelf", both_shelves)
-    places = with_preceding(popularity, ["shelf"], [F.desc("buyers"), "product_id"], sums={"place": F.lit(1)})
-    shelf_sales = popularity.groupBy("shelf").agg(F.sum("buyers").alias("shelf_sales"))
-    shelved = materialize_as_parquet(join_on_keys(places, shelf_sales, ["shelf"]))
-
-    owned = history.withColumn("shelf", both_shelves).groupBy(PERSON, "shelf").agg(F.count("*").alias("owned"))
-    offers = join_on_keys(_with_places(owned, F.col("owned") + picks - 1), shelved, ["shelf", "place"])
-    own_taste = F.when(F.col("shelf") != ALL_PRODUCTS, F.col("owned") / F.col("shelf_sales"))
-    common_taste = TYPICAL_PURCHASES / max(history.count(), 1)
-    return (
-        offers.groupBy(PERSON, "product_id")
-        .agg(F.max("buyers").alias("buyers"), (F.max("buyers") * (or_zero(F.max(own_taste)) + common_taste)).alias("score"))
-        .join(history, [PERSON, "product_id"], "left_anti")
+    taken = (
+        history.select(PERSON, "product_id")
+        .join(shelves, "product_id")
+        .groupBy(PERSON, "shelf", "block")
+        .agg(F.expr("bit_or(shiftleft(1L, slot))").alias("taken"))
+    )
+    last_block = F.floor((F.col("owned") + picks - 1) / BLOCK_SIZE)
+    browsed = (
+        taken.groupBy(PERSON, "shelf")
+        .agg(F.sum(F.bit_count("taken")).alias("owned"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
+        .join(taken, [PERSON, "shelf", "block"], "left")
+        .fillna(0, "taken")
     )
+    stocked = F.sort_array(F.collect_list(F.struct("slot", "product_id", "shelf_share", "overall_share")))
+    blocks = shelves.groupBy("shelf", "block").agg(stocked.alias("products"))
+    own_purchases = F.when(F.col("shelf") != COMMON_SHELF, F.col("owned")).otherwise(0)
 
+    def offer(product: Column) -> Column:
+        score = own_purchases * product["shelf_share"] + TYPICAL_PURCHASES * product["overall_share"]
+        return F.struct((-score).alias("negated_score"), product["product_id"].alias("product_id"))
 
-def _with_places(rows: DataFrame, last: Column) -> DataFrame:
-    """Repeat each row for every `place` from 0 to `last`."""
-    chunks = rows.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_CHUNK))))
-    chunk_end = F.least(F.col("start") + PLACES_PER_CHUNK - 1, last)
-    return chunks.hint("rebalance").withColumn("place", F.explode(F.sequence("start", chunk_end))).drop("start")
+    front = F.slice("products", 1, F.bit_count("taken") + picks)
+    unbought = F.filter(front, lambda product: F.getbit("taken", product["slot"]) == 0)
+    offers = F.transform(F.slice(unbought, 1, picks), offer)
+    return join_on_keys(browsed, blocks, ["shelf", "block"]).select(PERSON, offers.alias("offers"))
+
+
+def _count_hits(purchases: DataFrame, recommended: DataFrame, shelves: DataFrame, picks: int) -> Metrics:
+    """How many persons later bought something new, something recommended, and one of the best sellers."""
+    history, later = purchases.where("is_history"), purchases.where("NOT is_history")
+    returning = join_on_keys(history, later.select(PERSON).distinct(), [PERSON], "left_semi")
+    best_sellers = _best_unbought(returning, shelves.where(F.col("shelf") == COMMON_SHELF), picks)
+    outcomes = {
+        "returning_persons": returning,
+        "hits": later.join(recommended, [PERSON, "product_id"]),
+        "best_seller_hits": later.join(best_sellers, [PERSON, "product_id"]),
+    }
+    return key_presence([PERSON], **outcomes).agg(*(F.count_if(name).alias(name) for name in outcomes)).first().asDict()

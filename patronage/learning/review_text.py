@@ -1,6 +1,7 @@
 """Telling a bad review from its comment, so that one with an unusable score still gives a signal."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from patronage.functions.rules import is_bad_review
 from patronage.functions.text import bigrams, tokens
 from patronage.functions.times import moment
-from patronage.learning.fitting import classifier_quality, record_metrics
+from patronage.learning.fitting import classifier_quality, store_model
 from patronage.models.staging import parsed_reviews
 from patronage.operators.frames import small_frame
 from patronage.scratch import materialize
@@ -24,9 +25,11 @@ HASHED_TERMS = 2**17
 
 def predict_bad_reviews(raw_reviews: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     """The chance that each commented review from the cutoff on is bad, learned from the earlier ones."""
-    reviews = parsed_reviews(raw_reviews.where(F.col(MESSAGE) != "")).withColumn("is_bad", is_bad_review(F.col("review_score")))
+    commented = parsed_reviews(raw_reviews.where(F.col(MESSAGE) != ""))
+    reviews = commented.withColumn("is_bad", is_bad_review(F.col("review_score")))
     is_new = F.col("review_creation_date") >= moment(cutoff)
-    lessons = _with_terms(reviews.where(~is_new)).select("terms", F.col("is_bad").cast("double").alias("label")).dropna()
+    label = F.col("is_bad").cast("double").alias("label")
+    lessons = _with_terms(reviews.where(~is_new & F.isnotnull("is_bad"))).select("terms", label)
     # A wordless example of each kind keeps the fit defined when history has only one kind, or none.
     prior = small_frame(reviews.sparkSession, [([], 0.0), ([], 1.0)], lessons.schema).coalesce(1)
     stages = [
@@ -35,10 +38,10 @@ def predict_bad_reviews(raw_reviews: DataFrame, cutoff: datetime, folder: str) -
         LogisticRegression(regParam=1e-3, standardization=False, maxIter=25, tol=1e-4),
     ]
     model = Pipeline(stages=stages).fit(materialize(lessons.union(prior)))
-    model.save(f"{folder}/model")
 
-    scored = materialize(score_reviews(reviews.where(is_new), model).select("review_id", "order_id", "is_bad", "bad_probability"))
-    record_metrics(reviews.sparkSession, f"{folder}/quality", classifier_quality(scored, "is_bad", "bad_probability"))
+    predicted = score_reviews(reviews.where(is_new), model)
+    scored = materialize(predicted.select("review_id", "order_id", "is_bad", "bad_probability"))
+    store_model(reviews.sparkSession, model, folder, partial(classifier_quality, scored, "is_bad", "bad_probability"))
     return scored
 
 

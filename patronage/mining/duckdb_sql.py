@@ -1,11 +1,11 @@
 """What the mining jobs return, by brute force in DuckDB SQL, for the tests to compare with."""
 
-from patronage.models.duckdb_sql import VALID_ORDERS
+from patronage.models.duckdb_sql import DIM_CUSTOMERS, VALID_ORDERS, over
 
 IDENTITIES = """
 WITH RECURSIVE owners AS (
     SELECT DISTINCT customer_id, customer_unique_id AS person
-    FROM (FROM raw_customers UNION ALL BY NAME FROM customer_edits) WHERE person IS NOT NULL
+    FROM (FROM main.raw_customers UNION ALL BY NAME FROM customer_edits) WHERE person IS NOT NULL
 ), reachable(person, other) AS (
     SELECT person, person FROM owners
     UNION
@@ -15,6 +15,16 @@ WITH RECURSIVE owners AS (
 SELECT person AS customer_unique_id, min(other) AS identity_id, count(*) AS identity_size FROM reachable GROUP BY 1
 """
 
+_CHECKOUTS_BY_IDENTITY = f"""
+SELECT c.* REPLACE (identity_id AS customer_unique_id)
+FROM main.raw_customers c LEFT JOIN identities USING (customer_unique_id)
+"""
+
+IDENTITY_DIMENSION = f"""
+SELECT * RENAME (customer_unique_id AS identity_id)
+FROM ({over(DIM_CUSTOMERS, identities=IDENTITIES, raw_customers=_CHECKOUTS_BY_IDENTITY)})
+"""
+
 _PAGERANK_STEPS = ", ".join(
     f"""
     ranks_{step} AS MATERIALIZED (

@@ -4,25 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON
+from patronage.models.marketplace import Marketplace
 from patronage.operators.components import connected_components
 from patronage.operators.joins import join_on_keys
 from patronage.scratch import materialize
 
 
-def resolve_identities(customers: DataFrame, edits: DataFrame) -> DataFrame:
-    """Every person id with the least id and the size of its identity.
+def merged_identities(customers: DataFrame, edits: DataFrame) -> DataFrame:
+    """The person ids that are linked to another, with the least id and the size of their identity.
 
     Two ids are linked if the same checkout has ever belonged to both, and links form chains.
     """
-    original, edited = (rows.select("customer_id", PERSON).where(F.isnotnull(PERSON)) for rows in (customers, edits))
+    original, edited = (rows.select("customer_id", PERSON).dropna() for rows in (customers, edits))
     # Only an edited checkout can have had two owners. Linking each owner to one of them is enough.
-    owners = original.join(edited, "customer_id", "left_semi").union(edited).dropna().distinct()
-    hubs = owners.groupBy("customer_id").agg(F.min(PERSON).alias("hub"))
-    links = join_on_keys(owners, hubs, ["customer_id"]).select(PERSON, "hub").toDF("a", "b")
-
+    hubs = edited.groupBy("customer_id").agg(F.min(PERSON).alias("hub"))
+    links = join_on_keys(original.union(edited), hubs, ["customer_id"]).select(PERSON, "hub").toDF("a", "b")
     members = materialize(connected_components(links).withColumnRenamed("node", PERSON))
-    identities = members.groupBy("component").agg(F.min(PERSON).alias("least_id"), F.count("*").alias("size"))
-    everyone = original.union(edited).select(PERSON).distinct()
-    return everyone.join(join_on_keys(members, identities, ["component"]), PERSON, "left").select(
-        PERSON, F.coalesce("least_id", PERSON).alias("identity_id"), F.coalesce("size", F.lit(1)).alias("identity_size")
+    identities = members.groupBy("component").agg(
+        F.min(PERSON).alias("identity_id"), F.count("*").alias("identity_size")
+    )
+    return join_on_keys(members, identities, ["component"]).drop("component")
+
+
+def resolve_identities(customers: DataFrame, edits: DataFrame) -> DataFrame:
+    """`merged_identities`, and every other person id as an identity of its own."""
+    everyone = customers.select(PERSON).union(edits.select(PERSON)).dropna().distinct()
+    return everyone.join(merged_identities(customers, edits), PERSON, "left").select(
+        PERSON,
+        F.coalesce("identity_id", PERSON).alias("identity_id"),
+        F.coalesce("identity_size", F.lit(1)).alias("identity_size"),
     )
+
+
+def with_identities_as_persons(market: Marketplace) -> Marketplace:
+    """The marketplace with each identity as one person, so that every model treats merged accounts as one."""
+    merged = merged_identities(market.customers, market.source("customer_edits"))
+    customers = join_on_keys(market.customers, merged, [PERSON], "left")
+    return market.replacing(customers=customers.withColumn(PERSON, F.coalesce("identity_id", PERSON)))

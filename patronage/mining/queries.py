@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.columns import PERSON
 from patronage.mining import category_sets
 from patronage.mining.copurchase import copurchase_rank
-from patronage.mining.identity import resolve_identities
+from patronage.mining.identity import resolve_identities, with_identities_as_persons
+from patronage.models import marts
 from patronage.models.marketplace import Marketplace
 
 
@@ -14,6 +16,12 @@ def person_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_identities(market.customers, market.source("customer_edits"))
 
 
+def dim_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension with merged accounts counted as one, under their least id."""
+    market = with_identities_as_persons(Marketplace.from_extract(spark, data_dir))
+    return marts.dim_customers(market.people(marts.DIMENSION_FEATURES)).withColumnRenamed(PERSON, "identity_id")
+
+
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's number of partners and its centrality among products bought together."""
     return copurchase_rank(Marketplace.from_extract(spark, data_dir).items)

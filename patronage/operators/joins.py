@@ -22,6 +22,15 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join whose hot key is on the right. Both sides are read twice.
+
+    Adaptive execution can split only the left side of a left join, but either side of an inner one.
+    """
+    unmatched = join_on_keys(left, right.select(*keys).distinct(), keys, "left_anti")
+    return join_on_keys(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+
+
 def key_presence(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
     """One row per distinct key, with a boolean column per table that says whether it holds the key.
 

@@ -1,6 +1,6 @@
 """Building the models from bronze tables, with or without the data checks as a gate."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from enum import StrEnum
@@ -18,6 +18,7 @@ from patronage.quality.model_checks import checks_on
 from patronage.quality.suite import Check, CheckResult, report_frame, run_checks
 from patronage.session import run_together
 from patronage.sources.namespace import Namespace, source_table_name
+from patronage.sources.tables import PartitionedTable
 
 REPORT_TABLE = "quality_report"
 
@@ -58,15 +59,18 @@ def build_models(
     models: Collection[str] = lineage.MODELS,
     checks: Checks = Checks.RECORD,
     lookback: timedelta | None = None,
+    full_refresh: bool = False,
 ) -> BuildResult:
     """Build `models` and their ancestors in `target` from the tables of `source`, which may be the same.
 
     Views are published, new items are merged and the marts are replaced. The location history is
     advanced only if there is a `run_time`. Every table changes in one step and all state is stored, so
     a build that stopped anywhere is finished by running it again. Warnings never stop anything.
+    `lookback` and `full_refresh` concern the item table; see `load_new_items`.
     """
     wanted = [model for model in lineage.with_ancestors(models) if run_time or model != lineage.HISTORY]
-    builder = _Builder(source, target, wanted, run_time, lookback)
+    load_items = partial(load_new_items, lookback=lookback, full_refresh=full_refresh)
+    builder = _Builder(source, target, wanted, run_time, load_items)
     result = BuildResult()
     for stage in lineage.STAGES if checks == Checks.GATE else [lineage.MODELS]:
         unsound = set(result.having("failed", "skipped"))
@@ -109,9 +113,12 @@ class _Builder:
         target: Namespace,
         wanted: Sequence[str],
         run_time: datetime | None,
-        lookback: timedelta | None,
+        load_items: Callable[[Marketplace, PartitionedTable], int],
     ):
-        self.source, self.target, self.run_time, self.lookback = source, target, run_time, lookback
+        self.source = source
+        self.target = target
+        self.run_time = run_time
+        self.load_items = load_items
         self.market = Marketplace(source.source)
         self.features = [name for mart in wanted if mart in lineage.MARTS for name in lineage.MARTS[mart][1]]
         if lineage.HISTORY in wanted:
@@ -149,7 +156,7 @@ class _Builder:
 
     def _write_table(self, model: str) -> None:
         if model == lineage.ITEMS:
-            load_new_items(self.market, self.target.partitioned_table(model, BY_PURCHASE_MONTH), self.lookback)
+            self.load_items(self.market, self.target.partitioned_table(model, BY_PURCHASE_MONTH))
         elif model == lineage.HISTORY:
             history = self.target.partitioned_table(model, BY_CLOSING_DAY)
             advance_location_history(self._shared_people().select(PERSON, *ADDRESS), history, self.run_time)

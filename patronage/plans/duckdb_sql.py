@@ -2,7 +2,7 @@
 
 from patronage.models import duckdb_sql as models
 from patronage.plans import lineage
-from patronage.plans.queries import LEAD_COLUMNS
+from patronage.plans.inventory import LEAD_COLUMNS
 from patronage.quality.duckdb_sql import JUDGED_SOURCES, UNRECONCILED_ORDERS
 from patronage.quality.model_checks import MODEL_CHECKS
 from patronage.quality.suite import Check

@@ -35,6 +35,17 @@ MARTS = {
     "customer_ltv": (marts.customer_ltv, marts.LTV_FEATURES),
 }
 
+DESCRIPTIONS = {
+    **{model: view.description for model, (view, _) in STAGING_VIEWS.items()},
+    **{model: view.description for model, view in INTERMEDIATE_VIEWS.items()},
+    ITEMS: "One row per unit sold in a known order, with its category, seller state and purchase time.",
+    HISTORY: "One row per person and period in which their city and state stayed the same.",
+    "dim_customers": "One row per person, with their order history, latest address and spend.",
+    "customer_rfm": "One row per person with a real purchase, with quintile scores and a segment.",
+    "customer_churn_risk": "One row per person, with signs of churn and a rule-based risk tier.",
+    "customer_ltv": "One row per person, with what they have spent and an estimate from their pace of buying.",
+}
+
 # The models that must be sound before a model is built.
 PARENTS = {
     "customer_orders": ("stg_orders", "stg_customers"),

@@ -1,27 +1,19 @@
 """Builds over the Parquet extract in `data_dir`, each into a new namespace, and what they leave there."""
 
 import logging
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.columns import PERSON
-from patronage.operators.frames import small_frame, union_labelled
-from patronage.plans import lineage
+from patronage.operators.frames import small_frame
 from patronage.plans.build import REPORT_TABLE, BuildFailed, Checks, build_models
+from patronage.plans.inventory import count_keys, count_rows, data_dictionary
 from patronage.plans.refresh import prepare_clean_sources
-from patronage.quality.model_checks import PRIMARY_KEYS
 from patronage.sources.namespace import Namespace
 
 log = logging.getLogger(__name__)
 
-LEAD_COLUMNS = {**PRIMARY_KEYS, "stg_order_items": "order_id", "stg_order_payments": "order_id", lineage.HISTORY: PERSON}
-
-# A table's control total is the sum of the first of these columns that it has.
-CONTROL_COLUMNS = ("item_total", "price", "payment_value", "lifetime_spend", "monetary", "historical_ltv")
-
 
 def source_scan(spark: SparkSession, data_dir: str, source: str = "orders") -> DataFrame:
     """One source, found in the catalog by its logical name."""
@@ -40,8 +32,9 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     target = Namespace.scratch(spark, "models")
     models = build_models(_attached(spark, data_dir), target, checks=Checks.SKIP).having("built")
     views = [view.viewName for view in spark.sql(f"SHOW VIEWS IN {target.name}").collect() if not view.isTemporary]
-    kind = F.when(F.col("model").isin(views), "view").otherwise("table")
-    return count_keys(target, models).select("model", kind.alias("kind"), "row_count", "distinct_keys")
+    model = F.col("table_name")
+    kind = F.when(model.isin(views), "view").otherwise("table")
+    return count_keys(target, models).select(model.alias("model"), kind.alias("kind"), "row_count", "distinct_keys")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,27 +52,10 @@ def gated_build(spark: SparkSession, data_dir: str, run_time: datetime = datetim
     return first.unionByName(_gated_run(2, clean, run_time))
 
 
-def count_keys(namespace: Namespace, models: Iterable[str]) -> DataFrame:
-    """The rows of each model, and the distinct non-null values in its lead column."""
-    return union_labelled(
-        "model",
-        {
-            model: namespace.read(model).agg(
-                F.count("*").alias("row_count"), F.count_distinct(LEAD_COLUMNS[model]).alias("distinct_keys")
-            )
-            for model in models
-        },
-    )
-
-
-def control_totals(namespace: Namespace, tables: Iterable[str]) -> DataFrame:
-    """The rows and the sum of money in each table, for tying a refresh back to its sources."""
-
-    def measure(rows: DataFrame) -> DataFrame:
-        money = next((F.col(column) for column in CONTROL_COLUMNS if column in rows.columns), F.lit(None))
-        return rows.agg(F.count("*").alias("row_count"), F.sum(money).cast("decimal(38,2)").alias("control_total"))
-
-    return union_labelled("table_name", {table: measure(namespace.read(table)) for table in tables})
+def model_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models, and document every column of each with its type, checks and number of nulls."""
+    target = Namespace.scratch(spark, "models")
+    return data_dictionary(target, build_models(_attached(spark, data_dir), target, checks=Checks.SKIP).having("built"))
 
 
 def _attached(spark: SparkSession, data_dir: str) -> Namespace:
@@ -93,9 +69,6 @@ def _gated_run(run_no: int, source: Namespace, run_time: datetime) -> DataFrame:
     except BuildFailed as failure:
         log.error("Run %d: %s", run_no, failure)
         result = failure.result
-    rows = union_labelled("model", {model: target.read(model).select() for model in result.having("built", "failed")})
+    counts = count_rows(target, result.having("built", "failed")).withColumnRenamed("table_name", "model")
     statuses = small_frame(source.spark, result.statuses.items(), "model string, status string")
-    row_count = F.when(F.col("status") != "skipped", F.coalesce("count", F.lit(0)))
-    return statuses.join(rows.groupBy("model").count(), "model", "left").select(
-        F.lit(run_no).alias("run_no"), "model", "status", row_count.alias("row_count")
-    )
+    return statuses.join(counts, "model", "left").select(F.lit(run_no).alias("run_no"), "*")

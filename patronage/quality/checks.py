@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.columns import PERSON
+from patronage.columns import ORDER_STAGES, PERSON
 from patronage.functions.rules import PAYMENT_TOLERANCE
 from patronage.operators.joins import join_on_keys, key_presence
 from patronage.quality.reconciliation import order_balances, overpaid
@@ -38,6 +38,17 @@ def relationships(child: DataFrame, column: str, parent: DataFrame, parent_colum
     return join_on_keys(child.where(F.isnotnull(column)), parent_keys, [column], "left_anti")
 
 
+def order_timeline(orders: DataFrame) -> DataFrame:
+    """A row per order and `stage` that is dated before an earlier stage, and so would skew delivery times."""
+    earlier, faults = [], []
+    for stage, column in ORDER_STAGES.items():
+        if earlier:
+            not_before = F.array_max(F.array(*earlier)).alias("not_before")
+            faults.append(F.struct(F.lit(stage).alias("stage"), F.col(column).alias("dated"), not_before))
+        earlier.append(column)
+    return orders.select("order_id", F.inline(F.array(*faults))).where(F.col("dated") < F.col("not_before"))
+
+
 def non_negative_ltv(ltv: DataFrame) -> DataFrame:
     """The persons with a lifetime value below zero, usually from refunds above the amount paid."""
     return ltv.where(F.least("historical_ltv", "estimated_ltv") < 0)

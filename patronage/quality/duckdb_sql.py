@@ -143,3 +143,18 @@ QUARANTINED_ROWS = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, #1 AS row_key, reason FROM ({judged}) WHERE reason IS NOT NULL"
     for table, judged in JUDGED_SOURCES.items()
 )
+
+STAGES_OUT_OF_ORDER = """
+SELECT * FROM (
+    SELECT order_id, 'approved' AS stage, order_approved_at AS dated, order_purchase_timestamp AS not_before
+    FROM raw_orders
+    UNION ALL
+    SELECT order_id, 'handed_over', order_delivered_carrier_date, greatest(order_purchase_timestamp, order_approved_at)
+    FROM raw_orders
+    UNION ALL
+    SELECT order_id, 'delivered', order_delivered_customer_date,
+        greatest(order_purchase_timestamp, order_approved_at, order_delivered_carrier_date)
+    FROM raw_orders
+)
+WHERE dated < not_before
+"""

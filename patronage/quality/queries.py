@@ -82,6 +82,11 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(orphans(child, column, parent) for child, keys in PARENTS.items() for column, parent in keys.items())
 
 
+def check_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were approved, handed over or delivered before an earlier step."""
+    return checks.order_timeline(Marketplace.from_extract(spark, data_dir).orders)
+
+
 def check_non_negative_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons with a negative lifetime value. Any are logged as an error."""
     violations = checks.non_negative_ltv(Marketplace.from_extract(spark, data_dir).lifetime_values())

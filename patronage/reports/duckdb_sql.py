@@ -259,3 +259,48 @@ SELECT geolocation_zip_code_prefix, first(city ORDER BY votes DESC, city) AS sta
     max(votes) / count(*) AS agreement, count(DISTINCT spelling) AS spellings
 FROM (SELECT *, count(*) OVER (PARTITION BY geolocation_zip_code_prefix, city) AS votes FROM points) GROUP BY 1
 """
+
+GROWTH_ACCOUNTING = f"""
+WITH active AS (
+    SELECT person, date_trunc('month', bought_at)::DATE AS month, sum(paid) AS paid
+    FROM ({DATED_ORDERS}) WHERE {IS_VALID} GROUP BY ALL
+)
+SELECT this.month AS purchase_month,
+    CASE WHEN this.month = first_month THEN 'new' WHEN before.person IS NULL THEN 'reactivated' ELSE 'retained' END
+        AS buyer_type,
+    count(*) AS persons, ifnull(sum(this.paid), 0) AS revenue,
+    if(this.month < (SELECT max(month) FROM active), count(*) - count(after.person), NULL) AS lapsed_persons
+FROM active this
+JOIN (SELECT person, min(month) AS first_month FROM active GROUP BY 1) USING (person)
+LEFT JOIN active before ON before.person = this.person AND before.month = this.month - INTERVAL 1 MONTH
+LEFT JOIN active after ON after.person = this.person AND after.month = this.month + INTERVAL 1 MONTH
+GROUP BY 1, 2
+"""
+
+
+def _mean_hours(start: str, end: str) -> str:
+    return f"avg(floor(epoch({end} - {start})) / 3600) FILTER ({end} >= {start})"
+
+
+FULFILLMENT_FUNNEL = f"""
+SELECT date_trunc('month', order_purchase_timestamp)::DATE AS purchase_month, count(*) AS purchased,
+    count(order_approved_at) AS approved,
+    {_mean_hours("order_purchase_timestamp", "order_approved_at")} AS hours_to_approved,
+    count(order_delivered_carrier_date) AS handed_over,
+    {_mean_hours("order_approved_at", "order_delivered_carrier_date")} AS hours_to_handed_over,
+    count(order_delivered_customer_date) AS delivered,
+    {_mean_hours("order_delivered_carrier_date", "order_delivered_customer_date")} AS hours_to_delivered
+FROM raw_orders WHERE purchase_month IS NOT NULL GROUP BY 1
+"""
+
+LATE_DELIVERY_CAUSES = """
+SELECT seller_id, count(*) AS order_count, count(*) FILTER (seller_was_late) AS late_handovers,
+    count(*) FILTER (came_late AND seller_was_late) AS late_by_seller,
+    count(*) FILTER (came_late AND NOT seller_was_late) AS late_by_carrier
+FROM (
+    SELECT seller_id, order_id, order_delivered_customer_date > order_estimated_delivery_date AS came_late,
+        bool_or(order_delivered_carrier_date > shipping_limit_date) AS seller_was_late
+    FROM raw_order_items JOIN raw_orders USING (order_id) GROUP BY ALL
+)
+WHERE COLUMNS(*) IS NOT NULL GROUP BY 1
+"""

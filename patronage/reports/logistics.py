@@ -1,11 +1,14 @@
 """How long parcels take, and what shipping costs."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.columns import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, STATE, ZIP_PREFIX
+from patronage.columns import DELIVERED_AT, HANDED_OVER_AT, ORDER_STAGES, PROMISED_AT, PURCHASED_AT, STATE, ZIP_PREFIX
 from patronage.functions.geo import great_circle_km
 from patronage.functions.numbers import ratio
+from patronage.functions.times import month_start, seconds_between
 from patronage.models.items import with_seller_state
 from patronage.models.marketplace import Marketplace
 from patronage.models.places import with_position
@@ -48,6 +51,43 @@ def delivery_lane_performance(market: Marketplace) -> DataFrame:
     )
 
 
+def fulfillment_funnel(orders: DataFrame) -> DataFrame:
+    """Per purchase month: the orders that reached each stage, and the mean hours that they took to get there.
+
+    A stage that is dated before the one ahead of it counts as reached, but not towards the mean.
+    """
+    measures = [F.count("*").alias("purchased")]
+    for (_, start), (stage, end) in pairwise(ORDER_STAGES.items()):
+        hours = F.when(F.col(end) >= F.col(start), seconds_between(start, end) / 3600)
+        measures += [F.count(end).alias(stage), F.avg(hours).alias(f"hours_to_{stage}")]
+    dated = orders.where(F.isnotnull(PURCHASED_AT))
+    return dated.groupBy(month_start(PURCHASED_AT).alias("purchase_month")).agg(*measures)
+
+
+def late_delivery_causes(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: how many late deliveries followed its own late handover, and how many were the carrier's.
+
+    An order counts once per seller, if its lateness and handover are known. A seller is late if the handover
+    came after the earliest shipping deadline of its items in the order.
+    """
+    deadlines = (
+        items.dropna(subset=["seller_id", "order_id", "shipping_limit_date"])
+        .groupBy("seller_id", "order_id")
+        .agg(F.min("shipping_limit_date").alias("deadline"))
+    )
+    seller_was_late, came_late = F.col(HANDED_OVER_AT) > F.col("deadline"), F.col("is_delivered_late")
+    return (
+        deadlines.join(orders.dropna(subset=[HANDED_OVER_AT, "is_delivered_late"]), "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_if(seller_was_late).alias("late_handovers"),
+            F.count_if(came_late & seller_was_late).alias("late_by_seller"),
+            F.count_if(came_late & ~seller_was_late).alias("late_by_carrier"),
+        )
+    )
+
+
 def freight_by_distance(market: Marketplace, band_km: int = 250) -> DataFrame:
     """Freight per item and per kilogram by the distance from seller to customer; null if it is unknown."""
     origins = with_position(market.sellers, "seller_zip_code_prefix", market.centroids, "origin")

@@ -52,6 +52,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_retention(Marketplace.from_extract(spark, data_dir).paid_orders)
 
 
+def customer_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained and reactivated buyers, their revenue, and how many then lapsed."""
+    return retention.growth_accounting(Marketplace.from_extract(spark, data_dir).paid_orders)
+
+
 def repeat_purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long first-time buyers take to order again, allowing for those who have not yet."""
     return retention.repeat_purchase_survival(Marketplace.from_extract(spark, data_dir).customer_orders)
@@ -112,6 +117,17 @@ def delivery_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.delivery_lane_performance(Marketplace.from_extract(spark, data_dir))
 
 
+def order_fulfillment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's orders were approved, handed over and delivered, and how long each step took."""
+    return logistics.fulfillment_funnel(Marketplace.from_extract(spark, data_dir).orders)
+
+
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's late deliveries, split into those after a late handover and those that are the carrier's."""
+    market = Marketplace.from_extract(spark, data_dir)
+    return logistics.late_delivery_causes(market.orders, market.items)
+
+
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight charges by shipping distance and weight."""
     return logistics.freight_by_distance(Marketplace.from_extract(spark, data_dir))

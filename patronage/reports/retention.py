@@ -54,6 +54,31 @@ def cohort_retention(paid_orders: DataFrame) -> DataFrame:
     )
 
 
+def growth_accounting(paid_orders: DataFrame) -> DataFrame:
+    """Each month's buyers and revenue by whether they are `new`, `retained` from last month or `reactivated`.
+
+    `lapsed_persons` are those of them who did not buy in the next month; it is null for the latest month.
+    """
+    by_month = Window.partitionBy(PERSON).orderBy("purchase_month")
+    months_away = months_apart("purchase_month", F.lag("purchase_month").over(by_month))
+    buyer_type = F.when(months_away == 1, "retained").when(months_away > 1, "reactivated").otherwise("new")
+    stays = months_apart(F.lead("purchase_month").over(by_month), "purchase_month").eqNullSafe(1)
+    is_complete = F.col("purchase_month") < F.max("purchase_month").over(Window.partitionBy())
+    return (
+        valid_orders(dated_orders(paid_orders))
+        .groupBy(PERSON, month_start(PURCHASED_AT).alias("purchase_month"))
+        .agg(F.sum(PAID).alias("revenue"))
+        .withColumns({"buyer_type": buyer_type, "stays": stays})
+        .groupBy("purchase_month", "buyer_type")
+        .agg(
+            F.count("*").alias("persons"),
+            or_zero(F.sum("revenue")).alias("revenue"),
+            F.count_if(~F.col("stays")).alias("lapsed_persons"),
+        )
+        .withColumn("lapsed_persons", F.when(is_complete, F.col("lapsed_persons")))
+    )
+
+
 def repeat_purchase_survival(orders: DataFrame) -> DataFrame:
     """The Kaplan-Meier share of first-time buyers who have not ordered again after each number of days.
 

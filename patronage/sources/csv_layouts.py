@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.sql import quote_text
-from patronage.sources.csv_dialect import header_sql, is_whole_record_sql
+from patronage.sources.csv_dialect import first_record_sql, header_sql, is_whole_record_sql
 from patronage.sources.files import uri_to_glob
 
 # A noncharacter stands for null, so that the reader keeps `""` apart from a field with nothing in it.
@@ -82,5 +82,7 @@ def _without_cr(text: str) -> str:
 
 
 def _header_with_line_breaks(spark: SparkSession, uri: str) -> list[str]:
-    *names, last = (name or "" for name in spark.read.options(**_WHOLE_FILE).csv(uri_to_glob(uri)).first())
-    return [*names, last.removesuffix("\r")]
+    """Against a schema of one column, the reader hands over the raw text of any wider record."""
+    records = spark.read.schema("name string, ragged_record string").options(**_WHOLE_FILE).csv(uri_to_glob(uri))
+    names = header_sql(first_record_sql("ragged_record"))
+    return records.selectExpr(f"coalesce({names}, array(name))").first()[0]

@@ -66,6 +66,13 @@ class Namespace:
         comment = catalog.quote_text(comment)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {comment} AS {query}")
 
+    def restore(self) -> "Namespace":
+        """Put the stored tables back in the catalog, for a session whose catalog does not persist."""
+        for name in filter(str.isidentifier, files.list_names(self.spark, self.location, "*")):
+            if not self.spark.catalog.tableExists(self.qualified(name)) and (table := self.table(name)).exists():
+                table.publish()
+        return self
+
     def attach_extract(self, folder: str) -> "Namespace":
         """Make a Parquet extract the sources of this namespace, without copying it."""
         for source in MODEL_SOURCES:

@@ -33,12 +33,15 @@ class Version:
     number: int = 0
     schema: dict = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
+    partition_column: str | None = None
     batch_id: int = -1
 
 
 class Table:
     """A table that is replaced as a whole. With a `name`, each version is also put in the catalog."""
 
+    partition_column: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
         self.path = files.absolute_path(spark, path)
@@ -94,15 +97,19 @@ class Table:
 
     def _commit(self, changed: Version) -> None:
         """Make `changed` the successor of the version it was derived from."""
-        version = replace(changed, number=changed.number + 1)
+        version = replace(changed, number=changed.number + 1, partition_column=self.partition_column)
         path = f"{self.path}/_versions/{version.number:012}.json"
         files.create_text(self.spark, path, json.dumps(asdict(version)))
         if self.name:
             self._publish(version)
 
     def _publish(self, version: Version) -> None:
-        folder = f"{self.path}/{version.folders[WHOLE_TABLE]}"
-        catalog.publish_folder(self.spark, self.name, self._schema(version), folder)
+        schema = self._schema(version)
+        folders = {label: f"{self.path}/{folder}" for label, folder in version.folders.items()}
+        if version.partition_column:
+            catalog.publish_partitions(self.spark, self.name, schema, self.path, version.partition_column, folders)
+        else:
+            catalog.publish_folder(self.spark, self.name, schema, folders[WHOLE_TABLE])
 
 
 @dataclass(frozen=True)
@@ -124,6 +131,7 @@ class PartitionedTable(Table):
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning, name: str | None = None):
         super().__init__(spark, path, name)
         self.partitioning = partitioning
+        self.partition_column = partitioning.column
 
     def labels(self) -> list[str]:
         """The sorted labels of the partitions that hold rows."""
@@ -166,22 +174,17 @@ class PartitionedTable(Table):
         return [folder for write in writes for folder in self._partition_folders(write).values() or [write]]
 
     def _partition_folders(self, write: str) -> dict[str, str]:
-        names = files.list_names(self.spark, f"{self.path}/{write}", f"{self.partitioning.column}=*")
+        names = files.list_names(self.spark, f"{self.path}/{write}", f"{self.partition_column}=*")
         return {name.partition("=")[2]: f"{write}/{name}" for name in names}
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        write, column = f"rows-{uuid4().hex}", self.partitioning.column
+        write, column = f"rows-{uuid4().hex}", self.partition_column
         rows = rows.withColumn(column, F.expr(self.partitioning.label))
         if self.partitioning.rebalance:
             rows = rows.hint("rebalance", column)
         rows.write.partitionBy(column).parquet(f"{self.path}/{write}")
         return self._partition_folders(write)
 
-    def _publish(self, version: Version) -> None:
-        folders = {label: f"{self.path}/{folder}" for label, folder in version.folders.items()}
-        column = self.partitioning.column
-        catalog.publish_partitions(self.spark, self.name, self._schema(version), self.path, column, folders)
-
 
 class BatchTable(PartitionedTable):
     """A table that grows by numbered batches. A batch that is appended again replaces itself."""

@@ -1,10 +1,13 @@
 """Comparing results without regard to row order, and running DuckDB over an extract."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -33,6 +36,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result, rows)
 
 
+def each_query(pairs: Mapping[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test once for each `query` with its `sql`."""
+    return pytest.mark.parametrize(("query", "sql"), pairs.items(), ids=[query.__name__ for query in pairs])
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after an action, as it really ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _rows(rows: DataFrame | Iterable[Sequence]) -> Iterable[Sequence]:
     return rows.collect() if isinstance(rows, DataFrame) else rows
 
