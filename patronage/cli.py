@@ -1,4 +1,4 @@
-"""The command line, for a scheduler or `spark-submit`. Spark's own settings come from the usual places."""
+"""The command line, for a scheduler or `spark-submit`."""
 
 import argparse
 import importlib
@@ -29,8 +29,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("patronage").setLevel(logging.INFO)
+    spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
     try:
-        return args.run(spark or build_session(), args) or 0
+        return args.run(spark, args) or 0
     except BuildFailed as failure:
         _print_build(failure.result)
         return CHECKS_FAILED
@@ -77,16 +78,15 @@ def lookup(spark: SparkSession, args: argparse.Namespace) -> int:
     return CHECKS_FAILED if any(result.status == "error" for result in results) else 0
 
 
-def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the sources to the namespace, setting aside the rows that would fail a gated build."""
-    prepare_clean_sources(_open(spark, args.source), _open(spark, args.namespace))
-
-
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build and check models from bronze tables that already exist."""
+    source, target = _open(spark, args.source or args.namespace), _open(spark, args.namespace)
+    if args.quarantine:
+        prepare_clean_sources(source, target)
+        source = target
     result = build_models(
-        _open(spark, args.source or args.namespace),
-        _open(spark, args.namespace),
+        source,
+        target,
         args.run_time,
         models=args.models,
         checks=args.checks,
@@ -127,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     parser = argparse.ArgumentParser(prog="patronage", description="Customer analytics for an online marketplace.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -138,10 +139,10 @@ def _parser() -> argparse.ArgumentParser:
     add(load, raw_files, target)
     add(ingest, raw_files, target).add_argument("--every", help='keep running at an interval such as "1 minute"')
     add(lookup, target).add_argument("file")
-    add(quarantine, target).add_argument("--source", required=True, metavar="NAME[=FOLDER]")
     command = add(build, target, building)
     command.add_argument("--source", metavar="NAME[=FOLDER]", help="where the bronze tables are, if elsewhere")
     command.add_argument("--models", nargs="+", choices=lineage.MODELS, default=lineage.MODELS, metavar="MODEL")
+    command.add_argument("--quarantine", action="store_true", help="first set aside the source rows that would fail")
     command.add_argument("--full-refresh", action="store_true", help="rebuild the item table from scratch")
     add(document, target)
     command = add(query)

@@ -12,7 +12,7 @@ from patronage.operators.history import join_as_of, scd2_snapshot
 from patronage.sources.tables import PartitionedTable, Partitioning
 
 OPEN = "open"
-BY_CLOSING_DAY = Partitioning("closed_on", f"coalesce(CAST(CAST(valid_to AS DATE) AS STRING), '{OPEN}')")
+BY_CLOSING_DAY = Partitioning("closed_on", f"coalesce(string(date(valid_to)), '{OPEN}')", rebalance=False)
 
 
 def advance_history(
@@ -34,7 +34,8 @@ def orders_with_known_location(orders: DataFrame, history: DataFrame) -> DataFra
     version = F.col("version")
     same_place = F.col(CITY).eqNullSafe(version[CITY]) & F.col(STATE).eqNullSafe(version[STATE])
     versions = history.select(PERSON, CITY, STATE, "valid_from", "valid_to")
-    return join_as_of(dated_orders(orders), versions, PERSON, PURCHASED_AT).select(
+    purchases = dated_orders(orders).select("order_id", PERSON, PURCHASED_AT, CITY, STATE)
+    return join_as_of(purchases, versions, PERSON, PURCHASED_AT).select(
         "order_id",
         PERSON,
         PURCHASED_AT,

@@ -54,7 +54,8 @@ def incremental_items_lookback(
 def items_past_watermark(spark: SparkSession, data_dir: str, loaded_at: datetime = EARLIER_RUNS[-1]) -> DataFrame:
     """The enriched items that the next run would add to a table loaded in full at `loaded_at`."""
     market = Marketplace.from_extract(spark, data_dir)
-    loaded = market.arrived_before(loaded_at).orders.join(market.items, "order_id", "left_semi")
+    with_items = market.items.select("order_id").distinct()
+    loaded = market.arrived_before(loaded_at).orders.join(with_items, "order_id")
     return high_watermark_filter(market.enriched_items, loaded, PURCHASED_AT)
 
 

@@ -48,9 +48,9 @@ def recommend_products(market: Marketplace, cutoff: datetime, folder: str, picks
 def _first_purchases(market: Marketplace, cutoff: datetime) -> DataFrame:
     """One row per person and known product, with its shelf and whether they had it before the cutoff."""
     shelf = F.concat_ws(":", F.lit("category"), "product_category_name")
+    bought = market.items.join(valid_orders(dated_orders(market.customer_orders)), "order_id")
     return (
-        market.items.join(valid_orders(dated_orders(market.customer_orders)), "order_id")
-        .join(market.products, "product_id")
+        join_on_keys(bought, market.products, ["product_id"])
         .groupBy(PERSON, "product_id", shelf.alias("shelf"))
         .agg((F.min(PURCHASED_AT) < moment(cutoff)).alias("is_history"))
     )

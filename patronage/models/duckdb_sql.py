@@ -30,6 +30,11 @@ STAGED_SELLERS = "SELECT * FROM raw_sellers"
 STAGED_TRANSLATIONS = "SELECT * FROM category_translation"
 STAGED_ITEMS = "SELECT *, price + freight_value AS item_total FROM raw_order_items"
 
+TRANSLATIONS_IN_USE = """
+SELECT t.*, count(product_id) AS product_count
+FROM category_translation t LEFT JOIN raw_products USING (product_category_name) GROUP BY ALL
+"""
+
 STAGED_ORDERS = """
 SELECT * EXCLUDE (arrived_at), order_estimated_delivery_date < order_delivered_customer_date AS is_delivered_late
 FROM raw_orders

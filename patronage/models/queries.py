@@ -48,8 +48,10 @@ def stg_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_category_translation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The English name of each category."""
-    return Marketplace.from_extract(spark, data_dir).translations
+    """The English name of each category in the lookup, and the number of products that it serves."""
+    market = Marketplace.from_extract(spark, data_dir)
+    counts = market.products.groupBy("product_category_name").agg(F.count("*").alias("product_count"))
+    return market.translations.join(counts, "product_category_name", "left").fillna(0, "product_count")
 
 
 def geo_centroids(spark: SparkSession, data_dir: str) -> DataFrame:

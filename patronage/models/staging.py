@@ -2,36 +2,35 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from patronage.columns import DELIVERED_AT, PROMISED_AT
 from patronage.functions.parsing import review_score_sql, time_sql
 from patronage.models.view import View
 from patronage.operators.latest import latest_per_key
-from patronage.sources.schemas import LOOKUP_SCHEMA, RAW_SCHEMAS
+from patronage.sources.schemas import LOOKUP_SCHEMA, MONEY, RAW_SCHEMAS, TIME
 
 
-def _casts(schema: StructType) -> dict[str, str]:
-    """Casts to the declared types. They cost nothing unless a source was stored as text."""
-    return {column.name: f"CAST({column.name} AS {column.dataType.simpleString()})" for column in schema}
+def _cast(column: str, data_type: DataType) -> str:
+    """This costs nothing unless a source was stored as text."""
+    return f"CAST({column} AS {data_type.simpleString()})"
 
 
 def _declared(schema: StructType, *derived: str) -> list[str]:
-    """The declared columns, then `derived` ones in which `{name}` stands for a typed column."""
-    casts = _casts(schema)
-    return [f"{cast} AS {name}" for name, cast in casts.items()] + [sql.format(**casts) for sql in derived]
+    """The declared columns in their types, and then the `derived` ones."""
+    return [*(f"{_cast(column.name, column.dataType)} AS {column.name}" for column in schema), *derived]
 
 
 customers = View("One row per checkout, with the person and the address given.", _declared(RAW_SCHEMAS["customers"]))
 
 orders = View(
     "One row per order. Full timestamps decide lateness, which is null if either is missing.",
-    _declared(RAW_SCHEMAS["orders"], f"{{{DELIVERED_AT}}} > {{{PROMISED_AT}}} AS is_delivered_late"),
+    _declared(RAW_SCHEMAS["orders"], f"{_cast(DELIVERED_AT, TIME)} > {_cast(PROMISED_AT, TIME)} AS is_delivered_late"),
 )
 
 order_items = View(
     "One row per unit sold, with its price plus freight.",
-    _declared(RAW_SCHEMAS["order_items"], "{price} + {freight_value} AS item_total"),
+    _declared(RAW_SCHEMAS["order_items"], f"{_cast('price', MONEY)} + {_cast('freight_value', MONEY)} AS item_total"),
 )
 
 order_payments = View("One row per payment; an order may have several.", _declared(RAW_SCHEMAS["order_payments"]))

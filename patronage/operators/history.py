@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.keys import surrogate_key
 from patronage.functions.times import moment
+from patronage.operators.running import with_preceding
+from patronage.scratch import materialize
 
 
 def scd2_snapshot(
@@ -49,11 +51,16 @@ def scd2_snapshot(
 
 
 def join_as_of(facts: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
-    """Add the struct `version`: the history row that held for the fact's key at `time`, or null."""
-    versions = history.select(F.col(key).alias("_version_key"), F.struct("*").alias("version"))
-    holds = (
-        (F.col(key) == F.col("_version_key"))
-        & (F.col("version.valid_from") <= F.col(time))
-        & (F.isnull("version.valid_to") | (F.col("version.valid_to") > F.col(time)))
-    )
-    return facts.join(versions, holds, "left").drop("_version_key")
+    """Add the struct `version`: the history row that held for the fact's key at `time`, or null.
+
+    A range join would compare each fact with every version of its key. Here both go on one timeline, where
+    a fact takes the last version before it, so the work is linear even for a busy key that often changes.
+    """
+    version, is_fact = F.col("version"), F.isnull("_opens")
+    openings = history.select(key, F.col("valid_from").alias(time), F.struct("*").alias("_opens"))
+    timeline = materialize(facts.unionByName(openings, allowMissingColumns=True))
+    # The hash lets a hot key be sliced even among facts that share one time.
+    order = [time, is_fact, F.xxhash64(*facts.columns)]
+    matched = with_preceding(timeline, [key], order, lasts={"version": F.col("_opens")}).where(is_fact)
+    still_holds = version["valid_to"].isNull() | (version["valid_to"] > F.col(time))
+    return matched.select(*facts.columns, F.when(still_holds, version).alias("version"))

@@ -14,6 +14,7 @@ from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronage.functions.sql import quote_name, typed_literal
 from patronage.operators.frames import union_all
@@ -38,14 +39,17 @@ class Order:
 
     def keys_reached(self, rows: DataFrame, keys: Sequence[Key]) -> Column:
         """How many of the keys lie at or before each row."""
-        value, tie_break = quote_name(self.value), quote_name(self.tie_break)
-        tests = []
-        for value_text, tie_text in keys:
-            key_value = typed_literal(value_text, rows.schema[self.value].dataType)
-            key_tie = typed_literal(tie_text, rows.schema[self.tie_break].dataType)
-            later, earlier = (key_value, value) if self.descending else (value, key_value)
-            tests.append(f"int(({later} AS value, {tie_break} AS tie) >= ({earlier} AS value, {key_tie} AS tie))")
-        return F.expr(_sum_sql(tests))
+        return F.expr(_sum_sql([f"if({self._has_reached(rows.schema, *key)}, 1, 0)" for key in keys]))
+
+    def _has_reached(self, schema: StructType, key_value: str | None, key_tie: str | None) -> str:
+        """Plain comparisons: comparing structs would generate too much code for the JVM to compile."""
+        value, bound = quote_name(self.value), typed_literal(key_value, schema[self.value].dataType)
+        greater, lesser = (bound, value) if self.descending else (value, bound)
+        is_later = f"{greater} > {lesser} OR ({greater} IS NOT NULL AND {lesser} IS NULL)"
+        if key_tie is None:
+            return f"{is_later} OR {value} <=> {bound}"
+        wins_tie = f"{quote_name(self.tie_break)} >= {typed_literal(key_tie, schema[self.tie_break].dataType)}"
+        return f"{is_later} OR ({value} <=> {bound} AND {wins_tie})"
 
 
 def keys_at_ranks(

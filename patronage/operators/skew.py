@@ -1,47 +1,30 @@
-"""Finding the values that dominate a table, from a frequent-items sketch. No row is shuffled."""
+"""Finding the keys that are too large to be handled by one task."""
 
 from collections.abc import Collection, Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.sql import quote_name
 from patronage.session import shuffle_partitions
 
-# The sketch's counts are off by at most 3.5 / counters of all rows. With this many counters for each
-# value that could be reported, that is far less than the margin below.
-COUNTERS_PER_HITTER = 40
-# Reporting from this part of the wanted share makes sure that no true heavy hitter is missed.
-MARGIN = 0.75
-# Finer shares would need more counters than Spark's sketch has.
-MIN_SHARE = 1e-4
 # A key with fewer rows is no burden to a task, whatever its share.
 MIN_HOT_ROWS = 10_000
-
-
-def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
-    """Every value that holds `share` of the column's non-null rows, and none that holds under half of that.
-
-    Returns `key_value`, its `approx_rows` and the exact `total_rows`.
-    """
-    most = ceil(1 / (share * MARGIN))
-    sketched = rows.where(F.isnotnull(column)).agg(
-        F.expr(f"approx_top_k({quote_name(column)}, {most}, {most * COUNTERS_PER_HITTER})").alias("top"),
-        F.count("*").alias("total_rows"),
-    )
-    candidates = sketched.select(F.inline("top").alias("key_value", "approx_rows"), "total_rows")
-    return candidates.where(F.col("approx_rows") >= F.col("total_rows") * share * MARGIN)
+# The sample is just large enough to show such a key about this many times.
+SIGHTINGS = 100
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> list[int]:
-    """The hashes of the keys that would fill a shuffle partition on their own.
+    """The hashes of the keys that would about fill a shuffle partition on their own, going by a sample.
 
-    So there are hardly more of them than partitions. Null is a key like any other.
+    So there are no more of them than partitions. Null is a key like any other. Use the answer only to
+    choose between plans that give the same result.
     """
-    share = max(1 / shuffle_partitions(rows.sparkSession), MIN_SHARE)
-    hitters = heavy_hitters(rows.select(F.xxhash64(*keys).alias("hash")), "hash", share)
-    return [hitter.key_value for hitter in hitters.collect() if hitter.approx_rows >= min_rows]
+    partitions, fraction = shuffle_partitions(rows.sparkSession), min(SIGHTINGS / min_rows, 1.0)
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0)
+    counts = sample.rollup("hash").count().where(F.col("count") >= fraction * min_rows)
+    largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
+    sample_size = largest.pop(None, 0)
+    return [key for key, count in largest.items() if count * partitions >= sample_size]
 
 
 def is_hot(keys: Sequence[str], hashes: Collection[int]) -> Column:

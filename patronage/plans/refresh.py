@@ -42,6 +42,8 @@ def refresh_lookup(path: str, namespace: Namespace) -> list[CheckResult]:
 
 def prepare_clean_sources(source: Namespace, clean: Namespace) -> None:
     """Give `clean` the sources without the rows that would fail a gated build. Sound ones become views."""
+    if clean.location == source.location:
+        raise ValueError("The clean sources need a namespace of their own.")
     split = quarantine_sources(Marketplace(source.source), clean)
     for table in (source_table_name(name) for name in MODEL_SOURCES if name not in split):
         clean.publish_view(table, f"SELECT * FROM {source.qualified(table)}")

@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.sources.files import absolute_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,9 +18,10 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="patronage-")
-    if context.getCheckpointDir() is None:
+    folder = absolute_path(spark, folder)
+    if not (context.getCheckpointDir() or "").startswith(folder):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

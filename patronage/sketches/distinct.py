@@ -1,12 +1,17 @@
 """Distinct counts from HyperLogLog sketches."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED_AT, STATE
+from patronage.functions.numbers import or_zero
 from patronage.functions.sql import quote_name
 from patronage.functions.times import month_start
 from patronage.models.orders import dated_orders
+from patronage.operators.frames import small_frame, union_labelled
+from patronage.sketches.merging import merge_group
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
 REGISTER_BITS = 14
@@ -34,16 +39,29 @@ def active_customers(summaries: DataFrame) -> DataFrame:
     return totals.select("group_level", "purchase_month", STATE, "order_count", "approx_persons")
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Exact row and null counts and an estimate of the distinct values of every column, in one scan."""
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Exact row and null counts and an estimate of the distinct values of every column, in one scan per table."""
+    summaries = union_labelled("table_name", {name: _column_summaries(rows) for name, rows in tables.items()})
+    # The bare names keep the columns of an empty table in the result.
+    names = [(name, column) for name, rows in tables.items() for column in rows.columns]
+    placeholders = small_frame(summaries.sparkSession, names, "table_name string, column_name string")
+    return (
+        summaries.unionByName(placeholders, allowMissingColumns=True)
+        .groupBy("table_name", "column_name")
+        .agg(
+            or_zero(F.sum("rows")).alias("row_count"),
+            or_zero(F.sum("rows") - F.sum("values")).alias("null_count"),
+            or_zero(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).alias("approx_distinct"),
+        )
+    )
+
 
-    def profile(name: str) -> Column:
+def _column_summaries(rows: DataFrame) -> DataFrame:
+    def summary(name: str) -> Column:
         value = F.col(quote_name(name))
         return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
+            F.lit(name).alias("column_name"), F.count(value).alias("values"), distinct_sketch(value).alias("sketch")
         )
 
-    return rows.agg(F.array(*map(profile, rows.columns)).alias("profiles")).select(F.inline("profiles"))
+    columns = F.array(*map(summary, rows.columns)).alias("columns")
+    return rows.groupBy(merge_group()).agg(F.count("*").alias("rows"), columns).select("rows", F.inline("columns"))

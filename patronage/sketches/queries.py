@@ -7,8 +7,8 @@ from patronage.columns import PERSON
 from patronage.models import marts
 from patronage.models.marketplace import Marketplace
 from patronage.operators.frames import union_labelled
-from patronage.operators.skew import heavy_hitters
 from patronage.sketches import distinct, percentiles
+from patronage.sketches.frequent import heavy_hitters
 from patronage.sources.extract import extract_table_name, read_extract
 from patronage.sources.namespace import Namespace
 from patronage.sources.schemas import RAW_SCHEMAS
@@ -43,4 +43,4 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values of every raw column, for spotting a broken or shifted one after a load."""
     tables = {extract_table_name(source): read_extract(spark, data_dir, source) for source in RAW_SCHEMAS}
-    return union_labelled("table_name", {name: distinct.profile_columns(rows) for name, rows in tables.items()})
+    return distinct.profile_columns(tables)

@@ -187,13 +187,22 @@ class PartitionedTable(Table):
 
 
 class BatchTable(PartitionedTable):
-    """A table that grows by numbered batches. A batch that is appended again replaces itself."""
+    """A table that grows by numbered batches. The latest batch may be appended again, and replaces itself.
 
-    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
+    Every `batches_per_folder` batches, the earlier ones are put together, so that small files do not pile up.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None, batches_per_folder: int = 200):
         super().__init__(spark, path, Partitioning("batch_folder", "CAST(batch_id AS STRING)", rebalance=False), name)
+        self.batches_per_folder = batches_per_folder
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows with their `batch_id` and return them as stored. New columns are welcome."""
+        earlier = [label for label in self.labels() if label.isdigit() and int(label) < batch_id]
+        if len(earlier) >= self.batches_per_folder:
+            label = f"before-{batch_id}"
+            together = PartitionedTable(self.spark, self.path, Partitioning("batch_folder", f"'{label}'"), self.name)
+            together.replace_partitions(self.read_partitions(earlier), [*earlier, label])
         self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), [str(batch_id)])
         return self.read_partitions([str(batch_id)])
 

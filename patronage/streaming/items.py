@@ -1,8 +1,4 @@
-"""Jobs on the streams of items, item corrections and payments.
-
-Their state lives in Spark's state store, which passes on only the keys that a batch has changed. So the
-work per batch does not grow with the table, and a repeated batch just writes the same rows again.
-"""
+"""Jobs on the streams of items, item corrections and payments."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,49 +9,59 @@ from patronage.models.items import with_category, with_seller_state
 from patronage.models.marketplace import Marketplace
 from patronage.operators.merge import latest_edits
 from patronage.quality.reconciliation import balance_status
+from patronage.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from patronage.sources.tables import KeyedTable
 from patronage.streaming.job import StreamJob
 
+EDIT_COLUMNS = (*ORDER_LINE, "edit_id", "edited_at", "product_id", "seller_id", "price", "freight_value")
+
+# State that grows with the number of orders must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class ItemCorrections(StreamJob):
-    """Keeps each order line's latest edit, enriched, in `lines`. An older edit never wins, however late."""
+    """Keeps each order line's latest edit, enriched, in `lines`.
 
-    output_mode = "update"
+    A batch's edits compete with the stored ones, so an older edit never wins, however late it comes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, market: Marketplace):
         super().__init__(spark, folder)
         self.market = market
         self.lines = KeyedTable(spark, f"{folder}/lines", ORDER_LINE)
 
-    def transform(self, edits: DataFrame) -> DataFrame:
-        return latest_edits(edits.drop("shipping_limit_date", "arrived_at"), ORDER_LINE)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        market = self.market
-        enriched = with_seller_state(with_category(batch, market.products, market.translations), market.sellers)
+        market, edits = self.market, batch.select(*EDIT_COLUMNS)
+        if self.lines.exists():
+            stored = self.lines.read_matching(edits.select(*ORDER_LINE).distinct())
+            edits = edits.union(stored.select(*EDIT_COLUMNS))
+        categorized = with_category(latest_edits(edits, ORDER_LINE), market.products, market.translations)
+        item_total = (F.col("price") + F.col("freight_value")).alias("item_total")
         self.lines.upsert(
-            enriched.select(
-                *ORDER_LINE,
-                "edit_id",
-                "edited_at",
-                "product_id",
-                "seller_id",
-                "price",
-                "freight_value",
-                (F.col("price") + F.col("freight_value")).alias("item_total"),
-                "product_category_name_english",
-                "seller_state",
+            with_seller_state(categorized, market.sellers).select(
+                *EDIT_COLUMNS, item_total, "product_category_name_english", "seller_state"
             )
         )
 
 
 class PaymentReconciliation(StreamJob):
-    """Keeps each order's item total, payment total and status in `balances`, whichever side comes first."""
+    """Keeps each order's item total, payment total and status in `balances`, whichever side comes first.
+
+    The totals live in Spark's state store, which passes on only the orders that a batch has changed. So the
+    work per batch does not grow with the table, and a repeated batch just writes the same rows again.
+    `state_partitions` defaults to the session's shuffle partitions and is fixed by the first start.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+        partitions = state_partitions or shuffle_partitions(spark)
+        super().__init__(spark, folder, {**STATE_ON_DISK, SHUFFLE_PARTITIONS: partitions})
         self.balances = KeyedTable(spark, f"{folder}/balances", ["order_id"])
 
     def transform(self, items: DataFrame, payments: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """What the streaming jobs share: watching a folder, saving progress and starting a query."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.operators.joins import join_on_keys
-from patronage.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from patronage.sources.schemas import EXTRACT_SCHEMAS
 from patronage.sources.tables import BatchTable
 
@@ -30,13 +31,15 @@ class StreamJob(ABC):
     """A job that keeps its tables and its progress in `folder`. Started again, it resumes from there.
 
     Spark delivers a batch again if the job stopped while storing it, so `store` must bear repeating.
+    `settings` are Spark settings for this job's query alone.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, settings: Mapping[str, str | int] | None = None):
         self.spark = spark
         self.folder = folder
+        self.settings = settings or {}
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job; by default there is one input, which is passed on as it is."""
@@ -47,13 +50,8 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch of the transformed stream."""
 
-    def start(
-        self, *streams: DataFrame, every: str | None = None, state_partitions: int | None = None
-    ) -> StreamingQuery:
-        """Process what has landed and stop, or keep going at an interval such as `every="1 minute"`.
-
-        `state_partitions` defaults to the session's shuffle partitions and is fixed by the first start.
-        """
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Process what has landed and stop, or keep going at an interval such as `every="1 minute"`."""
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -61,10 +59,21 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.store)
         )
-        # A query copies the session's settings as it starts, so this one can be put back right after.
-        session_partitions = shuffle_partitions(self.spark)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or session_partitions)
-        try:
+        # A query copies the session's settings as it starts, so they can be put back right after.
+        with _overriding(self.spark, self.settings):
             return writer.start()
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, session_partitions)
+
+
+@contextmanager
+def _overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

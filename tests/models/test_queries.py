@@ -16,7 +16,7 @@ from tests.comparing import assert_matches_sql, each_query
         queries.stg_order_reviews: duckdb_sql.STAGED_REVIEWS,
         queries.stg_products: duckdb_sql.STAGED_PRODUCTS,
         queries.stg_sellers: duckdb_sql.STAGED_SELLERS,
-        queries.stg_category_translation: duckdb_sql.STAGED_TRANSLATIONS,
+        queries.stg_category_translation: duckdb_sql.TRANSLATIONS_IN_USE,
         queries.geo_centroids: duckdb_sql.GEO_CENTROIDS,
         queries.latest_review: duckdb_sql.LATEST_REVIEWS,
         queries.customer_orders: duckdb_sql.CUSTOMER_ORDERS,

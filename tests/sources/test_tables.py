@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from patronage import Namespace
 from patronage.sources.files import create_text, read_text
-from patronage.sources.tables import KeyedTable, Partitioning
+from patronage.sources.tables import BatchTable, KeyedTable, Partitioning
 from tests.comparing import assert_same_rows
 
 ROWS = "key string, month string, value int"
@@ -81,6 +81,14 @@ def test_a_repeated_batch_replaces_itself_and_may_add_columns(namespace, frame):
     assert_same_rows(namespace.read("things").select("value", "note", "batch_id"), [(1, None, 0), (2, "x", 1)])
 
 
+def test_earlier_batches_are_put_together_without_loss(spark, tmp_path, frame):
+    table = BatchTable(spark, str(tmp_path), batches_per_folder=2)
+    for batch_id in (0, 1, 2, 2, 5, 6):
+        table.append(frame("value int", [batch_id]), batch_id)
+    assert table.labels() == ["6", "before-2", "before-6"]
+    assert_same_rows(table.read(), [(batch_id, batch_id) for batch_id in (0, 1, 2, 5, 6)])
+
+
 def test_keyed_changes_survive_folding(keyed, frame):
     expected = {}
     for value, key in enumerate(["a", None, "a", "b", None, "a"]):

@@ -21,7 +21,7 @@ def feed(spark, tmp_path):
 
     def work_off(job, sources):
         streams = [watch_folder(spark, str(tmp_path / source), source) for source in sources]
-        job.start(*streams, state_partitions=2).awaitTermination()
+        job.start(*streams).awaitTermination()
         return job
 
     def run(job_class, *batches, tables=None):

@@ -47,8 +47,7 @@ def test_a_gated_build_passes_once_the_bad_rows_are_set_aside(spark, run, raw_fo
     gated = ("--checks", "gate", "--models", "customer_orders")
     assert run("load", raw_folder, "--namespace", namespace.name) == 0
     assert run("build", "--namespace", namespace.name, *gated) == CHECKS_FAILED
-    assert run("quarantine", "--source", namespace.name, "--namespace", clean) == 0
-    assert run("build", "--namespace", clean, *gated) == 0
+    assert run("build", "--source", namespace.name, "--namespace", clean, "--quarantine", *gated) == 0
     assert_same_rows(spark.sql(f"SELECT order_id FROM {namespace.name}_clean.customer_orders"), [("o1",)])
 
 
