@@ -163,6 +163,6 @@ def _open(spark: SparkSession, spec: str) -> Namespace:
 
 def _print_build(result: BuildResult) -> None:
     for model, status in result.statuses.items():
-        print(f"{status:8} {model}")
+        print(f"{model:28} {'built, but failed a check' if status == 'failed' else status}")
     passed = sum(check.status == "pass" for check in result.checks)
     print(f"{passed} of {len(result.checks)} checks passed")

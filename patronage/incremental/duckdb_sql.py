@@ -53,7 +53,9 @@ def item_loads(times: tuple[str, ...], lookback_days: int = 0, with_edits: bool
 
 def history_of(states: dict[str, str], tracked: str) -> str:
     """The versions that follow from each person's state at each run time."""
-    sightings = " UNION ALL ".join(f"SELECT *, TIMESTAMP '{time}' AS seen_at FROM ({sql})" for time, sql in states.items())
+    sightings = " UNION ALL ".join(
+        f"SELECT *, TIMESTAMP '{time}' AS seen_at FROM ({sql})" for time, sql in states.items()
+    )
     return f"""
     SELECT * EXCLUDE (seen_at), md5(customer_unique_id || '-' || seen_at) AS scd_id, seen_at AS updated_at,
         seen_at AS valid_from, lead(seen_at) OVER (PARTITION BY customer_unique_id ORDER BY seen_at) AS valid_to

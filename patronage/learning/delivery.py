@@ -72,7 +72,8 @@ def _parcels(market: Marketplace, cutoff: datetime) -> DataFrame:
     )
     senders = market.items.select("order_id", "seller_id").dropna().distinct().join(origins, "seller_id", "left")
     parcels = left_join_many(orders, senders, ["order_id"])
-    return parcels.withColumn("km", great_circle_km(F.col("origin"), F.col("destination"))).drop("origin", "destination")
+    km = great_circle_km(F.col("origin"), F.col("destination"))
+    return parcels.withColumn("km", km).drop("origin", "destination")
 
 
 def _risk(overall_rate: float) -> Column:

@@ -27,7 +27,8 @@ def probabilistic_ltv(paid_orders: DataFrame, folder: str, horizon_days: int = 3
     record_metrics(spark, f"{folder}/parameters", buying | spending)
 
     # The forecast depends on two day counts only, so it is worked out once per combination.
-    outlooks = people.select("repeats", "age").distinct().withColumn("if_active", _purchases_if_active(horizon_days, **buying))
+    if_active = _purchases_if_active(horizon_days, **buying)
+    outlooks = people.select("repeats", "age").distinct().withColumn("if_active", if_active)
     p, q, scale = spending["p"], spending["q"], spending["scale"]
     p_active = F.exp(-_soft_plus(_log_odds_of_having_left(**buying)))
     purchases = p_active * F.col("if_active")
@@ -112,7 +113,9 @@ def _purchases_if_active(horizon_days: int, r: float, alpha: float, a: float, b:
     last = F.ceil(shape * odds + 12 * F.sqrt((shape + 1) * odds * (1 + odds)) + 12)
 
     def state(log_exactly: Column, at_least: Column, staying: Column, total: Column) -> Column:
-        return F.struct(log_exactly.alias("log_exactly"), at_least.alias("at_least"), staying.alias("staying"), total.alias("total"))
+        return F.struct(
+            log_exactly.alias("log_exactly"), at_least.alias("at_least"), staying.alias("staying"), total.alias("total")
+        )
 
     def add_occasion(before: Column, n: Column) -> Column:
         at_least = before["at_least"] - F.exp(before["log_exactly"])

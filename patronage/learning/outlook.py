@@ -140,4 +140,5 @@ def _with_ordinary_value(history: DataFrame, cutoff: datetime) -> DataFrame:
     log_value = F.log(PAID)
     limit = F.exp(F.avg(log_value) + ONE_OFF_DEVIATIONS * F.stddev_pop(log_value))
     (one_off,) = history.where(F.col(PURCHASED_AT) < moment(cutoff)).agg(or_zero(limit)).first()
-    return history.withColumn("ordinary_value", F.least(F.greatest(F.col(PAID).cast("double"), F.lit(0)), F.lit(one_off)))
+    not_negative = F.greatest(F.col(PAID).cast("double"), F.lit(0))
+    return history.withColumn("ordinary_value", F.least(not_negative, F.lit(one_off)))

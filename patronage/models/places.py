@@ -24,7 +24,8 @@ def with_position(rows: DataFrame, zip_prefix: str, centroids: DataFrame, name:
 def standard_city_names(points: DataFrame) -> DataFrame:
     """The most frequent city name of each zip prefix, once case, accents and spacing are evened out."""
     # Counting first means that only the distinct spellings pass through Python.
-    spellings = points.select(POINT_PREFIX, "geolocation_city").dropna().groupBy(POINT_PREFIX, "geolocation_city").count()
+    spelt = points.select(POINT_PREFIX, "geolocation_city").dropna()
+    spellings = spelt.groupBy(*spelt.columns).count()
     names = (
         spellings.groupBy(POINT_PREFIX, clean_place_name(F.col("geolocation_city")).alias("city"))
         .agg(F.sum("count").alias("points"), F.count("*").alias("spellings"))

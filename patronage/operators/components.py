@@ -71,6 +71,7 @@ def _settle(few_edges: DataFrame) -> DataFrame:
                 lesser, greater = sorted(map(root, ends))
                 parents[greater] = lesser
         if nodes := list(parents):
-            yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(map(root, nodes), node_type)})
+            columns = {"node": nodes, "component": [root(node) for node in nodes]}
+            yield pa.record_batch({name: pa.array(values, node_type) for name, values in columns.items()})
 
     return few_edges.coalesce(1).mapInArrow(unite, few_edges.toDF("node", "component").schema)

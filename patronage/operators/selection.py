@@ -74,7 +74,7 @@ def keys_at_ranks(
         fraction = max_sorted_rows / max(sizes[stretch] for stretch, _ in places)
         if fraction >= 1:
             return _keys_at(stretches, orders, places)
-        around = [(stretch, int(offset * fraction) + shift) for stretch, offset in places for shift in (-margin, margin)]
+        around = [(stretch, int(offset * fraction) + side * margin) for stretch, offset in places for side in (-1, 1)]
         found = _keys_at(stretches.sample(fraction, seed), orders, around)
         pivots = [old + new for old, new in zip(pivots, found, strict=True)]
         stretches = _cut(rows, orders, pivots)

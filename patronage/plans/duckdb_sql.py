@@ -79,7 +79,8 @@ MODEL_INVENTORY = WITH_MODELS + " UNION ALL ".join(
 )
 
 _GATED_RUN = f"""
-{WITH_MODELS}, faulty AS MATERIALIZED (SELECT model AS name FROM ({_CHECK_COUNTS}) WHERE failures > 0 AND severity = 'error')
+{WITH_MODELS},
+faulty AS MATERIALIZED (SELECT model AS name FROM ({_CHECK_COUNTS}) WHERE failures > 0 AND severity = 'error')
 """ + " UNION ALL ".join(
     f"""
     SELECT '{model}' AS model, count(*) AS size,
@@ -90,7 +91,9 @@ _GATED_RUN = f"""
     for model in MODEL_ROWS
 )
 
-_KEPT_ROWS = {table: f"SELECT * EXCLUDE (reason) FROM ({sql}) WHERE reason IS NULL" for table, sql in JUDGED_SOURCES.items()}
+_KEPT_ROWS = {
+    table: f"SELECT * EXCLUDE (reason) FROM ({sql}) WHERE reason IS NULL" for table, sql in JUDGED_SOURCES.items()
+}
 
 GATED_BUILDS = f"""
 SELECT run_no, model, status, if(status = 'skipped', NULL, size) AS row_count

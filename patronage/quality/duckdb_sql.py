@@ -89,7 +89,9 @@ FROM (
 """
 
 MART_DISAGREEMENTS = f"""
-WITH churn AS (SELECT customer_unique_id FROM ({over(CUSTOMER_ORDERS, raw_orders=orders_arrived_before("2024-12-01"))})),
+WITH churn AS (
+    SELECT customer_unique_id FROM ({over(CUSTOMER_ORDERS, raw_orders=orders_arrived_before("2024-12-01"))})
+),
     ltv AS (SELECT customer_unique_id FROM ({over(CUSTOMER_ORDERS, raw_customers=EDITED_CUSTOMERS)})),
     rfm AS (SELECT customer_unique_id FROM ({over(VALID_ORDERS, raw_customers=EDITED_CUSTOMERS)}))
 SELECT *, 'churn_not_in_ltv' AS problem FROM (FROM churn EXCEPT FROM ltv)
@@ -118,7 +120,8 @@ FROM ({NUMBERED_REVIEWS}) WHERE reason IS NOT NULL
 _NO_CUSTOMER = """NOT EXISTS (
     FROM main.raw_customers c WHERE c.customer_id = this.customer_id AND customer_unique_id IS NOT NULL)"""
 _JUDGED_ORDERS = f"""
-SELECT *, CASE WHEN {_NO_CUSTOMER} THEN 'no_customer' WHEN order_status NOT IN {STATUSES} THEN 'bad_status' END AS reason
+SELECT *,
+    CASE WHEN {_NO_CUSTOMER} THEN 'no_customer' WHEN order_status NOT IN {STATUSES} THEN 'bad_status' END AS reason
 FROM main.raw_orders this
 """
 _NO_ORDER = f"(order_id IN (SELECT order_id FROM ({_JUDGED_ORDERS}) WHERE reason IS NULL)) IS NOT TRUE"

@@ -79,7 +79,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = checks.relationships(market.source(child), column, market.source(parent))
         return _located(rows.select(rows[0].alias("row_key"), rows[column].alias("missing_value")), child, column)
 
-    return union_all(orphans(child, column, parent) for child, keys in PARENTS.items() for column, parent in keys.items())
+    return union_all(orphans(child, key, parent) for child, keys in PARENTS.items() for key, parent in keys.items())
 
 
 def check_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

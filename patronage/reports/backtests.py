@@ -86,7 +86,8 @@ def point_in_time_features(paid_orders: DataFrame, recent_days: int = 90) -> Dat
         aged: purchased + F.lit(timedelta(days=recent_days)),
         came_late: F.when(F.col("is_delivered_late"), F.greatest(purchased, DELIVERED_AT)),
     }
-    orders = materialize(dated_orders(paid_orders).select("order_id", PERSON, PAID, F.array(*times.values()).alias("times")))
+    event_times = F.array(*times.values()).alias("times")
+    orders = materialize(dated_orders(paid_orders).select("order_id", PERSON, PAID, event_times))
     events = orders.select("order_id", PERSON, PAID, F.posexplode("times").alias("kind", "time")).dropna(subset="time")
     timeline = with_preceding(
         events,

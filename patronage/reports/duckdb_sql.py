@@ -94,12 +94,15 @@ durations AS (
         count(dates[2]) AS repeated, count(*) - count(dates[2]) AS censored
     FROM timelines GROUP BY 1
 )
-SELECT duration_days, at_risk, repeated, censored, product(1 - repeated / at_risk) OVER (ORDER BY duration_days) AS survival
+SELECT duration_days, at_risk, repeated, censored,
+    product(1 - repeated / at_risk) OVER (ORDER BY duration_days) AS survival
 FROM (SELECT *, sum(repeated + censored) OVER (ORDER BY duration_days DESC)::BIGINT AS at_risk FROM durations)
 """
 
 ROLLING_ACTIVE_CUSTOMERS = f"""
-WITH purchases AS (SELECT person, bought_on, min(bought_on) OVER (PARTITION BY person) AS first_on FROM ({DATED_ORDERS})),
+WITH purchases AS (
+    SELECT person, bought_on, min(bought_on) OVER (PARTITION BY person) AS first_on FROM ({DATED_ORDERS})
+),
 calendar AS (
     SELECT unnest(generate_series(min(bought_on), max(bought_on), INTERVAL 1 DAY))::DATE AS activity_date FROM purchases
 )
@@ -116,7 +119,8 @@ WITH month_starts AS (
     SELECT as_of_date, person, {churn_tier("as_of_date - max(bought_on)", "count(*)")} AS churn_risk_tier
     FROM month_starts JOIN ({DATED_ORDERS}) ON bought_on < as_of_date GROUP BY 1, 2
 )
-SELECT as_of_date, churn_risk_tier, count(*) AS persons, count(*) FILTER (earlier IS DISTINCT FROM churn_risk_tier) AS entered
+SELECT as_of_date, churn_risk_tier, count(*) AS persons,
+    count(*) FILTER (earlier IS DISTINCT FROM churn_risk_tier) AS entered
 FROM (SELECT *, lag(churn_risk_tier) OVER (PARTITION BY person ORDER BY as_of_date) AS earlier FROM tiers)
 WHERE as_of_date >= '2023-02-01' GROUP BY 1, 2
 """
@@ -136,7 +140,8 @@ FROM first_orders LEFT JOIN ({STAGED_REVIEWS}) USING (order_id) GROUP BY 1
 
 CHURN_OUTCOMES = f"""
 WITH purchases AS (SELECT person, paid, bought_on - DATE '2024-07-01' AS day_number FROM ({DATED_ORDERS}))
-SELECT person, {churn_tier("-max(day_number) FILTER (day_number < 0)", "count(*) FILTER (day_number < 0)")} AS churn_risk_tier,
+SELECT person,
+    {churn_tier("-max(day_number) FILTER (day_number < 0)", "count(*) FILTER (day_number < 0)")} AS churn_risk_tier,
     bool_or(day_number BETWEEN 0 AND 179) AS came_back, ifnull(sum(paid) FILTER (day_number < 0), 0) AS past_spend,
     ifnull(sum(paid) FILTER (day_number BETWEEN 0 AND 179), 0) AS later_spend
 FROM purchases GROUP BY 1 HAVING min(day_number) < 0
@@ -186,7 +191,8 @@ WITH totals AS (
     LEFT JOIN raw_products USING (product_id) LEFT JOIN category_translation USING (product_category_name)
     GROUP BY 1, 2
 )
-SELECT this.*, this.revenue::DOUBLE / nullif(sum(this.revenue) OVER (PARTITION BY this.purchase_month), 0) AS month_share,
+SELECT this.*,
+    this.revenue::DOUBLE / nullif(sum(this.revenue) OVER (PARTITION BY this.purchase_month), 0) AS month_share,
     this.revenue::DOUBLE / nullif(earlier.revenue, 0) - 1 AS growth
 FROM totals this LEFT JOIN totals earlier
     ON earlier.category = this.category AND earlier.purchase_month + INTERVAL 1 MONTH = this.purchase_month
@@ -233,7 +239,8 @@ FREIGHT_BY_DISTANCE = f"""
 WITH angles AS (
     SELECT #1 AS prefix, radians(geolocation_lat) AS lat, radians(geolocation_lng) AS lng FROM ({GEO_CENTROIDS})
 ), unit_vectors AS (
-    SELECT prefix, if(isfinite(lat + lng), [cos(lat) * cos(lng), cos(lat) * sin(lng), sin(lat)], NULL) AS xyz FROM angles
+    SELECT prefix, if(isfinite(lat + lng), [cos(lat) * cos(lng), cos(lat) * sin(lng), sin(lat)], NULL) AS xyz
+    FROM angles
 ), shipments AS (
     SELECT freight_value, product_weight_g AS grams,
         2 * 6371 * asin(list_distance(origin.xyz, destination.xyz) / 2) AS km

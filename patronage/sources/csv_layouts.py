@@ -42,6 +42,7 @@ def find_layouts(spark: SparkSession, uris: Sequence[str]) -> dict[Layout, list[
     )
     # Read line by line, a lone CR would end a record and a line of spaces would be dropped.
     is_plain = rf"{is_whole_record_sql('line')} AND NOT contains(line, '\r') AND line RLIKE r'[^\x00- ]'"
+    one_line_header = f"if({is_whole_record_sql('line')}, {header_sql('line')}, NULL)"
     files = (
         lines.where("line != ''")
         .groupBy("uri")
@@ -50,7 +51,7 @@ def find_layouts(spark: SparkSession, uris: Sequence[str]) -> dict[Layout, list[
             F.bool_and(F.expr(is_plain)).alias("is_splittable"),
             F.bool_or("has_crlf").alias("has_crlf"),
         )
-        .selectExpr("uri", f"if({is_whole_record_sql('line')}, {header_sql('line')}, NULL)", "is_splittable", "has_crlf")
+        .selectExpr("uri", one_line_header, "is_splittable", "has_crlf")
     )
     layouts = defaultdict(list)
     for uri, header, is_splittable, has_crlf in files.collect():

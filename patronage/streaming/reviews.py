@@ -72,7 +72,7 @@ class BadReviewAlerts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         _, signs = append_and_recall(self.signs, batch.distinct(), batch_id, "order_id")
         delivered = F.col(DELIVERED_AT)
-        late_orders = signs.where(delivered.isNotNull()).select("order_id", delivered, F.col("batch_id").alias("order_batch"))
+        late_orders = signs.select("order_id", delivered, F.col("batch_id").alias("order_batch")).dropna()
         # An alert belongs to the first batch in which both of its sides were known.
         alerts = (
             signs.select(*REVIEW_COLUMNS, "batch_id")

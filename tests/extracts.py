@@ -20,7 +20,7 @@ Rows = Sequence[dict]
 # Texts that differ only in case, spacing or Unicode form, that sort differently in UTF-16, or that mean
 # something to SQL or CSV.
 AWKWARD_TEXTS = (
-    *("", " ", "a", "A", "a ", "café", "café", "\U0001f600", "￮", "NULL", "#1"),
+    *("", " ", "a", "A", "a ", "café", "cafe\u0301", "\U0001f600", "\uffee", "NULL", "#1"),
     *("it's", 'say "hi"', "back\\", "a,b", "two\nlines", "cr\rlf\r\nend", "${spark.app.name}"),
 )
 
@@ -96,7 +96,8 @@ def awkward_tables(seed: int = 1, order_count: int = 360) -> dict[str, Rows]:
         if rng.random() < 0.7:
             return datetime(2023, 1, 1) + timedelta(minutes=rng.randrange(730 * 24 * 60))
         border = rng.choice([datetime(2024, 1, 1), datetime(2024, 7, 1), datetime(2024, 3, 10, 2, 30)])
-        return border + timedelta(days=rng.choice([0, 0, -1, -30, -90, -91, -180, -181, 180]), microseconds=rng.choice([0, 0, -1]))
+        days = rng.choice([0, 0, -1, -30, -90, -91, -180, -181, 180])
+        return border + timedelta(days=days, microseconds=rng.choice([0, 0, -1]))
 
     def after(start: datetime | None, *days: float) -> datetime | None:
         return pick(*((start or time()) + timedelta(days=count) for count in days))
@@ -112,6 +113,7 @@ def awkward_tables(seed: int = 1, order_count: int = 360) -> dict[str, Rows]:
     zips, states = ["01037", "1037", "99999", "50000", ""], ["XA", "XA", "xa", "XB", ""]
     cities = ["São Bento", "sao  bento ", "SÃO\tBENTO", "Vila Nova", " ", "", "İzmir"]
     categories = ["cama", "Cama", "mesa", "banho", "jardim", "a|b", ""]
+    weights = [0, -5, 300, 2**31 - 1]
 
     def checkout(customer_id: str) -> dict:
         return {
@@ -194,7 +196,7 @@ def awkward_tables(seed: int = 1, order_count: int = 360) -> dict[str, Rows]:
         "order_payments": with_copies([payment() for _ in range(2 * order_count)]),
         "order_reviews": with_copies([review() for _ in range(2 * order_count)]),
         "products": [
-            {"product_id": key, "product_category_name": pick(*categories), "product_weight_g": pick(0, -5, 300, 2**31 - 1)}
+            {"product_id": key, "product_category_name": pick(*categories), "product_weight_g": pick(*weights)}
             for key in products
         ],
         "sellers": [

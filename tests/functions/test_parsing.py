@@ -16,7 +16,7 @@ CASES = {
     "score": (
         review_score_sql("text"),
         {"1": 1, " 5 ": 5, "\t2\r\n": 2, "03": 3, "+4": 4},
-        ["4.0", "0", "6", "-1", "15", "great", "", "٥", " 5", "9" * 30],
+        ["4.0", "0", "6", "-1", "15", "great", "", "٥", "\u00a05", "9" * 30],
     ),
     "money": (
         field_sql("text", MONEY),

@@ -2,17 +2,18 @@ from unittest.mock import patch
 
 import pytest
 
+from patronage.columns import PERSON
 from patronage.incremental.dimension import CustomerDimension
 from tests.comparing import assert_same_rows
 from tests.extracts import marketplace, purchase, shop, source_frame
 
 
 def test_a_late_order_and_an_account_merge_survive_a_crash_and_a_repeat(spark, tmp_path):
-    first = shop(purchase("o1", "A", "2024-03-01", "10", customer_city="newest"), purchase("o2", "B", "2024-02-01", "5"))
+    first = shop(purchase("o1", "A", "2024-03-01", "10", customer_city="newest"), purchase("o2", "B", None, "5"))
     CustomerDimension(spark, str(tmp_path)).apply(marketplace(spark, **first))
 
     late = marketplace(spark, **shop(purchase("o3", "A", "2024-01-01", "1", customer_city="oldest")))
-    merge = source_frame(spark, "customer_edits", [{"customer_id": "checkout-o2", "customer_unique_id": "A", "edit_id": 1}])
+    merge = source_frame(spark, "customer_edits", [{"customer_id": "checkout-o2", PERSON: "A", "edit_id": 1}])
     crashing = CustomerDimension(spark, str(tmp_path))
     with patch.object(crashing.ledger, "upsert", side_effect=OSError), pytest.raises(OSError):
         crashing.apply(late, merge)
@@ -20,5 +21,5 @@ def test_a_late_order_and_an_account_merge_survive_a_crash_and_a_repeat(spark, t
     for _ in range(2):
         dimension = CustomerDimension(spark, str(tmp_path))
         dimension.apply(late, merge)
-        people = dimension.read().select("customer_unique_id", "lifetime_order_count", "lifetime_spend", "customer_city")
+        people = dimension.read().select(PERSON, "lifetime_order_count", "lifetime_spend", "customer_city")
         assert_same_rows(people, [("A", 3, 16, "newest")])

@@ -2,7 +2,13 @@ from datetime import date, timedelta
 
 import pytest
 
-from patronage.incremental.items import BY_PURCHASE_MONTH, BY_SHIPPING_MONTH, backfill_months, load_new_items, start_order_lines
+from patronage.incremental.items import (
+    BY_PURCHASE_MONTH,
+    BY_SHIPPING_MONTH,
+    backfill_months,
+    load_new_items,
+    start_order_lines,
+)
 from tests.comparing import assert_same_rows
 from tests.extracts import marketplace, purchase, shop, source_frame
 
@@ -56,7 +62,7 @@ def test_a_backfill_touches_no_other_month(spark, table):
 
 
 def test_lines_without_one_clear_row_are_stored_apart(spark, namespace):
-    lines = [("copied", 1, "mug"), ("copied", 1, "mug"), ("torn", 1, "mug"), ("torn", 1, None), ("unnumbered", None, "mug")]
+    lines = [*[("copied", 1, "mug")] * 2, ("torn", 1, "mug"), ("torn", 1, None), ("unnumbered", None, "mug")]
     items = [{"order_id": order, "order_item_id": line, "product_id": product} for order, line, product in lines]
     table = namespace.partitioned_table("lines", BY_SHIPPING_MONTH)
     start_order_lines(source_frame(spark, "order_items", items), table, namespace.table("rejects"))

@@ -12,7 +12,8 @@ from patronage.columns import PERSON
 from patronage.learning import lifetime, queries
 from patronage.learning.review_text import MESSAGE, score_reviews
 from patronage.models.duckdb_sql import CUSTOMER_RFM, DATED_ORDERS, IS_VALID
-from tests.comparing import run_sql
+from patronage.reports.duckdb_sql import CHURN_OUTCOMES
+from tests.comparing import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,10 @@ def test_clusters_are_tighter_than_the_segments(spark, data, folder):
 
 
 def test_churn_model_beats_the_tiers_and_is_calibrated(spark, data, folder):
-    people = queries.churn_propensity_model(spark, data, folder=folder).toPandas()
+    scored = queries.churn_propensity_model(spark, data, folder=folder)
+    _, outcomes = run_sql(data, f"SELECT person, churn_risk_tier, NOT came_back FROM ({CHURN_OUTCOMES})")
+    assert_same_rows(scored.drop("churn_probability"), outcomes)
+    people = scored.toPandas()
     area = area_under_roc(people.churned, people.churn_probability)
     assert area > area_under_roc(people.churned, people.churn_risk_tier.map({"High": 2, "Medium": 1, "Low": 0}))
     assert people.churn_probability.mean() == pytest.approx(people.churned.mean(), abs=0.05)
@@ -61,7 +65,10 @@ def test_churn_model_beats_the_tiers_and_is_calibrated(spark, data, folder):
 
 
 def test_spend_model_beats_past_spend_and_adds_up(spark, data, folder):
-    people = queries.future_spend_model(spark, data, folder=folder).drop(PERSON).toPandas().astype(float)
+    scored = queries.future_spend_model(spark, data, folder=folder)
+    _, outcomes = run_sql(data, f"SELECT person, past_spend, later_spend FROM ({CHURN_OUTCOMES})")
+    assert_same_rows(scored.drop("predicted_spend"), outcomes)
+    people = scored.drop(PERSON).toPandas().astype(float)
 
     def captured(by):
         return people.nlargest(len(people) // 5, by).actual_spend.sum()

@@ -79,7 +79,8 @@ def test_recommendations_equal_scoring_every_product_for_every_person(spark, tmp
     owned = {f"p{number}": set(rng.choice(products, rng.integers(1, 9)).tolist()) for number in range(40)}
     owned |= {"collector": set(products[:-4]), "completist": set(products), "regular": set(products[::2])}
     orders = [purchase(person, person, "2024-01-01") for person in owned] + [purchase("later", "p0", "2024-07-01")]
-    items = [{"order_id": order, "product_id": key} for order, keys in {**owned, "later": products}.items() for key in keys]
+    baskets = {**owned, "later": products}
+    items = [{"order_id": order, "product_id": key} for order, keys in baskets.items() for key in keys]
     catalogue = [{"product_id": key, "product_category_name": name} for key, name in categories.items()]
     market = marketplace(spark, **shop(*orders) | {"order_items": items, "products": catalogue})
 
@@ -91,9 +92,8 @@ def test_recommendations_equal_scoring_every_product_for_every_person(spark, tmp
         common = recommendations.TYPICAL_PURCHASES * (buyers[key] / sum(sales.values()))
         return own * (buyers[key] / sales[categories[key]]) + common
 
-    expected = [
-        (person, rank, key)
-        for person in owned
-        for rank, (_, key) in enumerate(sorted((-score(person, key), key) for key in set(products) - owned[person])[:10], 1)
-    ]
+    def best_first(person):
+        return sorted(set(products) - owned[person], key=lambda key: (-score(person, key), key))
+
+    expected = [(person, rank, key) for person in owned for rank, key in enumerate(best_first(person)[:10], 1)]
     assert_same_rows(recommendations.recommend_products(market, CUTOFF, f"{tmp_path}/model"), expected)

@@ -22,5 +22,6 @@ def test_huge_baskets_give_the_same_as_listing_every_link(frame, monkeypatch, mi
 
     items = [(str(order), str(product)) for order, basket in enumerate(baskets) for product in basket]
     unlinked = [("alone", "x"), ("alone", "x"), ("alone", None), (None, "y"), (None, "z")]
-    ranked = copurchase.copurchase_rank(frame("order_id string, product_id string", *items, *items[:9], *unlinked), iterations)
-    assert_same_rows(ranked, [(str(product), np.count_nonzero(links[product]), ranks[product]) for product in range(size)])
+    bought = frame("order_id string, product_id string", *items, *items[:9], *unlinked)
+    expected = [(str(product), np.count_nonzero(links[product]), ranks[product]) for product in range(size)]
+    assert_same_rows(copurchase.copurchase_rank(bought, iterations), expected)

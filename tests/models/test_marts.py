@@ -103,7 +103,8 @@ def test_churn_features_and_tiers(market):
 
 
 def test_lifetime_value_projects_a_pace_and_has_no_floor(market):
-    projected = [("A", 300, 100 * LIFESPAN_DAYS / 131.5), ("H", 40, 20 * LIFESPAN_DAYS / 577), ("I", 180, 90 * LIFESPAN_DAYS / 61)]
+    paces = [("A", 300, 3, 131.5), ("H", 40, 2, 577), ("I", 180, 2, 61)]
+    projected = [(person, spend, spend / orders * LIFESPAN_DAYS / gap) for person, spend, orders, gap in paces]
     without_pace = {"B": 80, "C": 70, "D": 60, "E": 0, "F": 45, "G": 500}
     unchanged = [(person, spend, float(spend)) for person, spend in without_pace.items()]
     assert_same_rows(market.lifetime_values(), projected + unchanged)

@@ -13,12 +13,13 @@ def test_a_bad_latest_review_hides_a_good_older_one(spark):
         for order_id in latest
         for day, score in [(1, "5"), (2, latest[order_id])]
     ]
-    assert_same_rows(marketplace(spark, order_reviews=reviews).reviews.select("order_id", "review_score"), [("good", 4)])
+    staged = marketplace(spark, order_reviews=reviews).reviews
+    assert_same_rows(staged.select("order_id", "review_score"), [("good", 4)])
 
 
 def test_split_payments_never_multiply_an_order(spark):
     payments = [
-        {"order_id": "o1", "payment_type": method, "payment_installments": installments, "payment_value": Decimal(value)}
+        {"order_id": "o1", "payment_type": method, "payment_installments": installments, "payment_value": value}
         for method, installments, value in [("card", 3, 60), ("voucher", 1, 30), ("voucher", 1, 10), (None, None, 0)]
     ]
     market = marketplace(spark, **shop(purchase("o1", "A", "2024-01-01")) | {"order_payments": payments})

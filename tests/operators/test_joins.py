@@ -22,7 +22,8 @@ def test_differences_are_distinct_and_go_both_ways(frame):
 def test_latest_row_is_taken_whole_and_a_null_time_loses(frame):
     rows = frame(
         "key string, time int, id int, value string",
-        *[("a", 1, 1, "old"), ("a", 2, 2, "tied"), ("a", 2, 3, None), ("a", None, 4, "undated"), (None, None, 5, "only")],
+        *[("a", 1, 1, "old"), ("a", 2, 2, "tied"), ("a", 2, 3, None), ("a", None, 4, "undated")],
+        (None, None, 5, "only"),
     )
     assert_same_rows(latest_per_key(rows, ["key"], ["time", "id"]), [("a", 2, 3, None), (None, None, 5, "only")])
 

@@ -22,7 +22,8 @@ def test_update_adds_no_row(frame):
 
 
 def test_the_edit_made_last_wins(frame):
-    edits = frame(f"{KEYED}, edited_at int, edit_id int", ("a", 2, 5, 9), ("a", 3, 6, 1), ("a", 4, 6, 2), ("b", 5, 1, 3))
+    feed = [("a", 2, 5, 9), ("a", 3, 6, 1), ("a", 4, 6, 2), ("b", 5, 1, 3)]
+    edits = frame(f"{KEYED}, edited_at int, edit_id int", *feed)
     assert_same_rows(apply_edits(frame(KEYED, ("a", 1), ("a", 1)), edits, ["key"]), [("a", 4), ("b", 5)])
 
 
@@ -45,4 +46,5 @@ def test_change_set_leaves_out_what_is_equal(frame):
     old = frame(KEYED, ("same", None), ("changed", 1), ("gone", None))
     new = frame(KEYED, ("same", None), ("changed", None), (None, 2))
     changes = change_set(old, new, ["key"]).select("key", "change_type", "old.value", "new.value")
-    assert_same_rows(changes, [("changed", "update", 1, None), ("gone", "delete", None, None), (None, "insert", None, 2)])
+    expected = [("changed", "update", 1, None), ("gone", "delete", None, None), (None, "insert", None, 2)]
+    assert_same_rows(changes, expected)

@@ -41,7 +41,8 @@ def test_narrowing_by_samples_gives_exactly_ntile(spark, value):
 
 def test_many_buckets(spark):
     rows = spark.range(1234).withColumn("value", F.hash("id") % 10)
-    assert_same_rows(with_quantile_scores(rows, BOTH_WAYS, "id", buckets=40, max_sorted_rows=500), with_ntiles(rows, 40))
+    scored = with_quantile_scores(rows, BOTH_WAYS, "id", buckets=40, max_sorted_rows=500)
+    assert_same_rows(scored, with_ntiles(rows, 40))
 
 
 def test_any_text_can_break_a_tie(frame):

@@ -31,7 +31,8 @@ def test_preceding_values_equal_those_of_a_plain_window(rows, keys, min_hot_rows
         F.last("mark", ignorenulls=True).over(earlier).alias("previous"),
     )
     hot = hot_keys(rows, keys, min_hot_rows) if keys else None
-    actual = with_preceding(rows, keys, [F.desc("time")], sums={"total": rows.amount}, lasts={"previous": rows.mark}, hot=hot)
+    sums, lasts = {"total": rows.amount}, {"previous": rows.mark}
+    actual = with_preceding(rows, keys, [F.desc("time")], sums=sums, lasts=lasts, hot=hot)
     assert actual.dtypes == expected.dtypes
     assert_same_rows(actual, expected)
 

@@ -20,7 +20,8 @@ SECOND = purchase("o2", "A", "2024-07-15", "20", customer_city="there")
 @pytest.fixture
 def sources(spark, tmp_path_factory):
     def attach(tables):
-        return Namespace.scratch(spark, "bronze").attach_extract(write_extract(tmp_path_factory.mktemp("extract"), **tables))
+        folder = write_extract(tmp_path_factory.mktemp("extract"), **tables)
+        return Namespace.scratch(spark, "bronze").attach_extract(folder)
 
     return attach
 

@@ -61,7 +61,8 @@ def test_only_a_negative_value_fails(frame):
 def test_a_gap_of_exactly_one_cent_passes(frame):
     paid = {"equal": "10.00", "cent": "10.01", "over": "10.02", "under": "9.98"}
     items = frame("order_id string, item_total decimal(11,2)", *((order, Decimal(10)) for order in [*paid, "unpaid"]))
-    summary = frame("order_id string, total_payment_value decimal(20,2)", *((order, Decimal(paid[order])) for order in paid))
+    totals = [(order, Decimal(value)) for order, value in paid.items()]
+    summary = frame("order_id string, total_payment_value decimal(20,2)", *totals)
     found = checks.payment_reconciliation(items, summary).select("order_id", "diff")
     assert_same_rows(found, [("over", Decimal("0.02")), ("under", Decimal("0.02"))])
 

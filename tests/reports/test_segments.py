@@ -29,4 +29,5 @@ def test_a_mark_depends_on_the_campaign_but_not_on_other_persons(spark):
 def test_a_class_ends_where_earlier_ranks_reach_its_share(frame):
     spend = {"a": 80, "b": 15, "c": 5, "refunded": -1, None: 50}
     people = frame(f"{PERSON} string, lifetime_spend decimal(30,2)", *((key, Decimal(spend[key])) for key in spend))
-    assert_same_rows(revenue_concentration(people), [("a", 80, 1, 0.8, "A"), ("b", 15, 2, 0.95, "B"), ("c", 5, 3, 1.0, "C")])
+    expected = [("a", 80, 1, 0.8, "A"), ("b", 15, 2, 0.95, "B"), ("c", 5, 3, 1.0, "C")]
+    assert_same_rows(revenue_concentration(people), expected)

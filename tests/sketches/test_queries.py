@@ -5,6 +5,7 @@ from math import inf
 
 import pytest
 
+from patronage.columns import PERSON
 from patronage.models.duckdb_sql import CUSTOMER_RFM, DATED_ORDERS, IS_VALID, PAID_ORDERS
 from patronage.sketches import queries
 from patronage.sources.schemas import EXTRACT_SCHEMAS, RAW_SCHEMAS
@@ -21,7 +22,7 @@ def about(count):
 
 def test_scores_follow_the_share_of_strictly_worse_persons(spark, extract):
     people = queries.approx_rfm_scores(spark, extract).collect()
-    measures = f"SELECT customer_unique_id, recency_days, frequency, monetary FROM ({CUSTOMER_RFM}) WHERE #1 IS NOT NULL"
+    measures = f"SELECT {PERSON}, recency_days, frequency, monetary FROM ({CUSTOMER_RFM}) WHERE {PERSON} IS NOT NULL"
     assert_same_rows([person[:4] for person in people], exact(extract, measures))
     merits = {
         "r_score": [inf if person.recency_days is None else -person.recency_days for person in people],

@@ -12,7 +12,7 @@ BY_MONTH = Partitioning("part", "month")
 
 
 def failing(rows):
-    return rows.repartition(2).withColumn("value", F.when(F.col("value") > 0, F.col("value")).otherwise(F.raise_error("cut")))
+    return rows.repartition(2).withColumn("value", F.expr("if(value > 0, value, raise_error('cut'))"))
 
 
 @pytest.fixture

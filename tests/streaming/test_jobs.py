@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from patronage.columns import DELIVERED_AT, PROMISED_AT
 from patronage.streaming.items import ItemCorrections, PaymentReconciliation
 from patronage.streaming.job import watch_folder
 from patronage.streaming.orders import ChurnAlerts, DailyOrders, LocationHistory, RfmMetrics
@@ -44,12 +45,12 @@ def feed(spark, tmp_path):
     return run
 
 
-def review(order_id, score, day, review_id=None):
-    return {"order_id": order_id, "review_score": score, "review_creation_date": f"{day} 00:00:00", "review_id": review_id}
+def review(order_id, score, day):
+    return {"order_id": order_id, "review_score": score, "review_creation_date": f"{day} 00:00:00"}
 
 
 def test_totals_count_each_order_once(feed):
-    first = [purchase("o1", "A", "2024-03-01", "10"), purchase("o2", "B", None), purchase("o3", None, "2024-01-01", "1")]
+    first = [purchase("o1", "A", "2024-03-01", "10"), purchase("o2", "B", None), purchase("o3", None, None, "1")]
     late = [purchase("o4", "A", "2023-01-01", "5"), purchase("o5", "A", "2024-09-09", "7", order_status="canceled")]
     job = feed(RfmMetrics, {"orders": first}, {"orders": late}, tables=shop(*first, *late))
     assert_same_rows(job.metrics.read(), [("A", datetime(2024, 3, 1), 2, 15), ("B", None, 1, None)])
@@ -60,24 +61,35 @@ def test_an_order_is_too_late_just_after_a_week(feed):
     second = [purchase("o3", "A", "2024-03-05", "5", arrived_at=datetime(2024, 3, 12, 0, 0, 1))]
     job = feed(DailyOrders, {"orders": first}, {"orders": second}, tables=shop(*first, *second))
     assert_same_rows(job.totals.read(), [(date(2024, 3, 5), None, 1, 10, 1)])
-    assert_same_rows(job.set_apart.read().select("order_id", "reason"), [("o2", "no_purchase_time"), ("o3", "too_late")])
+    set_apart = job.set_apart.read().select("order_id", "reason")
+    assert_same_rows(set_apart, [("o2", "no_purchase_time"), ("o3", "too_late")])
 
 
 def test_a_late_order_splits_one_version_and_absorbs_another(feed):
     def order(person, month, city):
         return purchase(f"{person}{month}", person, f"2024-0{month}-01", customer_city=city)
 
-    first, late = [order("A", 1, "x"), order("A", 3, "x"), order("B", 3, "y")], [order("A", 2, None), order("B", 1, "y")]
+    first = [order("A", 1, "x"), order("A", 3, "x"), order("B", 3, "y")]
+    late = [order("A", 2, None), order("B", 1, "y")]
     job = feed(LocationHistory, {"orders": first}, {"orders": late}, tables=shop(*first, *late))
     january, february, march = (datetime(2024, month, 1) for month in (1, 2, 3))
     assert_same_rows(
         job.history.read().select("customer_unique_id", "customer_city", "valid_from", "valid_to"),
-        [("A", "x", january, february), ("A", None, february, march), ("A", "x", march, None), ("B", "y", january, None)],
+        [
+            ("A", "x", january, february),
+            ("A", None, february, march),
+            ("A", "x", march, None),
+            ("B", "y", january, None),
+        ],
     )
 
 
 def test_alerts_reach_absent_persons_and_are_withdrawn_by_late_orders(feed):
-    first = [purchase("o1", "absent", "2024-01-01"), purchase("o2", "back", "2024-01-01"), purchase("o3", "C", "2024-05-01")]
+    first = [
+        purchase("o1", "absent", "2024-01-01"),
+        purchase("o2", "back", "2024-01-01"),
+        purchase("o3", "C", "2024-05-01"),
+    ]
     second = [purchase("o4", "back", "2024-03-01"), purchase("o5", "C", "2024-06-29")]
     job = feed(ChurnAlerts, {"orders": first}, {"orders": second}, tables=shop(*first, *second))
     alerts = job.alerts.read().drop("last_purchase_date")
@@ -93,10 +105,11 @@ def test_a_newer_review_replaces_or_withdraws_a_score(feed):
 
 
 def test_a_bad_review_alerts_once_whichever_side_comes_first(feed):
-    late = {"order_delivered_customer_date": datetime(2024, 3, 1), "order_estimated_delivery_date": datetime(2024, 2, 1)}
+    late = {DELIVERED_AT: datetime(2024, 3, 1), PROMISED_AT: datetime(2024, 2, 1)}
     reviews = [review("o1", "1", "2024-03-01"), review("o2", "2", "2024-03-15"), review("o2", "1", "2024-03-16")]
     first = {"orders": [purchase("o1", "A", None, **late)], "order_reviews": reviews}
-    second = {"orders": [purchase("o2", "A", None, **late)], "order_reviews": [reviews[0], review("o1", "2", "2024-03-02")]}
+    later_reviews = [reviews[0], review("o1", "2", "2024-03-02")]
+    second = {"orders": [purchase("o2", "A", None, **late)], "order_reviews": later_reviews}
     alerts = feed(BadReviewAlerts, first, second).alerts.read().select("order_id", "review_score", "batch_id")
     assert_same_rows(alerts, [("o1", 1, 0), ("o2", 2, 1), ("o1", 2, 1)])
 
@@ -107,13 +120,14 @@ def test_an_older_edit_never_replaces_a_newer_one(feed):
 
     first, second = [edit(1, 5, "mug"), edit(2, 5, "mug")], [edit(1, 4, None), edit(2, 6, None), edit(2, 6, None)]
     job = feed(ItemCorrections, {"order_item_edits": first}, {"order_item_edits": second}, tables=shop())
-    assert_same_rows(job.lines.read().select("order_item_id", "product_category_name_english"), [(1, "kitchen"), (2, None)])
+    lines = job.lines.read().select("order_item_id", "product_category_name_english")
+    assert_same_rows(lines, [(1, "kitchen"), (2, None)])
 
 
 def test_an_order_is_reconciled_as_its_sides_come_in(feed):
     def amounts(**by_order):
-        values = {order_id: Decimal(value) for order_id, value in by_order.items()}
-        return [{"order_id": key, "price": value, "freight_value": 0, "payment_value": value} for key, value in values.items()]
+        values = [(order_id, Decimal(value)) for order_id, value in by_order.items()]
+        return [{"order_id": key, "price": due, "freight_value": 0, "payment_value": due} for key, due in values]
 
     first = {"order_items": amounts(matched="10", unpaid="1"), "order_payments": amounts(matched="4", mismatched="5")}
     second = {"order_items": amounts(mismatched="5.02"), "order_payments": amounts(matched="6.01", no_items="1")}

@@ -60,7 +60,7 @@ def test_a_missing_source_stops_the_refresh_before_anything_is_written(run, tmp_
 
 def test_a_repeated_category_fails_the_lookup(run, tmp_path, namespace):
     file = tmp_path / "names.csv"
-    file.write_text("﻿product_category_name,product_category_name_english\ncama,bed\ncama,")
+    file.write_text("\ufeffproduct_category_name,product_category_name_english\ncama,bed\ncama,")
     assert run("lookup", file, "--namespace", namespace.name) == CHECKS_FAILED
     assert_same_rows(namespace.source(LOOKUP), [("cama", "bed"), ("cama", None)])
 
