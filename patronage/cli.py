@@ -69,7 +69,11 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the CSV files that have landed since the last time to the bronze tables."""
     job = BronzeIngest(args.raw_folder, _open(spark, args.namespace), args.source_pattern)
-    job.start(watch_files(spark, args.raw_folder), every=args.every).awaitTermination()
+    files = watch_files(spark, args.raw_folder)
+    if args.every:
+        job.start(files, every=args.every).awaitTermination()
+    else:
+        job.catch_up(files)
 
 
 def lookup(spark: SparkSession, args: argparse.Namespace) -> int:

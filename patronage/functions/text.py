@@ -22,7 +22,8 @@ def without_accents(text: Column) -> Column:
 
         return texts.str.normalize("NFD").map(strip, na_action="ignore")
 
-    return strip_marks(text)
+    # Otherwise a filter on the result is pushed down to the scan, and takes every raw row through Python.
+    return strip_marks.asNondeterministic()(text)
 
 
 def clean_place_name(name: Column) -> Column:

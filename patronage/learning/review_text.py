@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -32,12 +32,13 @@ def predict_bad_reviews(raw_reviews: DataFrame, cutoff: datetime, folder: str) -
     lessons = _with_terms(reviews.where(~is_new & F.isnotnull("is_bad"))).select("terms", label)
     # A wordless example of each kind keeps the fit defined when history has only one kind, or none.
     prior = small_frame(reviews.sparkSession, [([], 0.0), ([], 1.0)], lessons.schema).coalesce(1)
-    stages = [
+    featurizers = [
         HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_TERMS),
         Normalizer(inputCol="counts", outputCol="features"),
-        LogisticRegression(regParam=1e-3, standardization=False, maxIter=25, tol=1e-4),
     ]
-    model = Pipeline(stages=stages).fit(materialize(lessons.union(prior)))
+    examples = materialize(PipelineModel(featurizers).transform(lessons.union(prior)).select("features", "label"))
+    classifier = LogisticRegression(regParam=1e-3, standardization=False, maxIter=25, tol=1e-4)
+    model = PipelineModel([*featurizers, classifier.fit(examples)])
 
     predicted = score_reviews(reviews.where(is_new), model)
     scored = materialize(predicted.select("review_id", "order_id", "is_bad", "bad_probability"))
@@ -52,5 +53,6 @@ def score_reviews(reviews: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _with_terms(reviews: DataFrame) -> DataFrame:
-    words = reviews.withColumn("terms", tokens(F.col(MESSAGE)))
+    # Comments compress well and are slow to split, so the file layout is a poor guide to the work.
+    words = reviews.hint("rebalance").withColumn("terms", tokens(F.col(MESSAGE)))
     return words.withColumn("terms", F.concat("terms", bigrams(F.col("terms"))))

@@ -4,15 +4,16 @@ Two products are linked once for each order that holds both. Listing these links
 of an order's size, so they are never listed: everything is worked out on order-product memberships.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import or_zero
 from patronage.operators.joins import join_on_keys
-from patronage.operators.running import with_row_number
 from patronage.operators.skew import MIN_HOT_ROWS
 from patronage.scratch import materialize, materialize_as_parquet
-from patronage.session import shuffle_partitions
+from patronage.session import run_together, shuffle_partitions
 
 # Within one query the memberships are shuffled only once, but the plan grows with each iteration.
 ITERATIONS_PER_QUERY = 5
@@ -32,15 +33,20 @@ def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.8
         F.max("size").alias("home_size"),
         F.max_by("basket", F.struct("size", "basket")).alias("home"),
     )
-    products = materialize_as_parquet(with_row_number(described, ["home", "product_id"], "product"))
+    by_home = materialize(described).orderBy("home", "product_id")
+    products = materialize_as_parquet(by_home.withColumn("product", F.monotonically_increasing_id() + 1))
     members = materialize_as_parquet(
         named_members.join(products, "product_id").select("basket", "product", "home", "weight")
     )
 
-    ranks = _pagerank(members, products, iterations, damping)
+    ranks, partners = run_together(
+        items.sparkSession,
+        partial(_pagerank, members, products, iterations, damping),
+        partial(materialize_as_parquet, _partners_away_from_home(members)),
+    )
     return (
         products.join(ranks, "product")
-        .join(_partners_away_from_home(members), "product", "left")
+        .join(partners, "product", "left")
         .select("product_id", (F.col("home_size") - 1 + or_zero("away")).alias("partners"), "centrality")
     )
 

@@ -27,7 +27,8 @@ def standard_city_names(points: DataFrame) -> DataFrame:
     spelt = points.select(POINT_PREFIX, "geolocation_city").dropna()
     spellings = spelt.groupBy(*spelt.columns).count()
     names = (
-        spellings.groupBy(POINT_PREFIX, clean_place_name(F.col("geolocation_city")).alias("city"))
+        spellings.withColumn("city", clean_place_name(F.col("geolocation_city")))
+        .groupBy(POINT_PREFIX, "city")
         .agg(F.sum("count").alias("points"), F.count("*").alias("spellings"))
         .where(F.col("city") != "")
     )

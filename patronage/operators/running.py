@@ -51,17 +51,6 @@ def with_preceding(
     return windowed.where(~is_hot(keys, hot)).unionByName(sliced) if keys else sliced
 
 
-def with_row_number(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, with a single shuffle of the rows."""
-    sliced = _sorted_slices(rows, order_by)
-    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sliced.groupBy(SLICE).count()
-    # One row per slice, so the number of partitions bounds both the window and the broadcast.
-    offsets = sizes.select(SLICE, or_zero(F.sum("count").over(earlier)).alias("_offset"))
-    number = F.col("_offset") + F.col(POSITION) % POSITIONS_PER_SLICE + 1
-    return sliced.join(F.broadcast(offsets), SLICE).select(*rows.columns, number.alias(name))
-
-
 def _preceding(
     keys: Sequence[str], order_by: Sequence[Column | str], sums: Collection[str], lasts: Collection[str]
 ) -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 A sample tells roughly where each wanted row lies, and gives a pivot on either side of it. Counting the
 rows between the pivots then says exactly which stretch holds it, and where. Each such pass makes the
-stretches about a hundred times shorter, until they are short enough to sort. The table is only scanned;
+stretches up to a hundred times shorter, until they are short enough to sort. The table is only scanned;
 what is shuffled never exceeds `max_sorted_rows` for each wanted row. Luck affects speed, not the result.
 """
 
@@ -10,14 +10,13 @@ from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
-from math import isqrt
+from math import sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.functions.sql import quote_name, typed_literal
-from patronage.operators.frames import union_all
 
 MAX_SORTED_ROWS = 100_000
 MAX_PASSES = 40
@@ -67,13 +66,16 @@ def keys_at_ranks(
     all_ranks = [number * row_count + rank for number in range(len(orders)) for rank in ranks]
     sizes = {number * STRETCHES_PER_ORDER: row_count for number in range(len(orders))}
     stretches = _cut(rows, orders, pivots)
-    # Three standard deviations of a row's rank in the sample.
-    margin = 3 * isqrt(max_sorted_rows) // 2
     for seed in range(MAX_PASSES):
         places = _locate(all_ranks, sizes)
-        fraction = max_sorted_rows / max(sizes[stretch] for stretch, _ in places)
-        if fraction >= 1:
+        longest = max(sizes[stretch] for stretch, _ in places)
+        if longest <= max_sorted_rows:
             return _keys_at(stretches, orders, places)
+        # This size balances sorting the sample now against sorting the stretches that it leaves.
+        sample_size = min(3 * longest ** (2 / 3), max_sorted_rows)
+        fraction = sample_size / longest
+        # Three standard deviations of a row's rank in the sample.
+        margin = int(1.5 * sqrt(sample_size))
         around = [(stretch, int(offset * fraction) + side * margin) for stretch, offset in places for side in (-1, 1)]
         found = _keys_at(stretches.sample(fraction, seed), orders, around)
         pivots = [old + new for old, new in zip(pivots, found, strict=True)]
@@ -83,16 +85,14 @@ def keys_at_ranks(
 
 
 def _cut(rows: DataFrame, orders: Sequence[Order], pivots: Sequence[Sequence[Key]]) -> DataFrame:
-    """A copy of the rows for each order, with their `stretch` and that order's own two columns."""
-    copies = (
-        rows.select(
-            (order.keys_reached(rows, pivots[number]) + number * STRETCHES_PER_ORDER).cast("long").alias("stretch"),
-            F.col(quote_name(order.value)).alias(f"value_{number}"),
-            F.col(quote_name(order.tie_break)).alias(f"tie_{number}"),
-        )
-        for number, order in enumerate(orders)
-    )
-    return union_all(copies, allow_missing_columns=True)
+    """A copy of the rows for each order, with their `stretch`. Only that order's own two columns are filled."""
+    stretches, columns = [], []
+    for number, order in enumerate(orders):
+        stretches.append(order.keys_reached(rows, pivots[number]).cast("long") + number * STRETCHES_PER_ORDER)
+        is_own = f"stretch DIV {STRETCHES_PER_ORDER} = {number}"
+        columns.append(f"if({is_own}, {quote_name(order.value)}, NULL) AS value_{number}")
+        columns.append(f"if({is_own}, {quote_name(order.tie_break)}, NULL) AS tie_{number}")
+    return rows.withColumn("stretch", F.explode(F.array(*stretches))).selectExpr("stretch", *columns)
 
 
 def _locate(ranks: Sequence[int], sizes: Mapping[int, int]) -> list[Place]:

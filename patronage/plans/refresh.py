@@ -28,7 +28,7 @@ def daily_refresh(
     A missing source stops the run before anything is written. See `typed_records` for `lossless`.
     """
     files = CsvFiles(namespace.spark, raw_folder, source_pattern)
-    if missing := set(MODEL_SOURCES) - set(files.file_counts()):
+    if missing := set(MODEL_SOURCES) - set(files.file_counts):
         raise FileNotFoundError(f"{raw_folder} holds no files for {sorted(missing)}.")
     store_sources(files, MODEL_SOURCES, namespace, lossless=lossless)
     return build_models(namespace, namespace, run_time, checks=checks, lookback=lookback)

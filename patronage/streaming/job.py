@@ -50,8 +50,13 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch of the transformed stream."""
 
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Process everything that has landed, and return when it is stored."""
+        with _overriding(self.spark, self.settings):
+            self.start(*streams).awaitTermination()
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has landed and stop, or keep going at an interval such as `every="1 minute"`."""
+        """In the background, process what has landed, or keep going at an interval such as `every="1 minute"`."""
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage import Marketplace
-from patronage.models import marts, orders
+from patronage.models import marts, orders, places
 from patronage.operators.joins import join_on_keys
 from tests.comparing import physical_plan
 
@@ -48,6 +48,12 @@ def test_no_table_that_grows_is_forced_into_a_broadcast(large, sample):
     assert "Broadcast" not in physical_plan(Marketplace.from_extract(large, sample).enriched_items)
 
 
+def test_only_distinct_spellings_pass_through_python(large, sample):
+    names = places.standard_city_names(Marketplace.from_extract(large, sample).source("geolocation"))
+    steps = re.findall(r"^\(\d+\) (Exchange|ArrowEvalPython)", physical_plan(names), re.MULTILINE)
+    assert steps.count("ArrowEvalPython") == 1 and steps[0] == "Exchange"
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(large):
     rows = large.range(60_000, numPartitions=6).select("id", F.expr("if(id % 4 > 0, 0, id)").alias("key"))
     joined = join_on_keys(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("id"), F.max("count"))

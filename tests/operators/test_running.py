@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from patronage.operators.running import with_preceding, with_row_number
+from patronage.operators.running import with_preceding
 from patronage.operators.skew import hot_keys, is_hot
 from tests.comparing import assert_same_rows
 
@@ -49,8 +49,8 @@ def test_hot_rows_never_reach_the_plain_window(rows):
 
 
 def test_rows_are_numbered_across_slices(rows):
-    expected = rows.withColumn("number", F.row_number().over(Window.orderBy("time")))
-    assert_same_rows(with_row_number(rows, ["time"], "number"), expected)
+    expected = rows.withColumn("number", F.row_number().over(Window.orderBy("time")) - 1)
+    assert_same_rows(with_preceding(rows, [], ["time"], sums={"number": F.lit(1)}), expected)
 
 
 def test_no_rows(rows):

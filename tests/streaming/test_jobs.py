@@ -22,7 +22,7 @@ def feed(spark, tmp_path):
 
     def work_off(job, sources):
         streams = [watch_folder(spark, str(tmp_path / source), source) for source in sources]
-        job.start(*streams).awaitTermination()
+        job.catch_up(*streams)
         return job
 
     def run(job_class, *batches, tables=None):
