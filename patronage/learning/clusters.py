@@ -18,9 +18,10 @@ def cluster_customers(metrics: DataFrame, folder: str, clusters: int = 6, seed:
     The measures are taken as logarithms and standardised, so that a few big spenders do not decide it all.
     """
     people = materialize(metrics.select(PERSON, *MEASURES).dropna(subset=[PERSON, "recency_days"]))
-    if people.isEmpty():
-        return people.withColumn("cluster_id", F.lit(0))
     logarithms = ", ".join(f"log1p(greatest({measure}, 0)) AS log_{measure}" for measure in MEASURES)
+    # Spark's k-means fails unless there are two different points.
+    if not people.selectExpr(f"min(struct({logarithms})) < max(struct({logarithms}))").first()[0]:
+        return people.withColumn("cluster_id", F.lit(0))
     stages = [
         SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
         VectorAssembler(inputCols=[f"log_{measure}" for measure in MEASURES], outputCol="logarithms"),

@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.sql import quote_text
-from patronage.sources.csv_dialect import first_record_sql, header_sql, is_whole_record_sql
+from patronage.sources.csv_dialect import fields_sql, first_record_sql, header_sql, is_whole_record_sql
 from patronage.sources.files import uri_to_glob
 
 # A noncharacter stands for null, so that the reader keeps `""` apart from a field with nothing in it.
@@ -55,35 +54,40 @@ def find_layouts(spark: SparkSession, uris: Sequence[str]) -> dict[Layout, list[
     )
     layouts = defaultdict(list)
     for uri, header, is_splittable, has_crlf in files.collect():
-        header = header or _header_with_line_breaks(spark, uri)
+        if header is None:
+            header = [name or "" for name in _cut_from_raw_text(spark, [uri], header=False).first().fields]
         layouts[Layout(tuple(header), is_splittable, has_crlf and not is_splittable)].append(uri)
     return layouts
 
 
 def read_layout(spark: SparkSession, layout: Layout, uris: Sequence[str]) -> DataFrame:
     """The `uri`, `header` and `fields` of each record, and its raw text as `ragged_record` if it is ragged."""
-    columns = [f"field_{index}" for index in range(len(layout.header))]
-    reader = spark.read.schema(", ".join(f"{column} string" for column in (*columns, "ragged_record")))
-    reader.options(header=True, **(_DIALECT if layout.is_splittable else _WHOLE_FILE))
-    fields = columns
     if layout.leaves_carriage_returns:
-        # The CR stays on the record's last field, which in a short record can be any.
-        fields = [f"if(ragged_record IS NULL, {column}, {_without_cr(column)})" for column in columns[:-1]]
-        fields.append(_without_cr(columns[-1]))
-    return reader.csv(list(map(uri_to_glob, uris))).selectExpr(
-        "_metadata.file_path AS uri",
-        f"array({', '.join(map(quote_text, layout.header))}) AS header",
-        f"array({', '.join(fields)}) AS fields",
-        "ragged_record",
-    )
+        is_ragged = F.size("fields") != len(layout.header)
+        records = _cut_from_raw_text(spark, uris, header=True)
+        records = records.withColumn("ragged_record", F.when(is_ragged, F.col("record")))
+    else:
+        columns = [f"field_{index}" for index in range(len(layout.header))]
+        options = _DIALECT if layout.is_splittable else _WHOLE_FILE
+        records = _read(spark, uris, columns, header=True, **options).withColumn("fields", F.array(*columns))
+    return records.select("uri", F.lit(list(layout.header)).alias("header"), "fields", "ragged_record")
 
 
-def _without_cr(text: str) -> str:
-    return rf"regexp_replace({text}, r'\r\z', '')"
+def _read(spark: SparkSession, uris: Sequence[str], columns: Sequence[str], **options: str | bool) -> DataFrame:
+    reader = spark.read.schema(", ".join(f"{column} string" for column in (*columns, "ragged_record")))
+    return reader.options(**options).csv(list(map(uri_to_glob, uris))).withColumn("uri", F.col("_metadata.file_path"))
+
 
+def _cut_from_raw_text(spark: SparkSession, uris: Sequence[str], header: bool) -> DataFrame:
+    """Use the reader only to find the records. Against a single column, it hands over the text of any wider one.
 
-def _header_with_line_breaks(spark: SparkSession, uri: str) -> list[str]:
-    """Against a schema of one column, the reader hands over the raw text of any wider record."""
-    records = spark.read.schema("name string, ragged_record string").options(**_WHOLE_FILE).csv(uri_to_glob(uri))
-    names = header_sql(first_record_sql("ragged_record"))
-    return records.selectExpr(f"coalesce({names}, array(name))").first()[0]
+    Its own fields would not tell the CR of a CRLF line end from one that closes a quoted last field.
+    """
+    # Put back between its line feeds, the text loses just the CR that belongs to the line end.
+    record = first_record_sql(r"concat('\n', ragged_record, '\n')")
+    lone_field = r"regexp_replace(lone_field, r'\r\z', '')"
+    return _read(spark, uris, ["lone_field"], header=header, **_WHOLE_FILE).selectExpr(
+        "uri",
+        f"coalesce({record}, {lone_field}) AS record",
+        f"if(ragged_record IS NULL, array(record), {fields_sql('record')}) AS fields",
+    )

@@ -136,7 +136,7 @@ class ChurnAlerts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.days.append(purchase_days(self.market.replacing(orders=batch).customer_orders), batch_id)
         days = self.days.read()
-        day, is_new = F.col("purchase_date"), F.col("batch_id") == batch_id
+        day, is_new = F.unix_date("purchase_date"), F.col("batch_id") == batch_id
         earlier_horizon, horizon = days.agg(F.max(F.when(~is_new, day)) + 1, F.max(day) + 1).first()
 
         def just_passed(silent_days: int) -> Column:
@@ -146,7 +146,7 @@ class ChurnAlerts(StreamJob):
         is_due = is_new | just_passed(self.rule.quiet_days) | just_passed(self.rule.silent_days)
         revisited = days.where(is_due).select(PERSON).distinct()
         alerts = churn_alerts(join_on_keys(days, revisited, [PERSON], "left_semi"), self.rule)
-        self.alerts.replace_matching(revisited, alerts.where(F.col("alert_date") <= F.lit(horizon)))
+        self.alerts.replace_matching(revisited, alerts.where(F.unix_date("alert_date") <= F.lit(horizon)))
 
 
 def churn_alerts(days: DataFrame, rule: ChurnRule = CHURN_RULE) -> DataFrame:

@@ -1,11 +1,13 @@
 """One Spark session for all tests, and the extracts that they read."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from patronage import Namespace, build_session
 from patronage.operators.frames import small_frame
+from patronage.scratch import materialize
 from tests.extracts import awkward_tables, write_extract
 
 
@@ -64,3 +66,25 @@ def empty(tmp_path_factory):
 def extract(request):
     """Each extract on which the queries are compared with their SQL."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def result(request, started_queries):
+    """What the test's `query` returns on its `extract`."""
+    return started_queries[request.node].result()
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """A small query mostly waits for Spark's scheduler, so all selected ones of a module run side by side."""
+
+    def run(query, folder):
+        return materialize(query(spark, folder))
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            test: pool.submit(run, case["query"], request.getfixturevalue(case["extract"]))
+            for test in request.session.items
+            if test.module is request.module and "result" in test.fixturenames and (case := test.callspec.params)
+        }
+        pool.shutdown(cancel_futures=True)

@@ -18,5 +18,5 @@ from tests.comparing import assert_matches_sql, each_query
         queries.churn_tier_changes: duckdb_sql.TIER_CHANGES,
     }
 )
-def test_query_matches_its_sql(spark, extract, query, sql):
-    assert_matches_sql(query(spark, extract), extract, sql)
+def test_query_matches_its_sql(extract, query, sql, result):
+    assert_matches_sql(result, extract, sql)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from patronage import Marketplace
 from patronage.columns import DELIVERED_AT, PERSON, PURCHASED_AT
 from patronage.functions.times import moment
-from patronage.learning import delivery, outlook, recommendations, review_text
+from patronage.learning import delivery, lifetime, outlook, recommendations, review_text
+from patronage.learning.clusters import cluster_customers
 from patronage.learning.queries import CUTOFF
 from tests.comparing import assert_same_rows
 from tests.extracts import marketplace, purchase, shop
@@ -72,6 +73,18 @@ def test_a_single_recent_order_still_gets_a_prediction(spark, tmp_path, predict)
     assert 0 < predict(market, f"{tmp_path}/model").first()[1] < 100
 
 
+def test_extreme_amounts_leave_lifetime_values_finite(spark, awkward, tmp_path):
+    people = lifetime.probabilistic_ltv(Marketplace.from_extract(spark, awkward).paid_orders, f"{tmp_path}/model")
+    assert all(0 <= person.p_active <= 1 and 0 <= person.remaining_ltv < np.inf for person in people.collect())
+
+
+def test_equal_persons_share_a_cluster(frame, tmp_path):
+    schema = f"{PERSON} string, recency_days int, frequency long, monetary decimal(30,2)"
+    metrics = frame(schema, ("A", 1, 1, None), ("B", 1, 1, -5), ("undated", None, 1, 1), (None, 9, 9, 9))
+    clustered = dict(cluster_customers(metrics, f"{tmp_path}/model").select(PERSON, "cluster_id").collect())
+    assert clustered.keys() == {"A", "B"} and clustered["A"] == clustered["B"]
+
+
 def test_recommendations_equal_scoring_every_product_for_every_person(spark, tmp_path):
     rng = np.random.default_rng(1)
     categories = {f"k{number:03}": ["cama", "cama", "mesa", None][number % 4] for number in range(150)}
