@@ -107,6 +107,13 @@ def document(spark: SparkSession, args: argparse.Namespace) -> None:
     namespace.table("data_dictionary").overwrite(data_dictionary(namespace, models))
 
 
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of superseded and unfinished writes, which may be deleted while no job runs."""
+    for table in _open(spark, args.namespace).stored_tables():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over a Parquet extract, and export or preview its result."""
     result = extract_queries()[args.name](spark, args.extract)
@@ -149,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--quarantine", action="store_true", help="first set aside the source rows that would fail")
     command.add_argument("--full-refresh", action="store_true", help="rebuild the item table from scratch")
     add(document, target)
+    add(unused, target)
     command = add(query)
     command.add_argument("name", choices=sorted(extract_queries()), metavar="NAME", help="one of: %(choices)s")
     command.add_argument("extract", help="the folder of Parquet tables")

@@ -89,10 +89,10 @@ def _cut(rows: DataFrame, orders: Sequence[Order], pivots: Sequence[Sequence[Key
     stretches, columns = [], []
     for number, order in enumerate(orders):
         stretches.append(order.keys_reached(rows, pivots[number]).cast("long") + number * STRETCHES_PER_ORDER)
-        is_own = f"stretch DIV {STRETCHES_PER_ORDER} = {number}"
+        is_own = f"_stretch DIV {STRETCHES_PER_ORDER} = {number}"
         columns.append(f"if({is_own}, {quote_name(order.value)}, NULL) AS value_{number}")
         columns.append(f"if({is_own}, {quote_name(order.tie_break)}, NULL) AS tie_{number}")
-    return rows.withColumn("stretch", F.explode(F.array(*stretches))).selectExpr("stretch", *columns)
+    return rows.withColumn("_stretch", F.explode(F.array(*stretches))).selectExpr("_stretch AS stretch", *columns)
 
 
 def _locate(ranks: Sequence[int], sizes: Mapping[int, int]) -> list[Place]:

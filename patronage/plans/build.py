@@ -74,9 +74,9 @@ def build_models(
     result = BuildResult()
     for stage in lineage.STAGES if checks == Checks.GATE else [lineage.MODELS]:
         unsound = set(result.having("failed", "skipped"))
-        for model in filter(wanted.__contains__, stage):
-            result.statuses[model] = "skipped" if unsound.intersection(lineage.PARENTS.get(model, ())) else "built"
-        ready = [model for model in result.having("built") if model in stage]
+        selected = [model for model in stage if model in wanted]
+        ready = [model for model in selected if unsound.isdisjoint(lineage.PARENTS.get(model, ()))]
+        result.statuses |= {model: "built" if model in ready else "skipped" for model in selected}
         due = [] if checks == Checks.SKIP else checks_on(ready, available=result.having("built", "failed"))
         result.checks += builder.build(ready, due)
         result.statuses |= {check.model: "failed" for check in result.checks if check.status == "error"}
@@ -91,6 +91,7 @@ def build_models(
 def rebuild_mart(market: Marketplace, name: str, target: Namespace) -> DataFrame:
     """Replace one mart, store the results of its own checks in `<name>_checks`, and return it."""
     derive, features = lineage.MARTS[name]
+    # Only the dimension reads the features just once.
     people = market.people(features) if name == "dim_customers" else market.stored_people(features)
     mart = target.table(name).overwrite(derive(people))
     check_alone(name, mart, target)

@@ -66,10 +66,15 @@ class Namespace:
         comment = catalog.quote_text(comment)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {comment} AS {query}")
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has been stored here, whether or not the catalog knows it."""
+        names = filter(str.isidentifier, files.list_names(self.spark, self.location, "*"))
+        return [table for table in map(self.table, names) if table.exists()]
+
     def restore(self) -> "Namespace":
         """Put the stored tables back in the catalog, for a session whose catalog does not persist."""
-        for name in filter(str.isidentifier, files.list_names(self.spark, self.location, "*")):
-            if not self.spark.catalog.tableExists(self.qualified(name)) and (table := self.table(name)).exists():
+        for table in self.stored_tables():
+            if not self.spark.catalog.tableExists(table.name):
                 table.publish()
         return self
 

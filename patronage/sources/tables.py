@@ -69,10 +69,15 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. They may go while no job uses the table."""
         in_force = set(self._current().folders.values())
-        return [f"{self.path}/{folder}" for folder in self._stored_folders() if folder not in in_force]
+        partly_in_force = {folder.partition("/")[0] for folder in in_force if "/" in folder}
+        stored = []
+        for write in files.list_names(self.spark, self.path, "rows-*"):
+            stored += self._partition_folders(write).values() if write in partly_in_force else [write]
+        return [f"{self.path}/{folder}" for folder in stored if folder not in in_force]
 
-    def _stored_folders(self) -> list[str]:
-        return files.list_names(self.spark, self.path, "rows-*")
+    def _partition_folders(self, write: str) -> dict[str, str]:
+        names = files.list_names(self.spark, f"{self.path}/{write}", "*=*")
+        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
 
     def _current(self) -> Version:
         for name in files.list_names(self.spark, f"{self.path}/_versions", "*.json", last=1):
@@ -161,22 +166,16 @@ class PartitionedTable(Table):
         if not self.exists():
             self.overwrite(batch)
             return
-        label = F.expr(self.partitioning.label)
-        matched = join_on_keys(self.read(), batch.select(*keys).distinct(), keys, "left_semi")
+        # A key may have moved, so all stored keys are looked at, but only as hashes. A collision merely
+        # rewrites a partition for nothing.
+        label, key_hash = F.expr(self.partitioning.label), F.xxhash64(*keys).alias("_key_hash")
+        matched = self.read().select("*", key_hash).join(batch.select(key_hash).distinct(), "_key_hash", "left_semi")
         touched = {row[0] for row in matched.select(label).union(batch.select(label)).distinct().collect()}
         if touched:
             self.replace_partitions(merge_upsert(self.read_partitions(touched), batch, keys), touched)
         else:
             self.publish()
 
-    def _stored_folders(self) -> list[str]:
-        writes = super()._stored_folders()
-        return [folder for write in writes for folder in self._partition_folders(write).values() or [write]]
-
-    def _partition_folders(self, write: str) -> dict[str, str]:
-        names = files.list_names(self.spark, f"{self.path}/{write}", f"{self.partition_column}=*")
-        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
-
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write, column = f"rows-{uuid4().hex}", self.partition_column
         rows = rows.withColumn(column, F.expr(self.partitioning.label))

@@ -31,7 +31,7 @@ class StreamJob(ABC):
     """A job that keeps its tables and its progress in `folder`. Started again, it resumes from there.
 
     Spark delivers a batch again if the job stopped while storing it, so `store` must bear repeating.
-    `settings` are Spark settings for this job's query alone.
+    `settings` are Spark settings for its query, which the session has only during `start` and `catch_up`.
     """
 
     output_mode = "append"

@@ -19,7 +19,7 @@ class ReviewScores(StreamJob):
     """Keeps each known person's number of scored orders and mean score in `scores`.
 
     A newer review replaces an order's score and a newer invalid one withdraws it. So `picks` remembers each
-    batch's latest review of every order, valid or not, and the reviewers in a batch are scored anew.
+    batch's latest review of every order, valid or not, and the authors in a batch are scored anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str, market: Marketplace):
@@ -35,14 +35,14 @@ class ReviewScores(StreamJob):
             .join(self.market.customers.where(F.isnotnull(PERSON)), "customer_id")
             .select(PERSON, *latest.columns)
         )
-        reviewers, their_reviews = append_and_recall(self.picks, signed, batch_id, PERSON)
+        authors, their_reviews = append_and_recall(self.picks, signed, batch_id, PERSON)
         scores = (
             staging.parsed_reviews(staging.latest_reviews(their_reviews))
             .where(F.isnotnull("review_score"))
             .groupBy(PERSON)
             .agg(F.count("*").alias("reviewed_orders"), F.avg("review_score").alias("avg_review_score"))
         )
-        self.scores.replace_matching(reviewers, scores)
+        self.scores.replace_matching(authors, scores)
 
 
 class BadReviewAlerts(StreamJob):

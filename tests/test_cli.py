@@ -6,6 +6,7 @@ import pytest
 
 from patronage.cli import CHECKS_FAILED, main
 from patronage.sources.schemas import LOOKUP, LOOKUP_SCHEMA, RAW_SCHEMAS
+from patronage.sources.tables import Partitioning
 from tests.comparing import assert_same_rows
 from tests.extracts import purchase, shop
 
@@ -74,6 +75,16 @@ def test_ingest_loads_each_file_once(run, tmp_path, namespace):
     assert_same_rows(loaded, [("sellers/first drop.csv",), ("sellers/second drop.csv",)])
 
 
+def test_only_superseded_folders_are_listed_as_unused(run, namespace, frame, capsys):
+    table = namespace.partitioned_table("things", Partitioning("part", "month"))
+    table.overwrite(frame("month string", ["jan"], ["feb"]))
+    table.replace_partitions(frame("month string", ["jan"]), ["jan"])
+    assert run("unused", "--namespace", namespace.name) == 0
+    (folder,) = capsys.readouterr().out.split()
+    assert folder.endswith("part=jan")
+    assert not any(folder.removeprefix("file:") in file for file in table.read().inputFiles())
+
+
 def test_a_query_can_be_exported(spark, run, sample, tmp_path):
     assert run("query", "snapshot_date", sample, "--output", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 1
