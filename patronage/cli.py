@@ -57,6 +57,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         checks=args.checks,
         lookback=args.lookback_days,
         source_pattern=args.source_pattern,
+        landing=args.landing and _open(spark, args.landing),
     )
     _print_build(result)
 
@@ -146,7 +147,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add(refresh, raw_files, target, building)
+    command = add(refresh, raw_files, target, building)
+    command.add_argument("--landing", metavar="NAME[=FOLDER]", help="load here, and pass on only sound rows")
     add(load, raw_files, target)
     add(ingest, raw_files, target).add_argument("--every", help='keep running at an interval such as "1 minute"')
     add(lookup, target).add_argument("file")

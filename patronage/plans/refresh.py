@@ -22,15 +22,19 @@ def daily_refresh(
     lookback: timedelta | None = None,
     source_pattern: str = SOURCE_BY_TOP_NAME,
     lossless: bool = False,
+    landing: Namespace | None = None,
 ) -> BuildResult:
     """Replace the bronze tables and the category lookup from the raw folder, then build and check.
 
     A missing source stops the run before anything is written. See `typed_records` for `lossless`.
+    With a `landing` namespace, the files are loaded there, and the models see only the rows that pass quarantine.
     """
     files = CsvFiles(namespace.spark, raw_folder, source_pattern)
     if missing := set(MODEL_SOURCES) - set(files.file_counts):
         raise FileNotFoundError(f"{raw_folder} holds no files for {sorted(missing)}.")
-    store_sources(files, MODEL_SOURCES, namespace, lossless=lossless)
+    store_sources(files, MODEL_SOURCES, landing or namespace, lossless=lossless)
+    if landing:
+        prepare_clean_sources(landing, namespace)
     return build_models(namespace, namespace, run_time, checks=checks, lookback=lookback)
 
 

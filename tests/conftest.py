@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.default.parallelism": "3",
+        # One test takes away the same stage's input far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
     }
