@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import DELIVERED_AT, PAID, PERSON, PURCHASED_AT
@@ -43,8 +43,7 @@ ONE_OFF_DEVIATIONS = 4
 
 def predict_churn(orders: DataFrame, cutoff: datetime, folder: str, period: timedelta = OUTCOME_PERIOD) -> DataFrame:
     """Each earlier buyer's chance of not ordering in the period, beside their rule-based tier and the truth."""
-    unpriced = orders.withColumn(PAID, F.lit(None).cast("decimal(20,2)"))
-    history = _history(unpriced).withColumn("ordinary_value", F.lit(0.0))
+    history = _history(orders)
     training = _people_as_of(history, cutoff - period, period)
     model = PipelineModel(fit_regression(training, FEATURES, F.col("churned"), "churn_probability"))
     tier = CHURN_RULE.tier(F.col("recency_days"), F.col("orders")).alias("churn_risk_tier")
@@ -66,8 +65,15 @@ def predict_spend(
     paid_orders: DataFrame, cutoff: datetime, folder: str, period: timedelta = OUTCOME_PERIOD
 ) -> DataFrame:
     """Each earlier buyer's expected spend in the period, beside their past and their actual spend."""
-    history = _with_ordinary_value(_history(paid_orders), cutoff)
-    people = materialize(_people_as_of(history, cutoff, period))
+    history = _history(paid_orders, PAID)
+    is_past = F.col(PURCHASED_AT) < moment(cutoff)
+    amounts = {
+        "past_spend": F.when(is_past, F.col(PAID)),
+        "ordinary_spend": F.when(is_past, _ordinary_value(history.where(is_past))),
+        "actual_spend": F.when(~is_past, F.col(PAID)),
+    }
+    totals = (or_zero(F.sum(amount)).alias(name) for name, amount in amounts.items())
+    people = materialize(_people_as_of(history, cutoff, period, *totals))
     model = _fit_spend(_people_as_of(history, cutoff - period, period), people)
     scored = model.transform(people).select(PERSON, "past_spend", "actual_spend", "predicted_spend")
     quality = scored.agg(
@@ -107,8 +113,8 @@ def _fit_spend(training: DataFrame, people: DataFrame) -> PipelineModel:
     return PipelineModel([*returning, *ordering, combining])
 
 
-def _people_as_of(orders: DataFrame, cutoff: datetime, period: timedelta) -> DataFrame:
-    """Each earlier buyer's history and features at the cutoff, and their orders and spend in the period after."""
+def _people_as_of(orders: DataFrame, cutoff: datetime, period: timedelta, *totals: Column) -> DataFrame:
+    """Each earlier buyer's features at the cutoff, their orders in the period after, and any further `totals`."""
     purchased, now = F.col(PURCHASED_AT), moment(cutoff)
     is_past = purchased < now
     people = (
@@ -120,10 +126,8 @@ def _people_as_of(orders: DataFrame, cutoff: datetime, period: timedelta) -> Dat
             F.count_if(is_past & F.col("is_delivered_late") & (F.col(DELIVERED_AT) < now)).alias("late_orders"),
             F.datediff(now, F.max(F.when(is_past, purchased))).alias("recency_days"),
             F.datediff(now, F.min(purchased)).alias("tenure_days"),
-            or_zero(F.sum(F.when(is_past, F.col(PAID)))).alias("past_spend"),
-            or_zero(F.sum(F.when(is_past, F.col("ordinary_value")))).alias("ordinary_spend"),
             F.count_if(~is_past).alias("later_orders"),
-            or_zero(F.sum(F.when(~is_past, F.col(PAID)))).alias("actual_spend"),
+            *totals,
         )
         .where(F.col("orders") > 0)
     )
@@ -131,14 +135,12 @@ def _people_as_of(orders: DataFrame, cutoff: datetime, period: timedelta) -> Dat
     return people.withColumns({**features, "churned": F.col("later_orders") == 0})
 
 
-def _history(paid_orders: DataFrame) -> DataFrame:
-    return materialize(dated_orders(paid_orders).select(PERSON, PURCHASED_AT, DELIVERED_AT, "is_delivered_late", PAID))
+def _history(orders: DataFrame, *columns: str) -> DataFrame:
+    return materialize(dated_orders(orders).select(PERSON, PURCHASED_AT, DELIVERED_AT, "is_delivered_late", *columns))
 
 
-def _with_ordinary_value(history: DataFrame, cutoff: datetime) -> DataFrame:
-    """Add each order's value, kept from 0 up to the size at which orders before the cutoff are one-offs."""
+def _ordinary_value(past_orders: DataFrame) -> Column:
+    """An order's value, kept from 0 up to the size at which it would be a one-off among the past orders."""
     log_value = F.log(PAID)
-    limit = F.exp(F.avg(log_value) + ONE_OFF_DEVIATIONS * F.stddev_pop(log_value))
-    (one_off,) = history.where(F.col(PURCHASED_AT) < moment(cutoff)).agg(or_zero(limit)).first()
-    not_negative = F.greatest(F.col(PAID).cast("double"), F.lit(0))
-    return history.withColumn("ordinary_value", F.least(not_negative, F.lit(one_off)))
+    (one_off,) = past_orders.agg(F.exp(F.avg(log_value) + ONE_OFF_DEVIATIONS * F.stddev_pop(log_value))).first()
+    return F.least(F.greatest(F.col(PAID).cast("double"), F.lit(0)), F.lit(one_off))

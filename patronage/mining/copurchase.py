@@ -54,8 +54,8 @@ def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.8
 def _pagerank(members: DataFrame, products: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each product puts its rank over its total link weight into its baskets, then collects their totals.
 
-    That hands a product its own share back once per basket. A private basket, which it collects with the
-    opposite factor, cancels this.
+    That hands a product its own share back once per basket. A private basket, numbered with the negative of the
+    product and collected with the opposite factor, cancels this.
     """
     product_count, memberships, largest = products.agg(
         F.count("*"), or_zero(F.sum("baskets")), or_zero(F.max(F.greatest("baskets", "home_size")))
