@@ -1,40 +1,36 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the member of its neighbourhood with the lowest hash, and the graph shrinks
-to the edges between these groups. The hash is new in each pass, so even a long chain takes only a
-logarithmic number of ever cheaper passes. The last passes would be all overhead, so once the graph has
-been counted down to `MAX_FINAL_EDGES`, one task settles what is left.
+In each pass every node joins the first member of its neighbourhood, and the graph shrinks to the edges between
+these groups, until none is left. Every other pass orders the nodes by a fresh hash, so even a long chain takes only
+a logarithmic number of ever cheaper passes. The rest use the nodes' own order, which at once collapses the common
+case of many nodes that are linked to their least.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.joins import join_on_keys
 from patronage.scratch import materialize_as_parquet
 
-MAX_FINAL_EDGES = 50_000
 ENDS = ("a", "b")
 
 
-def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for each node linked to another by the undirected edges `(a, b)`.
 
     A component is named after one of its nodes.
     """
     edges = _simplified(edges)
     contractions = []
-    while edges.count() > max_final_edges:
-        groups = materialize_as_parquet(_contraction(edges, seed=len(contractions)))
+    while not edges.isEmpty():
+        groups = materialize_as_parquet(_contraction(edges, len(contractions)))
         contractions.append(groups)
         for end in ENDS:
             edges = join_on_keys(edges, groups.toDF(end, "group"), [end]).drop(end).withColumnRenamed("group", end)
         edges = _simplified(edges)
 
     # Going from the last contraction to the first keeps all joins but the final one small.
-    components = _settle(edges)
+    components = (contractions.pop() if contractions else edges).toDF("node", "component")
     for groups in reversed(contractions):
         resolved = join_on_keys(groups, components.toDF("group", "component"), ["group"], "left")
         components = resolved.select("node", F.coalesce("component", "group").alias("component"))
@@ -47,31 +43,10 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize_as_parquet(ordered.toDF(*ENDS).distinct())
 
 
-def _contraction(edges: DataFrame, seed: int) -> DataFrame:
-    hashed_ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ENDS)
-    offers = edges.select(F.explode(F.array(*ENDS)).alias("node"), F.least(*hashed_ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("group"))
-
-
-def _settle(few_edges: DataFrame) -> DataFrame:
-    """Union-find. The least node names each component, so a task that is run again gives the same names."""
+def _contraction(edges: DataFrame, number: int) -> DataFrame:
+    def ranked(end: str):
+        order = F.xxhash64(F.lit(number), end) if number % 2 else F.lit(0)
+        return F.struct(order.alias("order"), F.col(end).alias("id"))
 
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, node_type = {}, None
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["a"].type
-            for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                lesser, greater = sorted(map(root, ends))
-                parents[greater] = lesser
-        if nodes := list(parents):
-            columns = {"node": nodes, "component": [root(node) for node in nodes]}
-            yield pa.record_batch({name: pa.array(values, node_type) for name, values in columns.items()})
-
-    return few_edges.coalesce(1).mapInArrow(unite, few_edges.toDF("node", "component").schema)
+    offers = edges.select(F.explode(F.array(*ENDS)).alias("node"), F.least(*map(ranked, ENDS)).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("group"))

@@ -1,17 +1,14 @@
 from collections import defaultdict
 from itertools import pairwise
 
-import pytest
-
 from patronage.operators.components import connected_components
 
 
-@pytest.mark.parametrize("max_final_edges", [0, 40, 10**6], ids=["contraction", "both", "union-find"])
-def test_chains_stars_and_cycles(frame, max_final_edges):
+def test_chains_stars_and_cycles(frame):
     chain, star, cycle = [f"c{n * 37 % 101}" for n in range(101)], [f"s{n}" for n in range(50)], ["", " ", "\U0001f600"]
     edges = [*pairwise(chain), *((leaf, star[7]) for leaf in star), *pairwise(cycle * 3), ("loop", "loop"), ("x", None)]
     members = defaultdict(list)
-    for node, component in connected_components(frame("a string, b string", *edges), max_final_edges).collect():
+    for node, component in connected_components(frame("a string, b string", *edges)).collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, (chain, star, cycle)))
     assert all(component in nodes for component, nodes in members.items())
