@@ -36,6 +36,14 @@ def list_names(spark: SparkSession, folder: str, pattern: str, last: int | None
     return [found[index].getPath().getName() for index in range(start, len(found))]
 
 
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a writer has just put in a folder the extension of what they hold."""
+    file_system, location = _locate(spark, folder)
+    for name in list_names(spark, folder, f"part-*{old}"):
+        if not file_system.rename(location.suffix(f"/{name}"), location.suffix(f"/{name.removesuffix(old)}{new}")):
+            raise OSError(f"Could not rename {folder}/{name}.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
