@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.corpus import or_empty
 from patronage.llm.salting import salted_lookup
-from patronage.llm.warc_format import http_payload, http_response, parse_records, segmented_records
+from patronage.llm.warc_format import http_response, parse_headers, parse_records, record_payload, segmented_records
 from patronage.scratch import materialize_as_parquet
 from patronage.sources.files import change_extension, escape_glob
 
@@ -24,6 +24,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 SPARK_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BYTES_AT_ONCE = 4 << 20
 
+Record = tuple[dict[str, str], bytes | None, str | None]
+RECORD_SCHEMA = "headers map<string, string>, block binary, problem string"
+
 
 def payload_digest(payload: Column | str) -> Column:
     """The SHA-1 of a payload in upper-case base 32."""
@@ -77,30 +80,28 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     files = reader.load(escape_glob(folder)).select("content")
+
+    def whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(_decoded(_stored_records(batches, segments=False)))
+
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(_stored_records(batches, segments=True))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+        return _batches(_decoded((dict(headers), block, problem) for headers, block, problem in rows))
+
     # Reading the files twice is what lets whole records, which are most, pass without a shuffle.
-    records = _stored_records(files, segments=False).unionByName(_reassemble(_stored_records(files, segments=True)))
-
-    @F.arrow_udf("binary")
-    def unframe(blocks: pa.Array) -> pa.Array:
-        return pa.array((http_payload(block.as_py() or b"") for block in blocks), pa.binary())
-
-    has_payload = F.isnull("problem") & ~_header("WARC-Type").eqNullSafe("revisit")
-    is_http = _header("Content-Type").startswith("application/http")
-    payload = F.when(has_payload, F.when(is_http, unframe("block")).otherwise(F.col("block")))
-    declared = F.regexp_extract(_header("WARC-Payload-Digest"), "^sha1:([A-Z2-7]{32})$", 1)
-    problem = (
-        F.when(has_payload & F.isnull("payload"), "bad_framing")
-        .when((declared != "") & (declared != payload_digest("payload")), "digest_mismatch")
-        .otherwise(F.col("problem"))
-    )
-    return records.withColumn("payload", payload).withColumn("problem", problem).select(
+    reassembled = _reassemble(files.mapInArrow(segments, RECORD_SCHEMA)).mapInArrow(decode, RECORD_SCHEMA)
+    records = files.mapInArrow(whole_records, RECORD_SCHEMA).unionByName(reassembled)
+    return records.select(
         _header("WARC-Record-ID").alias("record_id"),
         _header("WARC-Type").alias("record_type"),
         _header(PAGE_ID_HEADER).try_cast("long").alias("page_id"),
         _header("WARC-Target-URI").alias("url"),
         _header("WARC-Refers-To").alias("refers_to_record"),
         "headers",
-        F.when(F.isnull("problem"), F.col("payload")).alias("payload"),
+        F.col("block").alias("payload"),
         "problem",
     )
 
@@ -170,24 +171,31 @@ def _open_ended_gzip(record: bytes) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
-def _stored_records(files: DataFrame, segments: bool) -> DataFrame:
-    """`headers`, `block` and `problem` of either the segments or the whole records, as the files hold them."""
-    schema = pa.schema({"headers": pa.map_(pa.string(), pa.string()), "block": pa.binary(), "problem": pa.string()})
+def _stored_records(files: Iterator[pa.RecordBatch], segments: bool) -> Iterator[Record]:
+    """Either the segments or the whole records, as the files hold them."""
+    for content in (content for batch in files for content in batch["content"]):
+        for head, block, problem in parse_records(content.as_py()):
+            if (b"\nwarc-segment-number:" in b"\n" + head.lower()) == segments:
+                yield parse_headers(head), block, problem
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for content in (content for batch in batches for content in batch["content"]):
-            for headers, block, problem in parse_records(content.as_py()):
-                if ("warc-segment-number" in headers) == segments:
-                    rows.append((headers, block, problem))
-                    size += len(block) + 64 * len(headers)
-                if size >= BYTES_AT_ONCE:
-                    yield pa.record_batch(list(zip(*rows)), schema)
-                    rows, size = [], 0
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), schema)
 
-    return files.mapInArrow(parse, "headers map<string, string>, block binary, problem string")
+def _decoded(records: Iterator[Record]) -> Iterator[Record]:
+    """The records with their payloads in the place of their blocks."""
+    for headers, block, problem in records:
+        yield (headers, None, problem) if problem else (headers, *record_payload(headers, block))
+
+
+def _batches(records: Iterator[Record]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"headers": pa.map_(pa.string(), pa.string()), "block": pa.binary(), "problem": pa.string()})
+    rows, size = [], 0
+    for headers, block, problem in records:
+        rows.append((headers, block, problem))
+        size += len(block or b"") + 64 * len(headers)
+        if size >= BYTES_AT_ONCE:
+            yield pa.record_batch(list(zip(*rows)), schema)
+            rows, size = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), schema)
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The bytes of WARC 1.1 records (ISO 28500) and of HTTP's chunked transfer coding (RFC 9112)."""
 
-import gzip
-import io
+import base64
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -9,6 +9,15 @@ from uuid import NAMESPACE_URL, uuid5
 
 CRLF = b"\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
+READ_BYTES, MAX_HEAD_BYTES = 1 << 14, 4 << 20
+# The version line, header lines of which one gives the length of the block, and a blank line.
+RECORD_HEAD = re.compile(
+    rb"WARC/[\d.]++\r?\n"
+    rb"((?:[^\r\n].*+\n)*?(?i:content-length):[ \t]*+(\d{1,15})[ \t]*+\r?\n(?:[^\r\n].*+\n)*+)"
+    rb"\r?\n"
+)
+FOLD = re.compile(r"\n[ \t]+")
+SHA1_IN_BASE32 = re.compile("sha1:([A-Z2-7]{32})")
 CHUNK_SIZE_LINE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 LINE_END = re.compile(rb"\r?\n")
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -41,42 +50,74 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + CRLF * 2
 
 
-def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
-    """The lower-cased headers, block and problem of each record of a plain or gzipped archive.
+def parse_records(content: bytes) -> Iterator[tuple[bytes, bytes, str | None]]:
+    """The header lines, block and problem of each record of a plain or gzipped archive.
 
     Bytes that are no record give one `malformed` entry, and reading goes on at the next record. A file that ends
     early or cannot be decompressed further ends with a `truncated` one.
     """
-    stream = io.BytesIO(content)
-    if content.startswith(GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    headers, lost = {}, False
+    pieces, pending, head = _decompressed(content), bytearray(), b""
+
+    def read_more() -> bool:
+        pending.extend(piece := next(pieces, b""))
+        return bool(piece)
+
     try:
-        while line := stream.readline():
-            if not line.startswith(b"WARC/"):
-                if line.strip() and not lost:
-                    lost = True
-                    yield {}, b"", "malformed"
-                continue
-            headers = _read_headers(stream)
-            lost = not re.fullmatch("[0-9]{1,10}", headers.get("content-length", ""))
-            length = 0 if lost else int(headers["content-length"])
-            block = stream.read(length)
-            yield headers, block, "malformed" if lost else "truncated" if len(block) < length else None
-            headers = {}
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield headers, b"", "truncated"
-
-
-def _read_headers(stream: io.BufferedIOBase) -> dict[str, str]:
-    headers, name = {}, None
-    while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
-        if line[0] in " \t" and name:
-            headers[name] += " " + line.strip(" \t")
-        else:
-            name, _, value = line.partition(":")
-            headers[name := name.lower()] = value.strip(" \t")
-    return headers
+        while True:
+            while not (found := RECORD_HEAD.search(pending)):
+                del pending[:-MAX_HEAD_BYTES]
+                if not read_more():
+                    break
+            if (pending[: found.start()] if found else pending).strip():
+                yield b"", b"", "malformed"
+            if not found:
+                return
+            head, start = bytes(found[1]), found.end()
+            end = start + int(found[2])
+            while len(pending) < end:
+                if not read_more():
+                    raise EOFError
+            yield head, bytes(pending[start:end]), None
+            head, pending[:end] = b"", b""
+    except (EOFError, zlib.error):
+        yield head, b"", "truncated"
+
+
+def parse_headers(head: bytes) -> dict[str, str]:
+    """The values of a record's header lines by lower-case name."""
+    lines = FOLD.sub(" ", head.decode(errors="replace").replace("\r\n", "\n")).split("\n")
+    fields = (line.partition(":") for line in lines if line)
+    return {name.lower(): value.strip(" \t") for name, _, value in fields}
+
+
+def record_payload(headers: Mapping[str, str], block: bytes) -> tuple[bytes | None, str | None]:
+    """The payload of a whole record, verified against its SHA-1 if it declares one, or else its problem."""
+    if headers.get("warc-type") == "revisit":
+        return None, None
+    payload = http_payload(block) if headers.get("content-type", "").startswith("application/http") else block
+    if payload is None:
+        return None, "bad_framing"
+    declared = SHA1_IN_BASE32.fullmatch(headers.get("warc-payload-digest", ""))
+    if declared and base64.b32decode(declared[1]) != hashlib.sha1(payload).digest():
+        return None, "digest_mismatch"
+    return payload, None
+
+
+def _decompressed(content: bytes) -> Iterator[bytes]:
+    """The content in pieces, none of them empty, across any number of gzip members."""
+    pieces = (content[start : start + READ_BYTES] for start in range(0, len(content), READ_BYTES))
+    if not content.startswith(GZIP_MAGIC):
+        yield from pieces
+        return
+    member = None
+    for piece in pieces:
+        while piece:
+            member = member or zlib.decompressobj(zlib.MAX_WBITS | 16)
+            if data := member.decompress(piece):
+                yield data
+            piece, member = member.unused_data, None if member.eof else member
+    if member:
+        raise EOFError
 
 
 def http_response(payload: bytes, chunk_bytes: int | None) -> bytes:
