@@ -1,9 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node joins the first member of its neighbourhood, and the graph shrinks to the edges between
-these groups, until none is left. Every other pass orders the nodes by a fresh hash, so even a long chain takes only
-a logarithmic number of ever cheaper passes. The rest use the nodes' own order, which at once collapses the common
-case of many nodes that are linked to their least.
+these groups, until none is left. The first passes go by the nodes' own order, which at once collapses the common
+case of many nodes that are linked to their least. Each later one orders them by a fresh hash, so even a long chain
+takes only a logarithmic number of ever cheaper passes.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from patronage.operators.joins import join_on_keys
 from patronage.scratch import materialize_as_parquet
 
 ENDS = ("a", "b")
+PASSES_IN_OWN_ORDER = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,9 +45,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _contraction(edges: DataFrame, number: int) -> DataFrame:
-    def ranked(end: str):
-        order = F.xxhash64(F.lit(number), end) if number % 2 else F.lit(0)
-        return F.struct(order.alias("order"), F.col(end).alias("id"))
-
-    offers = edges.select(F.explode(F.array(*ENDS)).alias("node"), F.least(*map(ranked, ENDS)).alias("offer"))
+    nodes = F.explode(F.array(*ENDS)).alias("node")
+    if number < PASSES_IN_OWN_ORDER:
+        return edges.select(nodes, "a").groupBy("node").agg(F.min("a").alias("group"))
+    hashed_ends = (F.struct(F.xxhash64(F.lit(number), end).alias("hash"), F.col(end).alias("id")) for end in ENDS)
+    offers = edges.select(nodes, F.least(*hashed_ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("group"))
