@@ -64,10 +64,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     classes = materialize_as_parquet(rows.groupBy("fingerprint").agg(F.min(preference).alias("first")))
 
     components = connected_components(spanning_links(classes, max_distance)).withColumnRenamed("node", "fingerprint")
-    members = classes.join(components, "fingerprint", "left")
-    members = materialize_as_parquet(members.withColumn("component", F.coalesce("component", "fingerprint")))
-    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-    leader_by_print = salted_lookup(members.drop("first"), leaders, "component").drop("component")
+    linked = materialize_as_parquet(classes.join(components, "fingerprint"))
+    leaders = linked.groupBy("component").agg(F.min("first").alias("first"))
+    offers = salted_lookup(linked.drop("first"), leaders, "component").drop("component").unionByName(classes)
+    leader_by_print = offers.groupBy("fingerprint").agg(F.min("first").alias("leader"))
     return salted_lookup(rows, leader_by_print, "fingerprint").select(
         "doc_id",
         "fingerprint",
