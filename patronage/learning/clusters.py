@@ -7,27 +7,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON
+from patronage.operators.frames import small_frame
 from patronage.scratch import materialize
 
 MEASURES = ("recency_days", "frequency", "monetary")
 
 
 def cluster_customers(metrics: DataFrame, folder: str, clusters: int = 6, seed: int = 7) -> DataFrame:
-    """Group known persons by k-means. The stored model holds the scaling and the centres.
+    """Group known persons by k-means. Unless there is nobody, `model` and its scaled `centres` are stored.
 
     The measures are taken as logarithms and standardised, so that a few big spenders do not decide it all.
     """
     people = materialize(metrics.select(PERSON, *MEASURES).dropna(subset=[PERSON, "recency_days"]))
     logarithms = ", ".join(f"log1p(greatest({measure}, 0)) AS log_{measure}" for measure in MEASURES)
-    # Spark's k-means fails unless there are two different points.
-    if not people.selectExpr(f"min(struct({logarithms})) < max(struct({logarithms}))").first()[0]:
+    points_differ = people.selectExpr(f"min(struct({logarithms})) < max(struct({logarithms}))").first()[0]
+    if points_differ is None:
         return people.withColumn("cluster_id", F.lit(0))
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster_id")
     stages = [
         SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
         VectorAssembler(inputCols=[f"log_{measure}" for measure in MEASURES], outputCol="logarithms"),
         StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
-        KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster_id"),
+        # Spark's k-means fails unless there are two different points. Scaled, the one point is the origin.
+        kmeans if points_differ else SQLTransformer(statement="SELECT *, 0 AS cluster_id FROM __THIS__"),
     ]
     model = Pipeline(stages=stages).fit(people)
     model.save(f"{folder}/model")
+    centres = model.stages[-1].clusterCenters() if points_differ else [[0.0] * len(MEASURES)]
+    centres = small_frame(people.sparkSession, enumerate(centres), "cluster_id int, centre array<double>")
+    centres.coalesce(1).write.parquet(f"{folder}/centres")
     return model.transform(people).select(PERSON, *MEASURES, "cluster_id")

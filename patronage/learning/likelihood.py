@@ -9,13 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STEP = 1e-3
-MAX_PASSES = 60
+MAX_PASSES = 200
 # A weak pull towards the starting values keeps parameters finite where the data cannot settle them.
 PRIOR_WEIGHT = 0.05
 # The fit stops once another pass would add less than this to the log-likelihood.
 MIN_GAIN = 0.01
 
 
+class NotConverged(ArithmeticError):
+    """The fit has run out of passes, so its parameters are not a maximum."""
+
+
 def log_gamma(value: Column) -> Column:
     """The logarithm of the gamma function of a positive value: Stirling's series, shifted up for accuracy."""
     shifted = value + 5
@@ -25,12 +29,13 @@ def log_gamma(value: Column) -> Column:
 
 
 def maximize_likelihood(
-    rows: DataFrame, log_likelihood: Callable[..., Column], start: Mapping[str, float]
+    rows: DataFrame, log_likelihood: Callable[..., Column], start: Mapping[str, float], max_passes: int = MAX_PASSES
 ) -> dict[str, float]:
     """The parameters that maximise the sum of `log_likelihood(**parameters)` over the rows.
 
     Newton's method on the parameters' logarithms. One aggregation evaluates a whole stencil of nearby
     points, which gives slope and curvature, so each step is a single pass that returns a few numbers.
+    A fit that is still gaining after `max_passes` raises `NotConverged`.
     """
     size = len(start)
     unit = np.eye(size)
@@ -48,17 +53,17 @@ def maximize_likelihood(
         return likelihood - PRIOR_WEIGHT * ((points - origin) ** 2).sum(axis=1)
 
     best, best_values, reach = origin, evaluate(origin), 1.0
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         slope, direction = _newton_direction(best_values, size)
         step = direction * min(1.0, reach / max(np.linalg.norm(direction), STEP))
         if slope @ step < MIN_GAIN:
-            break
+            return dict(zip(start, np.exp(best).tolist()))
         values = evaluate(best + step)
         if values[0] > best_values[0]:
             best, best_values, reach = best + step, values, min(2 * reach, 2.0)
         else:
             reach = np.linalg.norm(step) / 3
-    return dict(zip(start, np.exp(best).tolist()))
+    raise NotConverged(f"After {max_passes} passes the fit is only at {dict(zip(start, np.exp(best).tolist()))}.")
 
 
 def _newton_direction(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.learning.lifetime import fit_buying
-from patronage.learning.likelihood import log_gamma, maximize_likelihood
+from patronage.learning.likelihood import NotConverged, log_gamma, maximize_likelihood
 
 
 def test_log_gamma(frame):
@@ -24,6 +24,11 @@ def test_the_fit_finds_a_maximum_that_is_known_in_closed_form(frame):
     assert fitted == pytest.approx({"mean": values.mean(), "spread": values.std()}, rel=0.01)
 
 
+def test_a_fit_that_runs_out_of_passes_says_so(frame):
+    with pytest.raises(NotConverged, match="After 2 passes"):
+        maximize_likelihood(frame("x double", [1e6]), lambda mean: -((F.col("x") - mean) ** 2), {"mean": 1.0}, 2)
+
+
 def test_the_buying_model_recovers_a_simulated_population(frame):
     rng, age = np.random.default_rng(1), 700
     people = []

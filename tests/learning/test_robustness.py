@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from patronage import Marketplace
@@ -83,6 +84,10 @@ def test_equal_persons_share_a_cluster(frame, tmp_path):
     metrics = frame(schema, ("A", 1, 1, None), ("B", 1, 1, -5), ("undated", None, 1, 1), (None, 9, 9, 9))
     clustered = dict(cluster_customers(metrics, f"{tmp_path}/model").select(PERSON, "cluster_id").collect())
     assert clustered.keys() == {"A", "B"} and clustered["A"] == clustered["B"]
+    stored = PipelineModel.load(f"{tmp_path}/model/model")
+    assert stored.stages[2].mean.tolist() == pytest.approx([np.log(2), np.log(2), 0])
+    assert stored.transform(metrics.limit(1)).first().cluster_id == clustered["A"]
+    assert_same_rows(metrics.sparkSession.read.parquet(f"{tmp_path}/model/centres"), [(0, [0.0] * 3)])
 
 
 def test_recommendations_equal_scoring_every_product_for_every_person(spark, tmp_path):
