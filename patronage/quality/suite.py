@@ -1,13 +1,14 @@
 """Counting the failures of many checks at once.
 
 Run one by one, the checks would compute each view several times and join every child to its parent.
-Here each model is scanned once and emits the values that its checks need to see. One aggregation by
-check and value then settles them all. It combines repeats before the shuffle, so hot keys do no harm.
+Here each model is scanned once and emits each key once, however many checks need it. One aggregation by
+column and value, with a counter per model, then settles them all. It combines repeats before the shuffle,
+so hot keys do no harm.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -98,44 +99,40 @@ def report_frame(spark: SparkSession, results: Sequence[CheckResult]) -> DataFra
 
 
 def _column_failures(checks: Mapping[int, ColumnCheck], models: Mapping[str, DataFrame]) -> DataFrame:
+    families: dict[str | int, list[str]] = {}
     sightings = defaultdict(list)
-    for number, check in checks.items():
-        for model, sighting in _sightings(number, check):
-            sightings[model].append(sighting)
-    values = (
-        union_all(models[model].select(F.inline(F.array(*columns))) for model, columns in sightings.items())
-        .where(F.isnotnull("check"))
-        .groupBy("check", "value")
-        .agg(F.count("*").alias("row_count"), F.bool_or("in_parent").alias("in_parent"))
-    )
 
-    def is_a(name: str) -> Column:
-        return F.col("check").isin([number for number, check in checks.items() if check.name == name])
-
-    failures = (
-        F.when(is_a("unique"), (F.col("row_count") > 1).cast("long"))
-        .when(is_a("accepted_values"), 1)
-        .when(~F.col("in_parent"), F.col("row_count"))
+    def counter(family: str | int, model: str, column: str, where: Column) -> str:
+        """SQL for how often a value occurs in the model. The models of a family share its groups."""
+        members = families.setdefault(family, [])
+        number = list(families).index(family)
+        if model not in members:
+            sighting = f"struct({number} AS family, CAST({column} AS STRING) AS value, {len(members)} AS member)"
+            sightings[model].append(F.when(where, F.expr(sighting)))
+            members.append(model)
+        return f"if(family = {number}, rows_{members.index(model)}, 0)"
+
+    def failures(number: int, check: ColumnCheck) -> str:
+        column, value = check.column, F.col(check.column)
+        match check.name:
+            case "not_null":
+                return f"sum({counter(number, check.model, column, value.isNull())})"
+            case "accepted_values":
+                return f"count_if({counter(number, check.model, column, ~value.isin(*check.allowed))} > 0)"
+            case "unique":
+                return f"count_if({counter(column, check.model, column, value.isNotNull())} > 1)"
+            case "relationships":
+                children, parents = (counter(column, model, column, value.isNotNull()) for model in check.inputs)
+                return f"sum(if({parents} = 0, {children}, 0))"
+        raise ValueError(f"There is no check called {check.name}.")
+
+    totals = ", ".join(f"{number}, {failures(number, check)}" for number, check in checks.items())
+    members = range(max(map(len, families.values())))
+    return (
+        union_all(models[model].select(F.inline(F.array(*columns))) for model, columns in sightings.items())
+        .where(F.isnotnull("family"))
+        .groupBy("family", "value")
+        .agg(*(F.expr(f"count_if(member = {member}) AS rows_{member}") for member in members))
+        .selectExpr(f"map({totals}) AS totals")
+        .selectExpr("explode(totals) AS (check, failures)")
     )
-    return values.groupBy("check").agg(F.sum(failures).alias("failures"))
-
-
-def _sightings(number: int, check: ColumnCheck) -> Iterator[tuple[str, Column]]:
-    """For each model that the check reads, what a row of it has to report; null if nothing."""
-    value = F.col(check.column)
-
-    def sighting(in_parent: bool) -> Column:
-        return F.expr(f"struct({number} AS check, CAST({check.column} AS STRING) AS value, {in_parent} AS in_parent)")
-
-    match check.name:
-        case "not_null":
-            yield check.model, F.when(value.isNull(), sighting(False))
-        case "unique":
-            yield check.model, F.when(value.isNotNull(), sighting(False))
-        case "accepted_values":
-            yield check.model, F.when(~value.isin(*check.allowed), sighting(False))
-        case "relationships":
-            yield check.model, F.when(value.isNotNull(), sighting(False))
-            yield check.parent, sighting(True)
-        case _:
-            raise ValueError(f"There is no check called {check.name}.")
