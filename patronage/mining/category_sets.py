@@ -42,14 +42,17 @@ def frequent_category_sets(
         .where(F.size("rest") > 1)
         .groupBy("rest")
         .agg(F.count("*").alias("persons"))
+        # Few bytes of baskets expand into many sets, so adaptive execution must not merge their partitions.
+        .repartition(bought.sparkSession.sparkContext.defaultParallelism)
     )
     growing = _extend(baskets.withColumn("members", F.array().cast("array<string>")))
     levels = []
-    for _ in range(1, max_size):
+    for size in range(2, max_size + 1):
         candidates = _extend(growing)
         frequent = materialize(candidates.groupBy("members").agg(F.sum("persons").alias("persons")).where(is_frequent))
         levels.append(frequent)
-        growing = join_on_keys(candidates, frequent, ["members"], "left_semi")
+        if size < max_size:
+            growing = materialize(join_on_keys(candidates, frequent, ["members"], "left_semi"))
 
     support = F.col("persons") / basket_count
     return (
