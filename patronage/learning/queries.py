@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.learning import complaints, lifetime, outlook
 from patronage.learning.clusters import cluster_customers
 from patronage.learning.delivery import predict_late_delivery
+from patronage.learning.demand import forecast_demand
 from patronage.learning.recommendations import recommend_products
 from patronage.learning.review_text import predict_bad_reviews
 from patronage.models import marts
@@ -72,6 +73,14 @@ def product_recommendations(
     return recommend_products(market, cutoff, folder or new_folder(spark, "recommendations"))
 
 
+def category_demand_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, folder: str | None = None
+) -> DataFrame:
+    """Each category's expected and actual units in every week of the next quarter."""
+    market = Marketplace.from_extract(spark, data_dir)
+    return forecast_demand(market, cutoff, folder or new_folder(spark, "demand"))
+
+
 def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring complaints in bad reviews, and how common each is in every churn tier."""
     market = Marketplace.from_extract(spark, data_dir)
