@@ -16,9 +16,11 @@ def _time(column: str) -> str:
 
 
 def churn_tier(recency: str, orders: str) -> str:
-    """The churn rule as a count of warning signs."""
-    signs = f"coalesce(({recency} > 180)::INT + ({recency} > 90 AND {orders} = 1)::INT, 0)"
-    return f"['Low', 'Medium', 'High'][1 + {signs}]"
+    """The tier for so many days of silence and so many orders."""
+    return f"""CASE
+        WHEN {orders} = 1 THEN CASE WHEN {recency} > 180 THEN 'High' WHEN {recency} > 90 THEN 'Medium' ELSE 'Low' END
+        ELSE CASE WHEN {recency} > 180 THEN 'Medium' ELSE 'Low' END
+    END"""
 
 
 IS_VALID = "order_status NOT IN ('canceled', 'unavailable')"
@@ -36,7 +38,7 @@ FROM category_translation t LEFT JOIN raw_products USING (product_category_name)
 """
 
 STAGED_ORDERS = """
-SELECT * EXCLUDE (arrived_at), order_estimated_delivery_date < order_delivered_customer_date AS is_delivered_late
+SELECT COLUMNS('^(order|customer)_'), order_estimated_delivery_date < order_delivered_customer_date AS is_delivered_late
 FROM raw_orders
 """
 
@@ -78,7 +80,7 @@ VALID_ORDERS = f"SELECT * FROM ({CUSTOMER_ORDERS}) WHERE {IS_VALID}"
 
 PAYMENTS_SUMMARY = """
 SELECT order_id, sum(payment_value)::DECIMAL(20, 2) AS total_payment_value,
-    len(list_distinct(list(payment_type))) AS distinct_payment_types, max(payment_installments) AS max_installments
+    count(DISTINCT payment_type) AS distinct_payment_types, max(payment_installments) AS max_installments
 FROM raw_order_payments GROUP BY 1
 """
 
@@ -188,8 +190,9 @@ FROM ({PAID_ORDERS}) WHERE {IS_VALID} GROUP BY 1
 
 CUSTOMER_RFM = f"""
 SELECT * RENAME (r AS r_score, f AS f_score, m AS m_score),
-    CASE WHEN least(r, f, m) > 3 THEN 'Champions' WHEN f > 3 AND m > 2 THEN 'Loyal' WHEN r > 3 AND f < 3 THEN 'New'
-        WHEN r > 2 THEN 'Needs Attention' WHEN f > 2 THEN 'At Risk' ELSE 'Hibernating' END AS rfm_segment
+    CASE WHEN r >= 4 AND f >= 4 AND m >= 4 THEN 'Champions' WHEN f >= 4 AND m >= 3 THEN 'Loyal'
+        WHEN r >= 4 AND f <= 2 THEN 'New' WHEN r <= 2 AND f >= 3 THEN 'At Risk'
+        WHEN r <= 2 AND f <= 2 THEN 'Hibernating' ELSE 'Needs Attention' END AS rfm_segment
 FROM (
     SELECT customer_unique_id, last_order_date, recency_days, frequency, monetary,
         ntile(5) OVER (ORDER BY recency_days DESC NULLS LAST, customer_unique_id NULLS FIRST)::INT AS r,

@@ -46,7 +46,7 @@ def namespace(spark):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample extracts `sf0.001`, `sf0.01` and `sf0.1`."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("Set TEST_DATA_DIR to the folder of the sample extracts.")
 
 
 @pytest.fixture(scope="session")
