@@ -3,17 +3,28 @@
 These take and return SQL, so that the same rules serve DataFrames and the views kept in the catalog.
 """
 
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampNTZType
+from enum import StrEnum
+
+from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegralType, StringType, TimestampNTZType
 
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+FRACTIONAL_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d++)?\z"
 WHOLE_NUMBER_PATTERN = r"\A[+-]?\d++\z"
 NUMBER_PATTERN = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 REVIEW_SCORE_PATTERN = r"\A\s*+\+?0*+([1-5])\s*+\z"
 
 
-def time_sql(text: str) -> str:
-    """The time in a text, if it is a real one written `yyyy-MM-dd HH:mm:ss`."""
-    return f"CASE WHEN {text} RLIKE r'{TIME_PATTERN}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+class Forms(StrEnum):
+    """The ways of writing a value that a load accepts."""
+
+    STRICT = "strict"  # plain decimal numbers, and times in whole seconds
+    LANDED = "landed"  # fractional seconds too
+    EXPORTED = "exported"  # from typed tables: whatever Spark can cast, and a quoted `""` stays empty text
+
+
+def time_sql(text: str, pattern: str = TIME_PATTERN) -> str:
+    """The time in a text, if it is a real one that matches the pattern, by default `yyyy-MM-dd HH:mm:ss`."""
+    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
 def review_score_sql(text: str) -> str:
@@ -32,18 +43,22 @@ def decimal_sql(text: str, data_type: DecimalType) -> str:
     END"""
 
 
-def field_sql(text: str, data_type: DataType) -> str:
+def field_sql(text: str, data_type: DataType, forms: Forms = Forms.STRICT) -> str:
     """A field in its declared type. Text stays as it is; other fields lose their outer spaces."""
     trimmed = f"trim({text})"
     cast = f"try_cast({trimmed} AS {data_type.simpleString()})"
     match data_type:
         case StringType():
             return text
+        case _ if forms == Forms.EXPORTED:
+            return cast
         case IntegralType():
             return f"CASE WHEN {trimmed} RLIKE r'{WHOLE_NUMBER_PATTERN}' THEN {cast} END"
+        case DoubleType():
+            return f"CASE WHEN {trimmed} RLIKE r'{NUMBER_PATTERN}' THEN {cast} END"
         case DecimalType():
             return decimal_sql(trimmed, data_type)
         case TimestampNTZType():
-            return time_sql(trimmed)
+            return time_sql(trimmed, TIME_PATTERN if forms == Forms.STRICT else FRACTIONAL_TIME_PATTERN)
         case _:
             return cast

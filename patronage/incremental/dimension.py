@@ -1,6 +1,6 @@
 """Keeping the customer dimension current without rebuilding it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from patronage.columns import ADDRESS, PAID, PERSON, PURCHASED_AT
 from patronage.models import marts, orders, staging
@@ -9,21 +9,25 @@ from patronage.models.marketplace import Marketplace
 from patronage.operators.joins import join_on_keys
 from patronage.operators.merge import latest_edits, merge_upsert, update_matching
 from patronage.scratch import materialize_as_parquet
-from patronage.sources.tables import KeyedTable
+from patronage.sources.namespace import Namespace
+from patronage.sources.tables import BucketedTable
 
 LEDGER_COLUMNS = ("order_id", "customer_id", PURCHASED_AT, PAID, PERSON, *ADDRESS)
+OWNER_COLUMNS = ("customer_id", PERSON)
 
 
 class CustomerDimension:
-    """The stored dimension, with a ledger of the orders behind it.
+    """The stored dimension, with a ledger of the orders behind it and the owner of each checkout.
 
-    A correction can hand an old order to another person, and a first or last order cannot be
-    subtracted from a total. So the persons that a run touches are worked out anew from the ledger.
+    A correction can hand an old order to another person, and a first or last order cannot be subtracted from a
+    total. So the persons that a run touches are worked out anew from the ledger. Only their buckets are read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.people = KeyedTable(spark, f"{folder}/dim_customers", [PERSON])
-        self.ledger = KeyedTable(spark, f"{folder}/order_ledger", ["order_id"])
+    def __init__(self, namespace: Namespace, name: str = "current_customers", buckets: int | None = None):
+        spark, folder = namespace.spark, f"{namespace.location}/_{name}"
+        self.people = namespace.bucketed_table(name, PERSON, buckets)
+        self.ledger = BucketedTable(spark, f"{folder}/ledger", PERSON, buckets=buckets)
+        self.owners = BucketedTable(spark, f"{folder}/owners", "customer_id", buckets=buckets)
 
     def read(self) -> DataFrame:
         """The dimension, equal to a full rebuild from everything that has been applied."""
@@ -31,27 +35,25 @@ class CustomerDimension:
 
     def apply(self, arrivals: Marketplace, customer_edits: DataFrame | None = None) -> None:
         """Add the orders of `arrivals`, and correct old and new orders by the edits. Safe to repeat."""
-        entries = materialize_as_parquet(self._entries(arrivals, customer_edits))
-        touched, their_orders = entries.select(PERSON).distinct(), entries
-        if self.ledger.exists():
-            ledger = self.ledger.read()
-            former_owners = self.ledger.read_matching(entries.select("order_id")).select(PERSON)
-            touched = materialize_as_parquet(former_owners.union(entries.select(PERSON)).distinct())
-            their_orders = merge_upsert(join_on_keys(ledger, touched, [PERSON], "left_semi"), entries, ["order_id"])
-        rebuilt = marts.dim_customers(person_features(their_orders, marts.DIMENSION_FEATURES))
-        self.people.replace_matching(touched, rebuilt)
-        # The ledger goes last: until it has changed, a restarted run finds the same former owners.
-        self.ledger.upsert(entries)
-
-    def _entries(self, arrivals: Marketplace, edits: DataFrame | None) -> DataFrame:
-        """The ledger rows of the new orders and of the stored orders of edited checkouts, corrected."""
-        new_orders = arrivals.orders.join(arrivals.customers, "customer_id")
         payments = arrivals.with_payments_narrowed().payments_summary
-        entries = orders.with_payment(new_orders, payments).select(*LEDGER_COLUMNS)
-        if edits is None:
-            return entries
-        corrections = materialize_as_parquet(staging.customers(latest_edits(edits, ["customer_id"])))
+        entries = orders.with_payment(arrivals.orders.join(arrivals.customers, "customer_id"), payments)
+        entries = materialize_as_parquet(entries.select(*LEDGER_COLUMNS))
+        corrections = arrivals.customers.limit(0)
+        if customer_edits is not None:
+            corrections = materialize_as_parquet(staging.customers(latest_edits(customer_edits, ["customer_id"])))
+
+        claims = entries.select(*OWNER_COLUMNS).union(corrections.select(*OWNER_COLUMNS))
+        checkouts, touched = claims.select("customer_id").distinct(), claims.select(PERSON)
+        if self.owners.exists():
+            touched = touched.union(self.owners.read_matching(checkouts).select(PERSON))
+        touched = materialize_as_parquet(touched.distinct())
         if self.ledger.exists():
-            edited = join_on_keys(self.ledger.read(), corrections, ["customer_id"], "left_semi")
-            entries = edited.join(arrivals.orders, "order_id", "left_anti").unionByName(entries)
-        return update_matching(entries, corrections, ["customer_id"])
+            entries = merge_upsert(self.ledger.read_matching(touched), entries, ["order_id"])
+        entries = materialize_as_parquet(update_matching(entries, corrections, ["customer_id"]))
+
+        rebuilt = marts.dim_customers(person_features(entries, marts.DIMENSION_FEATURES))
+        self.people.replace_keys(touched, rebuilt)
+        self.ledger.replace_keys(touched, entries)
+        # The owners go last: until they have changed, a restarted run touches the same persons.
+        owned = join_on_keys(entries, checkouts, ["customer_id"], "left_semi")
+        self.owners.replace_keys(checkouts, owned.select(*OWNER_COLUMNS).distinct())

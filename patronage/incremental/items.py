@@ -33,7 +33,7 @@ def load_new_items(
 
     Without a lookback, orders that arrive late and edits to loaded items are picked up only by a
     `full_refresh`; see `skipped_orders`. Keys that repeat within the batch all load. Their number is logged
-    and returned.
+    and returned. An item never changes its purchase month, so only the months of the mark and the batch are read.
     """
     if table.exists() and not full_refresh:
         newest_month = [label for label in table.labels() if label != NO_MONTH][-1:]
@@ -115,4 +115,5 @@ def start_order_lines(raw_items: DataFrame, table: PartitionedTable, rejects: Ta
 
 def merge_item_edits(edits: DataFrame, table: PartitionedTable) -> None:
     """Upsert each order line's latest edit in this batch, whatever earlier batches brought."""
-    table.merge(materialize(latest_edits(edits, ORDER_LINE).select(*table.read().columns)), ORDER_LINE)
+    lines = materialize(latest_edits(edits, ORDER_LINE).select(*table.read().columns))
+    table.merge(lines, ORDER_LINE, keys_move=True)

@@ -20,6 +20,7 @@ from patronage.operators.merge import change_set, high_watermark_filter
 from patronage.scratch import new_folder
 from patronage.session import run_concurrently
 from patronage.sources.extract import export
+from patronage.sources.namespace import Namespace
 from patronage.sources.tables import PartitionedTable, Table
 
 EARLIER_RUNS = (datetime(2024, 1, 1), datetime(2024, 7, 1))
@@ -134,7 +135,7 @@ def incremental_dim_customers(
 ) -> DataFrame:
     """The customer dimension, kept from each run's new orders. The last run also applies corrections."""
     market = Marketplace.from_extract(spark, data_dir)
-    dimension = CustomerDimension(spark, new_folder(spark, "dimension"))
+    dimension = CustomerDimension(Namespace.scratch(spark, "dimension"))
     for start, end in pairwise((None, *earlier_runs, None)):
         arrivals = market.replacing(orders=arrived_between(market.source("orders"), start, end))
         dimension.apply(arrivals, None if end else market.source("customer_edits"))

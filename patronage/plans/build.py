@@ -33,10 +33,15 @@ class Checks(StrEnum):
 
 @dataclass
 class BuildResult:
-    """Each model's status (`built`, `failed` or `skipped`) and the results of the checks that ran."""
+    """Each model's status (`built`, `failed` or `skipped`) and the results of the checks that ran.
+
+    A refresh adds, for each source that has any, how many records were invalid and how many it set aside.
+    """
 
     statuses: dict[str, str] = field(default_factory=dict)
     checks: list[CheckResult] = field(default_factory=list)
+    invalid_records: dict[str, int] = field(default_factory=dict)
+    set_aside_records: dict[str, int] = field(default_factory=dict)
 
     def having(self, *statuses: str) -> list[str]:
         """The models with one of these statuses."""
@@ -60,13 +65,15 @@ def build_models(
     checks: Checks = Checks.RECORD,
     lookback: timedelta | None = None,
     full_refresh: bool = False,
+    unchanged: Collection[str] = (),
 ) -> BuildResult:
     """Build `models` and their ancestors in `target` from the tables of `source`, which may be the same.
 
     Views are published, new items are merged and the marts are replaced. The location history is
     advanced only if there is a `run_time`. Every table changes in one step and all state is stored, so
     a build that stopped anywhere is finished by running it again. Warnings never stop anything.
-    `lookback` and `full_refresh` concern the item table; see `load_new_items`.
+    `lookback` and `full_refresh` concern the item table; see `load_new_items`. Stored tables that are
+    named in `unchanged` are checked, but not written.
     """
     wanted = [model for model in lineage.with_ancestors(models) if run_time or model != lineage.HISTORY]
     load_items = partial(load_new_items, lookback=lookback, full_refresh=full_refresh)
@@ -78,7 +85,7 @@ def build_models(
         ready = [model for model in selected if unsound.isdisjoint(lineage.PARENTS.get(model, ()))]
         result.statuses |= {model: "built" if model in ready else "skipped" for model in selected}
         due = [] if checks == Checks.SKIP else checks_on(ready, available=result.having("built", "failed"))
-        result.checks += builder.build(ready, due)
+        result.checks += builder.build([model for model in ready if model not in unchanged], due)
         result.statuses |= {check.model: "failed" for check in result.checks if check.status == "error"}
 
     if checks != Checks.SKIP:
@@ -153,7 +160,7 @@ class _Builder:
         else:
             view = lineage.INTERMEDIATE_VIEWS[model]
             inputs = [self.target.qualified(parent) for parent in lineage.PARENTS[model]]
-        self.target.publish_view(model, view.sql(*inputs), view.description)
+        self.target.publish_view(model, view.sql(*inputs), view.description, reads=self.source)
 
     def _write_table(self, model: str) -> None:
         if model == lineage.ITEMS:

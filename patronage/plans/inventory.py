@@ -5,9 +5,11 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.columns import PERSON
+from patronage.columns import PERSON, STATE
+from patronage.functions.numbers import or_zero
 from patronage.operators.frames import small_frame, union_all, union_labelled
 from patronage.plans import lineage
+from patronage.plans.glossary import meaning
 from patronage.quality.model_checks import MODEL_CHECKS, PRIMARY_KEYS
 from patronage.sources.namespace import Namespace
 
@@ -22,8 +24,8 @@ LEAD_COLUMNS = {
 CONTROL_COLUMNS = ("item_total", "price", "payment_value", "lifetime_spend", "monetary", "historical_ltv")
 
 DICTIONARY_SCHEMA = (
-    "model string, description string, parents string, position int, column_name string, data_type string, "
-    "checks string"
+    "model string, model_description string, parents string, position int, column_name string, meaning string, "
+    "data_type string, checks string"
 )
 
 
@@ -38,6 +40,38 @@ def count_keys(namespace: Namespace, models: Collection[str]) -> DataFrame:
     return _measure(namespace, models, lambda model, rows: F.col(LEAD_COLUMNS[model]), distinct_keys)
 
 
+def model_inventory(namespace: Namespace, models: Collection[str]) -> DataFrame:
+    """Whether each model is a view or a table, with its rows and distinct keys."""
+    listed = namespace.spark.sql(f"SHOW VIEWS IN {namespace.name}").collect()
+    model = F.col("table_name")
+    kind = F.when(model.isin([view.viewName for view in listed if not view.isTemporary]), "view").otherwise("table")
+    return count_keys(namespace, models).select(model.alias("model"), kind.alias("kind"), "row_count", "distinct_keys")
+
+
+def stored_profiles(namespace: Namespace) -> DataFrame:
+    """What the stored marts say about each known person, and what the stored item table holds of their orders."""
+    read = namespace.read
+    items = (
+        read(lineage.ITEMS)
+        .join(read("customer_orders"), "order_id")
+        .groupBy(PERSON)
+        .agg(
+            F.count("*").alias("item_rows"),
+            F.count("product_category_name_english").alias("translated_items"),
+            F.sum("item_total").alias("items_total"),
+        )
+    )
+    return (
+        read("dim_customers")
+        .select(PERSON, STATE, "last_order_date", "lifetime_order_count")
+        .join(read("customer_rfm").select(PERSON, "rfm_segment"), PERSON, "left")
+        .join(read("customer_churn_risk").select(PERSON, "recency_days", "avg_review_score", "churn_risk_tier"), PERSON)
+        .join(read("customer_ltv"), PERSON)
+        .join(items, PERSON, "left")
+        .withColumns({name: or_zero(name) for name in items.columns[1:]})
+    )
+
+
 def control_totals(namespace: Namespace, tables: Collection[str]) -> DataFrame:
     """The rows and the sum of money in each table, for tying a refresh back to its sources."""
 
@@ -57,6 +91,7 @@ def data_dictionary(namespace: Namespace, models: Collection[str]) -> DataFrame:
             ", ".join(lineage.PARENTS.get(model, ())),
             position,
             column,
+            meaning(model, column),
             data_type,
             ", ".join(sorted(check.name for check in MODEL_CHECKS if (check.model, check.column) == (model, column))),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.frames import small_frame
 from patronage.plans.build import REPORT_TABLE, BuildFailed, Checks, build_models
-from patronage.plans.inventory import count_keys, count_rows, data_dictionary
+from patronage.plans.inventory import count_rows, data_dictionary, model_inventory
 from patronage.plans.refresh import prepare_clean_sources
 from patronage.sources.namespace import Namespace
 
@@ -31,10 +31,7 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models, then give the kind, rows and distinct keys of each through its published name."""
     target = Namespace.scratch(spark, "models")
     models = build_models(_attached(spark, data_dir), target, checks=Checks.SKIP).having("built")
-    views = [view.viewName for view in spark.sql(f"SHOW VIEWS IN {target.name}").collect() if not view.isTemporary]
-    model = F.col("table_name")
-    kind = F.when(model.isin(views), "view").otherwise("table")
-    return count_keys(target, models).select(model.alias("model"), kind.alias("kind"), "row_count", "distinct_keys")
+    return model_inventory(target, models)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +50,7 @@ def gated_build(spark: SparkSession, data_dir: str, run_time: datetime = datetim
 
 
 def model_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the models, and document every column of each with its type, checks and number of nulls."""
+    """Build the models, and document every column of each with its meaning, type, checks and number of nulls."""
     target = Namespace.scratch(spark, "models")
     return data_dictionary(target, build_models(_attached(spark, data_dir), target, checks=Checks.SKIP).having("built"))
 

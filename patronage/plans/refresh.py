@@ -1,16 +1,24 @@
 """The scheduled job, from raw CSV files to checked marts, and the ways to prepare its sources."""
 
+import logging
+from collections.abc import Collection
 from datetime import datetime, timedelta
+from functools import partial
 
+from patronage.functions.parsing import Forms
 from patronage.models.marketplace import Marketplace
 from patronage.plans.build import BuildResult, Checks, build_models, check_alone
-from patronage.quality.quarantine import quarantine_sources
+from patronage.plans.inventory import count_rows
+from patronage.quality.quarantine import quarantine_ambiguous_ids, quarantine_sources
 from patronage.quality.suite import CheckResult
-from patronage.sources.bronze import store_sources
+from patronage.session import run_together
+from patronage.sources.bronze import report_load, store_sources
 from patronage.sources.csv_files import SOURCE_BY_TOP_NAME, CsvFiles
 from patronage.sources.csv_typing import read_csv
 from patronage.sources.namespace import Namespace, source_table_name
-from patronage.sources.schemas import LOOKUP, LOOKUP_SCHEMA, MODEL_SOURCES
+from patronage.sources.schemas import LOOKUP, LOOKUP_SCHEMA, MODEL_SOURCES, RAW_SCHEMAS
+
+log = logging.getLogger(__name__)
 
 
 def daily_refresh(
@@ -18,24 +26,65 @@ def daily_refresh(
     namespace: Namespace,
     run_time: datetime,
     *,
+    lookup_path: str | None = None,
     checks: Checks = Checks.RECORD,
     lookback: timedelta | None = None,
     source_pattern: str = SOURCE_BY_TOP_NAME,
-    lossless: bool = False,
+    single_line: Collection[str] = (),
+    forms: Forms = Forms.EXPORTED,
     landing: Namespace | None = None,
 ) -> BuildResult:
-    """Replace the bronze tables and the category lookup from the raw folder, then build and check.
+    """Replace the bronze tables from a full export of the sources, then build and check.
 
-    A missing source stops the run before anything is written. See `typed_records` for `lossless`.
+    The category lookup comes from `lookup_path`, else from the raw folder, else it stays as it is stored. A missing
+    source stops the run before anything is written. Invalid records load, and are counted in `load_report`.
     With a `landing` namespace, the files are loaded there, and the models see only the rows that pass quarantine.
     """
-    files = CsvFiles(namespace.spark, raw_folder, source_pattern)
-    if missing := set(MODEL_SOURCES) - set(files.file_counts):
+    files = CsvFiles(namespace.spark, raw_folder, source_pattern, single_line=single_line)
+    if missing := RAW_SCHEMAS.keys() - files.file_counts.keys():
         raise FileNotFoundError(f"{raw_folder} holds no files for {sorted(missing)}.")
-    store_sources(files, MODEL_SOURCES, landing or namespace, lossless=lossless)
+    _load(files, lookup_path, landing or namespace, forms)
     if landing:
         prepare_clean_sources(landing, namespace)
-    return build_models(namespace, namespace, run_time, checks=checks, lookback=lookback)
+    build = partial(build_models, namespace, namespace, run_time, checks=checks, lookback=lookback)
+    result, invalid = run_together(namespace.spark, build, partial(report_load, landing or namespace, RAW_SCHEMAS))
+    result.invalid_records = invalid
+    return result
+
+
+def landing_refresh(
+    raw_folder: str,
+    lookup_path: str | None,
+    namespace: Namespace,
+    run_time: datetime,
+    *,
+    source_pattern: str = SOURCE_BY_TOP_NAME,
+    single_line: Collection[str] = (),
+) -> BuildResult:
+    """The refresh for files that have landed piecemeal, faults included. Failed checks stop nothing.
+
+    A source without files is empty. Customers, orders, products and sellers whose own id is missing or repeats are
+    set aside in `quarantine_<source>`, because they would multiply whatever is joined to them.
+    """
+    spark = namespace.spark
+    _load(CsvFiles(spark, raw_folder, source_pattern, single_line=single_line), lookup_path, namespace, Forms.LANDED)
+    kept = quarantine_ambiguous_ids(Marketplace(namespace.source), namespace)
+    screened = Namespace(spark, f"{namespace.name}_screened", f"{namespace.location}/_screened")
+    for source in MODEL_SOURCES:
+        table = namespace.qualified(kept.get(source, source_table_name(source)))
+        screened.publish_view(source_table_name(source), f"SELECT * FROM {table}", reads=namespace)
+
+    result, invalid, set_aside = run_together(
+        spark,
+        partial(build_models, screened, namespace, run_time),
+        partial(report_load, namespace, RAW_SCHEMAS),
+        count_rows(namespace, [f"quarantine_{source}" for source in kept]).collect,
+    )
+    result.invalid_records = invalid
+    result.set_aside_records = {table.removeprefix("quarantine_"): rows for table, rows in set_aside if rows}
+    for source, records in sorted(result.set_aside_records.items()):
+        log.warning("%d records of %s are set aside, because their id is missing or repeats", records, source)
+    return result
 
 
 def refresh_lookup(path: str, namespace: Namespace) -> list[CheckResult]:
@@ -50,4 +99,15 @@ def prepare_clean_sources(source: Namespace, clean: Namespace) -> None:
         raise ValueError("The clean sources need a namespace of their own.")
     split = quarantine_sources(Marketplace(source.source), clean)
     for table in (source_table_name(name) for name in MODEL_SOURCES if name not in split):
-        clean.publish_view(table, f"SELECT * FROM {source.qualified(table)}")
+        clean.publish_view(table, f"SELECT * FROM {source.qualified(table)}", reads=source)
+
+
+def _load(files: CsvFiles, lookup_path: str | None, namespace: Namespace, forms: Forms) -> None:
+    sources = list(RAW_SCHEMAS)
+    if lookup_path:
+        namespace.table(LOOKUP).overwrite(read_csv(namespace.spark, lookup_path, LOOKUP_SCHEMA))
+    elif LOOKUP in files.file_counts:
+        sources.append(LOOKUP)
+    elif not namespace.table(LOOKUP).exists():
+        raise FileNotFoundError(f"{LOOKUP} is neither given, nor in {files.folder}, nor stored already.")
+    store_sources(files, sources, namespace, forms)

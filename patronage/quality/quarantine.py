@@ -25,6 +25,9 @@ PARENTS = {
     "order_payments": {"order_id": "orders"},
 }
 
+# The sources that other rows are joined to, and the id that must identify each of their rows.
+OWN_IDS = {"customers": "customer_id", "orders": "order_id", "products": "product_id", "sellers": "seller_id"}
+
 
 def _reasons() -> dict[str, Column]:
     """Why a row of each source is set aside. `_in_<parent>` is null if the row has no such parent."""
@@ -64,6 +67,23 @@ def quarantine_sources(market: Marketplace, target: Namespace) -> dict[str, Data
     return set_aside
 
 
+def quarantine_ambiguous_ids(market: Marketplace, target: Namespace) -> dict[str, str]:
+    """Set aside, in `quarantine_<source>`, every row whose own id is null or occurs more than once.
+
+    Returns for each such source the name of the view with its other rows.
+    """
+
+    def split(source: str) -> None:
+        rows, key = market.source(source), OWN_IDS[source]
+        repeated = rows.groupBy(key).agg(F.count(key).alias("_copies")).where(F.col("_copies") > 1)
+        reason = F.when(F.isnull(key), "null_id").when(F.isnotnull("_copies"), "repeated_id")
+        judged = join_on_keys(rows, repeated, [key], "left").withColumn("reason", reason).drop("_copies")
+        _store_apart(judged, source, f"kept_{source}", target)
+
+    run_concurrently(target.spark, split, OWN_IDS)
+    return {source: f"kept_{source}" for source in OWN_IDS}
+
+
 def quarantine_reviews(raw_reviews: DataFrame, target: Namespace) -> DataFrame:
     """Store the raw reviews that staging keeps as `kept_reviews`, and all others as `quarantine_reviews`.
 

@@ -5,10 +5,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.sources.files import absolute_path
+from patronage.sources.files import absolute_path, create_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -36,8 +38,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_parquet(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but readers can prune columns and the planner sees the true size."""
+    """Like `materialize`, but readers can prune columns and the planner sees the true size.
+
+    The files go when the application ends.
+    """
     spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
+    run = shared_folder(spark), spark.sparkContext.applicationId
+    if run not in _run_folders:
+        _run_folders[run] = create_temporary_folder(spark, *run)
+    folder = f"{_run_folders[run]}/rows-{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -36,6 +36,15 @@ def list_names(spark: SparkSession, folder: str, pattern: str, last: int | None
     return [found[index].getPath().getName() for index in range(start, len(found))]
 
 
+def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new folder under `parent`, which is removed with its content when the application ends."""
+    folder = f"{parent}/{prefix}-{uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that a writer has just put in a folder the extension of what they hold."""
     file_system, location = _locate(spark, folder)

@@ -1,5 +1,8 @@
 """A namespace: a catalog schema together with the folder in which its tables are stored."""
 
+import json
+import re
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +11,11 @@ from patronage.scratch import new_folder
 from patronage.sources import catalog, files
 from patronage.sources.extract import extract_path
 from patronage.sources.schemas import EXTRACT_SCHEMAS, LOOKUP, MODEL_SOURCES
-from patronage.sources.tables import BatchTable, PartitionedTable, Partitioning, Table
+from patronage.sources.tables import BatchTable, BucketedTable, PartitionedTable, Partitioning, Table
+
+# The namespace and the name of each table that a view reads.
+_VIEW_INPUT = re.compile(r"(?<=FROM |JOIN )([\w.]+)\.(\w+)")
+_definitions_lock = Lock()
 
 
 def source_table_name(source: str) -> str:
@@ -45,6 +52,10 @@ class Namespace:
         """A table or view, through its published name."""
         return self.spark.table(self.qualified(name))
 
+    def has(self, name: str) -> bool:
+        """Whether the catalog knows a table or view of this name here."""
+        return self.spark.catalog.tableExists(self.qualified(name))
+
     def source(self, source: str) -> DataFrame:
         """A source by its logical name, such as `orders`."""
         return self.read(source_table_name(source))
@@ -57,14 +68,22 @@ class Namespace:
         """A table that is changed a few partitions at a time."""
         return PartitionedTable(self.spark, f"{self.location}/{name}", partitioning, self.qualified(name))
 
+    def bucketed_table(self, name: str, key: str, buckets: int | None = None) -> BucketedTable:
+        """A table that is changed a few values of `key` at a time."""
+        return BucketedTable(self.spark, f"{self.location}/{name}", key, self.qualified(name), buckets)
+
     def batch_table(self, name: str) -> BatchTable:
         """A table that a stream appends to."""
         return BatchTable(self.spark, f"{self.location}/{name}", self.qualified(name))
 
-    def publish_view(self, name: str, query: str, comment: str = "") -> None:
-        """Keep a query in the catalog under a name. It stores no rows, and all sessions see it."""
-        comment = catalog.quote_text(comment)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {comment} AS {query}")
+    def publish_view(self, name: str, query: str, comment: str = "", reads: "Namespace | None" = None) -> None:
+        """Keep a query under a name, in the catalog and beside the tables. It stores no rows.
+
+        `reads` is the other namespace that the query names, if there is one.
+        """
+        self._create_view(name, query, comment)
+        others = {reads.name: reads.location} if reads and reads.name != self.name else {}
+        self._define("views", {name: {"query": query, "comment": comment, "others": others}})
 
     def stored_tables(self) -> list[Table]:
         """Every table that has been stored here, whether or not the catalog knows it."""
@@ -72,16 +91,62 @@ class Namespace:
         return [table for table in map(self.table, names) if table.exists()]
 
     def restore(self) -> "Namespace":
-        """Put the stored tables back in the catalog, for a session whose catalog does not persist."""
+        """Put the stored tables and the views back in the catalog, under this namespace's present name.
+
+        Nothing is written. Other namespaces that the views read are restored as well.
+        """
         for table in self.stored_tables():
             if not self.spark.catalog.tableExists(table.name):
                 table.publish()
+        _, definitions = self._definitions()
+        for source, path in definitions["extract"].items():
+            if not self.has(source_table_name(source)):
+                self._attach(source, path)
+        missing = {name: view for name, view in definitions["views"].items() if not self.has(name)}
+        for other, location in {pair for view in missing.values() for pair in view["others"].items()}:
+            if not self.spark.catalog.databaseExists(other):
+                Namespace(self.spark, other, location).restore()
+
+        def restore_view(name: str) -> None:
+            view = missing.pop(name)
+
+            def restored_input(table: re.Match) -> str:
+                if table[1] in view["others"]:
+                    return table[0]
+                if table[2] in missing:
+                    restore_view(table[2])
+                return self.qualified(table[2])
+
+            self._create_view(name, _VIEW_INPUT.sub(restored_input, view["query"]), view["comment"])
+
+        while missing:
+            restore_view(next(iter(missing)))
         return self
 
     def attach_extract(self, folder: str) -> "Namespace":
         """Make a Parquet extract the sources of this namespace, without copying it."""
-        for source in MODEL_SOURCES:
-            name = self.qualified(source_table_name(source))
-            path = files.absolute_path(self.spark, extract_path(folder, source))
-            catalog.publish_folder(self.spark, name, EXTRACT_SCHEMAS[source], path)
+        paths = {source: files.absolute_path(self.spark, extract_path(folder, source)) for source in MODEL_SOURCES}
+        for source, path in paths.items():
+            self._attach(source, path)
+        self._define("extract", paths)
         return self
+
+    def _attach(self, source: str, path: str) -> None:
+        catalog.publish_folder(self.spark, self.qualified(source_table_name(source)), EXTRACT_SCHEMAS[source], path)
+
+    def _create_view(self, name: str, query: str, comment: str) -> None:
+        comment = catalog.quote_text(comment)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {comment} AS {query}")
+
+    def _definitions(self) -> tuple[int, dict[str, dict]]:
+        """What the namespace has besides stored tables, and the number of the small file that says so."""
+        folder = f"{self.location}/_definitions"
+        for name in files.list_names(self.spark, folder, "*.json", last=1):
+            return int(name.removesuffix(".json")), json.loads(files.read_text(self.spark, f"{folder}/{name}"))
+        return 0, {"extract": {}, "views": {}}
+
+    def _define(self, kind: str, entries: dict) -> None:
+        with _definitions_lock:
+            number, before = self._definitions()
+            if (after := before | {kind: before[kind] | entries}) != before:
+                files.create_text(self.spark, f"{self.location}/_definitions/{number + 1:012}.json", json.dumps(after))

@@ -13,17 +13,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from patronage.operators.frames import small_frame
 from patronage.operators.joins import join_on_keys
-from patronage.operators.latest import latest_per_key
-from patronage.operators.merge import change_set, merge_upsert
 from patronage.sources import catalog, files
 
 WHOLE_TABLE = "all"
-# What a keyed table stores with a changed row. Both read as null in its oldest folder, which lacks them.
-CHANGE_COLUMNS = (StructField("_change", LongType()), StructField("_removed", BooleanType()))
 
 
 @dataclass(frozen=True)
@@ -142,13 +138,25 @@ class PartitionedTable(Table):
         """The sorted labels of the partitions that hold rows."""
         return sorted(self._current().folders)
 
+    def labels_of(self, rows: DataFrame) -> set[str]:
+        """The labels of the partitions in which these rows belong."""
+        return {row[0] for row in rows.selectExpr(self.partitioning.label).distinct().collect()}
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a write with this or a later `batch_id` has completed."""
+        return self._current().batch_id >= batch_id
+
     def read_partitions(self, labels: Collection[str]) -> DataFrame:
         """The rows of some partitions; no other file is listed or opened."""
         version = self._current()
         folders = [folder for label, folder in version.folders.items() if label in labels]
         return self._scan(self._schema(version), folders)
 
-    def replace_partitions(self, rows: DataFrame, labels: Collection[str]) -> None:
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `keys`, whose columns must tell the partition."""
+        return join_on_keys(self.read_partitions(self.labels_of(keys)), keys, keys.columns, "left_semi")
+
+    def replace_partitions(self, rows: DataFrame, labels: Collection[str], batch_id: int = -1) -> None:
         """Make `rows` the whole content of these partitions. A partition without rows disappears."""
         version = self._current()
         written = self._write(rows)
@@ -156,26 +164,35 @@ class PartitionedTable(Table):
             raise ValueError(f"Rows fall outside the partitions being replaced: {sorted(strays)}")
         kept = {label: folder for label, folder in version.folders.items() if label not in labels}
         schema = _with_new_columns(self._schema(version), rows.schema) if kept else rows.schema
-        self._commit(replace(version, schema=schema.jsonValue(), folders=kept | written))
+        batch_id = max(batch_id, version.batch_id)
+        self._commit(replace(version, schema=schema.jsonValue(), folders=kept | written, batch_id=batch_id))
 
-    def merge(self, batch: DataFrame, keys: Sequence[str]) -> None:
-        """Upsert a batch, rewriting the partitions that it adds rows to or takes keys from.
-
-        The batch is read several times, so materialize one that is costly to compute.
-        """
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, labels: Collection[str] | None = None) -> None:
+        """Put `rows` in the place of all that agree with a row of `keys`, in the keys' partitions or the given ones."""
+        labels = self.labels_of(keys) if labels is None else labels
         if not self.exists():
-            self.overwrite(batch)
-            return
-        # A key may have moved, so all stored keys are looked at, but only as hashes. A collision merely
-        # rewrites a partition for nothing.
-        label, key_hash = F.expr(self.partitioning.label), F.xxhash64(*keys).alias("_key_hash")
-        matched = self.read().select("*", key_hash).join(batch.select(key_hash).distinct(), "_key_hash", "left_semi")
-        touched = {row[0] for row in matched.select(label).union(batch.select(label)).distinct().collect()}
-        if touched:
-            self.replace_partitions(merge_upsert(self.read_partitions(touched), batch, keys), touched)
+            self.replace_partitions(rows, labels)
+        elif labels:
+            others = join_on_keys(self.read_partitions(labels), keys.distinct(), keys.columns, "left_anti")
+            self.replace_partitions(others.unionByName(rows), labels)
         else:
             self.publish()
 
+    def merge(self, batch: DataFrame, keys: Sequence[str], keys_move: bool = False) -> set[str]:
+        """Upsert a batch, reading and rewriting only the partitions that it falls in, and return their labels.
+
+        If a key's row may change its partition, say `keys_move`; then the keys of the whole table are looked at.
+        The batch is read several times, so materialize one that is costly to compute.
+        """
+        touched = self.labels_of(batch)
+        if keys_move and self.exists():
+            # Hashes are enough, because a collision merely rewrites a partition for nothing.
+            key_hash = F.xxhash64(*keys).alias("_key_hash")
+            hashes = batch.select(key_hash).distinct()
+            touched |= self.labels_of(self.read().select("*", key_hash).join(hashes, "_key_hash", "left_semi"))
+        self.replace_keys(batch.select(*keys), batch, touched)
+        return touched
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write, column = f"rows-{uuid4().hex}", self.partition_column
         rows = rows.withColumn(column, F.expr(self.partitioning.label))
@@ -185,6 +202,19 @@ class PartitionedTable(Table):
         return self._partition_folders(write)
 
 
+class BucketedTable(PartitionedTable):
+    """A table partitioned by a hash of one column, for changes to keys that have no natural partition.
+
+    The number of buckets, by default the cluster's cores, is fixed by the first write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, name: str | None = None, buckets: int | None = None):
+        stored_column = Table(spark, path)._current().partition_column
+        column = stored_column or f"bucket_of_{buckets or spark.sparkContext.defaultParallelism}"
+        label = f"string(pmod(xxhash64({key}), {column.removeprefix('bucket_of_')}))"
+        super().__init__(spark, path, Partitioning(column, label), name)
+
+
 class BatchTable(PartitionedTable):
     """A table that grows by numbered batches. The latest batch may be appended again, and replaces itself.
 
@@ -206,73 +236,6 @@ class BatchTable(PartitionedTable):
         return self.read_partitions([str(batch_id)])
 
 
-class KeyedTable(Table):
-    """One row per key, for frequent changes to scattered keys, which would touch every partition.
-
-    A change writes only the changed rows, and readers lay them over the older ones. After `max_changes`
-    of them the table is folded into a single folder again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 24):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.max_changes = max_changes
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether an upsert with this or a later `batch_id` has completed."""
-        return self._current().batch_id >= batch_id
-
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
-        version = self._current()
-        schema = self._schema(version)
-        base_folder, *change_folders = version.folders.values()
-        base = self._scan(schema, [base_folder])
-        if not change_folders:
-            return base
-        changes = self._scan(StructType([*schema, *CHANGE_COLUMNS]), change_folders)
-        return join_on_keys(base, changes, self.keys, "left_anti").unionByName(self._standing(changes))
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of `wanted`, whose columns are some or all of the keys."""
-        if not set(wanted.columns) <= set(self.keys):
-            raise ValueError(f"Rows can only be looked up by {self.keys}.")
-        version = self._current()
-        written = self._scan(StructType([*self._schema(version), *CHANGE_COLUMNS]), version.folders.values())
-        return self._standing(join_on_keys(written, wanted, wanted.columns, "left_semi"))
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert the rows, or put them in the place of the stored ones with the same keys."""
-        self._change(rows.withColumn("_removed", F.lit(False)), batch_id)
-
-    def replace_matching(self, wanted: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` all that `read_matching(wanted)` returns, writing only what differs."""
-        if not self.exists():
-            self.upsert(rows)
-            return
-        changes = change_set(self.read_matching(wanted), rows, self.keys)
-        self._change(changes.select(*self.keys, "new.*", F.isnull("new").alias("_removed")))
-
-    def _standing(self, written: DataFrame) -> DataFrame:
-        newest = latest_per_key(written, self.keys, ["_change"])
-        return newest.where("_removed IS NOT TRUE").drop("_change", "_removed")
-
-    def _change(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        version = self._current()
-        if batch_id is not None:
-            version = replace(version, batch_id=batch_id)
-        if not version.number:
-            rows = changes.drop("_removed")
-            self._commit(replace(version, schema=rows.schema.jsonValue(), folders=self._write(rows)))
-            return
-        stored_types = (F.col(column.name).cast(column.dataType) for column in self._schema(version))
-        numbered = changes.select(*stored_types, F.lit(version.number).cast("long").alias("_change"), "_removed")
-        folder = self._write(numbered)[WHOLE_TABLE]
-        self._commit(replace(version, folders={**version.folders, str(version.number): folder}))
-        if len(version.folders) >= self.max_changes:
-            self.overwrite(self.read().hint("rebalance"))
-
-
 def _with_new_columns(stored: StructType, incoming: StructType) -> StructType:
     """Partitions that stay keep their files, so columns may be added but not retyped."""
     for column in incoming:

@@ -1,5 +1,5 @@
-"""Structured Streaming jobs that keep stored tables current.
+"""Structured Streaming jobs that keep the tables of a namespace current.
 
 Rows here arrive up to months late and none may be dropped, so no job uses a watermark. Every result is
-independent of arrival order and batch boundaries.
+independent of arrival order and batch boundaries, and a batch reads only the partitions that it touches.
 """

@@ -1,81 +1,77 @@
-"""Jobs on the streams of items, item corrections and payments."""
+"""Jobs on the streams of items, item corrections and payments.
 
-from pyspark.sql import DataFrame, SparkSession
+Their state remembers when each key was first seen, and the stored rows are partitioned by that. An order changes for
+a few weeks at most, so a batch rewrites recent partitions only, however long the table's history is.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import ORDER_LINE, PAID
 from patronage.models import staging
 from patronage.models.items import with_category, with_seller_state
 from patronage.models.marketplace import Marketplace
-from patronage.operators.merge import latest_edits
+from patronage.operators.merge import EDIT_ORDER
 from patronage.quality.reconciliation import balance_status
-from patronage.session import SHUFFLE_PARTITIONS, shuffle_partitions
-from patronage.sources.tables import KeyedTable
-from patronage.streaming.job import StreamJob
-
-EDIT_COLUMNS = (*ORDER_LINE, "edit_id", "edited_at", "product_id", "seller_id", "price", "freight_value")
+from patronage.scratch import materialize
+from patronage.sources.namespace import Namespace
+from patronage.sources.tables import Partitioning
+from patronage.streaming.job import StatefulJob
 
-# State that grows with the number of orders must not live on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+EDIT_COLUMNS = ("edit_id", "edited_at", "product_id", "seller_id", "price", "freight_value")
+BY_FIRST_SIGHT = Partitioning("first_seen_on", "string(date_from_unix_date(int(unix_seconds(first_seen) div 86400)))")
 
 
-class ItemCorrections(StreamJob):
-    """Keeps each order line's latest edit, enriched, in `lines`.
+class ItemCorrections(StatefulJob):
+    """Keeps each order line's latest edit, enriched, in `corrected_order_lines`. An older edit never wins."""
 
-    A batch's edits compete with the stored ones, so an older edit never wins, however late it comes.
-    """
+    name = "corrected_order_lines"
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, market: Marketplace):
-        super().__init__(spark, folder)
+    def __init__(self, namespace: Namespace, market: Marketplace, state_partitions: int | None = None):
+        super().__init__(namespace, state_partitions)
         self.market = market
-        self.lines = KeyedTable(spark, f"{folder}/lines", ORDER_LINE)
+        self.lines = namespace.partitioned_table(self.name, BY_FIRST_SIGHT)
+
+    def transform(self, edits: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*EDIT_COLUMNS), F.struct(*EDIT_ORDER)).alias("edit")
+        return _running(edits, ORDER_LINE, latest).select(*ORDER_LINE, "edit.*", "first_seen")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        market, edits = self.market, batch.select(*EDIT_COLUMNS)
-        if self.lines.exists():
-            stored = self.lines.read_matching(edits.select(*ORDER_LINE).distinct())
-            edits = edits.union(stored.select(*EDIT_COLUMNS))
-        categorized = with_category(latest_edits(edits, ORDER_LINE), market.products, market.translations)
+        market = self.market
+        categorized = with_category(self.changes(batch), market.products, market.translations)
         item_total = (F.col("price") + F.col("freight_value")).alias("item_total")
-        self.lines.upsert(
-            with_seller_state(categorized, market.sellers).select(
-                *EDIT_COLUMNS, item_total, "product_category_name_english", "seller_state"
-            )
+        lines = with_seller_state(categorized, market.sellers).select(
+            *ORDER_LINE, *EDIT_COLUMNS, item_total, "product_category_name_english", "seller_state", "first_seen"
         )
+        self.lines.merge(materialize(lines), ORDER_LINE)
 
 
-class PaymentReconciliation(StreamJob):
-    """Keeps each order's item total, payment total and status in `balances`, whichever side comes first.
-
-    The totals live in Spark's state store, which passes on only the orders that a batch has changed. So the
-    work per batch does not grow with the table, and a repeated batch just writes the same rows again.
-    `state_partitions` defaults to the session's shuffle partitions and is fixed by the first start.
-    """
+class PaymentReconciliation(StatefulJob):
+    """Keeps each order's item total, payment total and status in `order_balances`, whichever side comes first."""
 
+    name = "order_balances"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
-        partitions = state_partitions or shuffle_partitions(spark)
-        super().__init__(spark, folder, {**STATE_ON_DISK, SHUFFLE_PARTITIONS: partitions})
-        self.balances = KeyedTable(spark, f"{folder}/balances", ["order_id"])
+    def __init__(self, namespace: Namespace, state_partitions: int | None = None):
+        super().__init__(namespace, state_partitions)
+        self.balances = namespace.partitioned_table(self.name, BY_FIRST_SIGHT)
 
     def transform(self, items: DataFrame, payments: DataFrame) -> DataFrame:
         """Summing the united streams keeps two numbers per order, where a join would keep every row."""
         charged = staging.order_items(items).select("order_id", "item_total")
         paid = staging.order_payments(payments).select("order_id", "payment_value")
-        return (
-            charged.unionByName(paid, allowMissingColumns=True)
-            .where(F.isnotnull("order_id"))
-            .groupBy("order_id")
-            .agg(F.sum("item_total").alias("items_total"), F.sum("payment_value").alias(PAID))
-            .withColumn("status", balance_status())
-        )
+        amounts = charged.unionByName(paid, allowMissingColumns=True).where(F.isnotnull("order_id"))
+        totals = F.sum("item_total").alias("items_total"), F.sum("payment_value").alias(PAID)
+        return _running(amounts, ["order_id"], *totals).withColumn("status", balance_status())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.balances.upsert(batch)
+        self.balances.merge(self.changes(batch), ["order_id"])
+
+
+def _running(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The aggregates and `first_seen`. A stream's current time is its batch's, also when that is delivered again."""
+    stamped = stream.withColumn("seen", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(*aggregates, F.min("seen").alias("first_seen"))

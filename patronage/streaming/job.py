@@ -1,45 +1,69 @@
 """What the streaming jobs share: watching a folder, saving progress and starting a query."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from patronage.operators.frames import small_frame
 from patronage.operators.joins import join_on_keys
+from patronage.scratch import materialize
+from patronage.session import LISTING_TASKS, SHUFFLE_PARTITIONS, overriding
+from patronage.sources.namespace import Namespace
 from patronage.sources.schemas import EXTRACT_SCHEMAS
-from patronage.sources.tables import BatchTable
+from patronage.sources.tables import BucketedTable
+
+# Spark would ignore a file that is a week older than the newest one, as a moved or restored file can be.
+ANY_FILE_AGE = "3650000d"
+
+# State that grows with the number of orders must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader for every file that lands in or below a folder, however old it is."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+    return spark.readStream.options(**options)
 
 
 def watch_folder(spark: SparkSession, folder: str, source: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the Parquet files that land in or below a folder, with a source's declared schema."""
-    reader = spark.readStream.schema(EXTRACT_SCHEMAS[source]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return file_stream(spark, files_per_batch).schema(EXTRACT_SCHEMAS[source]).parquet(folder)
 
 
-def append_and_recall(facts: BatchTable, rows: DataFrame, batch_id: int, key: str) -> tuple[DataFrame, DataFrame]:
-    """Append a batch, and return its distinct keys and all facts of those keys from any batch.
+def append_and_recall(facts: BucketedTable, rows: DataFrame, batch_id: int, key: str) -> tuple[DataFrame, DataFrame]:
+    """Add a batch to the facts, and return its distinct keys and all facts of those keys from any batch.
 
-    A result that is worked out anew from these depends neither on arrival order nor on batch boundaries.
+    A result that is worked out anew from these depends neither on arrival order nor on batch boundaries. Unlike
+    Spark's state store, a table can hold any number of facts for one key.
     """
-    touched = facts.append(rows, batch_id).select(key).distinct()
-    return touched, join_on_keys(facts.read(), touched, [key], "left_semi")
+    rows = materialize(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    buckets, touched = facts.merge(rows, [key, "batch_id"]), rows.select(key).distinct()
+    return touched, join_on_keys(facts.read_partitions(buckets), touched, [key], "left_semi").drop("batch_id")
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its progress in `folder`. Started again, it resumes from there.
+    """A job that keeps its results in a namespace, where SQL users find them. Started again, it resumes.
 
-    Spark delivers a batch again if the job stopped while storing it, so `store` must bear repeating.
-    `settings` are Spark settings for its query, which the session has only during `start` and `catch_up`.
+    Its progress and working tables are in `folder`. Spark delivers a batch again if the job stopped while storing
+    it, so `store` must bear repeating. `settings` are Spark settings for its query alone.
     """
 
+    name: str
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Mapping[str, str | int] | None = None):
-        self.spark = spark
-        self.folder = folder
-        self.settings = settings or {}
+    def __init__(self, namespace: Namespace, settings: Mapping[str, str | int] | None = None):
+        self.spark = namespace.spark
+        self.folder = f"{namespace.location}/_{self.name}"
+        self.settings = {LISTING_TASKS: self.spark.sparkContext.defaultParallelism, **(settings or {})}
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job; by default there is one input, which is passed on as it is."""
@@ -52,8 +76,7 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has landed, and return when it is stored."""
-        with _overriding(self.spark, self.settings):
-            self.start(*streams).awaitTermination()
+        self.start(*streams).awaitTermination()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """In the background, process what has landed, or keep going at an interval such as `every="1 minute"`."""
@@ -65,20 +88,20 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
         )
         # A query copies the session's settings as it starts, so they can be put back right after.
-        with _overriding(self.spark, self.settings):
+        with overriding(self.spark, self.settings):
             return writer.start()
 
 
-@contextmanager
-def _overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+class StatefulJob(StreamJob):
+    """A job whose running state is in Spark's state store, which passes on only what a batch has changed.
+
+    `state_partitions` defaults to the cluster's cores and is fixed by the first start.
+    """
+
+    def __init__(self, namespace: Namespace, state_partitions: int | None = None):
+        partitions = state_partitions or namespace.spark.sparkContext.defaultParallelism
+        super().__init__(namespace, {**STATE_ON_DISK, SHUFFLE_PARTITIONS: partitions})
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """The batch, computed once, in the job's session. A stateful query's own has adaptive execution turned off."""
+        return small_frame(self.spark, [], batch.schema).union(materialize(batch))

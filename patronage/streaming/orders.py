@@ -5,32 +5,39 @@ Each looks its batch up in static tables that are as large as the orders themsel
 execution pick the joins, neither of which a stateful streaming query can do.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.columns import ADDRESS, CITY, PAID, PERSON, PURCHASED_AT, STATE
 from patronage.functions.numbers import or_zero
 from patronage.functions.rules import CHURN_RULE, ChurnRule
+from patronage.functions.times import month_label_sql
 from patronage.models.marketplace import Marketplace
 from patronage.models.orders import dated_orders, purchase_days, valid_orders, with_payment
-from patronage.operators.joins import join_on_keys
 from patronage.operators.latest import latest_per_key
 from patronage.operators.running import with_preceding
 from patronage.operators.skew import hot_keys
 from patronage.scratch import materialize
-from patronage.sources.tables import BatchTable, KeyedTable
+from patronage.sources.namespace import Namespace
+from patronage.sources.tables import BucketedTable, PartitionedTable, Partitioning
 from patronage.streaming.job import StreamJob, append_and_recall
 
+BY_PURCHASE_MONTH = Partitioning("purchase_month", month_label_sql("purchase_date"))
+BY_ALERT_MONTH = Partitioning("alert_month", month_label_sql("alert_date"))
+
 
 class RfmMetrics(StreamJob):
-    """Keeps each known person's last real purchase, frequency and monetary value in `metrics`."""
+    """Keeps each known person's last real purchase, frequency and monetary value in `rfm_metrics`."""
+
+    name = "rfm_metrics"
 
-    def __init__(self, spark: SparkSession, folder: str, market: Marketplace):
-        super().__init__(spark, folder)
+    def __init__(self, namespace: Namespace, market: Marketplace, buckets: int | None = None):
+        super().__init__(namespace)
         self.market = market
-        self.metrics = KeyedTable(spark, f"{folder}/metrics", [PERSON])
+        self.metrics = namespace.bucketed_table(self.name, PERSON, buckets)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = self.market.replacing(orders=batch).with_payments_narrowed()
@@ -44,22 +51,24 @@ class RfmMetrics(StreamJob):
             "frequency": F.sum("frequency"),
             "monetary": F.sum("monetary").cast("decimal(30,2)"),
         }
-        _accumulate(self.metrics, additions, totals, batch_id)
+        _accumulate(self.metrics, additions, [PERSON], totals, batch_id)
 
 
 class DailyOrders(StreamJob):
-    """Keeps orders and revenue per purchase day and state in `totals`.
+    """Keeps orders and revenue per purchase day and state in `daily_orders`.
 
     An order that arrives more than `max_delay` after its purchase is only counted as too late. It goes to
-    `set_apart`, as does an order without a purchase time. Lateness is each row's own, not a watermark's.
+    `orders_set_apart`, as does an order without a purchase time. Lateness is each row's own, not a watermark's.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, market: Marketplace, max_delay: timedelta = timedelta(days=7)):
-        super().__init__(spark, folder)
+    name = "daily_orders"
+
+    def __init__(self, namespace: Namespace, market: Marketplace, max_delay: timedelta = timedelta(days=7)):
+        super().__init__(namespace)
         self.market = market
         self.max_delay = max_delay
-        self.totals = KeyedTable(spark, f"{folder}/totals", ["purchase_date", STATE])
-        self.set_apart = BatchTable(spark, f"{folder}/set_apart")
+        self.totals = namespace.partitioned_table(self.name, BY_PURCHASE_MONTH)
+        self.set_apart = namespace.batch_table("orders_set_apart")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_too_late = F.col("arrived_at") > F.col(PURCHASED_AT) + F.lit(self.max_delay)
@@ -83,27 +92,29 @@ class DailyOrders(StreamJob):
             "revenue": or_zero(F.sum("revenue")).cast("decimal(30,2)"),
             "too_late_orders": F.sum("too_late_orders"),
         }
-        _accumulate(self.totals, additions, totals, batch_id)
+        _accumulate(self.totals, additions, ["purchase_date", STATE], totals, batch_id)
 
 
 class LocationHistory(StreamJob):
-    """Keeps a type-2 history of city and state, in purchase time, in `history`.
+    """Keeps a type-2 history of city and state, in purchase time, in `location_history`.
 
     A late order can split an old version, so the addresses of all orders are kept in `addresses`, and the
     versions of the persons in a batch are worked out anew.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, market: Marketplace):
-        super().__init__(spark, folder)
+    name = "location_history"
+
+    def __init__(self, namespace: Namespace, market: Marketplace, buckets: int | None = None):
+        super().__init__(namespace)
         self.market = market
-        self.addresses = BatchTable(spark, f"{folder}/addresses")
-        self.history = KeyedTable(spark, f"{folder}/history", [PERSON, "valid_from"])
+        self.addresses = BucketedTable(self.spark, f"{self.folder}/addresses", PERSON, buckets=buckets)
+        self.history = namespace.bucketed_table(self.name, PERSON, buckets)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         orders = dated_orders(self.market.replacing(orders=batch).customer_orders)
         addresses = orders.select(PERSON, PURCHASED_AT, "order_id", *ADDRESS)
         buyers, their_orders = append_and_recall(self.addresses, addresses, batch_id, PERSON)
-        self.history.replace_matching(buyers, location_versions(their_orders.drop("batch_id")))
+        self.history.replace_keys(buyers, location_versions(their_orders))
 
 
 def location_versions(orders: DataFrame) -> DataFrame:
@@ -120,33 +131,36 @@ def location_versions(orders: DataFrame) -> DataFrame:
 
 
 class ChurnAlerts(StreamJob):
-    """Keeps, in `alerts`, every day on which silence has moved a person into a worse churn tier.
+    """Keeps, in `churn_alerts`, every day on which silence has moved a person into a worse churn tier.
 
-    Time is the data's own: the horizon is the day after the latest purchase seen. A batch revisits its
-    buyers, whose late orders can withdraw alerts, and anyone for whom a deadline has just passed.
+    A batch works out its buyers' `schedule` anew: all their alerts, also those still to come. Time is the data's
+    own, and the scheduled alerts stand up to the day after the latest purchase seen.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, market: Marketplace, rule: ChurnRule = CHURN_RULE):
-        super().__init__(spark, folder)
+    name = "churn_alerts"
+
+    def __init__(
+        self, namespace: Namespace, market: Marketplace, rule: ChurnRule = CHURN_RULE, buckets: int | None = None
+    ):
+        super().__init__(namespace)
         self.market = market
         self.rule = rule
-        self.days = BatchTable(spark, f"{folder}/purchase_days")
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", [PERSON, "alert_date"])
+        self.days = BucketedTable(self.spark, f"{self.folder}/purchase_days", PERSON, buckets=buckets)
+        self.schedule = PartitionedTable(self.spark, f"{self.folder}/schedule", BY_ALERT_MONTH)
+        self.alerts = namespace.partitioned_table(self.name, BY_ALERT_MONTH)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.append(purchase_days(self.market.replacing(orders=batch).customer_orders), batch_id)
-        days = self.days.read()
-        day, is_new = F.unix_date("purchase_date"), F.col("batch_id") == batch_id
-        earlier_horizon, horizon = days.agg(F.max(F.when(~is_new, day)) + 1, F.max(day) + 1).first()
-
-        def just_passed(silent_days: int) -> Column:
-            deadline = day + (silent_days + 1)
-            return (deadline > F.lit(earlier_horizon)) & (deadline <= F.lit(horizon))
+        new_days = purchase_days(self.market.replacing(orders=batch).customer_orders)
+        buyers, their_days = append_and_recall(self.days, new_days, batch_id, PERSON)
+        deadlines = their_days.withColumn("silence", _each_silence(self.rule))
+        changed = self.schedule.labels_of(deadlines.selectExpr("purchase_date + silence AS alert_date"))
+        self.schedule.replace_keys(buyers, churn_alerts(their_days, self.rule), changed)
 
-        is_due = is_new | just_passed(self.rule.quiet_days) | just_passed(self.rule.silent_days)
-        revisited = days.where(is_due).select(PERSON).distinct()
-        alerts = churn_alerts(join_on_keys(days, revisited, [PERSON], "left_semi"), self.rule)
-        self.alerts.replace_matching(revisited, alerts.where(F.unix_date("alert_date") <= F.lit(horizon)))
+        # The latest purchase is the one whose alert is scheduled last.
+        months, standing_until = self.schedule.labels(), max(self.alerts.labels(), default="")
+        horizon = self.schedule.read_partitions(months[-1:]).agg(F.max("last_purchase_date") + 1).scalar()
+        due = changed | {month for month in months if month >= standing_until}
+        self.alerts.replace_partitions(self.schedule.read_partitions(due).where(F.col("alert_date") <= horizon), due)
 
 
 def churn_alerts(days: DataFrame, rule: ChurnRule = CHURN_RULE) -> DataFrame:
@@ -157,23 +171,30 @@ def churn_alerts(days: DataFrame, rule: ChurnRule = CHURN_RULE) -> DataFrame:
     return (
         days.groupBy(PERSON, day)
         .agg(F.sum(F.sum("orders")).over(by_date).alias("orders_so_far"), F.lead(day).over(by_date).alias("next_date"))
-        .withColumn("silence", F.explode(F.lit(sorted({rule.quiet_days + 1, rule.silent_days + 1}))))
+        .withColumn("silence", _each_silence(rule))
         .where(tier != rule.tier(silence - 1, orders_so_far))
         .where(F.isnull("next_date") | (F.col("next_date") >= alert_date))
         .select(PERSON, alert_date.alias("alert_date"), tier.alias("churn_risk_tier"), day.alias("last_purchase_date"))
     )
 
 
-def _accumulate(table: KeyedTable, additions: DataFrame, totals: dict[str, Column], batch_id: int) -> None:
-    """Add a batch to running totals. The table remembers the batch, so a repeat adds nothing."""
+def _each_silence(rule: ChurnRule) -> Column:
+    return F.explode(F.lit(sorted({rule.quiet_days + 1, rule.silent_days + 1})))
+
+
+def _accumulate(
+    table: PartitionedTable, additions: DataFrame, keys: Sequence[str], totals: dict[str, Column], batch_id: int
+) -> None:
+    """Add a batch to the running totals in its partitions. The table remembers the batch, so a repeat adds nothing."""
     if table.has_batch(batch_id):
+        table.publish()
         return
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*table.keys).agg(*(total.alias(name) for name, total in totals.items()))
+        return rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
 
-    changed = combine(additions)
+    changed = materialize(combine(additions))
+    labels = table.labels_of(changed)
     if table.exists():
-        changed = materialize(changed)
-        changed = combine(changed.unionByName(table.read_matching(changed.select(*table.keys))))
-    table.upsert(changed, batch_id=batch_id)
+        changed = combine(table.read_partitions(labels).unionByName(changed))
+    table.replace_partitions(changed, labels, batch_id)

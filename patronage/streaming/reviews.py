@@ -2,31 +2,36 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import DELIVERED_AT, PERSON
 from patronage.functions.rules import is_bad_review
 from patronage.models import staging
 from patronage.models.marketplace import Marketplace
-from patronage.sources.tables import BatchTable, KeyedTable
-from patronage.streaming.job import StreamJob, append_and_recall
+from patronage.sources.namespace import Namespace
+from patronage.sources.tables import BucketedTable
+from patronage.streaming.job import StatefulJob, StreamJob, append_and_recall
 
 REVIEW_COLUMNS = ("order_id", "review_id", "review_score", "review_creation_date")
+# The reviews of one order are spread over this many keys of the state store, each with a copy of the order.
+REVIEW_SALTS = 8
 
 
 class ReviewScores(StreamJob):
-    """Keeps each known person's number of scored orders and mean score in `scores`.
+    """Keeps each known person's number of scored orders and mean score in `review_scores`.
 
     A newer review replaces an order's score and a newer invalid one withdraws it. So `picks` remembers each
     batch's latest review of every order, valid or not, and the authors in a batch are scored anew.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, market: Marketplace):
-        super().__init__(spark, folder)
+    name = "review_scores"
+
+    def __init__(self, namespace: Namespace, market: Marketplace, buckets: int | None = None):
+        super().__init__(namespace)
         self.market = market
-        self.picks = BatchTable(spark, f"{folder}/picks")
-        self.scores = KeyedTable(spark, f"{folder}/scores", [PERSON])
+        self.picks = BucketedTable(self.spark, f"{self.folder}/picks", PERSON, buckets=buckets)
+        self.scores = namespace.bucketed_table(self.name, PERSON, buckets)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         latest = staging.latest_reviews(batch.select(*REVIEW_COLUMNS, "review_answer_timestamp"))
@@ -42,43 +47,37 @@ class ReviewScores(StreamJob):
             .groupBy(PERSON)
             .agg(F.count("*").alias("reviewed_orders"), F.avg("review_score").alias("avg_review_score"))
         )
-        self.scores.replace_matching(authors, scores)
+        self.scores.replace_keys(authors, scores)
 
 
-class BadReviewAlerts(StreamJob):
-    """Appends to `alerts`, once each, the bad reviews that follow a late delivery `within` a period.
+class BadReviewAlerts(StatefulJob):
+    """Appends to `bad_review_alerts`, once each, the bad reviews that follow a late delivery `within` a period.
 
-    Either side may come at any time, so a stream-stream join could never let go of its state. The late
-    orders and bad reviews are kept in the table `signs` instead, and a batch matches those of its orders.
+    Either side may come at any time, so the join keeps all late orders and bad reviews, but nothing else, as state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(days=14)):
-        super().__init__(spark, folder)
+    name = "bad_review_alerts"
+
+    def __init__(self, namespace: Namespace, within: timedelta = timedelta(14), state_partitions: int | None = None):
+        super().__init__(namespace, state_partitions)
         self.within = within
-        self.signs = BatchTable(spark, f"{folder}/signs")
-        self.alerts = BatchTable(spark, f"{folder}/alerts")
+        self.alerts = namespace.batch_table(self.name)
 
     def transform(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
-        """One stream of late orders and bad reviews, each with nulls in the other's columns."""
-        late_orders = staging.orders(orders).where("is_delivered_late").select("order_id", DELIVERED_AT)
-        bad_reviews = (
+        every_salt = F.explode(F.lit(list(range(REVIEW_SALTS)))).alias("salt")
+        late_orders = staging.orders(orders).where("is_delivered_late").select("order_id", DELIVERED_AT, every_salt)
+        delivered = F.col(DELIVERED_AT)
+        return (
             staging.parsed_reviews(reviews)
             .where(is_bad_review(F.col("review_score")))
             .dropna(subset=["order_id", "review_creation_date"])
             .select(*REVIEW_COLUMNS)
+            .dropDuplicates()
+            .withColumn("salt", F.pmod(F.hash(*REVIEW_COLUMNS), F.lit(REVIEW_SALTS)))
+            .join(late_orders, ["order_id", "salt"])
+            .where(F.col("review_creation_date").between(delivered, delivered + F.lit(self.within)))
+            .drop("salt")
         )
-        return bad_reviews.unionByName(late_orders, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        _, signs = append_and_recall(self.signs, batch.distinct(), batch_id, "order_id")
-        delivered = F.col(DELIVERED_AT)
-        late_orders = signs.select("order_id", delivered, F.col("batch_id").alias("order_batch")).dropna()
-        # An alert belongs to the first batch in which both of its sides were known.
-        alerts = (
-            signs.select(*REVIEW_COLUMNS, "batch_id")
-            .join(late_orders, "order_id")
-            .where(F.col("review_creation_date").between(delivered, delivered + F.lit(self.within)))
-            .groupBy(*REVIEW_COLUMNS, DELIVERED_AT)
-            .agg(F.min(F.greatest("batch_id", "order_batch")).alias("batch_id"))
-        )
-        self.alerts.append(alerts.where(F.col("batch_id") == batch_id), batch_id)
+        self.alerts.append(batch, batch_id)

@@ -2,23 +2,28 @@
 
 import io
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from patronage.sources.tables import Table
 
-def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a statement, with each Parquet table of the folder as a view."""
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
+
+def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The column names and types and the rows of a statement, with the folder's Parquet tables as views."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+        return [(name, str(data_type).lower()) for name, data_type, *_ in result.description], result.fetchall()
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
@@ -30,9 +35,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the statement's columns, in order, and its rows."""
+    """The result has the statement's columns, in order and in the same types, and its rows."""
     columns, rows = run_sql(data_dir, sql)
-    assert result.columns == columns
+    assert result.dtypes == [(name, SPARK_TYPES.get(data_type, data_type)) for name, data_type in columns]
     assert_same_rows(result, rows)
 
 
@@ -48,6 +53,29 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def files_opened() -> Iterator[set[str]]:
+    """Collects the files of every scan of a stored table that is set up meanwhile."""
+    opened, scan = set(), Table._scan
+
+    def recording_scan(*arguments) -> DataFrame:
+        rows = scan(*arguments)
+        opened.update(rows.inputFiles())
+        return rows
+
+    with patch.object(Table, "_scan", recording_scan):
+        yield opened
+
+
+@contextmanager
+def reads_only_part_of(*tables: Table) -> Iterator[None]:
+    """Most of the files that each table has now must stay closed meanwhile."""
+    stored = [set(table.read().inputFiles()) for table in tables]
+    with files_opened() as opened:
+        yield
+    assert all(2 * len(files & opened) < len(files) for files in stored)
+
+
 def _rows(rows: DataFrame | Iterable[Sequence]) -> Iterable[Sequence]:
     return rows.collect() if isinstance(rows, DataFrame) else rows
 

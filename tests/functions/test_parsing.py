@@ -3,8 +3,8 @@ from decimal import Decimal
 
 import pytest
 
-from patronage.functions.parsing import field_sql, review_score_sql, time_sql
-from patronage.sources.schemas import INT, LONG, MONEY, TEXT, TIME
+from patronage.functions.parsing import Forms, field_sql, review_score_sql, time_sql
+from patronage.sources.schemas import DOUBLE, INT, LONG, MONEY, TEXT, TIME
 
 CASES = {
     "time": (
@@ -27,6 +27,14 @@ CASES = {
     "long": (field_sql("text", LONG), {" +7 ": 7, str(-(2**63)): -(2**63)}, ["1.0", str(2**63), "1e3", "1 2"]),
     "int": (field_sql("text", INT), {"007": 7}, [str(2**31)]),
     "padded time": (field_sql("text", TIME), {" 2024-01-01 00:00:00 ": datetime(2024, 1, 1)}, ["soon"]),
+    "strict time": (field_sql("text", TIME, Forms.STRICT), {}, ["2024-01-01 00:00:00.5"]),
+    "landed time": (
+        field_sql("text", TIME, Forms.LANDED),
+        {"2024-01-01 00:00:00.000250": datetime(2024, 1, 1, microsecond=250)},
+        ["2024-01-01 00:00:00.", "2024-01-01"],
+    ),
+    "exported time": (field_sql("text", TIME, Forms.EXPORTED), {"2024-01-01T10:00": datetime(2024, 1, 1, 10)}, ["x"]),
+    "double": (field_sql("text", DOUBLE), {" -2.5e1 ": -25.0, "1e999": float("inf")}, ["NaN", "inf", "1d", " "]),
     "text": (field_sql("text", TEXT), {" 01037 ": " 01037 "}, []),
 }
 

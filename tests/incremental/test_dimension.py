@@ -4,22 +4,32 @@ import pytest
 
 from patronage.columns import PERSON
 from patronage.incremental.dimension import CustomerDimension
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, reads_only_part_of
 from tests.extracts import marketplace, purchase, shop, source_frame
 
 
-def test_a_late_order_and_an_account_merge_survive_a_crash_and_a_repeat(spark, tmp_path):
+@pytest.mark.parametrize("failing_table", ["ledger", "owners"])
+def test_a_late_order_and_an_account_merge_survive_a_crash_and_a_repeat(spark, namespace, failing_table):
     first = shop(purchase("o1", "A", "2024-03-01", "10", customer_city="newest"), purchase("o2", "B", None, "5"))
-    CustomerDimension(spark, str(tmp_path)).apply(marketplace(spark, **first))
+    CustomerDimension(namespace).apply(marketplace(spark, **first))
 
     late = marketplace(spark, **shop(purchase("o3", "A", "2024-01-01", "1", customer_city="oldest")))
     merge = source_frame(spark, "customer_edits", [{"customer_id": "checkout-o2", PERSON: "A", "edit_id": 1}])
-    crashing = CustomerDimension(spark, str(tmp_path))
-    with patch.object(crashing.ledger, "upsert", side_effect=OSError), pytest.raises(OSError):
+    crashing = CustomerDimension(namespace)
+    with patch.object(getattr(crashing, failing_table), "replace_keys", side_effect=OSError), pytest.raises(OSError):
         crashing.apply(late, merge)
 
     for _ in range(2):
-        dimension = CustomerDimension(spark, str(tmp_path))
+        dimension = CustomerDimension(namespace)
         dimension.apply(late, merge)
         people = dimension.read().select(PERSON, "lifetime_order_count", "lifetime_spend", "customer_city")
         assert_same_rows(people, [("A", 3, 16, "newest")])
+    assert_same_rows(dimension.owners.read().select(PERSON), [("A",)] * 3)
+
+
+def test_a_small_run_reads_little_and_the_result_has_a_name(spark, namespace):
+    dimension = CustomerDimension(namespace, buckets=8)
+    dimension.apply(marketplace(spark, **shop(*(purchase(f"o{n}", f"p{n}", None) for n in range(40)))))
+    with reads_only_part_of(dimension.people, dimension.ledger, dimension.owners):
+        dimension.apply(marketplace(spark, **shop(purchase("again", "p1", None))))
+    assert spark.sql(f"SELECT sum(lifetime_order_count) FROM {namespace.name}.current_customers").first()[0] == 41

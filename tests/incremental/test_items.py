@@ -9,7 +9,7 @@ from patronage.incremental.items import (
     load_new_items,
     start_order_lines,
 )
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, files_opened
 from tests.extracts import marketplace, purchase, shop, source_frame
 
 LOADED = [purchase("january", "A", "2024-01-10", "1"), purchase("march", "A", "2024-03-10", "1")]
@@ -69,3 +69,10 @@ def test_lines_without_one_clear_row_are_stored_apart(spark, namespace):
     assert_same_rows(table.read().select("order_id"), [("copied",)])
     rejects = namespace.read("rejects").select("order_id", "reason")
     assert_same_rows(rejects, [("torn", "conflicting_key")] * 2 + [("unnumbered", "null_key")])
+
+
+def test_a_new_month_opens_no_older_one_but_that_of_the_mark(spark, table):
+    march = set(table.read_partitions(["2024-03"]).inputFiles())
+    with files_opened() as opened:
+        load_new_items(marketplace(spark, **shop(*LOADED, purchase("april", "A", "2024-04-01", "1"))), table)
+    assert opened == march and table.labels() == ["2024-01", "2024-03", "2024-04"]

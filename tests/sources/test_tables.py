@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from patronage import Namespace
 from patronage.sources.files import create_text, read_text
-from patronage.sources.tables import BatchTable, KeyedTable, Partitioning
-from tests.comparing import assert_same_rows
+from patronage.sources.tables import BatchTable, Partitioning
+from tests.comparing import assert_same_rows, reads_only_part_of
 
 ROWS = "key string, month string, value int"
 BY_MONTH = Partitioning("part", "month")
@@ -22,11 +22,6 @@ def months(namespace, frame):
     return table
 
 
-@pytest.fixture
-def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), ["key", "month"], max_changes=3)
-
-
 def test_a_table_can_be_replaced_from_itself_and_change_its_columns(namespace, frame):
     table = namespace.table("things")
     before = table.overwrite(frame("value int", [1]))
@@ -62,7 +57,7 @@ def test_other_partitions_keep_their_files(months, namespace, frame):
 
 
 def test_a_merge_follows_a_key_into_another_partition(months, frame):
-    months.merge(frame(ROWS, ("a", "feb", 9), ("d", "apr", 4)), ["key"])
+    months.merge(frame(ROWS, ("a", "feb", 9), ("d", "apr", 4)), ["key"], keys_move=True)
     assert_same_rows(months.read(), [("a", "feb", 9), ("b", "feb", 2), ("c", "mar", 3), ("d", "apr", 4)])
 
 
@@ -89,25 +84,14 @@ def test_earlier_batches_are_put_together_without_loss(spark, tmp_path, frame):
     assert_same_rows(table.read(), [(batch_id, batch_id) for batch_id in (0, 1, 2, 5, 6)])
 
 
-def test_keyed_changes_survive_folding(keyed, frame):
-    expected = {}
-    for value, key in enumerate(["a", None, "a", "b", None, "a"]):
-        keyed.upsert(frame(ROWS, (key, "jan", value)), batch_id=value)
-        expected[key] = (key, "jan", value)
-        assert_same_rows(keyed.read(), expected.values())
-        assert keyed.has_batch(value) and not keyed.has_batch(value + 1)
-    assert len(keyed.unused_folders()) == 4
-
-
-def test_replacing_by_part_of_the_key_removes_what_is_left_out(keyed, frame):
-    keyed.upsert(frame(ROWS, ("a", "jan", 1), ("a", "feb", 2), ("b", "jan", 3), ("c", "jan", 4)))
-    wanted = frame("key string", ["a"], ["b"])
-    keyed.replace_matching(wanted, frame(ROWS, ("a", "jan", 1), ("a", "mar", None)))
-    assert_same_rows(keyed.read_matching(wanted), [("a", "jan", 1), ("a", "mar", None)])
-    keyed.upsert(frame(ROWS, ("b", "jan", 5)))
-    assert_same_rows(keyed.read(), [("a", "jan", 1), ("a", "mar", None), ("b", "jan", 5), ("c", "jan", 4)])
-    with pytest.raises(ValueError, match="looked up"):
-        keyed.read_matching(frame("value int", [1]))
+def test_replacing_keys_removes_what_is_left_out_and_opens_only_their_buckets(namespace, frame):
+    rows = [(key, "jan", 1) for key in [None, *"abcdefghijklmnop"]]
+    namespace.bucketed_table("things", "key", buckets=8).overwrite(frame(ROWS, *rows, ("a", "feb", 2)))
+    reopened, keys = namespace.bucketed_table("things", "key", buckets=3), frame("key string", ["a"], [None])
+    with reads_only_part_of(reopened):
+        reopened.replace_keys(keys, frame(ROWS, ("a", "mar", None)))
+        assert_same_rows(reopened.read_matching(keys), [("a", "mar", None)])
+    assert_same_rows(namespace.read("things").drop("bucket_of_8"), [*rows[2:], ("a", "mar", None)])
 
 
 def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
@@ -129,3 +113,19 @@ def test_a_new_catalog_finds_the_stored_tables(spark, months, namespace, frame):
     reopened = Namespace(spark, f"{namespace.name}_again", namespace.location).restore()
     for table in ("things", "whole"):
         assert_same_rows(reopened.read(table), namespace.read(table))
+
+
+def test_a_new_catalog_finds_the_views_and_the_namespaces_that_they_read(spark, tmp_path, namespace, frame):
+    other = Namespace.scratch(spark, "other")
+    other.table("whole").overwrite(frame("value int", [1]))
+    namespace.publish_view("top", "SELECT 0 AS value")
+    namespace.publish_view("middle", f"SELECT value + 1 AS value FROM {other.qualified('whole')}", reads=other)
+    namespace.publish_view("top", f"SELECT value * 10 AS value FROM {namespace.qualified('middle')}", "it's tenfold")
+    # Dropping a schema takes its folder along, so it is first pointed at an empty one.
+    spark.sql(f"ALTER SCHEMA {other.name} SET LOCATION '{tmp_path}/nowhere'")
+    spark.sql(f"DROP SCHEMA {other.name} CASCADE")
+    spark.sql(f"DROP VIEW {namespace.qualified('middle')}")
+
+    reopened = Namespace(spark, f"{namespace.name}_again", namespace.location).restore()
+    assert_same_rows(reopened.read("top"), [(20,)])
+    assert spark.catalog.getTable(reopened.qualified("top")).description == "it's tenfold"

@@ -1,5 +1,7 @@
 """Each job runs as a real stream. It is restarted after every batch, and has to repeat its last one."""
 
+import os
+import time
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,17 +10,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from patronage.columns import DELIVERED_AT, PROMISED_AT
+from patronage.sources.tables import BatchTable, Table
 from patronage.streaming.items import ItemCorrections, PaymentReconciliation
 from patronage.streaming.job import watch_folder
 from patronage.streaming.orders import ChurnAlerts, DailyOrders, LocationHistory, RfmMetrics
 from patronage.streaming.reviews import BadReviewAlerts, ReviewScores
-from tests.comparing import assert_same_rows
-from tests.extracts import marketplace, purchase, shop, source_table
+from tests.comparing import assert_same_rows, reads_only_part_of
+from tests.extracts import marketplace, purchase, shop, source_frame, source_table
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
-    """Runs a job over batches, each of which maps the job's sources to their new rows."""
+def feed(spark, tmp_path, namespace):
+    """Runs a job over batches, each of which maps the job's sources to their new rows.
+
+    Each batch's files are 90 days older than those before, as when a backfill is restored.
+    """
 
     def work_off(job, sources):
         streams = [watch_folder(spark, str(tmp_path / source), source) for source in sources]
@@ -31,15 +37,17 @@ def feed(spark, tmp_path):
                 super().store(batch, batch_id)
                 raise OSError("power cut")
 
-        arguments = [spark, str(tmp_path / "job"), *([marketplace(spark, **tables)] if tables else [])]
+        arguments = [namespace, *([marketplace(spark, **tables)] if tables else [])]
         for number, batch in enumerate(batches, 1):
             for source, rows in batch.items():
                 (tmp_path / source).mkdir(exist_ok=True)
                 pq.write_table(source_table(source, rows), tmp_path / source / f"{number}.parquet")
+                os.utime(tmp_path / source / f"{number}.parquet", (0, time.time() - number * 90 * 86400))
             if number == len(batches):
                 with pytest.raises(StreamingQueryException, match="power cut"):
                     work_off(CrashesBeforeSavingProgress(*arguments), batch)
             job = work_off(job_class(*arguments), batch)
+        assert spark.sql(f"SELECT * FROM {namespace.name}.{job.name}").count() > 0
         return job
 
     return run
@@ -133,3 +141,24 @@ def test_an_order_is_reconciled_as_its_sides_come_in(feed):
     second = {"order_items": amounts(mismatched="5.02"), "order_payments": amounts(matched="6.01", no_items="1")}
     balances = feed(PaymentReconciliation, first, second).balances.read().select("order_id", "status")
     assert_same_rows(balances, [(status, status) for status in ("matched", "mismatched", "unpaid", "no_items")])
+
+
+@pytest.mark.parametrize("job_class", [RfmMetrics, DailyOrders, LocationHistory, ChurnAlerts, ReviewScores])
+def test_a_small_batch_reads_little_of_the_stored_state(spark, namespace, job_class):
+    rows = [purchase(f"o{n}", f"p{n}", f"202{n // 12}-{n % 12 + 1:02}-01", "1", review_score="4") for n in range(40)]
+    options = {} if job_class is DailyOrders else {"buckets": 8}
+    job = job_class(namespace, marketplace(spark, **shop(*rows)), **options)
+    source = "order_reviews" if job_class is ReviewScores else "orders"
+    job.store(source_frame(spark, source, rows[:-1]), 0)
+    state = [table for table in vars(job).values() if isinstance(table, Table) and not isinstance(table, BatchTable)]
+    with reads_only_part_of(*state):
+        job.store(source_frame(spark, source, rows[-1:]), 1)
+
+
+def test_a_changed_order_rewrites_only_the_day_that_it_was_first_seen(spark, namespace):
+    job = PaymentReconciliation(namespace)
+    balances = spark.range(5).selectExpr("string(id) AS order_id", "timestamp_seconds(id * 86400) AS first_seen")
+    job.store(balances, 0)
+    with reads_only_part_of(job.balances):
+        job.store(balances.limit(1), 1)
+    assert_same_rows(job.balances.read(), balances)

@@ -1,10 +1,18 @@
 """The commands from end to end, on CSV files of a made-up shop."""
 
 import csv
+import os
+import re
+import shutil
+import time
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
+from patronage import Namespace
 from patronage.cli import CHECKS_FAILED, main
+from patronage.columns import PERSON, ZIP_PREFIX
 from patronage.sources.schemas import LOOKUP, LOOKUP_SCHEMA, RAW_SCHEMAS
 from patronage.sources.tables import Partitioning
 from tests.comparing import assert_same_rows
@@ -20,7 +28,7 @@ def run(spark):
 def raw_folder(tmp_path):
     """The second order has no person, which fails a check."""
     tables = shop(
-        purchase("o1", "A", "2024-06-01 10:00", "10", customer_zip_code_prefix="01037", review_score="4"),
+        purchase("o1", "A", "2024-06-01 10:00:00.000250", "10", customer_zip_code_prefix="01037", review_score="4"),
         purchase("o2", None, "2024-06-02 10:00", "20"),
     )
     for source, schema in {**RAW_SCHEMAS, LOOKUP: LOOKUP_SCHEMA}.items():
@@ -32,15 +40,49 @@ def raw_folder(tmp_path):
 
 
 def test_refresh_records_failures_builds_everything_and_can_be_documented(run, raw_folder, namespace, capsys):
+    (raw_folder / "products.csv").write_text("product_id,product_weight_g\nmug,heavy\n")
     assert run("refresh", raw_folder, "--namespace", namespace.name, "--run-time", "2024-07-01") == 0
-    assert "48 of 55 checks passed" in capsys.readouterr().out
-    people = namespace.read("dim_customers").select("customer_unique_id", "customer_zip_code_prefix", "lifetime_spend")
-    assert_same_rows(people, [("A", "01037", 10), (None, None, 20)])
+    assert re.search(r"products +1 records invalid\n48 of 55 checks passed", capsys.readouterr().out)
+    people = namespace.read("dim_customers").select(PERSON, ZIP_PREFIX, "lifetime_spend", "last_order_date")
+    assert_same_rows(
+        people, [("A", "01037", 10, datetime(2024, 6, 1, 10, 0, 0, 250)), (None, None, 20, datetime(2024, 6, 2, 10))]
+    )
 
-    assert run("document", "--namespace", namespace.name) == 0
-    entry = namespace.read("data_dictionary").where("model = 'customer_rfm' AND position = 0").drop("description")
+    assert run("document", "--namespace", f"{namespace.name}_reopened={namespace.location}") == 0
+    dictionary = namespace.table("data_dictionary").read()
+    assert dictionary.select("model").distinct().count() == 18 and dictionary.where("meaning IS NULL").isEmpty()
+    entry = dictionary.where("model = 'customer_rfm' AND position = 0").drop("model", "model_description")
     parents, checks = "customer_orders, order_payments_summary", "not_null, relationships, unique"
-    assert_same_rows(entry, [("customer_rfm", parents, 0, "customer_unique_id", "string", checks, 2, 1)])
+    assert_same_rows(entry, [(parents, 0, PERSON, "The person behind one or more checkouts.", "string", checks, 2, 1)])
+
+
+def test_landed_files_refresh_with_a_lookup_from_elsewhere(run, raw_folder, namespace, tmp_path_factory, capsys):
+    landed = tmp_path_factory.mktemp("landed")
+    for source in ("customers", "orders", "order_items", "products"):
+        shutil.copy(raw_folder / f"{source}.csv", landed)
+    (landed / "sellers.csv").write_text("seller_id,seller_state\npotter,XA\npotter,XB\n,XC\n")
+    with pytest.raises(FileNotFoundError, match=LOOKUP):
+        run("refresh-landed", landed, "--namespace", namespace.name)
+    for lookup in (["--lookup", raw_folder / f"{LOOKUP}.csv"], []):
+        assert run("refresh-landed", landed, "--namespace", namespace.name, *lookup) == 0
+        assert re.search("sellers +3 records set aside", capsys.readouterr().out)
+        items = namespace.read("order_items_enriched").select("product_category_name_english", "seller_state")
+        assert_same_rows(items, [("kitchen", None)] * 2)
+
+
+def test_an_erased_person_is_in_no_file_even_after_a_refresh(spark, run, raw_folder, namespace, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("erased")
+    successor = f"{namespace.name}_erased={folder}"
+    assert run("refresh", raw_folder, "--namespace", namespace.name) == 0
+    assert run("erase", "--source", namespace.name, "--namespace", successor, "--inactive-since", "2025-01-01") == 0
+    assert run("refresh", raw_folder, "--namespace", successor) == 0
+    stored = {str(value) for file in folder.rglob("*.parquet") for column in pq.read_table(file) for value in column}
+    assert "o2" in stored and not stored & {"A", "o1", "checkout-o1"}
+
+    findings = Namespace.scratch(spark, "findings")
+    assert run("compare", namespace.name, successor, "--namespace", findings.name) == 0
+    found = findings.read("dim_customers_differences").select(PERSON, "change", "before.lifetime_spend")
+    assert_same_rows(found, [("A", "removed", 10)])
 
 
 def test_a_gated_build_passes_once_the_bad_rows_are_set_aside(spark, run, raw_folder, namespace, tmp_path_factory):
@@ -66,13 +108,15 @@ def test_a_repeated_category_fails_the_lookup(run, tmp_path, namespace):
     assert_same_rows(namespace.source(LOOKUP), [("cama", "bed"), ("cama", None)])
 
 
-def test_ingest_loads_each_file_once(run, tmp_path, namespace):
+def test_ingest_loads_each_file_once_however_old_and_also_after_a_load(run, tmp_path, namespace):
     (tmp_path / "sellers").mkdir()
-    for name in ("first", "second"):
-        (tmp_path / "sellers" / f"{name} drop.csv").write_text("seller_id\npotter\n")
-        assert run("ingest", tmp_path, "--namespace", namespace.name) == 0
+    for number, command in enumerate(["load", "ingest", "ingest"]):
+        file = tmp_path / "sellers" / f"drop {number}.csv"
+        file.write_text("seller_id\npotter\n")
+        os.utime(file, (0, time.time() - number * 90 * 86400))
+        assert run(command, tmp_path, "--namespace", namespace.name) == 0
     loaded = namespace.source("sellers").select("file_path")
-    assert_same_rows(loaded, [("sellers/first drop.csv",), ("sellers/second drop.csv",)])
+    assert_same_rows(loaded, [(f"sellers/drop {number}.csv",) for number in range(3)])
 
 
 def test_only_superseded_folders_are_listed_as_unused(run, namespace, frame, capsys):
