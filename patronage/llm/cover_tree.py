@@ -5,11 +5,14 @@ points scores above q.r + a|r| + b|q| + ab. The pair of nodes is dropped if that
 any query of the node has so far.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from patronage.llm.arrays import ranges
 
 LEAF_SIZE, MAX_CHILDREN, POINTS_AT_ONCE = 128, 16, 1024
+ROOT = np.array([0])
 NO_SCORE = -np.iinfo(np.int64).max
 # Bounds are widened by this share of their terms, so that rounding never drops a pair.
 SLACK = 1e-9
@@ -47,6 +50,10 @@ class CoverTree:
         self.length = np.linalg.norm(self.centre, axis=1)
         self.ids, self.points = ids[order], points[order]
 
+    def span(self, node: int) -> slice:
+        """Where a node's points lie in `ids` and `points`."""
+        return slice(self.start[node], self.start[node] + self.size[node])
+
 
 def _cover(points: np.ndarray, distances: np.ndarray) -> tuple[list[int], np.ndarray]:
     """The centres of a node's children, and the nearest of them for each point."""
@@ -70,30 +77,41 @@ class DualTreeSearch:
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
         self.neighbours = np.zeros((len(queries.ids), k), np.int64)
         self.exact_type = np.float64 if queries.longest[0] * data.longest[0] < 2**52 else np.int64
-        pending = [(0, np.array([0]))]
+        self.assured = self.scores[:, -1].copy()
+
+        # A first look at its most promising points assures each query of a k-th score, so that whole branches of the
+        # query tree can prune before any of their leaves is finished.
+        for leaf in np.flatnonzero(queries.children == 0):
+            self._score(leaf, next(self._promising_points(leaf, ROOT)))
+        self.assured, self.scores = self.scores[:, -1], np.full_like(self.scores, NO_SCORE)
+
+        pending = [(0, ROOT)]
         while pending:
             group, nodes = pending.pop()
             if queries.children[group]:
-                nodes = self._open(nodes, data.radius[nodes] >= queries.radius[group])
+                nodes = self._unpruned(group, self._open(nodes, data.radius[nodes] >= queries.radius[group]))
                 pending += [(queries.first_child[group] + child, nodes) for child in range(queries.children[group])]
             else:
-                self._finish(group, nodes)
-
-    def _finish(self, group: int, nodes: np.ndarray) -> None:
-        """Take the most promising data nodes first, so that the k-th scores rise early."""
-        rows = slice(self.queries.start[group], self.queries.start[group] + self.queries.size[group])
-        while len(nodes):
-            bounds = self._bounds(group, nodes)
-            order = np.argsort(-bounds)
-            nodes = nodes[order[bounds[order] >= self.scores[rows, -1].min()]]
+                for points in self._promising_points(group, nodes):
+                    self._score(group, points)
+
+    def _promising_points(self, leaf: int, nodes: np.ndarray) -> Iterator[np.ndarray]:
+        """The points of the data leaves below `nodes`, best bounds first. What is left is pruned after each lot."""
+        while len(nodes := self._unpruned(leaf, nodes)):
             sizes = self.data.size[nodes]
             leading = np.cumsum(sizes) - sizes < POINTS_AT_ONCE
             if self.data.children[nodes[leading]].any():
                 nodes = self._open(nodes, leading)
-            elif len(nodes):
-                self._score(rows, ranges(self.data.start[nodes[leading]], sizes[leading]))
+            else:
+                yield ranges(self.data.start[nodes[leading]], sizes[leading])
                 nodes = nodes[~leading]
 
+    def _unpruned(self, group: int, nodes: np.ndarray) -> np.ndarray:
+        """The data nodes that could still give some query of the group a neighbour, by falling bound."""
+        rows, bounds = self.queries.span(group), self._bounds(group, nodes)
+        order = np.argsort(-bounds)
+        return nodes[order[bounds[order] >= np.maximum(self.assured[rows], self.scores[rows, -1]).min()]]
+
     def _open(self, nodes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """Replace the chosen data nodes by their children, if they have any."""
         chosen = chosen & (self.data.children[nodes] > 0)
@@ -106,7 +124,8 @@ class DualTreeSearch:
         by_radii = data.centre[nodes] @ queries.centre[group] + outer - queries.length[group] * data.length[nodes]
         return np.minimum(by_radii, queries.longest[group] * data.longest[nodes]) + SLACK * outer
 
-    def _score(self, rows: slice, columns: np.ndarray) -> None:
+    def _score(self, leaf: int, columns: np.ndarray) -> None:
+        rows = self.queries.span(leaf)
         left, right = self.queries.points[rows], self.data.points[columns]
         fresh = (left.astype(self.exact_type) @ right.T.astype(self.exact_type)).astype(np.int64)
         fresh[self.queries.ids[rows, None] == self.data.ids[columns]] = NO_SCORE

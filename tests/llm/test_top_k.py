@@ -18,7 +18,8 @@ def brute_force(queries, data, k):
 
 def clustered(count, dimensions):
     rng = np.random.default_rng(dimensions)
-    return rng.integers(-300, 300, (30, dimensions))[rng.integers(0, 30, count)] + rng.integers(-4, 5, (count, dimensions))
+    centres = rng.integers(-300, 300, (30, dimensions))
+    return centres[rng.integers(0, 30, count)] + rng.integers(-4, 5, (count, dimensions))
 
 
 @pytest.mark.parametrize("dimensions", [2, 8, 64])
