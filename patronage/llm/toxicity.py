@@ -31,7 +31,7 @@ REPORTING = (
 
 WINDOW_TOKENS = 5
 QUOTED, REPORTED, ADDRESSED = 0.2, 0.5, 2.0
-MAX_TERMS = 20_000
+MAX_TERMS, STEM_LETTERS = 20_000, 5
 # Learning expects about so many abusive terms, each so many times as frequent in toxic text as in clean text.
 EXPECTED_TERMS, EXPECTED_LIFT = 100, 50
 # Intercept, and slopes for log(1 + evidence) and log(1 + tokens): one plain term makes a sentence toxic, not a page.
@@ -113,16 +113,9 @@ def train_toxicity_model(
     if not toxic or not clean:
         return ToxicityModel(known_terms)
 
-    # The odds that a word is a term, from how its sightings fall between toxic and clean text.
-    toxic_share = toxic / (toxic + clean)
-    dilution = math.log(1 + (EXPECTED_LIFT - 1) * toxic_share)
-    log_odds = F.col("toxic") * (math.log(EXPECTED_LIFT) - dilution) - F.col("clean") * dilution
-    log_odds += math.log(min(EXPECTED_TERMS / vocabulary, 0.01))
-    likely = counts.where((log_odds > 0) & (F.length("word") <= MAX_TERM_LETTERS)).orderBy(F.desc(log_odds), "word")
-    learned = likely.limit(max_terms).select("word", 1 / (1 + F.exp(-log_odds))).collect()
-    given = {term.word for term in known_terms}
-    terms = [*known_terms, *(Term(word, weight) for word, weight in learned if word not in given)]
-
+    toxic_share, given = toxic / (toxic + clean), {term.word for term in known_terms}
+    learned = _likely_terms(counts, vocabulary, toxic_share, max_terms)
+    terms = [*known_terms, *(term for term in learned if term.word not in given)]
     terms = _with_lookalikes(terms, counts, toxic_share, max_terms)
     return ToxicityModel(terms, _fit_curve(examples.select("label", ToxicityModel(terms).scan("text").alias("scan"))))
 
@@ -187,6 +180,22 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     )
 
 
+def _likely_terms(counts: DataFrame, vocabulary: int, toxic_share: float, max_terms: int) -> list[Term]:
+    """The words that are more likely terms than not, by how their sightings fall between toxic and clean text.
+
+    A rare form starts at even odds if the other words with its stem are, taken together, a likely term.
+    """
+    dilution, prior = math.log(1 + (EXPECTED_LIFT - 1) * toxic_share), math.log(min(EXPECTED_TERMS / vocabulary, 0.01))
+    evidence = F.col("toxic") * (math.log(EXPECTED_LIFT) - dilution) - F.col("clean") * dilution
+    words = counts.withColumn("stem", F.left("word", F.lit(STEM_LETTERS)))
+    stems = words.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    stems = stems.where(evidence + prior > 0).select("stem", evidence.alias("stem_evidence"))
+    log_odds = evidence + F.when(F.col("stem_evidence") - evidence + prior > 0, 0.0).otherwise(prior)
+    candidates = words.where((evidence > 0) & (F.length("word") <= MAX_TERM_LETTERS)).join(stems, "stem", "left")
+    likely = candidates.where(log_odds > 0).orderBy(F.desc(log_odds), "word").limit(max_terms)
+    return [Term(*row) for row in likely.select("word", 1 / (1 + F.exp(-log_odds))).collect()]
+
+
 def _with_lookalikes(terms: list[Term], counts: DataFrame, toxic_share: float, max_cleared: int) -> list[Term]:
     """Clear the ordinary words near a term, and weigh its misspellings by where the other near words occur."""
     trie = _trie(terms)

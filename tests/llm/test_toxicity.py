@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from patronage.llm.lexicon import TermTrie
 from patronage.llm.toxicity import Term, ToxicityModel, score_toxicity, train_toxicity_model
 from tests.comparing import assert_same_rows
-from tests.llm.texts import ODD_ROWS, words
+from tests.llm.texts import ODD_ROWS, prose, words
 
 EXAMPLES = "text string, label boolean"
 GIVEN = ToxicityModel([Term("idiot"), Term("oaf"), Term("nincompoop"), Term("loser"), Term("closer", weight=0)])
@@ -79,6 +79,14 @@ def test_a_learned_lexicon_catches_unseen_misspellings_and_spares_clean_text(clu
     assert [row.score >= 0.5 for row in scan(model, *map(text, planted))] == list(map(bool, planted))
 
 
+def test_a_form_seen_once_is_learned_if_its_stem_is_abusive(frame):
+    rng = random.Random(1)
+    forms = [*["blockhead"] * 9, "blockheadedness bystander"]
+    examples = [(f"{prose(rng, 20)} {form}", True) for form in forms] + [(prose(rng, 20), False) for _ in range(90)]
+    learned = {term.word for term in train_toxicity_model(frame(EXAMPLES, *examples)).terms}
+    assert "blockheadedness" in learned and "bystander" not in learned
+
+
 def test_a_term_at_the_end_of_a_long_text_is_found(scan):
     assert scan(GIVEN, "word " * 100_000 + "idiot")[0].mentions[0].position == 100_000
 
