@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronage.scratch import materialize_as_parquet
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # The inside of a character class: space, tab, line feed, vertical tab, form feed and carriage return.
@@ -33,8 +35,10 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     """
     known = labels.select("doc_id", (F.col(label).cast("int") > 0).alias("label")).dropna()
     per_id = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    present = per_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    present = materialize_as_parquet(per_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # A generous cut comes first, or every task would send in a whole sample of its own.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    sample = present.where(draw * present.count() <= 2 * max_examples + 100).orderBy(draw, "doc_id").limit(max_examples)
     texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(sample), "doc_id")
     return texts.select("text", "label").distinct()
 
