@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patronage.functions.sql import quote_name
 from patronage.llm.arrays import text_batches
 from patronage.llm.patterns import Pattern, plan_sequences
 from patronage.llm.salting import shuffled_prefix_sums
@@ -71,7 +72,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = F.broadcast(small_frame(pieces.sparkSession, _slots(plan_sequences(histogram)), SLOT_SCHEMA))
 
     rows = pieces.select("length", F.struct("*").alias("row"), F.lit(1).alias("one"))
-    ranked = shuffled_prefix_sums(rows, "length", "one", ["row"])
+    hashable = [f"row.{quote_name(name)}" for name, data_type in pieces.dtypes if "map<" not in data_type]
+    ranked = shuffled_prefix_sums(rows, "length", "one", hashable)
     placed = ranked.join(slots, "length").where(F.col("before").between(F.col("first_rank"), F.col("end_rank") - 1))
     within = F.col("before") - F.col("first_rank")
     return placed.select(

@@ -15,7 +15,7 @@ CLASHING_COLUMNS = (
 @pytest.fixture(scope="session")
 def cluttered(frame):
     """Like `frame`, but in several partitions and with further columns whose names clash."""
-    extras = {name: F.lit("clutter") for name in CLASHING_COLUMNS}
+    extras = {name: F.lit("clutter") for name in CLASHING_COLUMNS} | {"a.map": F.expr("map(1, 2)")}
     return lambda schema, *rows: frame(schema, *rows).repartition(3).withColumns(extras)
 
 

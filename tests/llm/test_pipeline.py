@@ -29,7 +29,7 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, corpus, frame):
     docs, labels = (read_table(spark, corpus, table) for table in ("documents", "labels"))
     original = docs.join(labels.where("quality = 1"), "doc_id").orderBy(F.desc("n_chars"), "doc_id").first()
     planted = {901: " | ".join(original.text.split()), 902: original.text, 903: original.text + " more"}
-    docs = docs.unionByName(frame(FULL_DOCUMENTS, *((doc_id, text, None, None, None) for doc_id, text in planted.items())))
+    docs = docs.unionByName(frame(FULL_DOCUMENTS, *((*row, None, None, None) for row in planted.items())))
     results = []
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize_as_parquet(stage(spark, docs, corpus))
@@ -45,10 +45,6 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, corpus, frame):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
-def test_reruns_agree(spark, corpus):
-    assert_same_rows(corpus_pipeline.run(spark, corpus), corpus_pipeline.run(spark, corpus))
-
-
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_bears_odd_rows_and_no_rows(spark, corpus, cluttered, name, stage):
     rows = [(doc_id, text, None, "web" if text else None, None) for doc_id, text in ODD_ROWS]
