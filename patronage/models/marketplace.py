@@ -25,6 +25,7 @@ class Marketplace:
     """
 
     source: Callable[[str], DataFrame]
+    stored_orders: DataFrame | None = None
 
     @classmethod
     def from_extract(cls, spark: SparkSession, folder: str) -> "Marketplace":
@@ -43,6 +44,10 @@ class Marketplace:
         """With only the orders placed before that time."""
         return self.replacing(orders=self.source("orders").where(F.col(PURCHASED_AT) < moment(time)))
 
+    def with_orders_stored(self) -> "Marketplace":
+        """With `customer_orders` computed once, for several jobs that would each join orders to checkouts."""
+        return Marketplace(self.source, materialize_as_parquet(self.customer_orders))
+
     def with_payments_narrowed(self) -> "Marketplace":
         """Without the payments of other orders, which spares a small batch of orders from summing them all."""
         return self.replacing(order_payments=join_on_keys(self.payments, self.orders, ["order_id"], "left_semi"))
@@ -105,6 +110,8 @@ class Marketplace:
     @cached_property
     def customer_orders(self) -> DataFrame:
         """Orders with their person and address."""
+        if self.stored_orders is not None:
+            return self.stored_orders
         return orders.customer_orders(self.orders, self.customers)
 
     @cached_property

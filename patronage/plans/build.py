@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from enum import StrEnum
-from functools import partial
+from functools import cache, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -77,7 +77,7 @@ def build_models(
     """
     wanted = [model for model in lineage.with_ancestors(models) if run_time or model != lineage.HISTORY]
     load_items = partial(load_new_items, lookback=lookback, full_refresh=full_refresh)
-    builder = _Builder(source, target, wanted, run_time, load_items)
+    builder = _Builder(source, target, wanted, run_time, load_items, is_checked=checks != Checks.SKIP)
     result = BuildResult()
     for stage in lineage.STAGES if checks == Checks.GATE else [lineage.MODELS]:
         unsound = set(result.having("failed", "skipped"))
@@ -122,6 +122,7 @@ class _Builder:
         wanted: Sequence[str],
         run_time: datetime | None,
         load_items: Callable[[Marketplace, PartitionedTable], int],
+        is_checked: bool,
     ):
         self.source = source
         self.target = target
@@ -131,8 +132,9 @@ class _Builder:
         self.features = [name for mart in wanted if mart in lineage.MARTS for name in lineage.MARTS[mart][1]]
         if lineage.HISTORY in wanted:
             self.features += ADDRESS
-        self._people: DataFrame | None = None
-        self._people_lock = Lock()
+        # The checks of two views need the orders with their persons too, so then that join is stored.
+        self._joined = _once(self.market.with_orders_stored) if is_checked else lambda: self.market
+        self._shared_people = _once(lambda: self._joined().stored_people(self.features))
 
     def build(self, models: Sequence[str], checks: Sequence[Check]) -> list[CheckResult]:
         """Publish the views among `models` in order, write the tables side by side, and run the checks.
@@ -151,7 +153,15 @@ class _Builder:
 
     def _check(self, checks: Sequence[Check]) -> list[CheckResult]:
         inputs = {model for check in checks for model in check.inputs}
-        return run_checks(checks, {model: self.target.read(model) for model in inputs})
+        return run_checks(checks, {model: self._rows(model) for model in inputs})
+
+    def _rows(self, model: str) -> DataFrame:
+        match model:
+            case "customer_orders":
+                return self._joined().customer_orders
+            case "customer_location_current":
+                return self._joined().current_locations
+        return self.target.read(model)
 
     def _publish_view(self, model: str) -> None:
         if model in lineage.STAGING_VIEWS:
@@ -172,8 +182,13 @@ class _Builder:
             derive, _ = lineage.MARTS[model]
             self.target.table(model).overwrite(derive(self._shared_people()))
 
-    def _shared_people(self) -> DataFrame:
-        with self._people_lock:
-            if self._people is None:
-                self._people = self.market.stored_people(self.features)
-            return self._people
+
+def _once(compute: Callable) -> Callable:
+    """A function that the first thread to need it calls, while the others wait for its result."""
+    lock, remembered = Lock(), cache(compute)
+
+    def shared():
+        with lock:
+            return remembered()
+
+    return shared
