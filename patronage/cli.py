@@ -142,9 +142,8 @@ def erase(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of superseded and unfinished writes, which may be deleted while no job runs."""
-    for table in _open(spark, args.namespace).stored_tables():
-        for folder in table.unused_folders():
-            print(folder)
+    for folder in _open(spark, args.namespace).unused_folders():
+        print(folder)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:

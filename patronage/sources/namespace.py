@@ -83,13 +83,21 @@ class Namespace:
         """
         self._create_view(name, query, comment)
         others = {reads.name: reads.location} if reads and reads.name != self.name else {}
-        self._define("views", {name: {"query": query, "comment": comment, "others": others}})
+        self._define("views", {name: {"query": query, "comment": comment, "namespace": self.name, "others": others}})
 
     def stored_tables(self) -> list[Table]:
         """Every table that has been stored here, whether or not the catalog knows it."""
         names = filter(str.isidentifier, files.list_names(self.spark, self.location, "*"))
         return [table for table in map(self.table, names) if table.exists()]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and unfinished writes, also of the working tables that jobs keep here."""
+        tables = self.stored_tables()
+        for job in files.list_names(self.spark, self.location, "_*"):
+            names = filter(str.isidentifier, files.list_names(self.spark, f"{self.location}/{job}", "*"))
+            tables += (Table(self.spark, f"{self.location}/{job}/{name}") for name in names)
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def restore(self) -> "Namespace":
         """Put the stored tables and the views back in the catalog, under this namespace's present name.
 
@@ -111,7 +119,7 @@ class Namespace:
             view = missing.pop(name)
 
             def restored_input(table: re.Match) -> str:
-                if table[1] in view["others"]:
+                if table[1] != view["namespace"]:
                     return table[0]
                 if table[2] in missing:
                     restore_view(table[2])
