@@ -41,7 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     sized = docs.select(identity.alias("doc_id"), "source", mixing.word_count("text").alias("size"))
     mix = queries.weighted_mix(sized).select(F.col("doc_id").alias("identity"), "size", "taken")
 
-    # Identical rows collapse here, and come back once for each of their decisions.
+    # Identical rows collapse here, and come back once for each of their decisions. With keys of exactly the same
+    # type, that takes just one shuffle of the texts.
+    identity = identity.cast(mix.schema["identity"].dataType)
     rows = docs.select(*DOCUMENT_COLUMNS, identity.alias("identity")).dropDuplicates(["identity"])
     taken = F.explode(mixing.taken_texts(F.col("text"), F.col("size"), F.col("taken")))
     mixed = rows.join(mix, "identity").withColumn("taken_text", taken)

@@ -50,7 +50,8 @@ def row_key() -> Column:
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs` for each `row_key` of `chosen`. Of rows that share one, the least as JSON stays."""
-    keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
+    # With keys of exactly the same type, the join and the window share one shuffle of the texts.
+    keyed = docs.select(row_key().cast(chosen.schema["row_key"].dataType).alias("row_key"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("row_key").orderBy(F.to_json(F.col("row").dropFields("text")))
     matched = keyed.join(chosen.select("row_key"), "row_key", "left_semi")
     return matched.withColumn("copy", F.row_number().over(repeats)).where(F.col("copy") == 1).select("row.*")

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -61,3 +62,13 @@ def test_each_stage_bears_odd_rows_and_no_rows(spark, corpus, cluttered, name, s
             assert_same_rows([[squeezed(row.text)] for row in found], zip({squeezed(row[1]) for row in rows}))
     assert name == "best_fit_packing" or result.columns == list(DOCUMENT_COLUMNS)
     assert stage(spark, cluttered(FULL_DOCUMENTS), corpus).isEmpty()
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:4])
+def test_a_stage_shuffles_the_texts_only_once(spark, corpus, name, stage):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = physical_plan(stage(session, read_table(session, corpus, "documents"), corpus))
+    one_for_the_texts_and_one_for_the_decisions = 2
+    assert len(re.findall(r"hashpartitioning\((row_key|identity)", plan)) == one_for_the_texts_and_one_for_the_decisions
+    assert "hashpartitioning(cast" not in plan
