@@ -26,12 +26,16 @@ MIN_UPDATES = 6000
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The settings of FTRL-Proximal: per-feature learning rates `alpha / (beta + root of squared gradients)`."""
+    """The settings of FTRL-Proximal: per-feature learning rates `alpha / (beta + root of squared gradients)`.
 
-    alpha: float = 1.0
-    beta: float = 0.5
-    l1: float = 0.02
-    l2: float = 0.01
+    Feature values are small, hence the high rate. `l1` is more than one text can pull on a rare n-gram, so the model
+    cannot learn its examples by heart.
+    """
+
+    alpha: float = 15.0
+    beta: float = 3.0
+    l1: float = 0.25
+    l2: float = 0.001
 
     def fit(self, examples: list[tuple[np.ndarray, np.ndarray, bool]], size: int) -> np.ndarray:
         """The weights after online passes over (distinct feature indices, their values, label)."""
