@@ -1,5 +1,6 @@
 """The corpus queries on the sample corpus."""
 
+import inspect
 import zlib
 
 import pytest
@@ -8,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from patronage.llm import duckdb_sql, queries
 from patronage.llm.corpus import read_table
+from patronage.session import run_concurrently
 from tests.comparing import assert_matches_sql, assert_same_rows, each_query
 from tests.llm.test_simhash import plain_fingerprint
 
@@ -72,3 +74,11 @@ def test_sequences_are_nearly_full(spark, sample):
     fill = queries.packed_documents(spark, sample).groupBy("sequence_id").agg(F.sum("length").alias("tokens"))
     mean, most = fill.agg(F.avg("tokens"), F.max("tokens")).first()
     assert mean > 1020 and most == 1024
+
+
+def test_every_query_bears_empty_tables(spark, sample, tmp_path):
+    for table in ("documents", "labels", "pages", "embeddings"):
+        read_table(spark, sample, table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    functions = [function for _, function in inspect.getmembers(queries, inspect.isfunction)]
+    runnable = [query for query in functions if list(inspect.signature(query).parameters) == ["spark", "data_dir"]]
+    assert run_concurrently(spark, lambda query: query(spark, str(tmp_path)).count(), runnable) == [0] * 10
