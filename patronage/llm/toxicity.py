@@ -206,7 +206,7 @@ def _with_lookalikes(terms: list[Term], counts: DataFrame, toxic_share: float, m
         return pa.array(term, mask=edits == 0)
 
     near = materialize_as_parquet(counts.withColumn("term", misspelt_term.asNondeterministic()("word")).dropna())
-    ordinary = F.col("clean") >= F.greatest("toxic", F.lit(2))
+    ordinary = (F.col("clean") >= F.greatest("toxic", F.lit(2))) & (F.length("word") <= MAX_TERM_LETTERS)
     cleared = near.where(ordinary).orderBy(F.desc("clean"), "word").limit(max_cleared).select("word").collect()
     rare = near.where(~ordinary).groupBy("term").agg(F.sum("toxic"), F.sum("clean")).collect()
     # The share of sightings that ordinary text does not account for, counting one misspelling in advance.

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from patronage.llm.lexicon import TermTrie
+from patronage.llm.lexicon import MAX_TERM_LETTERS, TermTrie
 from patronage.llm.toxicity import Term, ToxicityModel, score_toxicity, train_toxicity_model
 from tests.comparing import assert_same_rows
 from tests.llm.texts import ODD_ROWS, prose, words
@@ -87,6 +87,13 @@ def test_a_form_seen_once_is_learned_if_its_stem_is_abusive(frame):
     assert "blockheadedness" in learned and "bystander" not in learned
 
 
+def test_a_clean_word_may_be_longer_than_the_longest_term_that_it_resembles(frame):
+    rng, longest = random.Random(2), "x" * MAX_TERM_LETTERS
+    examples = [(f"{prose(rng, 20)} {longest}", True) for _ in range(20)] + [(f"a {longest}y", False)] * 2
+    examples += [(prose(rng, 20), False) for _ in range(180)]
+    assert train_toxicity_model(frame(EXAMPLES, *examples)).terms[0].word == longest
+
+
 def test_a_term_at_the_end_of_a_long_text_is_found(scan):
     assert scan(GIVEN, "word " * 100_000 + "idiot")[0].mentions[0].position == 100_000
 
