@@ -13,7 +13,8 @@ from patronage.llm.arrays import ranges
 
 LEAF_SIZE, MAX_CHILDREN, POINTS_AT_ONCE = 128, 16, 1024
 ROOT = np.array([0])
-NO_SCORE = -np.iinfo(np.int64).max
+MAX_SCORE = np.iinfo(np.int64).max
+NO_SCORE, MIN_SCORE = -MAX_SCORE, 1 - MAX_SCORE
 # Bounds are widened by this share of their terms, so that rounding never drops a pair.
 SLACK = 1e-9
 
@@ -48,7 +49,7 @@ class CoverTree:
         self.radius, self.longest, self.first_child, self.children = map(np.array, zip(*details))
         self.centre = points[centres]
         self.length = np.linalg.norm(self.centre, axis=1)
-        self.ids, self.points = ids[order], points[order]
+        self.ids, self.points = ids[order], vectors[order]
 
     def span(self, node: int) -> slice:
         """Where a node's points lie in `ids` and `points`."""
@@ -66,6 +67,18 @@ def _cover(points: np.ndarray, distances: np.ndarray) -> tuple[list[int], np.nda
     return centres, owners
 
 
+def _inner_products(left: np.ndarray, right: np.ndarray, bound: float) -> np.ndarray:
+    """All exact products of two sets of rows, held within `MIN_SCORE` and `MAX_SCORE`. None is beyond ±`bound`."""
+    rough_left, rough_right = left.astype(np.float64), right.astype(np.float64)
+    if bound < 2**52:
+        return (rough_left @ rough_right.T).astype(np.int64)
+    scores, may_overflow = left @ right.T, np.abs(rough_left) @ np.abs(rough_right.T) >= 2**62
+    for row in np.flatnonzero(may_overflow.any(axis=1)):
+        exact = right[may_overflow[row]].astype(object) @ left[row].astype(object)
+        scores[row, may_overflow[row]] = exact.clip(MIN_SCORE, MAX_SCORE)
+    return scores
+
+
 class DualTreeSearch:
     """The `k` best `scores` and their `neighbours` for each of `queries.ids`; `NO_SCORE` where there are fewer.
 
@@ -76,7 +89,6 @@ class DualTreeSearch:
         self.queries, self.data, self.k, self.scored = queries, data, k, 0
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
         self.neighbours = np.zeros((len(queries.ids), k), np.int64)
-        self.exact_type = np.float64 if queries.longest[0] * data.longest[0] < 2**52 else np.int64
         self.assured = self.scores[:, -1].copy()
 
         # A first look at its most promising points assures each query of a k-th score, so that whole branches of the
@@ -122,12 +134,12 @@ class DualTreeSearch:
         queries, data = self.queries, self.data
         outer = (queries.length[group] + queries.radius[group]) * (data.length[nodes] + data.radius[nodes])
         by_radii = data.centre[nodes] @ queries.centre[group] + outer - queries.length[group] * data.length[nodes]
-        return np.minimum(by_radii, queries.longest[group] * data.longest[nodes]) + SLACK * outer
+        return np.maximum(np.minimum(by_radii, queries.longest[group] * data.longest[nodes]) + SLACK * outer, MIN_SCORE)
 
     def _score(self, leaf: int, columns: np.ndarray) -> None:
         rows = self.queries.span(leaf)
-        left, right = self.queries.points[rows], self.data.points[columns]
-        fresh = (left.astype(self.exact_type) @ right.T.astype(self.exact_type)).astype(np.int64)
+        bound = self.queries.longest[leaf] * self.data.longest[0]
+        fresh = _inner_products(self.queries.points[rows], self.data.points[columns], bound)
         fresh[self.queries.ids[rows, None] == self.data.ids[columns]] = NO_SCORE
         self.scored += fresh.size
         scores = np.hstack([self.scores[rows], fresh])

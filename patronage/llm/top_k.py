@@ -17,18 +17,11 @@ from patronage.scratch import materialize_as_parquet
 
 # A block has at most this many vector components: 32 MiB of them.
 MAX_BLOCK_COMPONENTS = 1 << 22
-# Below this squared length, every inner product fits a long.
-MAX_SQUARED_LENGTH = 9.2e18
 
 
 def quantize(vector: Column | str, scale: float) -> Column:
-    """`floor(scale * x)` for each component. A component that is null, not finite or beyond a long becomes null."""
-
-    def component(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
-    return F.transform(vector, component)
+    """`floor(scale * x)` for each component, or the nearest long to it. One that is not finite becomes null."""
+    return F.transform(vector, lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
 
 
 def top_k(queries: DataFrame, data: DataFrame, k: int, max_block_components: int = MAX_BLOCK_COMPONENTS) -> DataFrame:
@@ -36,8 +29,8 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, max_block_components: int
 
     Both tables have `vec_id` and an integer array `vector`. A query never finds its own id, ties go to the smaller
     id, and with fewer than `k` candidates all are returned, which may be none. Shorter vectors are padded with
-    zeros. Rows take no part if their id, vector or a component is null, or if their scores might not fit a long.
-    An id that repeats takes part once, with its greatest vector.
+    zeros. Rows take no part if their id, vector or a component is null. An id that repeats takes part once, with its
+    greatest vector. Scores are exact for vectors of any length, but stop at the ends of a long's range.
     """
     spark = data.sparkSession
     queries, data = _searchable(queries), _searchable(data)
@@ -73,14 +66,13 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, max_block_components: int
 
 def _searchable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.isnotnull("vec_id") & (squared_length < MAX_SQUARED_LENGTH))
+    usable = rows.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     per_id = usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     return materialize_as_parquet(per_id.withColumn("width", F.size("vector")))
 
 
 def _tree(rows: pa.Table, width: int) -> CoverTree:
-    vectors = np.zeros((len(rows), width))
+    vectors = np.zeros((len(rows), width), np.int64)
     filled = np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
     vectors[filled] = pc.list_flatten(rows["vector"]).to_numpy()
     return CoverTree(rows["vec_id"].to_numpy(), vectors)

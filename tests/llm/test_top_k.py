@@ -3,16 +3,20 @@ import math
 import numpy as np
 import pytest
 
-from patronage.llm.cover_tree import CoverTree, DualTreeSearch
+from patronage.llm.cover_tree import MAX_SCORE, MIN_SCORE, CoverTree, DualTreeSearch
 from patronage.llm.top_k import quantize, top_k
 from tests.comparing import assert_same_rows
 
 VECTORS = "vec_id long, vector array<long>"
 
 
+def inner_product(left, right):
+    return min(max(sum(map(math.prod, zip(left, right))), MIN_SCORE), MAX_SCORE)
+
+
 def brute_force(queries, data, k):
     for query_id, query in queries:
-        scored = sorted((-sum(map(math.prod, zip(query, vector))), id_) for id_, vector in data if id_ != query_id)
+        scored = sorted((-inner_product(query, vector), id_) for id_, vector in data if id_ != query_id)
         yield from ((query_id, rank, id_, -score) for rank, (score, id_) in enumerate(scored[:k], 1))
 
 
@@ -53,14 +57,23 @@ def test_ties_and_copies_across_many_blocks(cluttered):
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(cluttered):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [2**31 + 1, 1, -5]), (5, [2**31 + 3, 2])]
-    others = [(1, [1, 2]), (2, [-9, 9]), (None, [1, 1]), (6, None), (7, [1, None]), (8, [2**40])]
+    others = [(1, [1, 2]), (2, [-9, 9]), (None, [1, 1]), (6, None), (7, [1, None])]
     rows = cluttered(VECTORS, *usable, *others)
     assert_same_rows(top_k(rows, rows, 9), brute_force(usable, usable, 9))
 
 
+def test_very_long_vectors_take_part_with_exact_scores(frame):
+    ordinary = np.random.default_rng(2).integers(-300, 300, (700, 2)).tolist()
+    long = [[2**40, 1], [2**53 + 1, 0], [2**62 + 1, -(2**62)], [2**62, 2**62], [-(2**63), 5], [2**63 - 1, 2**63 - 1]]
+    data = list(enumerate([*ordinary, *long]))
+    for queries, candidates in ((data[-60:], data), (data[-6:], data[-6:])):
+        found = top_k(frame(VECTORS, *queries), frame(VECTORS, *candidates), 5)
+        assert sorted(map(tuple, found.collect())) == sorted(brute_force(queries, candidates, 5))
+
+
 def test_quantizing_floors_and_never_fails(frame):
     vectors = frame("v array<float>", [[0.999, -0.001, None, math.nan, -math.inf, 3e38]])
-    assert vectors.select(quantize("v", 256)).first()[0] == [255, -1, None, None, None, None]
+    assert vectors.select(quantize("v", 256)).first()[0] == [255, -1, None, None, None, 2**63 - 1]
 
 
 def test_no_queries_or_no_data(frame):
