@@ -201,35 +201,32 @@ def _batches(records: Iterator[Record]) -> Iterator[pa.RecordBatch]:
 def _reassemble(segments: DataFrame) -> DataFrame:
     """Group segments by origin, order them by number, and join their blocks if they add up to the declared length.
 
-    A group is one record, because copies of a segment are counted first.
+    A group is one record, because copies of a segment collapse, in each task before the one shuffle and again after it.
     """
     origin = F.coalesce(_header("WARC-Segment-Origin-ID"), _header("WARC-Record-ID"), F.sha1("block"))
-    segment = F.struct(
-        _header("WARC-Segment-Number").try_cast("int").alias("number"),
-        _header("WARC-Segment-Total-Length").try_cast("long").alias("total"),
-        "problem",
-        "block",
-    )
-    distinct = segments.groupBy(origin.alias("origin"), segment.alias("segment")).agg(
-        F.count("*").alias("copies"), F.min(F.map_entries("headers")).alias("headers")
+    number = _header("WARC-Segment-Number").try_cast("int")
+    declared = _header("WARC-Segment-Total-Length").try_cast("long")
+    # Casting between binary and string keeps the bytes, and strings can be joined in one step.
+    text = F.col("block").cast("string")
+    segment = F.struct(number.alias("number"), declared.alias("total"), "problem", text.alias("block"))
+    groups = segments.groupBy(origin.alias("origin")).agg(
+        F.sort_array(F.collect_set(segment)).alias("parts"),
+        F.min(F.struct(number, F.map_entries("headers").alias("headers"))).alias("first"),
+        F.greatest(F.count_if(number == 1), F.lit(1)).alias("copies"),
     )
-    parts = F.sort_array(F.collect_list(F.struct("segment.*", "copies", "headers")))
-    groups = distinct.groupBy("origin").agg(parts.alias("parts"))
 
-    first, last, numbers = F.element_at("parts", 1), F.element_at("parts", -1), F.col("parts.number")
-    length = F.aggregate("parts", F.lit(0).cast("long"), lambda total, part: total + F.length(part["block"]))
+    last, numbers = F.element_at("parts", -1), F.col("parts.number")
+    length = F.aggregate("parts", F.lit(0).cast("long"), lambda total, part: total + F.octet_length(part["block"]))
     problem = F.coalesce(
         F.array_max("parts.problem"),
         F.when(F.array_distinct(numbers) != numbers, "conflicting_segments")
         .when((numbers != F.sequence(F.lit(1), F.size(numbers))) | F.isnull(last["total"]), "missing_segment")
         .when(length != last["total"], "length_mismatch"),
     )
-    # Casting between binary and string keeps the bytes, and strings can be joined in one step.
-    block = F.array_join(F.col("parts.block").cast("array<string>"), "").cast("binary")
     whole = groups.select(
-        F.map_from_entries(first["headers"]).alias("headers"),
-        block.alias("block"),
+        F.map_from_entries("first.headers").alias("headers"),
+        F.array_join("parts.block", "").cast("binary").alias("block"),
         problem.alias("problem"),
-        F.explode(F.sequence(F.lit(1), first["copies"])).alias("copy"),
+        F.explode(F.sequence(F.lit(1), "copies")).alias("copy"),
     )
     return whole.drop("copy")

@@ -17,7 +17,7 @@ from patronage.llm.warc_format import (
     parse_records,
     segmented_records,
 )
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.llm.texts import ODD_ROWS
 
 PAGES = "page_id long, url string, html string"
@@ -101,6 +101,16 @@ def test_segments_are_ordered_by_number_and_verified(spark, tmp_path):
     )
 
 
+def test_copies_of_segments_collapse_in_one_shuffle(spark, tmp_path):
+    first, *continuations = segments(1)
+    others = [segment for page_id in range(2, 200) for segment in segments(page_id)]
+    for number in range(3):
+        (tmp_path / f"{number}.warc").write_bytes(b"".join([first, *continuations, *others[number::3]] + continuations))
+    records = read_warc(spark, str(tmp_path)).select("page_id", "payload", "problem")
+    assert physical_plan(records).count(") Exchange") == 1
+    assert_same_rows(records, [(page_id, PAYLOAD, None) for page_id in (1, 1, *range(1, 200))])
+
+
 def test_damaged_files_are_reported_and_read_as_far_as_they_go(spark, tmp_path):
     def note(page_id):
         return format_record({"WARC-Type": "resource", "Page-ID": page_id, "Folded": "a\r\n b"}, PAYLOAD)
