@@ -154,7 +154,7 @@ class PartitionedTable(Table):
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of `keys`, whose columns must tell the partition."""
-        return join_on_keys(self.read_partitions(self.labels_of(keys)), keys, keys.columns, "left_semi")
+        return join_on_keys(self.read_partitions(self.labels_of(keys)), keys.distinct(), keys.columns, "left_semi")
 
     def replace_partitions(self, rows: DataFrame, labels: Collection[str], batch_id: int = -1) -> None:
         """Make `rows` the whole content of these partitions. A partition without rows disappears."""

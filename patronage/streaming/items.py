@@ -19,6 +19,7 @@ from patronage.scratch import materialize
 from patronage.sources.namespace import Namespace
 from patronage.sources.tables import Partitioning
 from patronage.streaming.job import StatefulJob
+from patronage.streaming.lookup import Lookup
 
 EDIT_COLUMNS = ("edit_id", "edited_at", "product_id", "seller_id", "price", "freight_value")
 BY_FIRST_SIGHT = Partitioning("first_seen_on", "string(date_from_unix_date(int(unix_seconds(first_seen) div 86400)))")
@@ -32,7 +33,9 @@ class ItemCorrections(StatefulJob):
 
     def __init__(self, namespace: Namespace, market: Marketplace, state_partitions: int | None = None):
         super().__init__(namespace, state_partitions)
-        self.market = market
+        self.translations = market.translations
+        self.products = Lookup(market.products, "product_id", f"{self.folder}/products")
+        self.sellers = Lookup(market.sellers, "seller_id", f"{self.folder}/sellers")
         self.lines = namespace.partitioned_table(self.name, BY_FIRST_SIGHT)
 
     def transform(self, edits: DataFrame) -> DataFrame:
@@ -40,10 +43,10 @@ class ItemCorrections(StatefulJob):
         return _running(edits, ORDER_LINE, latest).select(*ORDER_LINE, "edit.*", "first_seen")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        market = self.market
-        categorized = with_category(self.changes(batch), market.products, market.translations)
+        edits = self.changes(batch)
+        categorized = with_category(edits, self.products.matching(edits), self.translations)
         item_total = (F.col("price") + F.col("freight_value")).alias("item_total")
-        lines = with_seller_state(categorized, market.sellers).select(
+        lines = with_seller_state(categorized, self.sellers.matching(edits)).select(
             *ORDER_LINE, *EDIT_COLUMNS, item_total, "product_category_name_english", "seller_state", "first_seen"
         )
         self.lines.merge(materialize(lines), ORDER_LINE)

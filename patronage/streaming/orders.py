@@ -1,8 +1,8 @@
 """Jobs on the stream of orders.
 
 Each looks its batch up in static tables that are as large as the orders themselves. Doing that inside
-`store`, with the state in stored tables, lets the batch narrow those tables first and lets adaptive
-execution pick the joins, neither of which a stateful streaming query can do.
+`store`, with the state in stored tables, lets the batch open only its own buckets of those tables and lets
+adaptive execution pick the joins, neither of which a stateful streaming query can do.
 """
 
 from collections.abc import Sequence
@@ -15,8 +15,9 @@ from patronage.columns import ADDRESS, CITY, PAID, PERSON, PURCHASED_AT, STATE
 from patronage.functions.numbers import or_zero
 from patronage.functions.rules import CHURN_RULE, ChurnRule
 from patronage.functions.times import month_label_sql
+from patronage.models import staging
 from patronage.models.marketplace import Marketplace
-from patronage.models.orders import dated_orders, purchase_days, valid_orders, with_payment
+from patronage.models.orders import customer_orders, dated_orders, purchase_days, valid_orders, with_payment
 from patronage.operators.latest import latest_per_key
 from patronage.operators.running import with_preceding
 from patronage.operators.skew import hot_keys
@@ -24,25 +25,37 @@ from patronage.scratch import materialize
 from patronage.sources.namespace import Namespace
 from patronage.sources.tables import BucketedTable, PartitionedTable, Partitioning
 from patronage.streaming.job import StreamJob, append_and_recall
+from patronage.streaming.lookup import Lookup
 
 BY_PURCHASE_MONTH = Partitioning("purchase_month", month_label_sql("purchase_date"))
 BY_ALERT_MONTH = Partitioning("alert_month", month_label_sql("alert_date"))
 
 
-class RfmMetrics(StreamJob):
+class OrderJob(StreamJob):
+    """A job that finds the checkouts of its orders, and their payments if it needs them, in lookups."""
+
+    def __init__(self, namespace: Namespace, market: Marketplace):
+        super().__init__(namespace)
+        self.checkouts = Lookup(market.customers, "customer_id", f"{self.folder}/checkouts")
+        self.payments = Lookup(market.payments_summary.select("order_id", PAID), "order_id", f"{self.folder}/payments")
+
+    def customer_orders(self, batch: DataFrame) -> DataFrame:
+        """The batch's orders with their person and address."""
+        return customer_orders(staging.orders(batch), self.checkouts.matching(batch))
+
+
+class RfmMetrics(OrderJob):
     """Keeps each known person's last real purchase, frequency and monetary value in `rfm_metrics`."""
 
     name = "rfm_metrics"
 
     def __init__(self, namespace: Namespace, market: Marketplace, buckets: int | None = None):
-        super().__init__(namespace)
-        self.market = market
+        super().__init__(namespace, market)
         self.metrics = namespace.bucketed_table(self.name, PERSON, buckets)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = self.market.replacing(orders=batch).with_payments_narrowed()
         additions = (
-            valid_orders(arrivals.paid_orders)
+            with_payment(valid_orders(self.customer_orders(batch)), self.payments.matching(batch))
             .where(F.isnotnull(PERSON))
             .withColumns({"last_order_date": F.col(PURCHASED_AT), "frequency": F.lit(1), "monetary": F.col(PAID)})
         )
@@ -54,7 +67,7 @@ class RfmMetrics(StreamJob):
         _accumulate(self.metrics, additions, [PERSON], totals, batch_id)
 
 
-class DailyOrders(StreamJob):
+class DailyOrders(OrderJob):
     """Keeps orders and revenue per purchase day and state in `daily_orders`.
 
     An order that arrives more than `max_delay` after its purchase is only counted as too late. It goes to
@@ -64,8 +77,7 @@ class DailyOrders(StreamJob):
     name = "daily_orders"
 
     def __init__(self, namespace: Namespace, market: Marketplace, max_delay: timedelta = timedelta(days=7)):
-        super().__init__(namespace)
-        self.market = market
+        super().__init__(namespace, market)
         self.max_delay = max_delay
         self.totals = namespace.partitioned_table(self.name, BY_PURCHASE_MONTH)
         self.set_apart = namespace.batch_table("orders_set_apart")
@@ -76,8 +88,7 @@ class DailyOrders(StreamJob):
         judged = batch.withColumn("reason", reason)
         self.set_apart.append(judged.where(F.isnotnull("reason")), batch_id)
 
-        checkouts = self.market.customers.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
-        payments = self.market.replacing(orders=batch).with_payments_narrowed().payments_summary
+        checkouts, payments = self.checkouts.matching(batch), self.payments.matching(batch)
         located = judged.where(F.isnotnull(PURCHASED_AT)).join(checkouts, "customer_id", "left")
         is_timely = F.isnull("reason")
         additions = with_payment(located, payments).select(
@@ -95,7 +106,7 @@ class DailyOrders(StreamJob):
         _accumulate(self.totals, additions, ["purchase_date", STATE], totals, batch_id)
 
 
-class LocationHistory(StreamJob):
+class LocationHistory(OrderJob):
     """Keeps a type-2 history of city and state, in purchase time, in `location_history`.
 
     A late order can split an old version, so the addresses of all orders are kept in `addresses`, and the
@@ -105,13 +116,12 @@ class LocationHistory(StreamJob):
     name = "location_history"
 
     def __init__(self, namespace: Namespace, market: Marketplace, buckets: int | None = None):
-        super().__init__(namespace)
-        self.market = market
+        super().__init__(namespace, market)
         self.addresses = BucketedTable(self.spark, f"{self.folder}/addresses", PERSON, buckets=buckets)
         self.history = namespace.bucketed_table(self.name, PERSON, buckets)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        orders = dated_orders(self.market.replacing(orders=batch).customer_orders)
+        orders = dated_orders(self.customer_orders(batch))
         addresses = orders.select(PERSON, PURCHASED_AT, "order_id", *ADDRESS)
         buyers, their_orders = append_and_recall(self.addresses, addresses, batch_id, PERSON)
         self.history.replace_keys(buyers, location_versions(their_orders))
@@ -130,7 +140,7 @@ def location_versions(orders: DataFrame) -> DataFrame:
     return with_preceding(starts, [PERSON], [F.desc("valid_from")], lasts={"valid_to": F.col("valid_from")}, hot=hot)
 
 
-class ChurnAlerts(StreamJob):
+class ChurnAlerts(OrderJob):
     """Keeps, in `churn_alerts`, every day on which silence has moved a person into a worse churn tier.
 
     A batch works out its buyers' `schedule` anew: all their alerts, also those still to come. Time is the data's
@@ -142,15 +152,14 @@ class ChurnAlerts(StreamJob):
     def __init__(
         self, namespace: Namespace, market: Marketplace, rule: ChurnRule = CHURN_RULE, buckets: int | None = None
     ):
-        super().__init__(namespace)
-        self.market = market
+        super().__init__(namespace, market)
         self.rule = rule
         self.days = BucketedTable(self.spark, f"{self.folder}/purchase_days", PERSON, buckets=buckets)
         self.schedule = PartitionedTable(self.spark, f"{self.folder}/schedule", BY_ALERT_MONTH)
         self.alerts = namespace.partitioned_table(self.name, BY_ALERT_MONTH)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new_days = purchase_days(self.market.replacing(orders=batch).customer_orders)
+        new_days = purchase_days(self.customer_orders(batch))
         buyers, their_days = append_and_recall(self.days, new_days, batch_id, PERSON)
         deadlines = their_days.withColumn("silence", _each_silence(self.rule))
         changed = self.schedule.labels_of(deadlines.selectExpr("purchase_date + silence AS alert_date"))

@@ -12,6 +12,7 @@ from patronage.models.marketplace import Marketplace
 from patronage.sources.namespace import Namespace
 from patronage.sources.tables import BucketedTable
 from patronage.streaming.job import StatefulJob, StreamJob, append_and_recall
+from patronage.streaming.lookup import Lookup
 
 REVIEW_COLUMNS = ("order_id", "review_id", "review_score", "review_creation_date")
 # The reviews of one order are spread over this many keys of the state store, each with a copy of the order.
@@ -29,17 +30,14 @@ class ReviewScores(StreamJob):
 
     def __init__(self, namespace: Namespace, market: Marketplace, buckets: int | None = None):
         super().__init__(namespace)
-        self.market = market
+        known_buyers = market.customer_orders.select("order_id", PERSON).where(F.isnotnull(PERSON))
+        self.buyers = Lookup(known_buyers, "order_id", f"{self.folder}/buyers")
         self.picks = BucketedTable(self.spark, f"{self.folder}/picks", PERSON, buckets=buckets)
         self.scores = namespace.bucketed_table(self.name, PERSON, buckets)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         latest = staging.latest_reviews(batch.select(*REVIEW_COLUMNS, "review_answer_timestamp"))
-        signed = (
-            latest.join(self.market.orders, "order_id")
-            .join(self.market.customers.where(F.isnotnull(PERSON)), "customer_id")
-            .select(PERSON, *latest.columns)
-        )
+        signed = latest.join(self.buyers.matching(batch), "order_id").select(PERSON, *latest.columns)
         authors, their_reviews = append_and_recall(self.picks, signed, batch_id, PERSON)
         scores = (
             staging.parsed_reviews(staging.latest_reviews(their_reviews))

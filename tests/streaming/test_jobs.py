@@ -13,6 +13,7 @@ from patronage.columns import DELIVERED_AT, PROMISED_AT
 from patronage.sources.tables import BatchTable, Table
 from patronage.streaming.items import ItemCorrections, PaymentReconciliation
 from patronage.streaming.job import watch_folder
+from patronage.streaming.lookup import Lookup
 from patronage.streaming.orders import ChurnAlerts, DailyOrders, LocationHistory, RfmMetrics
 from patronage.streaming.reviews import BadReviewAlerts, ReviewScores
 from tests.comparing import assert_same_rows, reads_only_part_of
@@ -144,14 +145,15 @@ def test_an_order_is_reconciled_as_its_sides_come_in(feed):
 
 
 @pytest.mark.parametrize("job_class", [RfmMetrics, DailyOrders, LocationHistory, ChurnAlerts, ReviewScores])
-def test_a_small_batch_reads_little_of_the_stored_state(spark, namespace, job_class):
+def test_a_small_batch_reads_little_of_the_state_and_the_static_tables(spark, namespace, job_class):
     rows = [purchase(f"o{n}", f"p{n}", f"202{n // 12}-{n % 12 + 1:02}-01", "1", review_score="4") for n in range(40)]
     options = {} if job_class is DailyOrders else {"buckets": 8}
     job = job_class(namespace, marketplace(spark, **shop(*rows)), **options)
     source = "order_reviews" if job_class is ReviewScores else "orders"
     job.store(source_frame(spark, source, rows[:-1]), 0)
     state = [table for table in vars(job).values() if isinstance(table, Table) and not isinstance(table, BatchTable)]
-    with reads_only_part_of(*state):
+    lookups = [lookup.table for lookup in vars(job).values() if isinstance(lookup, Lookup)]
+    with reads_only_part_of(*state, *lookups):
         job.store(source_frame(spark, source, rows[-1:]), 1)
 
 
