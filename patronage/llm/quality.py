@@ -19,7 +19,8 @@ from patronage.scratch import materialize_as_parquet
 
 WORD_OR_SYMBOLS = r"[\p{L}\p{N}\p{M}]+|[^\s\p{L}\p{N}\p{M}]+"
 DITTO, HASH_MULTIPLIER = 1 << 40, 0x9E3779B97F4A7C15
-EXAMPLES_PER_SHARD = 2048
+# A task holds one shard, so long texts make for more shards.
+EXAMPLES_PER_SHARD, WORDS_PER_SHARD = 2048, 1 << 22
 # A small shard is passed over more often, until it has had about this many updates.
 MIN_UPDATES = 6000
 
@@ -87,7 +88,8 @@ def train_quality_model(
     """
     rows = examples.select(F.xxhash64("text", "label").alias("order"), _word_hashes("text").alias("words"), "label")
     rows = materialize_as_parquet(rows.where(F.isnotnull("label")))
-    shards = max(math.ceil(rows.count() / EXAMPLES_PER_SHARD), 1)
+    count, words = rows.agg(F.count("*"), F.sum(F.size("words"))).first()
+    shards = math.ceil(max(count / EXAMPLES_PER_SHARD, (words or 0) / WORDS_PER_SHARD, 1))
 
     def fit(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("order")

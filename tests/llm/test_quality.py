@@ -43,6 +43,15 @@ def test_averaged_shards_learn_as_well_whatever_the_partitioning(monkeypatch, fr
     assert accuracy(first, documents) >= 0.98
 
 
+def test_long_texts_are_dealt_into_more_shards(monkeypatch, frame):
+    examples = frame(EXAMPLES, *((f"word{n} other{n % 2} " * 500, n % 2 == 0) for n in range(12)))
+    with monkeypatch.context() as patched:
+        patched.setattr(quality, "EXAMPLES_PER_SHARD", 4)
+        in_three_shards = train_quality_model(examples)
+    monkeypatch.setattr(quality, "WORDS_PER_SHARD", 4000)
+    assert (train_quality_model(examples).weights == in_three_shards.weights).all()
+
+
 def test_updates_follow_the_published_rule():
     alpha, beta, l1, l2, z, n = 0.5, 1.0, 0.1, 0.2, 0.0, 0.0
     for _ in range(quality.MIN_UPDATES + 1):
