@@ -21,6 +21,13 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def padded(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of whole numbers as the rows of a matrix, filled up with zeros."""
+    rows = np.zeros((len(lists), width), np.int64)
+    rows[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = pc.list_flatten(lists).to_numpy()
+    return rows
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """`range(start, start + size)` for each start and size, end to end."""
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())

@@ -19,7 +19,20 @@ NO_SCORE, MIN_SCORE = -MAX_SCORE, 1 - MAX_SCORE
 SLACK = 1e-9
 
 
-class CoverTree:
+class Balls:
+    """Groups of points, each within its `radius` of its `centre` and with no point longer than its `longest`."""
+
+    def __init__(self, centre: np.ndarray, radius: np.ndarray, longest: np.ndarray):
+        self.centre, self.radius, self.longest, self.length = centre, radius, longest, np.linalg.norm(centre, axis=1)
+
+    def score_bounds(self, group: int, data: "Balls", nodes: np.ndarray | slice) -> np.ndarray:
+        """For each of the data's nodes, a score that none of its points exceeds with a point of this group."""
+        outer = (self.length[group] + self.radius[group]) * (data.length[nodes] + data.radius[nodes])
+        by_radii = data.centre[nodes] @ self.centre[group] + outer - self.length[group] * data.length[nodes]
+        return np.maximum(np.minimum(by_radii, self.longest[group] * data.longest[nodes]) + SLACK * outer, MIN_SCORE)
+
+
+class CoverTree(Balls):
     """A cover tree with leaf buckets over integer vectors, whose nodes are ranges of the reordered points.
 
     A node's children are chosen farthest first, starting with its own centre (nesting) and more than half its radius
@@ -27,7 +40,7 @@ class CoverTree:
     points, so it also ends at `MAX_CHILDREN`. Every node has its measured radius, so the bounds hold either way.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE):
         points, order = vectors.astype(np.float64), np.arange(len(ids))
         nodes, details = [(0, 0, len(ids))], []
         for centre, start, size in nodes:
@@ -35,7 +48,7 @@ class CoverTree:
             inside = points[members]
             distances = np.linalg.norm(inside - points[centre], axis=1)
             radius, first_child = distances.max(), len(nodes)
-            if size > LEAF_SIZE:
+            if size > leaf_size:
                 if radius:
                     centres, owners = _cover(inside, distances)
                 else:
@@ -46,9 +59,8 @@ class CoverTree:
             details.append((radius, np.linalg.norm(inside, axis=1).max(), first_child, len(nodes) - first_child))
 
         centres, self.start, self.size = map(np.array, zip(*nodes))
-        self.radius, self.longest, self.first_child, self.children = map(np.array, zip(*details))
-        self.centre = points[centres]
-        self.length = np.linalg.norm(self.centre, axis=1)
+        radii, longest, self.first_child, self.children = map(np.array, zip(*details))
+        super().__init__(points[centres], radii, longest)
         self.ids, self.points = ids[order], vectors[order]
 
     def span(self, node: int) -> slice:
@@ -67,7 +79,7 @@ def _cover(points: np.ndarray, distances: np.ndarray) -> tuple[list[int], np.nda
     return centres, owners
 
 
-def _inner_products(left: np.ndarray, right: np.ndarray, bound: float) -> np.ndarray:
+def inner_products(left: np.ndarray, right: np.ndarray, bound: float) -> np.ndarray:
     """All exact products of two sets of rows, held within `MIN_SCORE` and `MAX_SCORE`. None is beyond ±`bound`."""
     rough_left, rough_right = left.astype(np.float64), right.astype(np.float64)
     if bound < 2**52:
@@ -120,7 +132,7 @@ class DualTreeSearch:
 
     def _unpruned(self, group: int, nodes: np.ndarray) -> np.ndarray:
         """The data nodes that could still give some query of the group a neighbour, by falling bound."""
-        rows, bounds = self.queries.span(group), self._bounds(group, nodes)
+        rows, bounds = self.queries.span(group), self.queries.score_bounds(group, self.data, nodes)
         order = np.argsort(-bounds)
         return nodes[order[bounds[order] >= np.maximum(self.assured[rows], self.scores[rows, -1]).min()]]
 
@@ -130,16 +142,10 @@ class DualTreeSearch:
         children = ranges(self.data.first_child[nodes[chosen]], self.data.children[nodes[chosen]])
         return np.append(nodes[~chosen], children)
 
-    def _bounds(self, group: int, nodes: np.ndarray) -> np.ndarray:
-        queries, data = self.queries, self.data
-        outer = (queries.length[group] + queries.radius[group]) * (data.length[nodes] + data.radius[nodes])
-        by_radii = data.centre[nodes] @ queries.centre[group] + outer - queries.length[group] * data.length[nodes]
-        return np.maximum(np.minimum(by_radii, queries.longest[group] * data.longest[nodes]) + SLACK * outer, MIN_SCORE)
-
     def _score(self, leaf: int, columns: np.ndarray) -> None:
         rows = self.queries.span(leaf)
         bound = self.queries.longest[leaf] * self.data.longest[0]
-        fresh = _inner_products(self.queries.points[rows], self.data.points[columns], bound)
+        fresh = inner_products(self.queries.points[rows], self.data.points[columns], bound)
         fresh[self.queries.ids[rows, None] == self.data.ids[columns]] = NO_SCORE
         self.scored += fresh.size
         scores = np.hstack([self.scores[rows], fresh])

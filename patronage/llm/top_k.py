@@ -1,7 +1,7 @@
 """Exact top-k search by integer inner product.
 
-Queries and data are each dealt into blocks of bounded size by a hash of their ids, so that copies of a vector
-spread out. A task searches one pair of blocks with two cover trees, and the best of all blocks are then merged.
+Queries and data are each cut into blocks of bounded size, and `regions` prunes the pairs of blocks that cannot hold
+a neighbour. A task searches one remaining pair with two cover trees, and the best of all blocks are then merged.
 """
 
 import math
@@ -12,11 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.llm.arrays import padded
 from patronage.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
+from patronage.llm.regions import Landmarks, Regions
 from patronage.scratch import materialize_as_parquet
 
-# A block has at most this many vector components: 32 MiB of them.
+# A block has at most about this many vector components: 32 MiB of them.
 MAX_BLOCK_COMPONENTS = 1 << 22
+BLOCK_PAIR = ("query_block", "data_block")
 
 
 def quantize(vector: Column | str, scale: float) -> Column:
@@ -32,47 +35,51 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, max_block_components: int
     zeros. Rows take no part if their id, vector or a component is null. An id that repeats takes part once, with its
     greatest vector. Scores are exact for vectors of any length, but stop at the ends of a long's range.
     """
-    spark = data.sparkSession
-    queries, data = _searchable(queries), _searchable(data)
-    (n_queries, query_width), (n_data, data_width) = (
-        rows.agg(F.count("*"), F.max("width")).first() for rows in (queries, data)
-    )
-    width = max(query_width or 1, data_width or 1)
-    block_rows = max(max_block_components // width, 1)
-    query_blocks = max(math.ceil(n_queries / block_rows), 1)
-    data_blocks = max(math.ceil(n_data / block_rows), math.ceil(spark.sparkContext.defaultParallelism / query_blocks))
-
-    def dealt(rows: DataFrame, blocks: int, stride: int, partners: int, partner_stride: int) -> DataFrame:
-        first = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) * stride
-        cells = F.sequence(first, first + (partners - 1) * partner_stride, F.lit(partner_stride).cast("long"))
-        return rows.select(F.explode(cells).alias("cell"), "vec_id", "vector").repartition(tasks, "cell")
 
     def search(some_queries: pa.Table, some_data: pa.Table) -> pa.Table:
         if not len(some_queries) or not len(some_data):
             return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})
-        result = DualTreeSearch(_tree(some_queries, width), _tree(some_data, width), k)
+        sides = some_queries, some_data
+        width = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in sides)
+        trees = (CoverTree(rows["vec_id"].to_numpy(), padded(rows["vector"], width)) for rows in sides)
+        result = DualTreeSearch(*trees, k)
         found = np.nonzero(result.scores != NO_SCORE)
         query_ids = result.queries.ids[found[0]]
         return pa.table({"query_id": query_ids, "vec_id": result.neighbours[found], "score": result.scores[found]})
 
-    # Searching costs far more than the blocks' bytes suggest, so their partitions must not be coalesced.
-    tasks = 2 * query_blocks * data_blocks
-    query_cells = dealt(queries, query_blocks, data_blocks, data_blocks, 1).groupBy("cell")
-    data_cells = dealt(data, data_blocks, 1, query_blocks, data_blocks).groupBy("cell")
-    candidates = query_cells.cogroup(data_cells).applyInArrow(search, "query_id long, vec_id long, score long")
+    queries, data = block_pairs(queries, data, k, max_block_components)
+    pairs = queries.groupBy(*BLOCK_PAIR).cogroup(data.groupBy(*BLOCK_PAIR))
+    candidates = pairs.applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def block_pairs(queries: DataFrame, data: DataFrame, k: int, max_block_components: int) -> tuple[DataFrame, DataFrame]:
+    """The queries and the data, each row once for every `query_block` and `data_block` in which it must be searched."""
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    queries, data = _searchable(queries), _searchable(data)
+    (n_queries, query_width), (n_data, data_width) = (
+        rows.agg(F.count("*"), F.max("width")).first() for rows in (queries, data)
+    )
+    width = max(query_width or 1, data_width or 1)
+    block_rows = max(max_block_components // width, 1)
+    query_blocks = max(math.ceil(n_queries / block_rows), 1)
+    data_blocks = max(math.ceil(n_data / block_rows), math.ceil(cores / query_blocks))
+
+    landmarks = Landmarks(data, n_data, width)
+    query_regions, data_regions = Regions(queries, landmarks, query_blocks, k), Regions(data, landmarks, data_blocks)
+    meets = query_regions.unpruned(data_regions)
+    # Searching costs far more than the blocks' bytes suggest, so their partitions must not be coalesced.
+    share = (query_regions.size / max(n_queries, 1)) @ meets @ (data_regions.size / max(n_data, 1))
+    tasks = 2 * max(round(share * query_blocks * data_blocks), cores)
+    return (
+        query_regions.dealt(data_regions, meets, *BLOCK_PAIR).repartition(tasks, *BLOCK_PAIR),
+        data_regions.dealt(query_regions, meets.T, *reversed(BLOCK_PAIR)).repartition(tasks, *BLOCK_PAIR),
+    )
+
+
 def _searchable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     usable = rows.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     per_id = usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     return materialize_as_parquet(per_id.withColumn("width", F.size("vector")))
-
-
-def _tree(rows: pa.Table, width: int) -> CoverTree:
-    vectors = np.zeros((len(rows), width), np.int64)
-    filled = np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
-    vectors[filled] = pc.list_flatten(rows["vector"]).to_numpy()
-    return CoverTree(rows["vec_id"].to_numpy(), vectors)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from patronage.llm.cover_tree import MAX_SCORE, MIN_SCORE, CoverTree, DualTreeSearch
-from patronage.llm.top_k import quantize, top_k
+from patronage.llm.top_k import block_pairs, quantize, top_k
 from tests.comparing import assert_same_rows
 
 VECTORS = "vec_id long, vector array<long>"
@@ -47,6 +47,21 @@ def test_every_node_covers_its_points_and_keeps_its_children_apart():
         assert (apart > tree.radius[node] / 2).all() and (children[:1] == centre).all()
 
 
+def test_most_pairs_of_blocks_are_pruned_before_the_shuffle_and_copies_spread_out(frame):
+    vectors = clustered(9000, 16)
+    vectors[::3] = vectors[0]
+    data = frame(VECTORS, *enumerate(vectors.tolist()))
+    _, dealt = block_pairs(data, data, 3, max_block_components=16 * 500)
+    sizes = [row["count"] for row in dealt.groupBy("query_block", "data_block").count().collect()]
+    assert sum(sizes) < 0.3 * 18 * 9000 and max(sizes) < 600
+
+    found = top_k(data.where("vec_id % 5 = 0"), data, 3, max_block_components=16 * 500)
+    scores = vectors[::5] @ vectors.T
+    scores[np.arange(1800), np.arange(0, 9000, 5)] = MIN_SCORE
+    neighbours = [row.vec_id for row in found.orderBy("query_id", "rank").collect()]
+    assert neighbours == np.argsort(-scores, axis=1, kind="stable")[:, :3].ravel().tolist()
+
+
 def test_ties_and_copies_across_many_blocks(cluttered):
     vectors = np.random.default_rng(1).integers(-2, 3, (900, 4)).tolist()
     data = list(enumerate([*vectors, *[[2, 2, 2, 2]] * 450, [0, 0, 0, 0]], -20))
@@ -76,6 +91,11 @@ def test_quantizing_floors_and_never_fails(frame):
     assert vectors.select(quantize("v", 256)).first()[0] == [255, -1, None, None, None, 2**63 - 1]
 
 
+def test_vectors_without_components_all_score_zero(frame):
+    data = [(vec_id, []) for vec_id in range(40)]
+    assert_same_rows(top_k(frame(VECTORS, *data), frame(VECTORS, *data), 2), brute_force(data, data, 2))
+
+
 def test_no_queries_or_no_data(frame):
     some, none = frame(VECTORS, (1, [1])), frame(VECTORS)
     assert top_k(some, none, 5).isEmpty() and top_k(none, some, 5).isEmpty() and top_k(some, some, 5).isEmpty()
