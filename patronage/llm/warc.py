@@ -7,6 +7,8 @@ The segments of a record may lie in different files; Spark brings them together
 import gzip
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +16,14 @@ from pyspark.sql import functions as F
 
 from patronage.llm.corpus import or_empty
 from patronage.llm.salting import salted_lookup
-from patronage.llm.warc_format import http_response, parse_headers, parse_records, record_payload, segmented_records
+from patronage.llm.warc_format import (
+    http_response,
+    parse_headers,
+    parse_records,
+    parse_stream,
+    record_payload,
+    segmented_records,
+)
 from patronage.scratch import materialize_as_parquet
 from patronage.sources.files import change_extension, escape_glob
 
@@ -23,6 +32,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # The base-32 digits as Spark writes them, and as RFC 4648 does.
 SPARK_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BYTES_AT_ONCE = 4 << 20
+# Where a streamed file is cut into rows. Every record begins so, and a cut within a payload does no harm.
+CUT_MARK = b"WARC/"
 
 Record = tuple[dict[str, str], bytes | None, str | None]
 RECORD_SCHEMA = "headers map<string, string>, block binary, problem string"
@@ -70,16 +81,18 @@ def write_warc(
     change_extension(pages.sparkSession, folder, ".txt", ".warc.gz")
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the `.warc` and `.warc.gz` files under a folder. A task must hold one file in memory.
+def read_warc(spark: SparkSession, folder: str, *, streamed: bool = False) -> DataFrame:
+    """One row per record of the `.warc` and `.warc.gz` files under a folder.
 
     The columns are `record_id`, `record_type`, `page_id`, `url`, `refers_to_record`, `headers` (by lower-case name),
     `payload` (without HTTP headers and chunk framing; null for a revisit) and `problem`. A damaged record stops
     nothing: its payload is null, and its problem is `malformed`, `truncated`, `missing_segment`,
     `conflicting_segments`, `length_mismatch`, `bad_framing` or `digest_mismatch`. A record stored twice is read twice.
+
+    A task holds one file in memory, which suits those of `write_warc`. If `streamed`, Spark unzips `.warc.gz` files as
+    it reads them, so they may have any size; but one whose compression is damaged then fails the job.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    files = reader.load(escape_glob(folder)).select("content")
+    files = _file_contents(spark, folder, streamed)
 
     def whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches(_decoded(_stored_records(batches, segments=False)))
@@ -171,10 +184,30 @@ def _open_ended_gzip(record: bytes) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
+def _file_contents(spark: SparkSession, folder: str, streamed: bool) -> DataFrame:
+    """A file's `content` as one row, or as consecutive rows that name it as their `stream`. Gzip is never split."""
+
+    def scan(source: str, pattern: str, **options: str) -> DataFrame:
+        return spark.read.load(escape_glob(folder), source, recursiveFileLookup=True, pathGlobFilter=pattern, **options)
+
+    whole = scan("binaryFile", "*.warc" if streamed else "*.{warc,warc.gz}")
+    contents = whole.select(F.lit(None).cast("string").alias("stream"), "content")
+    if not streamed:
+        return contents
+    pieces = scan("text", "*.warc.gz", lineSep=CUT_MARK.decode())
+    return contents.union(pieces.select("_metadata.file_path", F.col("value").cast("binary")))
+
+
 def _stored_records(files: Iterator[pa.RecordBatch], segments: bool) -> Iterator[Record]:
     """Either the segments or the whole records, as the files hold them."""
-    for content in (content for batch in files for content in batch["content"]):
-        for head, block, problem in parse_records(content.as_py()):
+    rows = (row for batch in files for row in zip(batch["stream"].to_pylist(), batch["content"]))
+    for stream, its_rows in groupby(rows, itemgetter(0)):
+        contents = (content.as_py() for _, content in its_rows)
+        if stream:
+            records = parse_stream(chain([next(contents)], (CUT_MARK + content for content in contents)))
+        else:
+            records = chain.from_iterable(map(parse_records, contents))
+        for head, block, problem in records:
             if (b"\nwarc-segment-number:" in b"\n" + head.lower()) == segments:
                 yield parse_headers(head), block, problem
 

@@ -56,7 +56,12 @@ def parse_records(content: bytes) -> Iterator[tuple[bytes, bytes, str | None]]:
     Bytes that are no record give one `malformed` entry, and reading goes on at the next record. A file that ends
     early or cannot be decompressed further ends with a `truncated` one.
     """
-    pieces, pending, head = _decompressed(content), bytearray(), b""
+    return parse_stream(_decompressed(content))
+
+
+def parse_stream(pieces: Iterator[bytes]) -> Iterator[tuple[bytes, bytes, str | None]]:
+    """`parse_records` for a plain archive that is cut anywhere into pieces. Only the current record is held."""
+    pieces, pending, head = filter(None, pieces), bytearray(), b""
 
     def read_more() -> bool:
         pending.extend(piece := next(pieces, b""))

@@ -46,13 +46,15 @@ def test_chunked_framing(message, payload):
     assert http_payload(message) == payload
 
 
-def test_pages_come_back_whole_from_segments_in_many_files(spark, tmp_path, cluttered):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_pages_come_back_whole_from_segments_in_many_files(spark, tmp_path, cluttered, streamed):
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n0\r\n\r\n"
     pages = [(page_id, None, html) for page_id, html in ODD_ROWS]
     pages += [(1, "http://example.org/é", lookalike), (2, "a\r\nPage-ID: 3", "é" * 4000), *[(4, "", "twice" * 900)] * 2]
     write_warc(cluttered(PAGES, *pages), f"{tmp_path}/a [1]", segment_bytes=1001, chunk_bytes=77, file_bytes=20_000)
 
-    found = resolve_revisits(read_warc(spark, f"{tmp_path}/a [1]")).select("page_id", "url", "payload", "problem")
+    records = read_warc(spark, f"{tmp_path}/a [1]", streamed=streamed)
+    found = resolve_revisits(records).select("page_id", "url", "payload", "problem")
     expected = [(id_, url and url.replace("\r\n", "%0D%0A"), (html or "").encode(), None) for id_, url, html in pages]
     assert_same_rows(found, expected)
     assert len(list(tmp_path.glob("*/*.warc.gz"))) > 15
@@ -76,7 +78,8 @@ def test_each_record_is_a_gzip_member_of_its_own(tmp_path, frame):
     assert int(last["warc-segment-total-length"]) == len(block + rest)
 
 
-def test_segments_are_ordered_by_number_and_verified(spark, tmp_path):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_segments_are_ordered_by_number_and_verified(spark, tmp_path, streamed):
     shorter = segments(5, http_response(PAYLOAD, 70)[:-1])[-1].replace(b"Total-Length: 1", b"Total-Length: 9")
     records = [
         *segments(1),
@@ -96,7 +99,7 @@ def test_segments_are_ordered_by_number_and_verified(spark, tmp_path):
     problems = {2: "missing_segment", 3: "missing_segment", None: "missing_segment", 5: "length_mismatch"}
     problems |= {6: "conflicting_segments", 7: "bad_framing", 8: "digest_mismatch", 9: "missing_response"}
     assert_same_rows(
-        resolve_revisits(read_warc(spark, str(tmp_path))).select("page_id", "payload", "problem"),
+        resolve_revisits(read_warc(spark, str(tmp_path), streamed=streamed)).select("page_id", "payload", "problem"),
         [(1, PAYLOAD, None), *((page_id, None, problem) for page_id, problem in problems.items())],
     )
 
@@ -123,6 +126,12 @@ def test_damaged_files_are_reported_and_read_as_far_as_they_go(spark, tmp_path):
     assert_same_rows(records.where("problem IS NULL").select("headers.folded", "payload"), [("a b", PAYLOAD)] * 2)
 
 
+def test_damaged_compression_stops_a_streamed_read(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"".join(segments(1)))[:-500])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        read_warc(spark, str(tmp_path), streamed=True).count()
+
+
 def test_no_rows(spark, tmp_path, frame):
     write_warc(frame(PAGES), f"{tmp_path}/out")
     assert resolve_revisits(read_warc(spark, f"{tmp_path}/out")).isEmpty()
