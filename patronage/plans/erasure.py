@@ -15,7 +15,7 @@ from patronage.incremental.history import BY_CLOSING_DAY
 from patronage.incremental.items import BY_PURCHASE_MONTH
 from patronage.models.marketplace import Marketplace
 from patronage.operators.frames import union_all
-from patronage.operators.joins import join_on_keys
+from patronage.operators.sieve import matching
 from patronage.plans import lineage
 from patronage.plans.build import BuildResult, build_models
 from patronage.scratch import materialize_as_parquet
@@ -42,8 +42,9 @@ def erase_persons(namespace: Namespace, persons: DataFrame, successor: Namespace
     if f"{successor.location}/".startswith(f"{namespace.location}/"):
         raise ValueError("The successor needs a folder outside the one that holds the erased rows.")
     market, persons = Marketplace(namespace.source), materialize_as_parquet(persons.select(PERSON).dropna().distinct())
-    checkouts = join_on_keys(market.customers, persons, [PERSON], "left_semi").select("customer_id").dropna()
-    orders = join_on_keys(market.orders, checkouts.distinct(), ["customer_id"], "left_semi")
+    checkouts = matching(market.customers, persons, [PERSON]).select("customer_id").dropna()
+    checkouts = materialize_as_parquet(checkouts.distinct())
+    orders = matching(market.orders, checkouts, ["customer_id"])
     earlier = [table.read() for table in (namespace.table(ERASED_IDS), successor.table(ERASED_IDS)) if table.exists()]
     digests = union_all([*map(id_digests, (persons, checkouts, orders), PERSONAL_IDS), *earlier])
     successor.table(ERASED_IDS).overwrite(digests.distinct())
@@ -52,7 +53,8 @@ def erase_persons(namespace: Namespace, persons: DataFrame, successor: Namespace
         if name not in ACCUMULATED:
             successor.table(name).overwrite(without_erased(namespace.read(name), successor))
         elif (stored := namespace.table(name)).exists():
-            successor.partitioned_table(name, ACCUMULATED[name]).overwrite(without_erased(stored.read(), successor))
+            remaining = without_erased(stored.read(), successor)
+            successor.partitioned_table(name, ACCUMULATED[name]).overwrite_arranged(remaining)
 
     run_concurrently(namespace.spark, carry_over, [*map(source_table_name, MODEL_SOURCES), *ACCUMULATED])
     return build_models(successor, successor, unchanged=[name for name in ACCUMULATED if successor.has(name)])
