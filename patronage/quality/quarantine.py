@@ -7,7 +7,8 @@ from patronage.columns import PERSON
 from patronage.functions.rules import ORDER_STATUSES
 from patronage.models import staging
 from patronage.models.marketplace import Marketplace
-from patronage.operators.joins import join_on_keys
+from patronage.operators.joins import join_on_keys, key_difference
+from patronage.operators.sieve import flag_candidates
 from patronage.scratch import materialize_as_parquet
 from patronage.session import run_concurrently
 from patronage.sources.namespace import Namespace, source_table_name
@@ -30,15 +31,15 @@ OWN_IDS = {"customers": "customer_id", "orders": "order_id", "products": "produc
 
 
 def _reasons() -> dict[str, Column]:
-    """Why a row of each source is set aside. `_in_<parent>` is null if the row has no such parent."""
+    """Why a row of each source is set aside. `_not_in_<parent>` is true if the row has no such parent."""
     has_unlisted_status = ~F.col("order_status").isin(*ORDER_STATUSES)
-    no_order = F.when(F.isnull("_in_orders"), "no_order")
+    no_order = F.when(F.col("_not_in_orders"), "no_order")
     return {
         "customers": F.when(F.isnull(PERSON), "null_person"),
         "geolocation": F.when(F.isnull("geolocation_zip_code_prefix"), "null_zip"),
-        "orders": F.when(F.isnull("_in_customers"), "no_customer").when(has_unlisted_status, "bad_status"),
-        "order_items": no_order.when(F.isnull("_in_products"), "no_product").when(
-            F.isnull("_in_sellers"), "no_seller"
+        "orders": F.when(F.col("_not_in_customers"), "no_customer").when(has_unlisted_status, "bad_status"),
+        "order_items": no_order.when(F.col("_not_in_products"), "no_product").when(
+            F.col("_not_in_sellers"), "no_seller"
         ),
         "order_payments": no_order,
     }
@@ -54,12 +55,11 @@ def quarantine_sources(market: Marketplace, target: Namespace) -> dict[str, Data
     kept, set_aside = {}, {}
 
     def split(source: str) -> None:
-        rows = linked = market.source(source)
+        rows, unknown = market.source(source), {}
         for key, parent in PARENTS.get(source, {}).items():
-            parent_rows = kept[parent] if parent in kept else market.source(parent)
-            known = parent_rows.select(key).dropna().distinct().withColumn(f"_in_{parent}", F.lit(True))
-            linked = join_on_keys(linked, known, [key], "left")
-        judged = linked.select(rows["*"], reasons[source].alias("reason"))
+            known = (kept[parent] if parent in kept else market.source(parent)).select(key).dropna()
+            unknown[f"_not_in_{parent}"] = materialize_as_parquet(key_difference(rows, known, [key]))
+        judged = _mark_orphans(rows, unknown).select("*", reasons[source].alias("reason")).drop(*unknown)
         kept[source], set_aside[source] = _store_apart(judged, source, source_table_name(source), target)
 
     for stage in SPLIT_STAGES:
@@ -104,6 +104,22 @@ def quarantine_reviews(raw_reviews: DataFrame, target: Namespace) -> DataFrame:
     return dropped
 
 
+def _mark_orphans(rows: DataFrame, unknown: dict[str, DataFrame]) -> DataFrame:
+    """Add a column per table of distinct `unknown` keys, which is true for just the rows that have one of them.
+
+    Most rows have all their parents, and pass without a shuffle.
+    """
+    if not unknown:
+        return rows
+    for mark, keys in unknown.items():
+        rows = flag_candidates(rows, keys, keys.columns, mark)
+    is_doubtful = F.expr(" OR ".join(unknown))
+    doubtful = rows.where(is_doubtful).drop(*unknown)
+    for mark, keys in unknown.items():
+        doubtful = join_on_keys(doubtful, keys.withColumn(mark, F.lit(True)), keys.columns, "left")
+    return rows.where(~is_doubtful).union(doubtful)
+
+
 def _store_apart(judged: DataFrame, source: str, kept_name: str, target: Namespace) -> tuple[DataFrame, DataFrame]:
     """Store and return the rows without and with a `reason`.
 
