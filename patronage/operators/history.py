@@ -1,9 +1,9 @@
 """Type-2 history: every state that a key has had, with the period in which it held."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.keys import surrogate_key
@@ -23,20 +23,27 @@ def scd2_snapshot(
     that it opened. A change dated before the open version is refused.
     """
     now = moment(as_of)
-    candidates = current.where(F.col(key).isNotNull()).withColumns(
-        {
-            "scd_id": surrogate_key(key, now),
-            "updated_at": now,
-            "valid_from": now,
-            "valid_to": F.lit(None).cast("timestamp_ntz"),
-        }
-    )
+    current = current.where(F.col(key).isNotNull())
+    opening = {
+        "scd_id": surrogate_key(key, now),
+        "updated_at": now,
+        "valid_from": now,
+        "valid_to": F.lit(None).cast("timestamp_ntz"),
+    }
+    candidates = current.withColumns(opening)
     if history is None:
         return candidates
 
-    version = F.struct(*candidates.columns)
-    open_versions = history.where(F.isnull("valid_to")).select(key, version.alias("stored"))
-    paired = open_versions.join(candidates.select(key, version.alias("seen")), key, "full")
+    def version(side: str, given: Mapping[str, Column]) -> Column:
+        given = {key: F.col(key), **given}
+        fields = (given.get(name, F.col(side)[name]).alias(name) for name in candidates.columns)
+        return F.when(F.isnotnull(side), F.struct(*fields)).alias(side)
+
+    # The key crosses the shuffle once, and what follows from it and the time is added afterwards.
+    carried = [name for name in candidates.columns if name != key]
+    open_versions = history.where(F.isnull("valid_to")).select(key, F.struct(*carried).alias("stored"))
+    states = current.select(key, F.struct(*(name for name in carried if name not in opening)).alias("seen"))
+    paired = open_versions.join(states, key, "full").select(version("stored", {}), version("seen", opening))
 
     stored, seen = F.col("stored"), F.col("seen")
     stored_state, seen_state = (F.struct(*(side[name].alias(name) for name in tracked)) for side in (stored, seen))
