@@ -153,7 +153,7 @@ class _Builder:
 
     def _check(self, checks: Sequence[Check]) -> list[CheckResult]:
         inputs = {model for check in checks for model in check.inputs}
-        return run_checks(checks, {model: self._rows(model) for model in inputs})
+        return run_checks(checks, {model: self._rows(model) for model in inputs}, stored=[lineage.ITEMS])
 
     def _rows(self, model: str) -> DataFrame:
         match model:

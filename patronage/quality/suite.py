@@ -8,7 +8,7 @@ so hot keys do no harm.
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.frames import small_frame, union_all
+from patronage.operators.sieve import sieve_repeats
 
 log = logging.getLogger(__name__)
 
@@ -71,12 +72,18 @@ class CheckResult(NamedTuple):
     status: str
 
 
-def run_checks(checks: Sequence[Check], models: Mapping[str, DataFrame]) -> list[CheckResult]:
-    """Evaluate all checks in one query, whatever any of them finds, and log those that fail."""
+def run_checks(
+    checks: Sequence[Check], models: Mapping[str, DataFrame], stored: Collection[str] = ()
+) -> list[CheckResult]:
+    """Evaluate all checks in one query, whatever any of them finds, and log those that fail.
+
+    The models named in `stored` are cheap to scan, and may be read once more if that spares shuffling their keys.
+    """
     if not checks:
         return []
     on_columns = {number: check for number, check in enumerate(checks) if isinstance(check, ColumnCheck)}
-    counts = [_column_failures(on_columns, models)] if on_columns else []
+    doubtful = {model: _doubtful_rows(model, models[model], on_columns.values()) for model in stored if model in models}
+    counts = [_column_failures(on_columns, {**models, **doubtful})] if on_columns else []
     for number, check in enumerate(checks):
         if number not in on_columns:
             violations = check.violations(*(models[name] for name in check.inputs))
@@ -98,6 +105,16 @@ def report_frame(spark: SparkSession, results: Sequence[CheckResult]) -> DataFra
     return small_frame(spark, results, REPORT_SCHEMA).coalesce(1)
 
 
+def _doubtful_rows(model: str, rows: DataFrame, checks: Collection[ColumnCheck]) -> DataFrame:
+    """If the model only needs one key to be filled and unique, the rows that could break that. Otherwise all."""
+    own = [check for check in checks if model in check.inputs]
+    if len({check.column for check in own}) != 1 or {check.name for check in own} != {"not_null", "unique"}:
+        return rows
+    key = own[0].column
+    _, candidates = sieve_repeats(rows.where(F.isnotnull(key)), [key])
+    return candidates.union(rows.where(F.isnull(key)))
+
+
 def _column_failures(checks: Mapping[int, ColumnCheck], models: Mapping[str, DataFrame]) -> DataFrame:
     families: dict[str | int, list[str]] = {}
     sightings = defaultdict(list)
