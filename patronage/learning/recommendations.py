@@ -30,6 +30,9 @@ TYPICAL_PURCHASES = 6
 COMMON_SHELF = "all"
 # The slots that a person has taken from a block are the bits of one long.
 BLOCK_SIZE = 64
+# One task makes the offers for about this many purchases, and takes this many lanes of a block that everyone visits.
+PURCHASES_PER_TASK = 100_000
+LANES_PER_TASK = 8
 
 
 def recommend_products(market: Marketplace, cutoff: datetime, folder: str, picks: int = 10) -> DataFrame:
@@ -119,7 +122,20 @@ def _offers_per_block(history: DataFrame, shelves: DataFrame, picks: int) -> Dat
     front = F.slice("products", 1, F.bit_count("taken") + picks)
     unbought = F.filter(front, lambda product: F.getbit("taken", product["slot"]) == 0)
     offers = F.transform(F.slice(unbought, 1, picks), offer)
-    return join_on_keys(browsed, blocks, ["shelf", "block"]).select(PERSON, offers.alias("offers"))
+    tasks = max(history.count() // PURCHASES_PER_TASK, history.sparkSession.sparkContext.defaultParallelism)
+    return _with_products(browsed, blocks, tasks).select(PERSON, offers.alias("offers"))
+
+
+def _with_products(browsed: DataFrame, blocks: DataFrame, tasks: int) -> DataFrame:
+    """Add the `products` of each browsed block, spread evenly over so many tasks.
+
+    Everyone visits the front of the common shelf, in rows so narrow that adaptive execution sees no need to split
+    them before they grow into offers. So a block's visitors are dealt into lanes, each with its own copy of it.
+    """
+    keys = ["shelf", "block", "lane"]
+    visits = materialize_as_parquet(browsed.withColumn("lane", F.pmod(F.xxhash64(PERSON), tasks * LANES_PER_TASK)))
+    copies = join_on_keys(visits.select(*keys).distinct(), blocks, ["shelf", "block"])
+    return visits.repartition(tasks, *keys).join(copies.repartition(tasks, *keys), keys)
 
 
 def _count_hits(purchases: DataFrame, recommended: DataFrame, shelves: DataFrame, picks: int) -> Metrics:
