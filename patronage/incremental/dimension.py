@@ -8,6 +8,7 @@ from patronage.models.features import person_features
 from patronage.models.marketplace import Marketplace
 from patronage.operators.joins import join_on_keys
 from patronage.operators.merge import latest_edits, merge_upsert, update_matching
+from patronage.operators.sieve import sieve
 from patronage.scratch import materialize_as_parquet
 from patronage.sources.namespace import Namespace
 from patronage.sources.tables import BucketedTable
@@ -36,20 +37,24 @@ class CustomerDimension:
     def apply(self, arrivals: Marketplace, customer_edits: DataFrame | None = None) -> None:
         """Add the orders of `arrivals`, and correct old and new orders by the edits. Safe to repeat."""
         payments = arrivals.with_payments_narrowed().payments_summary
-        entries = orders.with_payment(arrivals.orders.join(arrivals.customers, "customer_id"), payments)
+        _, customers = sieve(arrivals.customers, arrivals.orders, ["customer_id"])
+        entries = orders.with_payment(arrivals.orders.join(customers, "customer_id"), payments)
         entries = materialize_as_parquet(entries.select(*LEDGER_COLUMNS))
         corrections = arrivals.customers.limit(0)
         if customer_edits is not None:
             corrections = materialize_as_parquet(staging.customers(latest_edits(customer_edits, ["customer_id"])))
 
         claims = entries.select(*OWNER_COLUMNS).union(corrections.select(*OWNER_COLUMNS))
-        checkouts, touched = claims.select("customer_id").distinct(), claims.select(PERSON)
+        checkouts, touched = materialize_as_parquet(claims.select("customer_id").distinct()), claims.select(PERSON)
         if self.owners.exists():
             touched = touched.union(self.owners.read_matching(checkouts).select(PERSON))
         touched = materialize_as_parquet(touched.distinct())
         if self.ledger.exists():
-            entries = merge_upsert(self.ledger.read_matching(touched), entries, ["order_id"])
-        entries = materialize_as_parquet(update_matching(entries, corrections, ["customer_id"]))
+            entries = materialize_as_parquet(merge_upsert(self.ledger.read_matching(touched), entries, ["order_id"]))
+        if customer_edits is not None:
+            unedited, candidates = sieve(entries, corrections, ["customer_id"])
+            entries = unedited.unionByName(update_matching(candidates, corrections, ["customer_id"]))
+            entries = materialize_as_parquet(entries)
 
         rebuilt = marts.dim_customers(person_features(entries, marts.DIMENSION_FEATURES))
         self.people.replace_keys(touched, rebuilt)

@@ -1,6 +1,7 @@
 """An incremental run shuffles what has changed, not what is stored."""
 
 from patronage.incremental import items
+from patronage.incremental.dimension import CustomerDimension
 from tests.comparing import assert_same_rows
 from tests.extracts import marketplace, purchase, shop
 from tests.volumes import ONE_PASS, ROWS, filler, shuffles_less_than
@@ -13,3 +14,12 @@ def test_a_load_leaves_the_items_of_old_orders_where_they_are(spark, namespace):
     with shuffles_less_than(spark, ONE_PASS / 4):
         items.load_new_items(marketplace(spark, **shop(*old, purchase("new", "A", "2024-02-01", "2"))), table)
     assert_same_rows(table.read().groupBy("price").count(), [(1, ROWS), (2, 1)])
+
+
+def test_a_run_of_the_dimension_shuffles_only_the_persons_that_it_touches(spark, namespace):
+    old = [purchase(f"o{n}", f"p{n}", "2024-01-10", "1", customer_city=filler(n)) for n in range(ROWS)]
+    new, dimension = purchase("new", "p1", "2024-02-01", "2"), CustomerDimension(namespace, buckets=1)
+    dimension.apply(marketplace(spark, **shop(*old)))
+    with shuffles_less_than(spark, ONE_PASS / 4):
+        dimension.apply(marketplace(spark, **shop(*old, new) | {"orders": [new]}))
+    assert_same_rows(dimension.read().groupBy("lifetime_spend").count(), [(1, ROWS - 1), (3, 1)])
