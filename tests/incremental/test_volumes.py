@@ -2,8 +2,9 @@
 
 from patronage.incremental import items
 from patronage.incremental.dimension import CustomerDimension
+from patronage.sources.tables import VERSIONS_PER_COMPACTION
 from tests.comparing import assert_same_rows
-from tests.extracts import marketplace, purchase, shop
+from tests.extracts import marketplace, purchase, shop, source_frame
 from tests.volumes import ONE_PASS, ROWS, filler, shuffles_less_than
 
 
@@ -23,3 +24,21 @@ def test_a_run_of_the_dimension_shuffles_only_the_persons_that_it_touches(spark,
     with shuffles_less_than(spark, ONE_PASS / 4):
         dimension.apply(marketplace(spark, **shop(*old, new) | {"orders": [new]}))
     assert_same_rows(dimension.read().groupBy("lifetime_spend").count(), [(1, ROWS - 1), (3, 1)])
+
+
+def test_order_lines_are_shuffled_once_at_the_start_and_not_by_a_merge(spark, namespace):
+    lines = [{"order_id": "o", "order_item_id": n, "product_id": filler(n)} for n in range(ROWS)]
+    table, rejects = namespace.partitioned_table("lines", items.BY_SHIPPING_MONTH), namespace.table("rejects")
+    with shuffles_less_than(spark, 1.25 * ONE_PASS):
+        items.start_order_lines(source_frame(spark, "order_items", [*lines, lines[1]]), table, rejects)
+        items.merge_item_edits(source_frame(spark, "order_item_edits", [lines[0] | {"product_id": "mug"}]), table)
+    expected = [(0, "mug"), *((n, filler(n)) for n in range(1, ROWS))]
+    assert_same_rows(table.read().select("order_item_id", "product_id"), expected)
+
+
+def test_the_files_that_merges_add_are_put_together(namespace, frame):
+    table, keys = namespace.bucketed_table("things", "key", buckets=1), range(VERSIONS_PER_COMPACTION + 1)
+    for key in keys:
+        table.merge(frame("key int", (key,)), ["key"])
+    assert_same_rows(table.read(), zip(keys))
+    assert len(table.read().inputFiles()) == 1
