@@ -6,22 +6,31 @@ from datetime import datetime, timedelta
 from enum import StrEnum
 from functools import cache, partial
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from patronage.columns import ADDRESS, PERSON
+from patronage.columns import ADDRESS, PAID, PERSON, PURCHASED_AT
 from patronage.incremental.history import BY_CLOSING_DAY, advance_location_history
 from patronage.incremental.items import BY_PURCHASE_MONTH, load_new_items
 from patronage.models.marketplace import Marketplace
 from patronage.plans import lineage
 from patronage.quality.model_checks import checks_on
 from patronage.quality.suite import Check, CheckResult, report_frame, run_checks
-from patronage.session import run_together
+from patronage.scratch import materialize_as_parquet, materialize_groups
+from patronage.session import run_concurrently, run_together
 from patronage.sources.namespace import Namespace, source_table_name
 from patronage.sources.tables import PartitionedTable
 
 REPORT_TABLE = "quality_report"
 
+# The costly views that both the marts and the checks read, and the columns that they need.
+SHARED_VIEWS = {
+    "customer_orders": ("order_id", PERSON, "order_status", PURCHASED_AT, "is_delivered_late", *ADDRESS),
+    "order_payments_summary": ("order_id", PAID),
+    "stg_order_reviews": ("order_id", "review_score"),
+}
+
 
 class Checks(StrEnum):
     """What a build does with the data checks."""
@@ -132,9 +141,9 @@ class _Builder:
         self.features = [name for mart in wanted if mart in lineage.MARTS for name in lineage.MARTS[mart][1]]
         if lineage.HISTORY in wanted:
             self.features += ADDRESS
-        # The checks of two views need the orders with their persons too, so then that join is stored.
-        self._joined = _once(self.market.with_orders_stored) if is_checked else lambda: self.market
-        self._shared_people = _once(lambda: self._joined().stored_people(self.features))
+        shared = [view for view in SHARED_VIEWS if is_checked and view in wanted]
+        self._shared = Marketplace(source.source, {view: _once(partial(self._store_view, view)) for view in shared})
+        self._shared_people = _once(lambda: self._shared.stored_people(self.features))
 
     def build(self, models: Sequence[str], checks: Sequence[Check]) -> list[CheckResult]:
         """Publish the views among `models` in order, write the tables side by side, and run the checks.
@@ -152,16 +161,22 @@ class _Builder:
         return early_results + self._check(waiting)
 
     def _check(self, checks: Sequence[Check]) -> list[CheckResult]:
-        inputs = {model for check in checks for model in check.inputs}
-        return run_checks(checks, {model: self._rows(model) for model in inputs}, stored=[lineage.ITEMS])
+        inputs = list({model for check in checks for model in check.inputs})
+        models = dict(zip(inputs, run_concurrently(self.target.spark, self._rows, inputs), strict=True))
+        return run_checks(checks, models, stored=[lineage.ITEMS, "customer_orders"], grouped=lineage.GROUP_KEYS.items())
 
     def _rows(self, model: str) -> DataFrame:
-        match model:
-            case "customer_orders":
-                return self._joined().customer_orders
-            case "customer_location_current":
-                return self._joined().current_locations
-        return self.target.read(model)
+        if model in self._shared.stored:
+            return self._shared.stored[model]()
+        return self._shared.current_locations if model == "customer_location_current" else self.target.read(model)
+
+    def _store_view(self, model: str) -> DataFrame:
+        columns = SHARED_VIEWS[model]
+        if model == "customer_orders":
+            return materialize_as_parquet(self.market.customer_orders.select(*columns))
+        groups = self.market.reviews if model == "stg_order_reviews" else self.market.payments_summary
+        table = self.target.qualified(f"scratch_{uuid4().hex}")
+        return materialize_groups(groups.select(*columns), lineage.GROUP_KEYS[model], table)
 
     def _publish_view(self, model: str) -> None:
         if model in lineage.STAGING_VIEWS:

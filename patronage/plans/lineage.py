@@ -27,6 +27,12 @@ INTERMEDIATE_VIEWS = {
     "customer_location_current": orders.current_locations,
 }
 
+# The key of each view that is an aggregate.
+GROUP_KEYS = {
+    **{model: view.group_by for model, (view, _) in STAGING_VIEWS.items() if view.group_by},
+    **{model: view.group_by for model, view in INTERMEDIATE_VIEWS.items() if view.group_by},
+}
+
 # Tables that are rebuilt in full: the function and the per-person features that it needs.
 MARTS = {
     "dim_customers": (marts.dim_customers, marts.DIMENSION_FEATURES),

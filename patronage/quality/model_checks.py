@@ -65,6 +65,7 @@ MODEL_CHECKS: tuple[Check, ...] = (
         "mart_coverage",
         checks.mart_coverage,
         ("customer_rfm", "customer_churn_risk", "customer_ltv"),
+        compared_key=PERSON,
     ),
     # Payments are sometimes booked before a late price change, so a few mismatches are normal.
     RuleCheck(

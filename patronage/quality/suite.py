@@ -12,11 +12,12 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.frames import small_frame, union_all
-from patronage.operators.sieve import sieve_repeats
+from patronage.operators.sieve import flag_repeats
+from patronage.scratch import materialize_as_parquet
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +49,11 @@ class ColumnCheck:
 
 @dataclass(frozen=True)
 class RuleCheck:
-    """A business rule. Each row that `violations` returns for the models in `inputs` is a failure."""
+    """A business rule. Each row that `violations` returns for the models in `inputs` is a failure.
+
+    A rule that only looks for keys that some of its models lack names that column as `compared_key`. It is then
+    given each such key once, null included, from the aggregation that the column checks need anyway.
+    """
 
     model: str
     name: str
@@ -56,6 +61,7 @@ class RuleCheck:
     inputs: tuple[str, ...]
     severity: str = "error"
     column: str = ""
+    compared_key: str | None = None
 
 
 Check = ColumnCheck | RuleCheck
@@ -73,23 +79,30 @@ class CheckResult(NamedTuple):
 
 
 def run_checks(
-    checks: Sequence[Check], models: Mapping[str, DataFrame], stored: Collection[str] = ()
+    checks: Sequence[Check],
+    models: Mapping[str, DataFrame],
+    stored: Collection[str] = (),
+    grouped: Collection[tuple[str, str]] = (),
 ) -> list[CheckResult]:
-    """Evaluate all checks in one query, whatever any of them finds, and log those that fail.
+    """Evaluate all checks together, whatever any of them finds, and log those that fail.
 
     The models named in `stored` are cheap to scan, and may be read once more if that spares shuffling their keys.
+    `grouped` pairs models with the column by which they are partitioned already. Its repeats are found in place.
     """
     if not checks:
         return []
-    on_columns = {number: check for number, check in enumerate(checks) if isinstance(check, ColumnCheck)}
-    doubtful = {model: _doubtful_rows(model, models[model], on_columns.values()) for model in stored if model in models}
-    counts = [_column_failures(on_columns, {**models, **doubtful})] if on_columns else []
-    for number, check in enumerate(checks):
-        if number not in on_columns:
-            violations = check.violations(*(models[name] for name in check.inputs))
-            counts.append(violations.select(F.lit(number).alias("check"), F.count("*").alias("failures")))
-
-    failures_by_check = dict(union_all(counts).collect())
+    models, may_repeat = dict(models), {}
+    for model, key in _unshared_keys(checks):
+        flag = f"_may_repeat_{len(may_repeat)}"
+        if (model, key) in grouped:
+            models[model] = models[model].withColumn(flag, F.count("*").over(Window.partitionBy(key)) > 1)
+        elif model in stored:
+            models[model] = flag_repeats(models[model], [key], flag)
+        else:
+            continue
+        may_repeat[model, key] = F.col(flag)
+
+    failures_by_check = dict(_failures(checks, models, may_repeat).collect())
     results = []
     for number, check in enumerate(checks):
         failures = failures_by_check.get(number) or 0
@@ -105,17 +118,52 @@ def report_frame(spark: SparkSession, results: Sequence[CheckResult]) -> DataFra
     return small_frame(spark, results, REPORT_SCHEMA).coalesce(1)
 
 
-def _doubtful_rows(model: str, rows: DataFrame, checks: Collection[ColumnCheck]) -> DataFrame:
-    """If the model only needs one key to be filled and unique, the rows that could break that. Otherwise all."""
-    own = [check for check in checks if model in check.inputs]
-    if len({check.column for check in own}) != 1 or {check.name for check in own} != {"not_null", "unique"}:
-        return rows
-    key = own[0].column
-    _, candidates = sieve_repeats(rows.where(F.isnotnull(key)), [key])
-    return candidates.union(rows.where(F.isnull(key)))
-
-
-def _column_failures(checks: Mapping[int, ColumnCheck], models: Mapping[str, DataFrame]) -> DataFrame:
+def _unshared_keys(checks: Sequence[Check]) -> list[tuple[str, str]]:
+    """Model and column of the unique keys that are compared with no other model, so that only their repeats matter."""
+    unique, compared = set(), set()
+    for check in checks:
+        if isinstance(check, RuleCheck):
+            compared.update((model, check.compared_key) for model in check.inputs)
+        elif check.name == "relationships":
+            compared.update((model, check.column) for model in check.inputs)
+        elif check.name == "unique":
+            unique.add((check.model, check.column))
+    return sorted(unique - compared)
+
+
+def _failures(
+    checks: Sequence[Check], models: Mapping[str, DataFrame], may_repeat: Mapping[tuple[str, str], Column]
+) -> DataFrame:
+    """The number of each `check` and its `failures`."""
+    rules = {number: check for number, check in enumerate(checks) if isinstance(check, RuleCheck)}
+    on_values = {number: check for number, check in enumerate(checks) if number not in rules or check.compared_key}
+    values = _judged_values(on_values, models, may_repeat) if on_values else None
+    if on_values.keys() & rules.keys():
+        values = materialize_as_parquet(values.where(" OR ".join(f"faults_{number} > 0" for number in on_values)))
+
+    def rule_input(number: int, place: int) -> DataFrame:
+        rows, key = models[rules[number].inputs[place]], rules[number].compared_key
+        if not key:
+            return rows
+        disputed = values.where(f"faults_{number} > 0 AND holders_{number}[{place}]")
+        return disputed.select(F.col("value").cast(rows.schema[key].dataType).alias(key))
+
+    counts = []
+    if totals := ", ".join(f"{number}, sum(faults_{number})" for number in on_values if number not in rules):
+        counts.append(values.selectExpr(f"map({totals}) AS totals").selectExpr("explode(totals) AS (check, failures)"))
+    for number, rule in rules.items():
+        violations = rule.violations(*(rule_input(number, place) for place in range(len(rule.inputs))))
+        counts.append(violations.select(F.lit(number).alias("check"), F.count("*").alias("failures")))
+    return union_all(counts)
+
+
+def _judged_values(
+    checks: Mapping[int, Check], models: Mapping[str, DataFrame], may_repeat: Mapping[tuple[str, str], Column]
+) -> DataFrame:
+    """Each `value` that a check needs, with its `faults_<number>` under every check.
+
+    For a rule, it is a fault that only some of its models hold the value. `holders_<number>` tells which do.
+    """
     families: dict[str | int, list[str]] = {}
     sightings = defaultdict(list)
 
@@ -129,27 +177,36 @@ def _column_failures(checks: Mapping[int, ColumnCheck], models: Mapping[str, Dat
             members.append(model)
         return f"if(family = {number}, rows_{members.index(model)}, 0)"
 
-    def failures(number: int, check: ColumnCheck) -> str:
+    def key_counter(model: str, column: str) -> str:
+        return counter(column, model, column, may_repeat.get((model, column), F.lit(True)))
+
+    def faults(number: int, check: ColumnCheck) -> str:
         column, value = check.column, F.col(check.column)
         match check.name:
             case "not_null":
-                return f"sum({counter(number, check.model, column, value.isNull())})"
+                return counter(number, check.model, column, value.isNull())
             case "accepted_values":
-                return f"count_if({counter(number, check.model, column, ~value.isin(*check.allowed))} > 0)"
+                return f"int({counter(number, check.model, column, ~value.isin(*check.allowed))} > 0)"
             case "unique":
-                return f"count_if({counter(column, check.model, column, value.isNotNull())} > 1)"
+                return f"int(value IS NOT NULL AND {key_counter(check.model, column)} > 1)"
             case "relationships":
-                children, parents = (counter(column, model, column, value.isNotNull()) for model in check.inputs)
-                return f"sum(if({parents} = 0, {children}, 0))"
+                children, parents = (key_counter(model, column) for model in check.inputs)
+                return f"if(value IS NOT NULL AND {parents} = 0, {children}, 0)"
         raise ValueError(f"There is no check called {check.name}.")
 
-    totals = ", ".join(f"{number}, {failures(number, check)}" for number, check in checks.items())
+    verdicts = []
+    for number, check in checks.items():
+        if isinstance(check, ColumnCheck):
+            verdicts.append(f"{faults(number, check)} AS faults_{number}")
+        else:
+            holds = [f"{key_counter(model, check.compared_key)} > 0" for model in check.inputs]
+            verdicts.append(f"int(({' OR '.join(holds)}) AND NOT ({' AND '.join(holds)})) AS faults_{number}")
+            verdicts.append(f"array({', '.join(holds)}) AS holders_{number}")
     members = range(max(map(len, families.values())))
     return (
         union_all(models[model].select(F.inline(F.array(*columns))) for model, columns in sightings.items())
         .where(F.isnotnull("family"))
         .groupBy("family", "value")
         .agg(*(F.expr(f"count_if(member = {member}) AS rows_{member}") for member in members))
-        .selectExpr(f"map({totals}) AS totals")
-        .selectExpr("explode(totals) AS (check, failures)")
+        .selectExpr("value", *verdicts)
     )

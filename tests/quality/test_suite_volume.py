@@ -1,3 +1,4 @@
+from patronage.quality.model_checks import checks_on
 from patronage.quality.suite import ColumnCheck, run_checks
 from tests.volumes import ONE_PASS, ROWS, filler, shuffles_less_than
 
@@ -8,3 +9,34 @@ def test_the_keys_of_a_stored_table_are_shuffled_only_if_they_may_repeat(spark,
     with shuffles_less_than(spark, ONE_PASS / 4):
         results = run_checks(suite, {"things": frame("key string", *zip(keys))}, stored=["things"])
     assert [result.failures for result in results] == [1, 2]
+
+
+def test_a_stored_table_with_checks_on_other_columns_also_keeps_its_keys_in_place(spark, frame):
+    rows = [*((filler(n), "kind") for n in range(ROWS)), (filler(0), None), ("single", None), (None, ""), (None, "")]
+    suite = [ColumnCheck("things", "key", "unique"), ColumnCheck("things", "kind", "not_null")]
+    with shuffles_less_than(spark, ONE_PASS / 4):
+        results = run_checks(suite, {"things": frame("key string, kind string", *rows)}, stored=["things"])
+    assert [result.failures for result in results] == [1, 2]
+
+
+def test_a_model_that_is_partitioned_by_its_key_is_not_shuffled_again(spark, frame):
+    keys = [*map(filler, range(ROWS)), filler(0), filler(0), filler(1), None, None, None]
+    things = frame("key string", *zip(keys)).repartition("key")
+    suite = [ColumnCheck("things", "key", "not_null"), ColumnCheck("things", "key", "unique")]
+    with shuffles_less_than(spark, 1.25 * ONE_PASS):
+        results = run_checks(suite, {"things": things}, grouped=[("things", "key")])
+    assert [result.failures for result in results] == [3, 2]
+
+
+def test_mart_coverage_shares_the_shuffle_of_the_key_checks(spark, frame):
+    strays = {
+        "customer_rfm": ["only rfm", "only rfm", None],
+        "customer_churn_risk": ["only churn", "no buyer"],
+        "customer_ltv": ["no buyer", None],
+    }
+    persons = [*map(filler, range(ROWS))]
+    marts = {mart: frame("customer_unique_id string", *zip(persons + own)) for mart, own in strays.items()}
+    suite = [check for check in checks_on(marts, marts) if check.name in ("unique", "mart_coverage")]
+    with shuffles_less_than(spark, 3.5 * ONE_PASS):
+        results = run_checks(suite, marts)
+    assert [result.failures for result in results] == [1, 0, 0, 4]
